@@ -6,7 +6,9 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
+from courtledger.jobs import queries as job_queries
 from courtledger.plans import queries as plan_queries
+from courtledger.quality import queries as quality_queries
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -21,6 +23,6 @@ def _queries_in(module: ModuleType) -> dict[str, Query]:
 
 QUERIES = {
     name: query
-    for module in (plan_queries,)
+    for module in (plan_queries, job_queries, quality_queries)
     for name, query in _queries_in(module).items()
 }

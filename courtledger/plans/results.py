@@ -14,20 +14,17 @@ from courtledger.schemas import MATCH_RESULTS
 RESULT_COLUMNS = MATCH_RESULTS.fieldNames()
 
 
-def join_box_scores(scores: DataFrame, lines: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-    """Pair each side's score with the box score of the same game and team."""
-    sides = scores.drop("team_name").withColumnRenamed("points", "game_points")
-    return sides.join(box_scores(lines), TEAM_GAME).select(*extra, *RESULT_COLUMNS)
-
-
 def match_results(
     games: DataFrame, stats: DataFrame, targets: DataFrame, extra: Sequence[str] = ()
 ) -> DataFrame:
     """The result table, from game and stat deliveries of any season and status.
 
-    `extra` puts further columns in front: any of the game's, such as `season`, or `line_count`.
+    Each side's score is paired with the box score of the same game and team. `extra` puts further
+    columns in front: any of the game's, such as `season`, or `line_count`.
     """
-    return join_box_scores(target_scores(games, targets), target_lines(stats, targets), extra)
+    scores = target_scores(games, targets).withColumnRenamed("points", "game_points")
+    boxes = box_scores(target_lines(stats, targets))
+    return scores.drop("team_name").join(boxes, TEAM_GAME).select(*extra, *RESULT_COLUMNS)
 
 
 def legacy_results(games: DataFrame, stats: DataFrame, targets: DataFrame) -> DataFrame:

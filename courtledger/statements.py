@@ -4,13 +4,14 @@ Each statement lies in the `sql` folder of the package that holds its query. `${
 statement stands for the statement of that name.
 """
 
+import re
 from pathlib import Path
-from string import Template
 
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+_PLACEHOLDER = re.compile(r"\$\{(\w+)\}")
 
 
 def statement(name: str) -> str:
     """The self-contained SQL for `name`, over views that are named like the feed's tables."""
-    template = Template(_FILES[name].read_text(encoding="utf-8"))
-    return template.substitute({part: statement(part) for part in template.get_identifiers()})
+    text = _FILES[name].read_text(encoding="utf-8")
+    return _PLACEHOLDER.sub(lambda placeholder: statement(placeholder[1]), text)

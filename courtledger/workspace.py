@@ -24,9 +24,9 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
+    """The `chosen` folder, or else a new one in the shared folder that no other run uses."""
+    return chosen or f"{shared_folder(spark)}/courtledger-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
