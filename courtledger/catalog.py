@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from courtledger.jobs import queries as job_queries
 from courtledger.plans import queries as plan_queries
 from courtledger.quality import queries as quality_queries
+from courtledger.reports import queries as report_queries
+from courtledger.streaming import queries as stream_queries
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -23,6 +25,6 @@ def _queries_in(module: ModuleType) -> dict[str, Query]:
 
 QUERIES = {
     name: query
-    for module in (plan_queries, job_queries, quality_queries)
+    for module in (plan_queries, job_queries, quality_queries, report_queries, stream_queries)
     for name, query in _queries_in(module).items()
 }

@@ -52,7 +52,7 @@ class ResultStore:
         return self._table("results", MATCH_RESULTS, "match_id")
 
     def _table(self, name: str, schema: StructType, key: str) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, key, self.layout)
+        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, [key], self.layout)
 
     def _remember(self, name: str, deliveries: DataFrame) -> KeyedTable:
         history = self._table(name, deliveries.schema, "game_id")

@@ -150,8 +150,10 @@ def with_trailing(
 
 
 def with_standing(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Add `higher` and `equal`: how many rows of the group have a greater and the same `value`."""
-    rows = materialize(rows)
+    """Add `higher` and `equal`: how many rows of the group have a greater and the same `value`.
+
+    `rows` is read twice.
+    """
     levels = rows.groupBy(*keys, value).agg(F.count("*").alias("equal"))
     descending = levels.withColumn("_negated", -F.col(value))
     standings = with_earlier(descending, keys, ["_negated"], higher=total(F.col("equal")))

@@ -5,11 +5,12 @@ reads and rewrites only the buckets of the keys it touches.
 """
 
 import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from courtledger import filesystem
 from courtledger.schemas import INT, STRING
@@ -30,11 +31,11 @@ class Layout:
     buckets: int = 256
     span: int = 4096
 
-    def bucket(self, key: str, key_type: DataType) -> Column:
-        """The bucket of the column `key`."""
-        if key_type == STRING:
-            return F.pmod(F.xxhash64(key), self.buckets).cast(INT)
-        return F.pmod(F.floor(F.col(key).cast("bigint") / self.span), self.buckets).cast(INT)
+    def bucket(self, key: StructField) -> Column:
+        """The bucket of a key column."""
+        if key.dataType == STRING:
+            return F.pmod(F.xxhash64(key.name), self.buckets).cast(INT)
+        return F.pmod(F.floor(F.col(key.name).cast("bigint") / self.span), self.buckets).cast(INT)
 
 
 @dataclass(frozen=True)
@@ -47,12 +48,15 @@ class Touched:
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table of `schema` with any number of rows per non-null `key`, and one writer at a time."""
+    """A table of `schema` with any number of rows per `key`, and one writer at a time.
+
+    The key's first column decides the bucket. Rows with a null in their key are not stored.
+    """
 
     spark: SparkSession
     folder: str
     schema: StructType
-    key: str
+    key: Sequence[str]
     layout: Layout = Layout()
 
     def read(self) -> DataFrame:
@@ -60,8 +64,8 @@ class KeyedTable:
         return self._read(self._rows_path).drop(_BUCKET)
 
     def touch(self, keys: DataFrame) -> Touched:
-        """Locate the keys in a one-column frame. The answer holds for any table of this layout."""
-        distinct = materialize(keys.toDF(self.key).dropna().distinct())
+        """Locate keys, whatever their columns are called, for any table of this layout."""
+        distinct = materialize(keys.toDF(*self.key).dropna().distinct())
         return Touched(distinct, distinct.agg(F.collect_set(self._bucket)).first()[0])
 
     def lookup(self, touched: Touched) -> DataFrame:
@@ -93,7 +97,7 @@ class KeyedTable:
     def upsert(self, rows: DataFrame) -> None:
         """Replace the rows of every key that occurs in `rows`."""
         rows = materialize(rows)
-        self.replace(self.touch(rows.select(self.key)), rows)
+        self.replace(self.touch(rows.select(*self.key)), rows)
 
     @property
     def _rows_path(self) -> str:
@@ -109,10 +113,10 @@ class KeyedTable:
 
     @property
     def _bucket(self) -> Column:
-        return self.layout.bucket(self.key, self.schema[self.key].dataType)
+        return self.layout.bucket(self.schema[self.key[0]])
 
     def _bucketed(self, rows: DataFrame) -> DataFrame:
-        keyed = rows.where(F.col(self.key).isNotNull())
+        keyed = rows.dropna(subset=list(self.key))
         return keyed.select(*self.schema.fieldNames(), self._bucket.alias(_BUCKET))
 
     def _read(self, path: str) -> DataFrame:
@@ -120,7 +124,7 @@ class KeyedTable:
 
     def _in_buckets(self, touched: Touched, how: str) -> DataFrame:
         stored = self._read(self._rows_path).where(F.col(_BUCKET).isin(touched.buckets))
-        return stored.join(touched.keys.toDF(self.key), self.key, how)
+        return stored.join(touched.keys.toDF(*self.key), list(self.key), how)
 
     def _publish_pending(self) -> None:
         if pending := filesystem.read_note(self.spark, self._pending_path):
