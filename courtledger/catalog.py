@@ -4,27 +4,30 @@ import inspect
 from collections.abc import Callable
 from types import ModuleType
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from courtledger.jobs import queries as job_queries
-from courtledger.plans import queries as plan_queries
-from courtledger.quality import queries as quality_queries
-from courtledger.reports import queries as report_queries
-from courtledger.streaming import queries as stream_queries
+from courtledger.jobs import queries as jobs
+from courtledger.models import queries as models
+from courtledger.plans import queries as plans
+from courtledger.quality import queries as quality
+from courtledger.reports import queries as reports
+from courtledger.streaming import queries as streaming
 
-Query = Callable[[SparkSession, str], DataFrame]
+Query = Callable[..., DataFrame]
 
 
 def _queries_in(module: ModuleType) -> dict[str, Query]:
     return {
-        name: function
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
+        name: member
+        for name, member in vars(module).items()
+        if inspect.isfunction(member)
+        and member.__module__ == module.__name__
+        and not name.startswith("_")
     }
 
 
 QUERIES = {
     name: query
-    for module in (plan_queries, job_queries, quality_queries, report_queries, stream_queries)
+    for module in (jobs, plans, quality, reports, models, streaming)
     for name, query in _queries_in(module).items()
 }

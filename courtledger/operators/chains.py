@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtledger.workspace import materialize
+from courtledger.workspace import materialize, spool
 
 
 def follow_chains(
@@ -22,10 +22,10 @@ def follow_chains(
     if longest <= short_limit:
         return _walk_in_arrays(links, chain, node, successor)
 
-    long_chains = materialize(sizes.where(F.col("count") > short_limit).select(chain))
+    long_chains = spool(sizes.where(F.col("count") > short_limit).select(chain))
     short, long = (links.join(long_chains, chain, how) for how in ("left_anti", "left_semi"))
     return _walk_in_arrays(short, chain, node, successor).unionByName(
-        _walk_by_doubling(materialize(long), chain, node, successor, longest)
+        _walk_by_doubling(spool(long), chain, node, successor, longest)
     )
 
 
@@ -66,10 +66,10 @@ def _walk_by_doubling(
         if stride > 1:
             second_legs = jumps.toDF(chain, "via", "target")
             jumps = jumps.toDF(chain, node, "via").join(second_legs, [chain, "via"]).drop("via")
-            jumps = materialize(jumps)
+            jumps = spool(jumps)
         further = reached.join(jumps, [chain, node]).select(chain, "target", F.col("step") + stride)
         reached = reached.union(further).groupBy(chain, node).agg(F.min("step").alias("step"))
-        reached = materialize(reached)
+        reached = spool(reached)
         stride *= 2
     heads = links.where(is_head).withColumn("step", F.lit(0))
     return heads.unionByName(links.join(reached, [chain, node]))

@@ -33,3 +33,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` now into a reliable checkpoint, to read them repeatedly or cut lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def spool(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but into a Parquet table, for the state of a loop of joins.
+
+    A checkpoint inherits the size estimate of its plan, which every join multiplies. A table has
+    its true size, so Spark broadcasts it exactly while it is small.
+    """
+    spark = rows.sparkSession
+    path = output_folder(spark)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
