@@ -47,3 +47,9 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
+
+
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Have a scratch folder that this application created removed when the application ends."""
+    file_system, location = _locate(spark, path)
+    file_system.deleteOnExit(location)

@@ -1,47 +1,32 @@
 """Strict access to parsed JSON values.
 
 The values are Spark variants. A plain cast would turn "12" or true into a number and 5 into
-text; here a value of the wrong JSON type is null and leaves its neighbours intact.
+text; here a value of the wrong JSON type is null and leaves its neighbours intact. A record is
+read in two steps: `untyped` picks the declared fields out of it, and `typed` checks each of them.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import DataType, StructType, VariantType
 
-from courtledger.schemas import BIGINT, BOOLEAN, DATE, INT, STRING
+from courtledger.schemas import BIGINT, BOOLEAN, DATE, INT, STRING, struct_of
+
+# Read as the first type a value stays whole; read as the second it is null unless it is an object.
+ANY_VALUE = VariantType()
+ANY_OBJECT = StructType()
 
 _VARIANT_TYPES = {BIGINT: "BIGINT", INT: "BIGINT", BOOLEAN: "BOOLEAN", STRING: "STRING"}
 _ISO_DATE = r"\A\d{4}-\d{2}-\d{2}\z"
 
 
-def member(value: Column, path: str) -> Column:
-    """The value at a dotted `path` inside an object, null if there is none."""
-    return F.try_variant_get(value, f"$.{path}", "variant")
-
-
-def as_array(value: Column, path: str = "$") -> Column:
-    """The elements of the array at a JSON `path`, null if anything else is there."""
-    return F.try_variant_get(value, path, "array<variant>")
-
-
 def as_fields(value: Column) -> Column:
     """The fields of an object as a map, null for any other value."""
     return value.try_cast("map<string, variant>")
 
 
-def as_elements(value: Column) -> Column:
-    """The elements of an array; any other value is its own single element."""
-    return F.coalesce(as_array(value), F.when(value.isNotNull(), F.array(value)))
-
-
-def flatten_once(elements: Column) -> Column:
-    """Replace each array among `elements` by its own elements. Deeper arrays stay."""
-    return F.flatten(F.transform(elements, as_elements))
-
-
 def is_object(value: Column) -> Column:
     """Whether the value is a JSON object; never null."""
-    return value.try_cast(StructType()).isNotNull()
+    return value.try_cast(ANY_OBJECT).isNotNull()
 
 
 def json_type(value: Column) -> Column:
@@ -57,17 +42,25 @@ def json_type(value: Column) -> Column:
     )
 
 
-def typed(value: Column, data_type: DataType, path: str = "$") -> Column:
-    """Read a value by a declared schema. Absent and wrongly typed fields are null."""
+def untyped(data_type: DataType) -> DataType:
+    """A declared schema with its nesting kept and each plain field left as a JSON value."""
     if isinstance(data_type, StructType):
-        return F.struct(
-            *[
-                typed(value, field.dataType, f"{path}.{field.name}").alias(field.name)
-                for field in data_type
-            ]
-        )
+        return struct_of(**{field.name: untyped(field.dataType) for field in data_type})
+    return ANY_VALUE
+
+
+def typed(value: Column, data_type: DataType) -> Column:
+    """A plain JSON value as `data_type`, or null if it is of another JSON type."""
     if data_type == DATE:
-        text = typed(value, STRING, path)
+        text = typed(value, STRING)
         return F.when(text.rlike(_ISO_DATE), text.try_cast(DATE))
-    leaf = F.try_variant_get(value, path, "variant")
-    return F.when(F.schema_of_variant(leaf) == _VARIANT_TYPES[data_type], leaf.try_cast(data_type))
+    has_type = F.schema_of_variant(value) == _VARIANT_TYPES[data_type]
+    return F.when(has_type, value.try_cast(data_type))
+
+
+def declared_field(record: Column, schema: StructType, path: str) -> Column:
+    """The field at a dotted `path` of a record that was read as `untyped(schema)`, with its type."""
+    value, data_type = record, schema
+    for name in path.split("."):
+        value, data_type = value[name], data_type[name].dataType
+    return typed(value, data_type)

@@ -4,9 +4,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def full_name(player: Column) -> Column:
+def full_name(first_name: Column, last_name: Column) -> Column:
     """First and last name joined by a space, skipping nulls; '' if both are null."""
-    return F.concat_ws(" ", player["first_name"], player["last_name"])
+    return F.concat_ws(" ", first_name, last_name)
 
 
 def is_blank(name: Column) -> Column:

@@ -1,31 +1,41 @@
-"""Jobs that start from the service's raw responses and follow each call's chain of pages."""
+"""Jobs that start from the service's raw responses and follow each call's chain of pages.
+
+Each body is parsed once, into a table of page entries. The walk reads only its light columns.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtledger.errors import require_none
-from courtledger.functions.json_values import is_object
+from courtledger.functions.json_values import ANY_VALUE
 from courtledger.jobs.publishing import Outputs, publish
 from courtledger.plans.results import match_results
 from courtledger.quality.extraction import COMPLETE, call_endings
 from courtledger.sinks.parquet import write_table
 from courtledger.sinks.team_landing import count_landed, write_landing
-from courtledger.sources.deliveries import GAMES, STATS, split_records, type_records
-from courtledger.sources.responses import page_elements, visited_pages, with_bodies
-from courtledger.workspace import materialize
+from courtledger.sources.deliveries import EITHER_RECORD, GAMES, STATS, split_records, type_records
+from courtledger.sources.responses import page_entries, pages_of, visited_pages
+from courtledger.workspace import spool
 
 _LANDING = ["endpoint", "team_id"]
 
 
-def _pages_of_calls(requests: DataFrame, responses: DataFrame) -> DataFrame:
+def _pages_of_calls(requests: DataFrame, entries: DataFrame) -> DataFrame:
     calls = requests.select("request_id", *_LANDING)
-    return materialize(visited_pages(responses).join(calls, "request_id"))
+    return spool(visited_pages(pages_of(entries)).join(calls, "request_id"))
+
+
+def _elements_on(pages: DataFrame, entries: DataFrame) -> DataFrame:
+    """The data elements of `pages`, with the endpoint and team of their call."""
+    elements = entries.where(F.isnotnull("position"))
+    return elements.join(pages.select("response_id", *_LANDING), "response_id")
 
 
-def _skipped_pages(pages: DataFrame, responses: DataFrame) -> DataFrame:
+def _skipped_pages(pages: DataFrame, entries: DataFrame) -> DataFrame:
     """The visited pages without a data array, with their bodies."""
     reason = F.when(F.col("is_valid"), "no_data").otherwise("malformed").alias("reason")
-    return with_bodies(pages.where(F.isnull("records")), responses).select(
+    bodies = entries.where(F.isnull("records")).select("response_id", "body")
+    return bodies.join(pages.where(F.isnull("records")), "response_id").select(
         *_LANDING, "request_id", "response_id", "page_cursor", reason, "body"
     )
 
@@ -56,14 +66,13 @@ def land_responses(requests: DataFrame, responses: DataFrame, output: str) -> Da
     without data go to `output/quarantine`. The manifest is stored in `output/manifest`, and
     `FeedError` is raised if the landed lines do not add up to it.
     """
-    pages = _pages_of_calls(requests, responses)
+    entries = spool(page_entries(responses, ANY_VALUE).withColumn("record", F.to_json("record")))
+    pages = _pages_of_calls(requests, entries)
     manifest = write_table(_manifest(requests, pages), f"{output}/manifest")
-    write_table(_skipped_pages(pages, responses), f"{output}/quarantine")
+    write_table(_skipped_pages(pages, entries), f"{output}/quarantine")
 
-    elements = page_elements(pages.select("response_id", *_LANDING), responses)
-    records = elements.select(*_LANDING, F.to_json("record").alias("record"))
     owners, folder = manifest.select(*_LANDING), f"{output}/records"
-    write_landing(records, owners, folder)
+    write_landing(_elements_on(pages, entries).select(*_LANDING, "record"), owners, folder)
 
     compared = manifest.join(count_landed(owners, folder), _LANDING)
     require_none(
@@ -82,15 +91,13 @@ def results_from_responses(
     reported in `reports/skipped_pages`, and calls that end early in `reports/broken_calls`.
     """
     requests = requests.where(F.col("endpoint").isin(GAMES, STATS))
-    pages = _pages_of_calls(requests, responses)
-    write_table(_skipped_pages(pages, responses), f"{reports}/skipped_pages")
+    entries = spool(type_records(page_entries(responses, EITHER_RECORD)))
+    pages = _pages_of_calls(requests, entries)
+    write_table(_skipped_pages(pages, entries), f"{reports}/skipped_pages")
     endings = call_endings(requests, pages)
     write_table(endings.where(F.col("ending") != COMPLETE), f"{reports}/broken_calls")
 
-    records = (
-        page_elements(pages.select("response_id", F.col("endpoint").alias("kind")), responses)
-        .where(is_object(F.col("record")))
-        .select("kind", "record", F.struct("response_id", "position").alias("version"))
+    records = _elements_on(pages, entries).withColumns(
+        {"kind": F.col("endpoint"), "version": F.struct("response_id", "position")}
     )
-    games, stats = split_records(materialize(type_records(records)))
-    return publish(match_results(games, stats, targets), outputs)
+    return publish(match_results(*split_records(records), targets), outputs)

@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtledger import filesystem
+from courtledger.functions.json_values import ANY_VALUE
 from courtledger.jobs.publishing import Outputs, publish
 from courtledger.plans.results import match_results
 from courtledger.sinks.parquet import write_table
 from courtledger.sources import landing
 from courtledger.sources.deliveries import split_records, type_records
-from courtledger.workspace import materialize
+from courtledger.sources.documents import UNREAD, flattened, top_level
+from courtledger.workspace import materialize, spool
 
 
 def _set_aside_invalid(parsed: DataFrame, quarantine: str, strict: bool) -> None:
@@ -31,9 +33,8 @@ def flatten_files(files: DataFrame, output: str, strict: bool = False) -> DataFr
             "modified_at",
             "reason",
             landing.body_if_invalid(),
-            F.array_size("pages").cast("bigint").alias("elements_before"),
-            F.array_size("elements").cast("bigint").alias("elements_after"),
-            "elements",
+            F.array_size(top_level(UNREAD)).cast("bigint").alias("elements_before"),
+            flattened(ANY_VALUE).alias("elements"),
         )
     )
     _set_aside_invalid(parsed, f"{output}/quarantine", strict)
@@ -41,7 +42,10 @@ def flatten_files(files: DataFrame, output: str, strict: bool = False) -> DataFr
     numbered = elements.withColumn("position", F.col("position") + 1)
     numbered.write.json(f"{output}/elements", mode="overwrite")
     return parsed.select(
-        "file_path", F.isnull("reason").alias("is_valid"), "elements_before", "elements_after"
+        "file_path",
+        F.isnull("reason").alias("is_valid"),
+        "elements_before",
+        F.array_size("elements").cast("bigint").alias("elements_after"),
     )
 
 
@@ -61,7 +65,7 @@ def results_from_files(
 
     Invalid files go to `quarantine`; if `strict`, they stop the run before anything is published.
     """
-    entries = materialize(type_records(landing.landed_entries(files)))
+    entries = spool(type_records(landing.landed_entries(files)))
     _set_aside_invalid(entries, quarantine, strict)
     games, stats = split_records(landing.only_records(entries))
     return publish(match_results(games, stats, targets), outputs)

@@ -1,10 +1,15 @@
 """Picking rows from groups, and joining a group's summary back to its rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# A group of this many rows burdens no task, however small the table is.
+_SMALL_GROUP = 1000
+
 
 def top_per_group(
     rows: DataFrame,
@@ -45,3 +50,35 @@ def join_back(
     renamed = {key: f"_group_{key}" for key in keys}
     same_group = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(summary.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
+
+
+@dataclass(frozen=True)
+class Groups:
+    """The groups that `keys` form, and whether they are `balanced`: each fits into one task.
+
+    Balanced groups are shuffled once, and all later steps within them run in place. Otherwise
+    each step reduces its rows ahead of a shuffle of its own. The results are the same.
+    """
+
+    keys: Sequence[str]
+    balanced: bool
+
+    @classmethod
+    def measure(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
+        """Count the groups now, reading only the keys. None may exceed a task's even share."""
+        sizes = rows.groupBy(*keys).count()
+        largest, total = sizes.agg(F.max("count"), F.sum("count")).fillna(0).first()
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return cls(keys, balanced=largest <= max(total / tasks, _SMALL_GROUP))
+
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Bring the rows of each group together, if that is safe."""
+        return rows.repartition(*self.keys) if self.balanced else rows
+
+    def annotate(self, rows: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
+        """Add to every row the `aggregates` of its group."""
+        if self.balanced:
+            group = Window.partitionBy(*self.keys)
+            return rows.withColumns({name: value.over(group) for name, value in aggregates.items()})
+        named = [value.alias(name) for name, value in aggregates.items()]
+        return join_back(rows, rows.groupBy(*self.keys).agg(*named), self.keys)

@@ -31,7 +31,7 @@ def nearest_neighbors(
     Returns `id`, `place` from 1, `neighbor_id` and the Euclidean `distance`.
     """
     # Identical points ask once, and of any number of them only the first few can be an answer.
-    wanted = count + 1
+    points, wanted = spool(points), count + 1
     candidates = top_per_group(points, ["vector"], ["id"], wanted, place="copy")
     candidates, levels = _cut_into_cells(candidates, dimensions, max(cell_size, wanted))
     queries = candidates.where(F.col("copy") == 1)

@@ -2,13 +2,14 @@
 
 Players are told apart by name, the only identity that the results carry. Every step reduces its
 groups ahead of the shuffle, so neither a flood of copies nor an oversized game lands in one task.
+Deliveries that are already gathered by game and team are not shuffled again.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtledger.functions.names import is_blank
-from courtledger.operators.groups import join_back, latest_per_key
+from courtledger.operators.groups import Groups, latest_per_key
 from courtledger.plans.targets import only_targets
 from courtledger.schemas import LEADERS, METRICS, TOTALS
 
@@ -37,10 +38,6 @@ def _leader(metric: str) -> Column:
     return F.min(F.when(F.col(metric).isNotNull(), ranking))["player"]
 
 
-def _maxima() -> list[Column]:
-    return [F.max(metric).alias(f"max_{metric}") for metric in METRICS]
-
-
 def box_scores(lines: DataFrame) -> DataFrame:
     """Totals, leaders and `line_count` per game, team and team name.
 
@@ -50,7 +47,7 @@ def box_scores(lines: DataFrame) -> DataFrame:
     per_name = lines.groupBy(*TEAM_GAME, "team_name").agg(
         *[F.sum(metric).alias(total) for metric, total in TOTALS.items()],
         *[_leader(metric).alias(leader) for metric, leader in LEADERS.items()],
-        *_maxima(),
+        *[F.max(metric).alias(f"max_{metric}") for metric in METRICS],
         F.count("*").alias("line_count"),
     )
     all_names = Window.partitionBy(*TEAM_GAME)
@@ -84,19 +81,29 @@ def named_leads(leaders: DataFrame) -> DataFrame:
     return leaders.select(F.inline(F.array(*leads))).where(~is_blank(F.col("player")))
 
 
-def with_team_maxima(lines: DataFrame) -> DataFrame:
-    """Every line beside its team's best value of each metric in that game."""
-    maxima = lines.groupBy(*TEAM_GAME).agg(*_maxima())
-    return join_back(lines.drop("team_name"), maxima, TEAM_GAME)
+def with_team_maxima(lines: DataFrame, balanced: bool = False) -> DataFrame:
+    """Every line beside its team's best value of each metric in that game.
 
+    `balanced` says that the lines of any one game and team are known to fit into a task.
+    """
+    maxima = {f"max_{metric}": F.max(metric) for metric in METRICS}
+    return Groups(TEAM_GAME, balanced).annotate(lines.drop("team_name"), maxima)
 
-def shared_leads(lines: DataFrame) -> DataFrame:
+
+def shared_leads(lines: DataFrame, balanced: bool = False) -> DataFrame:
     """Every player who has the team's best value of a metric, and how many share that value."""
-    contest = [*TEAM_GAME, "metric"]
-    values = lines.unpivot([*TEAM_GAME, "player"], list(METRICS), "metric", "amount")
-    values = values.where(F.col("amount").isNotNull())
-    levels = values.groupBy(*contest, "amount").agg(F.count("*").alias("co_leaders"))
-    best = latest_per_key(levels, contest, version="amount")
-    return join_back(values, best, [*contest, "amount"]).select(
-        *contest, "player", "amount", "co_leaders"
+    leads = {metric: F.col(metric) == F.col(f"max_{metric}") for metric in METRICS}
+    counted = Groups(TEAM_GAME, balanced).annotate(
+        with_team_maxima(lines, balanced).where(F.greatest(*leads.values())),
+        {f"leaders_{metric}": F.count_if(is_lead) for metric, is_lead in leads.items()},
     )
+    contests = [
+        F.struct(
+            F.lit(metric).alias("metric"),
+            "player",
+            F.when(is_lead, F.col(metric)).alias("amount"),
+            F.col(f"leaders_{metric}").alias("co_leaders"),
+        )
+        for metric, is_lead in leads.items()
+    ]
+    return counted.select(*TEAM_GAME, F.inline(F.array(*contests))).dropna(subset=["amount"])

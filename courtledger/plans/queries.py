@@ -4,20 +4,23 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from courtledger.operators.groups import Groups
 from courtledger.plans import box_scores, dashboard, games, results, targets
 from courtledger.sources.feed import Feed
 
 PUBLISHED_AT = datetime(2024, 1, 1, tzinfo=UTC)
 
 
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    feed = Feed(spark, data_dir)
-    return box_scores.target_lines(feed.stats(), feed.targets())
+def _lines(feed: Feed) -> tuple[DataFrame, bool]:
+    """The target teams' latest lines, and whether their games are balanced."""
+    stats = feed.stats()
+    team_games = Groups.measure(stats, ["game_id", "team_id"])
+    return box_scores.target_lines(team_games.gather(stats), feed.targets()), team_games.balanced
 
 
-def _seasonal_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    feed = Feed(spark, data_dir)
-    return results.match_results(feed.games(), feed.stats(), feed.targets(), extra=["season"])
+def _results(feed: Feed, *extra: str) -> DataFrame:
+    stats = feed.stats_by("game_id", "team_id")
+    return results.match_results(feed.games(), stats, feed.targets(), extra)
 
 
 def team_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,34 +43,34 @@ def role_union(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stat_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The target teams' latest line per game, team and player name."""
-    return _lines(spark, data_dir)
+    lines, _ = _lines(Feed(spark, data_dir))
+    return lines
 
 
 def window_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of a target team beside the team's best values in that game."""
-    return box_scores.with_team_maxima(_lines(spark, data_dir))
+    return box_scores.with_team_maxima(*_lines(Feed(spark, data_dir)))
 
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals and leading players per game and target team."""
-    return box_scores.box_scores(_lines(spark, data_dir)).drop("line_count")
+    return box_scores.box_scores(stat_dedup(spark, data_dir)).drop("line_count")
 
 
 def tied_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """All players who share a lead, where the results name only one."""
-    return box_scores.shared_leads(_lines(spark, data_dir))
+    return box_scores.shared_leads(*_lines(Feed(spark, data_dir)))
 
 
 def match_box(spark: SparkSession, data_dir: str) -> DataFrame:
     """The match results: each target team's score, totals and leaders in each game."""
-    feed = Feed(spark, data_dir)
-    return results.match_results(feed.games(), feed.stats(), feed.targets())
+    return _results(Feed(spark, data_dir))
 
 
 def match_box_asis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The match results under the legacy rules, for comparison during a migration."""
     feed = Feed(spark, data_dir)
-    return results.legacy_results(feed.games(), feed.stats(), feed.targets())
+    return results.legacy_results(feed.games(), feed.stats_by("game_id", "team_id"), feed.targets())
 
 
 def results_changes(
@@ -115,9 +118,9 @@ def top_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_top_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most frequent best scorers of every team and season."""
-    return dashboard.best_scorers_by_team(_seasonal_results(spark, data_dir))
+    return dashboard.best_scorers_by_team(_results(Feed(spark, data_dir), "season"))
 
 
 def team_season_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The results summed by team and season, with subtotals and a grand total."""
-    return dashboard.season_summary(_seasonal_results(spark, data_dir))
+    return dashboard.season_summary(_results(Feed(spark, data_dir), "season"))

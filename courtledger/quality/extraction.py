@@ -3,13 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtledger.functions.json_values import declared_field, untyped
 from courtledger.functions.rules import first_that_holds
-from courtledger.sources.deliveries import STATS, stat_from_json
-from courtledger.sources.responses import HTTP_OK, answered, open_envelopes
+from courtledger.schemas import BIGINT, struct_of
+from courtledger.sources.deliveries import STATS
+from courtledger.sources.responses import HTTP_OK, open_envelopes, page_entries
 
 OK = "ok"
 COMPLETE = "complete"
 
+_STAT_IDS = struct_of(id=BIGINT, game=struct_of(id=BIGINT))
+
 
 def audit_pages(responses: DataFrame) -> DataFrame:
     """A `verdict` for every response, with its `body` where the verdict is not 'ok'."""
@@ -75,17 +79,17 @@ def game_coverage(requests: DataFrame, responses: DataFrame) -> DataFrame:
         .select("request_id", "team_id", F.explode(F.array_distinct("game_ids")).alias("game_id"))
         .where(F.col("game_id").isNotNull())
     )
-    returned = (
-        open_envelopes(answered(responses))
-        .select("request_id", F.explode("data").alias("record"))
-        .select("request_id", stat_from_json(F.col("record")).alias("stat"))
-        .select("request_id", "stat.game_id", "stat.stat_id")
+    returned = page_entries(responses, untyped(_STAT_IDS)).select(
+        "request_id",
+        declared_field(F.col("record"), _STAT_IDS, "game.id").alias("game_id"),
+        declared_field(F.col("record"), _STAT_IDS, "id").alias("stat_id"),
     )
+    received = returned.join(asked, ["request_id", "game_id"]).drop("request_id")
     return (
-        asked.join(returned, ["request_id", "game_id"], "left")
+        asked.unionByName(received, allowMissingColumns=True)
         .groupBy("team_id", "game_id")
         .agg(
-            F.count_distinct("request_id").alias("requests"),
+            F.count("request_id").alias("requests"),
             F.count_distinct("stat_id").alias("stat_records"),
         )
     )

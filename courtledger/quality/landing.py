@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtledger.functions.json_values import as_fields, is_object, json_type
+from courtledger.functions.json_values import ANY_OBJECT, ANY_VALUE, as_fields, json_type
 from courtledger.functions.rules import first_that_holds
 from courtledger.sinks.parquet import write_table
 from courtledger.sources import landing
+from courtledger.sources.documents import flattened, with_settled
 
 
 def faulty_files(files: DataFrame) -> DataFrame:
@@ -15,10 +16,11 @@ def faulty_files(files: DataFrame) -> DataFrame:
     Beside the invalid ones, these are files with `strays` (elements that are no objects, such as
     a page nested too deep) and files without any element.
     """
-    records = F.array_size(F.filter("elements", is_object)).cast("bigint")
+    records = F.array_size(F.array_compact("elements")).cast("bigint")
     losses = {"stray_elements": F.col("strays") > 0, "no_records": F.col("records") == 0}
     return (
         landing.parse_files(landing.record_files(files))
+        .transform(with_settled, elements=flattened(ANY_OBJECT))
         .withColumn("records", records)
         .withColumn("strays", F.array_size("elements") - F.col("records"))
         .withColumn("reason", F.coalesce("reason", first_that_holds(losses)))
@@ -49,12 +51,19 @@ def _field_and_children(entry: Column) -> Column:
 
 
 def field_profile(files: DataFrame) -> DataFrame:
-    """How many records and files hold each field with each JSON type, two levels deep."""
+    """How many records and files hold each field with each JSON type, two levels deep.
+
+    The records of a file have few different shapes, so one record of each shape is taken apart.
+    """
+    shapes = (
+        landing.only_records(landing.landed_entries(files, ANY_VALUE))
+        .groupBy("kind", "file_path", F.schema_of_variant("record"))
+        .agg(F.count("*").alias("records"), F.any_value("record").alias("record"))
+    )
     fields = F.flatten(F.transform(F.map_entries(as_fields(F.col("record"))), _field_and_children))
     # A field named "team.id" beside an object `team` with an `id` counts once for its record.
     return (
-        landing.only_records(landing.landed_entries(files))
-        .select("kind", "file_path", F.inline(F.array_distinct(fields)))
+        shapes.select("kind", "file_path", "records", F.inline(F.array_distinct(fields)))
         .groupBy("kind", "field_path", "json_type")
-        .agg(F.count("*").alias("records"), F.count_distinct("file_path").alias("files"))
+        .agg(F.sum("records").alias("records"), F.count_distinct("file_path").alias("files"))
     )

@@ -10,7 +10,7 @@ from courtledger.plans.queries import match_box
 from courtledger.quality import extraction, history, landing, reconciliation, validation
 from courtledger.sinks.parquet import write_checked
 from courtledger.sources.feed import Feed
-from courtledger.sources.responses import visited_pages
+from courtledger.sources.responses import good_pages, visited_pages
 from courtledger.workspace import materialize, output_folder
 
 
@@ -24,7 +24,7 @@ def response_page_audit(spark: SparkSession, data_dir: str, output: str | None =
 def cursor_walk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each call's chain of pages is complete, and where to resume if it is not."""
     feed = Feed(spark, data_dir)
-    visited = materialize(visited_pages(feed.table("api_responses")))
+    visited = materialize(visited_pages(good_pages(feed.table("api_responses"))))
     return extraction.call_endings(feed.table("api_requests"), visited)
 
 
@@ -69,7 +69,8 @@ def stat_line_validation(
 def score_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final games in which a team's score and the sum of its players' points disagree."""
     feed = Feed(spark, data_dir)
-    return reconciliation.score_gaps(feed.games(), feed.stats(), feed.targets())
+    stats = feed.stats_by("game_id", "team_id")
+    return reconciliation.score_gaps(feed.games(), stats, feed.targets())
 
 
 def missing_box_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +82,7 @@ def missing_box_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def namesake_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where telling players apart by name merges teammates, and the points this loses."""
     feed = Feed(spark, data_dir)
-    return reconciliation.merged_namesakes(feed.stats(), feed.targets())
+    return reconciliation.merged_namesakes(feed.stats_by("game_id", "team_id"), feed.targets())
 
 
 def results_column_fit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

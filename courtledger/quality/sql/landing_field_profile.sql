@@ -16,7 +16,7 @@ SELECT
         WHEN type = 'VARCHAR' THEN 'string'
         ELSE lower(type)
     END AS json_type,
-    count(*) AS records,
+    count(DISTINCT (file_path, record_number)) AS records,
     count(DISTINCT file_path) AS files
 FROM both_levels
 GROUP BY ALL

@@ -40,27 +40,24 @@ SIDES = ("home", "visitor")
 FINAL = "Final"
 
 _TEAM = {"full_name": STRING, "name": STRING, "abbreviation": STRING}
-_PLAYER = {"first_name": STRING, "last_name": STRING, "position": STRING}
 _SCHEDULE = {"game_date": DATE, "season": INT}
-_PERFORMANCE = {"time_played": STRING, **dict.fromkeys([*METRICS, "stl", "fgm", "fga"], BIGINT)}
 
-# Records as the statistics service sends them, with the ids inside the nested objects.
+# The fields that are read from the service's JSON records, where ids lie inside nested objects.
 GAME_RECORD = struct_of(
     id=BIGINT,
     **_SCHEDULE,
     status=STRING,
-    postseason=BOOLEAN,
-    home_team=struct_of(id=BIGINT, **_TEAM),
-    visitor_team=struct_of(id=BIGINT, **_TEAM),
+    home_team=struct_of(id=BIGINT, full_name=STRING),
+    visitor_team=struct_of(id=BIGINT, full_name=STRING),
     home_team_score=BIGINT,
     visitor_team_score=BIGINT,
 )
 STAT_RECORD = struct_of(
     id=BIGINT,
-    game=struct_of(id=BIGINT, **_SCHEDULE),
-    team=struct_of(id=BIGINT, **_TEAM),
-    player=struct_of(id=BIGINT, **_PLAYER),
-    **_PERFORMANCE,
+    game=struct_of(id=BIGINT),
+    team=struct_of(id=BIGINT, full_name=STRING),
+    player=struct_of(first_name=STRING, last_name=STRING),
+    **dict.fromkeys(METRICS, BIGINT),
 )
 
 FEED_TABLES = {
@@ -93,8 +90,9 @@ FEED_TABLES = {
         player_id=BIGINT,
         game=struct_of(**_SCHEDULE),
         team=struct_of(**_TEAM),
-        player=struct_of(**_PLAYER),
-        **_PERFORMANCE,
+        player=struct_of(first_name=STRING, last_name=STRING, position=STRING),
+        time_played=STRING,
+        **dict.fromkeys([*METRICS, "stl", "fgm", "fga"], BIGINT),
         fetched_at=TIMESTAMP,
     ),
     "landing_files": struct_of(file_path=STRING, modified_at=TIMESTAMP, body=STRING),

@@ -14,6 +14,9 @@ from courtledger.sinks.parquet import partitioned_writer
 _JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+# Opening a file per team costs more than its bytes, so even a small landing is shared among tasks.
+_SMALL_WRITE_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+
 
 def as_json_records(rows: DataFrame, schema: StructType) -> DataFrame:
     """`team_id`, and the columns of `schema` as the JSON text `record`."""
@@ -30,7 +33,8 @@ def write_landing(records: DataFrame, owners: DataFrame, folder: str) -> None:
     # One blank line each, which readers skip, makes every owner's folder part of the overwrite.
     lines = records.unionByName(owners.withColumn("record", F.lit("")))
     writer = partitioned_writer(lines, *owners.columns).option("partitionOverwriteMode", "dynamic")
-    writer.mode("overwrite").text(folder)
+    with default_settings(owners.sparkSession, _SMALL_WRITE_TASKS):
+        writer.mode("overwrite").text(folder)
 
 
 def _scan(owners: DataFrame, folder: str, file_format: str, schema: StructType) -> DataFrame:
@@ -50,6 +54,8 @@ def read_landing(owners: DataFrame, folder: str, schema: StructType) -> DataFram
 
 def count_landed(owners: DataFrame, folder: str) -> DataFrame:
     """Each owner with the number of records, `landed`, that its files hold."""
+    if owners.isEmpty():
+        return owners.withColumn("landed", F.lit(0).cast("bigint"))
     lines = _scan(owners, folder, "text", struct_of(value=STRING)).where(F.col("value") != "")
     counts = lines.groupBy(*owners.columns).agg(F.count("*").alias("landed"))
     return owners.join(counts, owners.columns, "left").fillna({"landed": 0})

@@ -5,16 +5,23 @@ it is read from, a delivery becomes one flat row whose `version` column is great
 deliveries.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtledger.functions.json_values import typed
+from courtledger.functions.json_values import declared_field, untyped
 from courtledger.functions.names import full_name
-from courtledger.schemas import GAME_RECORD, METRICS, SIDES, STAT_RECORD
+from courtledger.schemas import GAME_RECORD, METRICS, SIDES, STAT_RECORD, struct_of
 
 GAMES = "games"
 STATS = "stats"
 
+# The type to read a JSON record as before its kind is known: the fields of both kinds.
+EITHER_RECORD = untyped(
+    struct_of(**{field.name: field.dataType for field in [*GAME_RECORD, *STAT_RECORD]})
+)
+
 
 def game_deliveries(games: DataFrame) -> DataFrame:
     """Flatten the typed games table. The later fetch is the later version."""
@@ -43,7 +50,7 @@ def stat_deliveries(player_stats: DataFrame) -> DataFrame:
         "team_id",
         F.col("team.full_name").alias("team_name"),
         "player_id",
-        full_name(F.col("player")).alias("player"),
+        full_name(F.col("player.first_name"), F.col("player.last_name")).alias("player"),
         *METRICS,
         "fetched_at",
         F.struct("fetched_at", "id").alias("version"),
@@ -52,45 +59,41 @@ def stat_deliveries(player_stats: DataFrame) -> DataFrame:
 
 def game_from_json(record: Column) -> Column:
     """A JSON game record as a flat struct, named like the columns of `game_deliveries`."""
-    game = typed(record, GAME_RECORD)
+    field = partial(declared_field, record, GAME_RECORD)
     return F.struct(
-        game["id"].alias("game_id"),
-        *[game[name].alias(name) for name in ("game_date", "season", "status")],
+        field("id").alias("game_id"),
+        *[field(name).alias(name) for name in ("game_date", "season", "status")],
         *[
-            game[f"{side}_team"][field].alias(f"{side}_team_{name}")
+            field(f"{side}_team.{member}").alias(f"{side}_team_{name}")
             for side in SIDES
-            for field, name in (("id", "id"), ("full_name", "name"))
+            for member, name in (("id", "id"), ("full_name", "name"))
         ],
-        *[game[f"{side}_team_score"].alias(f"{side}_team_score") for side in SIDES],
+        *[field(f"{side}_team_score").alias(f"{side}_team_score") for side in SIDES],
     )
 
 
 def stat_from_json(record: Column) -> Column:
     """A JSON stat record as a flat struct, named like the columns of `stat_deliveries`."""
-    stat = typed(record, STAT_RECORD)
+    field = partial(declared_field, record, STAT_RECORD)
     return F.struct(
-        stat["id"].alias("stat_id"),
-        stat["game"]["id"].alias("game_id"),
-        stat["team"]["id"].alias("team_id"),
-        stat["team"]["full_name"].alias("team_name"),
-        full_name(stat["player"]).alias("player"),
-        *[stat[metric].alias(metric) for metric in METRICS],
+        field("id").alias("stat_id"),
+        field("game.id").alias("game_id"),
+        field("team.id").alias("team_id"),
+        field("team.full_name").alias("team_name"),
+        full_name(field("player.first_name"), field("player.last_name")).alias("player"),
+        *[field(metric).alias(metric) for metric in METRICS],
     )
 
 
 def type_records(records: DataFrame) -> DataFrame:
-    """Replace the JSON `record` by a `game` or a `stat` struct, according to the row's `kind`."""
-    record, kind = F.col("record"), F.col("kind")
-    return records.withColumns(
-        {
-            "game": F.when(kind == GAMES, game_from_json(record)),
-            "stat": F.when(kind == STATS, stat_from_json(record)),
-        }
-    ).drop("record")
+    """Replace `record`, an `EITHER_RECORD`, by its readings as a `game` and as a `stat`."""
+    record = F.col("record")
+    readings = {"game": game_from_json(record), "stat": stat_from_json(record)}
+    return records.withColumns(readings).drop("record")
 
 
 def split_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Typed records of both kinds as game deliveries and stat deliveries."""
+    """Typed records as game deliveries and stat deliveries, according to their `kind`."""
     games = records.where(F.col("kind") == GAMES).select("game.*", "version")
     stats = records.where(F.col("kind") == STATS).select("stat.*", "version")
     return games, stats

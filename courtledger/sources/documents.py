@@ -1,15 +1,33 @@
-"""Parsing the bodies of files and responses as JSON documents."""
+"""Parsing the bodies of files and responses as JSON documents.
 
-from pyspark.sql import DataFrame
+`with_document` parses each body once. The other functions are expressions over its result, which
+convert only the part that is asked for, straight to the type that the caller needs.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType
+
+from courtledger.schemas import BOOLEAN
 
-from courtledger.functions.json_values import as_array
+# For counting elements: no object or array converts to it, so none is looked into.
+UNREAD = BOOLEAN
 
 _END_MARK = "courtledger: end of document"
 
 
+def with_settled(rows: DataFrame, **values: Column) -> DataFrame:
+    """Add columns that are evaluated exactly once for each row.
+
+    Spark copies a plain expression into later filters and into the loop of a later explode. What
+    a generator yields is never copied.
+    """
+    fields = [value.alias(name) for name, value in values.items()]
+    return rows.select("*", F.inline(F.array(F.struct(*fields))))
+
+
 def with_document(rows: DataFrame) -> DataFrame:
-    """Add `document`, the parsed `body`. It is null unless the body is exactly one JSON value.
+    """Parse the `body` of each row.
 
     JSON allows an object to repeat a key, so this switches on the session setting under which
     Spark takes the last value instead of rejecting the document.
@@ -17,10 +35,29 @@ def with_document(rows: DataFrame) -> DataFrame:
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Spark's parser ignores whatever follows the first value. In front of an end mark it cannot.
     framed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',"{_END_MARK}"]')))
-    is_whole = (F.size("_framed") == 2) & (F.get("_framed", 1).try_cast("string") == _END_MARK)
-    # No filter is pushed below a generator, where each would parse the body once more.
-    return (
-        rows.withColumn("_framed", F.explode(F.array(as_array(framed))))
-        .withColumn("document", F.when(is_whole, F.get("_framed", 0)))
-        .drop("_framed")
-    )
+    is_whole = F.try_variant_get("framed", "$[1]", "string") == _END_MARK
+    return with_settled(rows, framed=framed).withColumn("framed", F.when(is_whole, F.col("framed")))
+
+
+def is_json() -> Column:
+    """Whether the body is exactly one JSON value; never null."""
+    return F.isnotnull("framed")
+
+
+def value_at(path: str, data_type: DataType) -> Column:
+    """The value at a path such as `$.meta`; null if it is absent or no `data_type`."""
+    return F.try_variant_get("framed", path.replace("$", "$[0]", 1), data_type.simpleString())
+
+
+def top_level(element: DataType) -> Column:
+    """The elements of the document's array. Any other document is its own single element."""
+    alone = F.when(is_json(), F.array(value_at("$", element)))
+    return F.coalesce(value_at("$", ArrayType(element)), alone)
+
+
+def flattened(element: DataType) -> Column:
+    """`top_level`, with each array in it replaced by its own elements. Deeper arrays stay."""
+    pages = value_at("$", ArrayType(ArrayType(element)))
+    mixed = F.zip_with(pages, top_level(element), lambda page, bare: F.nvl(page, F.array(bare)))
+    # Flattening gives null unless every entry is an array, so the usual file is read only once.
+    return F.coalesce(F.flatten(pages), F.flatten(mixed), top_level(element))

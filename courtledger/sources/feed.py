@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from courtledger.operators.groups import Groups
 from courtledger.schemas import FEED_TABLES
 from courtledger.sources import deliveries
 
@@ -20,17 +21,18 @@ class Feed:
 
     def table(self, name: str) -> DataFrame:
         """One table, read by its declared schema."""
-        return self.spark.read.schema(FEED_TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self._spread_bodies(self._scan(name), name)
 
     def stream(self, name: str, bytes_per_batch: int = _BYTES_PER_BATCH) -> DataFrame:
         """One table as a stream of its files. A backlog is worked off in bounded batches."""
         # A file stream accepts a single file only as the match of a pattern.
         folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(self.folder))
-        return (
+        files = (
             self.spark.readStream.schema(FEED_TABLES[name])
             .option("maxBytesPerTrigger", bytes_per_batch)
             .parquet(f"{folder}/{name}[.]parquet")
         )
+        return self._spread_bodies(files, name)
 
     def games(self) -> DataFrame:
         """All game deliveries."""
@@ -40,6 +42,24 @@ class Feed:
         """All stat deliveries."""
         return deliveries.stat_deliveries(self.table("player_stats"))
 
+    def stats_by(self, *keys: str) -> DataFrame:
+        """All stat deliveries, laid out for a plan whose steps all group within `keys`."""
+        stats = self.stats()
+        return Groups.measure(stats, keys).gather(stats)
+
     def targets(self) -> DataFrame:
         """The list of teams to report on."""
         return self.table("target_teams")
+
+    def _scan(self, name: str) -> DataFrame:
+        return self.spark.read.schema(FEED_TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
+
+    def _spread_bodies(self, rows: DataFrame, name: str) -> DataFrame:
+        """Deal a table of JSON bodies out to all cores if it has too few splits to occupy them.
+
+        Spark sizes splits by stored bytes, and JSON shrinks so much that one holds a lot of parsing.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        if "body" in rows.columns and self._scan(name).rdd.getNumPartitions() < cores:
+            return rows.repartition(cores, rows.columns[0])
+        return rows

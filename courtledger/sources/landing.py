@@ -4,15 +4,23 @@ Files are rows of `file_path`, `modified_at` and `body`, read from a real folder
 of that shape. Pages are flattened inside the scan; no intermediate file is written.
 """
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from courtledger import filesystem
 from courtledger.errors import require_none
-from courtledger.functions.json_values import as_elements, flatten_once, is_object
+from courtledger.functions.json_values import ANY_VALUE, is_object
 from courtledger.functions.rules import first_that_holds
-from courtledger.sources.deliveries import GAMES, STATS, game_from_json, stat_from_json
-from courtledger.sources.documents import with_document
+from courtledger.sources.deliveries import (
+    EITHER_RECORD,
+    GAMES,
+    STATS,
+    game_from_json,
+    stat_from_json,
+)
+from courtledger.sources.documents import flattened, is_json, with_document
 
 # Flattened copies that older tools left beside the originals start with this.
 _LEFTOVER_PREFIX = "transformed_"
@@ -34,9 +42,21 @@ def _as_files(binary_files: DataFrame, folder: str) -> DataFrame:
     )
 
 
+def _empty_files(binary_files: DataFrame) -> DataFrame:
+    """The files that Spark lists but does not scan, because they have no bytes."""
+    uris = pa.table({"uri": pa.array(binary_files.inputFiles(), pa.string())})
+    decoded = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
+    listed = binary_files.sparkSession.createDataFrame(uris).select(
+        F.regexp_replace(decoded, "^([^:/]+):///", "$1:/").alias("path")
+    )
+    unread = listed.join(binary_files.select("path"), "path", "left_anti")
+    return unread.withColumn("content", F.lit(b""))
+
+
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The JSON files at any depth of `folder`. The body is null if it is not UTF-8."""
-    return _as_files(spark.read.load(folder, "binaryFile", **_FOLDER_OPTIONS), folder)
+    filled = spark.read.load(folder, "binaryFile", **_FOLDER_OPTIONS)
+    return _as_files(filled.unionByName(_empty_files(filled), allowMissingColumns=True), folder)
 
 
 def stream_folder(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
@@ -60,18 +80,12 @@ def record_files(files: DataFrame) -> DataFrame:
 
 
 def parse_files(files: DataFrame) -> DataFrame:
-    """Add each file's top-level `pages` and its `elements`, the pages flattened by one level.
+    """Parse each file as a document, and give an invalid one a `reason`.
 
-    An invalid file has neither, but a `reason`: 'unreadable' or 'malformed'. Nothing is salvaged
-    from a cut-off file.
+    That is 'unreadable' or 'malformed'. Nothing is salvaged from a cut-off file.
     """
-    faults = {"unreadable": F.col("body").isNull(), "malformed": F.col("document").isNull()}
-    return (
-        with_document(files)
-        .withColumns({"reason": first_that_holds(faults), "pages": as_elements(F.col("document"))})
-        .withColumn("elements", flatten_once(F.col("pages")))
-        .drop("document")
-    )
+    faults = {"unreadable": F.col("body").isNull(), "malformed": ~is_json()}
+    return with_document(files).withColumn("reason", first_that_holds(faults))
 
 
 def body_if_invalid() -> Column:
@@ -79,7 +93,7 @@ def body_if_invalid() -> Column:
     return F.when(F.col("reason").isNotNull(), F.col("body")).alias("body")
 
 
-def landed_entries(files: DataFrame) -> DataFrame:
+def landed_entries(files: DataFrame, read_as: DataType = EITHER_RECORD) -> DataFrame:
     """All that one parse of the record files yields: a row per record, or per file without any.
 
     A record has `record_number`, its place in the file from 1, and the JSON `record`. Its
@@ -87,11 +101,11 @@ def landed_entries(files: DataFrame) -> DataFrame:
     invalid file has its `reason` and `body` instead.
     """
     file_columns = ["file_path", "modified_at", "kind", "reason"]
-    records = F.posexplode_outer(F.filter("elements", is_object)).alias("record_number", "record")
+    records = F.filter(flattened(read_as), is_object if read_as == ANY_VALUE else F.isnotnull)
     return (
         parse_files(record_files(files))
-        .select(*file_columns, body_if_invalid(), "elements")
-        .select(*file_columns, "body", records)
+        .select(*file_columns, body_if_invalid(), records.alias("records"))
+        .select(*file_columns, "body", F.posexplode_outer("records").alias("record_number", "record"))
         .withColumn("record_number", F.col("record_number").cast("bigint") + 1)
         .withColumn("version", F.struct("modified_at", "file_path", "record_number"))
     )

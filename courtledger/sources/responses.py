@@ -6,64 +6,66 @@ A call (a request) is answered by a chain of pages. Each body is an envelope wit
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType
 
-from courtledger.functions.json_values import as_array, is_object, member
+from courtledger.functions.json_values import ANY_OBJECT
 from courtledger.operators.chains import follow_chains
 from courtledger.operators.groups import latest_per_key
-from courtledger.sources.documents import with_document
+from courtledger.schemas import STRING
+from courtledger.sources.documents import UNREAD, value_at, with_document, with_settled
 
 HTTP_OK = 200
 HTTP_TOO_MANY_REQUESTS = 429
 
-
-def answered(responses: DataFrame) -> DataFrame:
-    """The responses with status 200."""
-    return responses.where(F.col("http_status") == HTTP_OK)
+_PAGE = ["request_id", "response_id", "page_cursor", "next_cursor", "is_valid", "has_meta", "records"]
 
 
 def open_envelopes(responses: DataFrame) -> DataFrame:
     """Add what each body holds.
 
-    These are `is_valid` (status 200 and a JSON object), `has_meta`, the `data` array, its length
-    `records`, and `next_cursor` as text. The last three are null where the body lacks them.
+    These are `is_valid` (status 200 and a JSON object), `has_meta`, the length `records` of the
+    data array, and `next_cursor` as text. The last two are null where a good answer lacks them.
     """
-    envelope = F.when(F.col("http_status") == HTTP_OK, F.col("document"))
-    return (
-        with_document(responses)
-        .withColumns(
-            {
-                "is_valid": is_object(envelope),
-                "has_meta": is_object(member(envelope, "meta")),
-                "data": as_array(envelope, "$.data"),
-                "next_cursor": member(envelope, "meta.next_cursor").try_cast("string"),
-            }
-        )
-        .withColumn("records", F.array_size("data").cast("bigint"))
-        .drop("document")
+    is_good = F.col("http_status").eqNullSafe(HTTP_OK)
+    records = F.array_size(value_at("$.data", ArrayType(UNREAD))).cast("bigint")
+    return with_settled(
+        with_document(responses),
+        is_valid=is_good & value_at("$", ANY_OBJECT).isNotNull(),
+        has_meta=is_good & value_at("$.meta", ANY_OBJECT).isNotNull(),
+        records=F.when(is_good, records),
+        next_cursor=F.when(is_good, value_at("$.meta.next_cursor", STRING)),
     )
 
 
-def visited_pages(responses: DataFrame) -> DataFrame:
-    """The pages on the chain of each call, with their `step` from 0 and without their bodies.
+def good_pages(responses: DataFrame) -> DataFrame:
+    """The opened envelopes of the responses with status 200."""
+    return open_envelopes(responses.where(F.col("http_status") == HTTP_OK))
 
-    Of several good answers to one page the last counts. A page without data is passed through;
-    the chain ends at an invalid body, a null cursor, a missing page or a page seen before.
+
+def page_entries(responses: DataFrame, read_as: DataType) -> DataFrame:
+    """All that one parse of the good answers yields: a row per element, or per page without any.
+
+    Beside the columns of its page, an element of the data array has its `position` from 0 and its
+    value as `record`. A page without a data array has its `body` instead.
     """
-    pages = open_envelopes(answered(responses)).select(
-        "request_id", "response_id", "page_cursor", "next_cursor", "is_valid", "has_meta", "records"
+    body = F.when(F.isnull("records"), F.col("body")).alias("body")
+    return (
+        good_pages(responses)
+        .select(*_PAGE, body, value_at("$.data", ArrayType(read_as)).alias("data"))
+        .select(*_PAGE, "body", F.posexplode_outer("data").alias("position", "record"))
     )
-    last_answers = latest_per_key(pages, ["request_id", "page_cursor"], version="response_id")
-    return follow_chains(last_answers, "request_id", "page_cursor", "next_cursor")
 
 
-def with_bodies(pages: DataFrame, responses: DataFrame) -> DataFrame:
-    """Give `pages` the `http_status` and `body` of their responses."""
-    bodies = answered(responses).select("response_id", "http_status", "body")
-    return bodies.join(pages, "response_id")
+def pages_of(entries: DataFrame) -> DataFrame:
+    """One row for each page among page entries."""
+    return entries.where(F.isnull("position") | (F.col("position") == 0))
 
 
-def page_elements(pages: DataFrame, responses: DataFrame) -> DataFrame:
-    """One row per element of the pages' data arrays: the page's columns, `position` and `record`."""
-    return open_envelopes(with_bodies(pages, responses)).select(
-        *pages.columns, F.posexplode("data").alias("position", "record")
-    )
+def visited_pages(pages: DataFrame) -> DataFrame:
+    """The good pages on the chain of each call, with their `step` from 0 and without their bodies.
+
+    Of several good answers to one page the last counts. A page without data is passed through;
+    the chain ends at an invalid body, a null cursor, a missing page or a page seen before.
+    """
+    last_answers = latest_per_key(pages.select(*_PAGE), ["request_id", "page_cursor"], "response_id")
+    return follow_chains(last_answers, "request_id", "page_cursor", "next_cursor")

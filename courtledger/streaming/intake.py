@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtledger.functions.json_values import typed
+from courtledger.functions.json_values import ANY_VALUE, typed
 from courtledger.schemas import BIGINT, METRICS
 from courtledger.sinks.parquet import OUTCOME, clean, outcome, read_table
 from courtledger.sources.deliveries import GAMES
@@ -20,12 +20,12 @@ def take_in_files(files: DataFrame, folder: str, every: str | None = None) -> Li
     The file sink commits both at once, and exactly once.
     """
     record, is_invalid = F.col("record"), F.col("reason").isNotNull()
-    record_id = typed(record, BIGINT, "$.id")
-    game_id = F.when(F.col("kind") == GAMES, record_id).otherwise(
-        typed(record, BIGINT, "$.game.id")
+    record_id, nested_game_id = (
+        typed(F.try_variant_get(record, path, "variant"), BIGINT) for path in ("$.id", "$.game.id")
     )
+    game_id = F.when(F.col("kind") == GAMES, record_id).otherwise(nested_game_id)
     rows = (
-        landed_entries(files)
+        landed_entries(files, ANY_VALUE)
         .where(F.col("record_number").isNotNull() | is_invalid)
         .select(
             "file_path",

@@ -7,7 +7,7 @@ from courtledger.jobs.upkeep import GAME_COLUMNS, STAT_COLUMNS, ResultStore
 from courtledger.sources import landing
 from courtledger.sources.deliveries import split_records, type_records
 from courtledger.streaming.live import LiveTable, start
-from courtledger.workspace import materialize
+from courtledger.workspace import spool
 
 
 def follow_tables(
@@ -36,7 +36,7 @@ def follow_files(
     """Merge a stream of landed files into `store`; invalid ones go to its folder `quarantine`."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        entries = materialize(batch)
+        entries = spool(batch)
         quarantine = f"{store.folder}/quarantine/batch={batch_id}"
         landing.invalid_files(entries).write.parquet(quarantine, mode="overwrite")
         store.merge(*split_records(landing.only_records(entries)), targets)

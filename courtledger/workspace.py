@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from courtledger import filesystem
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -36,12 +38,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def spool(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, but into a Parquet table, for the state of a loop of joins.
+    """Like `materialize`, but into a new Parquet table that lasts as long as the application.
 
-    A checkpoint inherits the size estimate of its plan, which every join multiplies. A table has
-    its true size, so Spark broadcasts it exactly while it is small.
+    A table can be read column by column. It also has its true size, whereas a checkpoint inherits
+    an estimate that every join multiplies, so Spark broadcasts it exactly while it is small.
     """
     spark = rows.sparkSession
     path = output_folder(spark)
-    rows.write.parquet(path)
+    rows.write.parquet(path, mode="errorifexists")
+    filesystem.remove_at_exit(spark, path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -65,3 +65,8 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     assert actual.schema.names == expected.schema.names, f"{actual.schema} != {expected.schema}"
     assert actual.schema.types == expected.schema.types, f"{actual.schema} != {expected.schema}"
     assert_same_rows(tuples(actual), tuples(expected))
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan that Spark runs, as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()

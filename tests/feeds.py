@@ -140,3 +140,16 @@ def deliver(folder: Path | str, **tables: Iterable[dict]) -> str:
             rows = pa.Table.from_pylist(list(tables.get(name, [])), to_arrow_schema(schema))
             pq.write_table(rows, table / f"part-{next(_ids)}.parquet")
     return str(folder)
+
+
+def write_files(folder: Path, bodies: Mapping[str, object]) -> str:
+    """Put real files into a landing folder, by their relative paths."""
+    for path, body in bodies.items():
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_text(_text(body), encoding="utf-8")
+    return str(folder)
+
+
+def data_files(folder: Path) -> set[Path]:
+    """The data files below a folder. Spark gives every file that it writes a new name."""
+    return set(folder.rglob("part-*"))
