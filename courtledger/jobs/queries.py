@@ -15,7 +15,7 @@ from courtledger.jobs.landing import flatten_files, results_from_files
 from courtledger.jobs.publishing import Outputs, build_dashboard, publish
 from courtledger.jobs.season import land_games, land_stats, run_season
 from courtledger.jobs.upkeep import ResultStore, SeasonStore
-from courtledger.plans.queries import PUBLISHED_AT, match_box
+from courtledger.plans.queries import PUBLISHED_AT, SEASON, match_box
 from courtledger.plans.results import fetched_between
 from courtledger.plans.selection import own_stats, season_games
 from courtledger.plans.targets import known_targets, resolve_targets
@@ -27,7 +27,6 @@ from courtledger.sources.feed import Feed
 from courtledger.sources.landing import game_records, stat_records
 from courtledger.workspace import output_folder
 
-SEASON = 2023
 INCREMENT_ENDS = (PUBLISHED_AT, datetime(2024, 7, 1, tzinfo=UTC))
 
 

@@ -10,7 +10,7 @@ from courtledger.plans.results import match_results
 from courtledger.schemas import INT, MATCH_RESULTS, METRICS, SIDES
 from courtledger.sinks.keyed_table import KeyedTable, Layout
 from courtledger.sinks.parquet import read_table, replace_partitions, write_table
-from courtledger.workspace import materialize
+from courtledger.workspace import materialize, spool
 
 # What the results need to know of a delivery.
 GAME_COLUMNS = [
@@ -79,7 +79,7 @@ class SeasonStore:
     def backfill(self, games: DataFrame, stats: DataFrame, targets: DataFrame, season: int) -> None:
         """Replace one season, even by nothing. Its old rows stay until the new ones are ready."""
         # A correction can move a game to another season, so any delivery makes it a candidate.
-        candidates = games.where(F.col("season") == season).select("game_id")
+        candidates = spool(games.where(F.col("season") == season).select("game_id"))
         games, stats = (rows.join(candidates, "game_id", "left_semi") for rows in (games, stats))
         fresh = match_results(games, stats, targets, ["season"]).where(F.col("season") == season)
         replace_partitions(materialize(fresh), self.folder, "season", [season])

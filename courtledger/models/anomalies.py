@@ -3,14 +3,15 @@
 The model learns what each field usually is, given one other field of the line: points given the
 shots made, shots made given the shots tried, and the other counts given the time played. It uses
 quantiles, which the errors themselves barely move. A field's surprise is its negative
-log-likelihood, and a line's score is the sum over its fields.
+log-likelihood. An error mostly damages one field, whereas an unusual game moves them all a little,
+so a line's score is that of its most surprising field.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtledger.operators.sequences import with_earlier
-from courtledger.workspace import materialize, spool
+from courtledger.operators.sequences import with_standing
+from courtledger.workspace import spool
 
 # Each field, and the field that it is judged by.
 _GIVEN = {
@@ -29,10 +30,13 @@ _IDENTITY = ["stat_id", "fetched_at", "game_id", "team_id", "player_id"]
 _LAST_BIN = 12
 _NO_BIN = -1
 
+# Fewer values in a bin may all be errors. They are judged by the field's values of all bins.
+_LEAST_VALUES = 30
+
 # On the square-root scale, counts scatter by about a half whatever their mean.
 _LEAST_SPREAD = 0.5
 _DEVIATIONS_BETWEEN_DECILES = 2.563
-_SURPRISE_OF_NEGATIVE_COUNT = 50.0
+_SURPRISE_OF_THE_IMPOSSIBLE = 50.0
 
 
 def _context(field: str) -> Column:
@@ -62,19 +66,20 @@ def learn_lines(lines: DataFrame) -> DataFrame:
         )
         for field in _GIVEN
     ]
+    observed = lines.select(F.inline(F.array(*observations)))
+    counts = observed.groupBy("field", "context", "value").count()
     value, count = F.col("value"), F.col("count")
-    low, typical, high = (F.col("quantiles")[index] for index in range(3))
-    spread = (F.sqrt(high) - F.sqrt(low)) / _DEVIATIONS_BETWEEN_DECILES
+    quantiles = F.percentile(F.when(value >= 0, value), [0.1, 0.5, 0.9], count)
     absent = F.sum(F.when(value.isNull(), count).otherwise(0))
+    low, typical, high = (F.coalesce("in_bin", "overall")[index] for index in range(3))
+    spread = (F.sqrt(high) - F.sqrt(low)) / _DEVIATIONS_BETWEEN_DECILES
     return (
-        lines.select(F.inline(F.array(*observations)))
-        .groupBy("field", "context", "value")
-        .count()
-        .groupBy("field", "context")
+        counts.groupBy("field", "context")
         .agg(
-            F.percentile(F.when(value >= 0, value), [0.1, 0.5, 0.9], count).alias("quantiles"),
+            F.when(F.sum(count) - absent >= _LEAST_VALUES, quantiles).alias("in_bin"),
             ((absent + 1) / (F.sum(count) + 2)).alias("missing"),
         )
+        .join(counts.groupBy("field").agg(quantiles.alias("overall")), "field")
         .select(
             "field",
             "context",
@@ -85,42 +90,49 @@ def learn_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _finding(field: str) -> Column:
-    value, norm = F.col(field), F.col(f"norm_{field}")
-    deviations = (F.sqrt(value) - F.sqrt(norm["typical"])) / norm["spread"]
+def _is_impossible(field: str) -> Column:
+    """No count is negative, a shot made was also tried, and it is worth at least two points."""
+    least = {"fga": F.col("fgm"), "pts": F.col("fgm") * 2.0}
+    return F.col(field) < F.greatest(F.lit(0), least.get(field, F.lit(0)))
+
+
+def _surprise(field: str) -> Column:
+    value, missing = F.col(field), F.col(f"missing_{field}")
+    deviations = (F.sqrt(value) - F.sqrt(f"typical_{field}")) / F.col(f"spread_{field}")
     surprise = (
-        F.when(value.isNull(), -F.log(norm["missing"]))
-        .when(value < 0, _SURPRISE_OF_NEGATIVE_COUNT)
-        .otherwise(deviations**2 / 2 - F.log(1 - norm["missing"]))
-    )
-    return F.struct(
-        F.coalesce(surprise, F.lit(0.0)).alias("surprise"),
-        F.lit(field).alias("suspect_field"),
-        value.alias("delivered"),
-        norm["typical"].alias("typical"),
+        F.when(value.isNull(), -F.log(missing))
+        .when(_is_impossible(field), _SURPRISE_OF_THE_IMPOSSIBLE)
+        .otherwise(deviations**2 / 2 - F.log(1 - missing))
     )
+    return F.coalesce(surprise, F.lit(0.0))
 
 
 def score_lines(lines: DataFrame, model: DataFrame) -> DataFrame:
     """Each line's `score`, and its most surprising field with the delivered and typical value."""
     for field in _GIVEN:
-        norms = model.where(F.col("field") == field).select(
-            F.col("context").alias(f"context_{field}"),
-            F.struct("typical", "spread", "missing").alias(f"norm_{field}"),
-        )
+        norms = model.where(F.col("field") == field)
+        norms = norms.toDF(*[f"{column}_{field}" for column in model.columns])
         lines = lines.join(norms, _context(field) == F.col(f"context_{field}"), "left")
-    score = F.aggregate("findings.surprise", F.lit(0.0), lambda total, part: total + part)
-    return (
-        lines.select(*_IDENTITY, F.array(*map(_finding, _GIVEN)).alias("findings"))
-        .select(*_IDENTITY, score.alias("score"), F.array_max("findings").alias("worst"))
-        .select(*_IDENTITY, "score", "worst.suspect_field", "worst.delivered", "worst.typical")
-    )
+    findings = [
+        F.struct(
+            _surprise(field).alias("score"),
+            F.lit(field).alias("suspect_field"),
+            F.col(field).alias("delivered"),
+            F.col(f"typical_{field}").alias("typical"),
+        )
+        for field in _GIVEN
+    ]
+    worst = lines.select(*_IDENTITY, F.greatest(*findings).alias("worst")).select(*_IDENTITY, "worst.*")
+    # In hundredths few scores are distinct, so the lines can be ranked without sorting them.
+    return worst.withColumn("score", F.rint(F.col("score") * 100) / 100)
 
 
 def rank_lines(player_stats: DataFrame) -> DataFrame:
-    """Learn from all distinct deliveries and give each a `place`, from 1 for the most suspect."""
-    lines = materialize(distinct_lines(player_stats))
-    scored = score_lines(lines, spool(learn_lines(lines)))
-    descending = scored.withColumn("negated", -F.col("score"))
-    ranked = with_earlier(descending, [], ["negated", "stat_id", "fetched_at"])
-    return ranked.select(F.col("position").alias("place"), *scored.columns)
+    """Learn from all distinct deliveries and give each a `place`, from 1 for the most suspect.
+
+    Equal scores share a place.
+    """
+    lines = spool(distinct_lines(player_stats))
+    scored = spool(score_lines(lines, spool(learn_lines(lines))))
+    place = (F.col("higher") + 1).alias("place")
+    return with_standing(scored, [], "score").select(place, *scored.columns)

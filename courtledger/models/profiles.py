@@ -54,9 +54,10 @@ def roles(profiles: DataFrame, count: int = 5, starts: int = 4) -> DataFrame:
     """Each profile with a `role_id` from 0, by k-means.
 
     K-means can settle on a poor grouping, so it is run from several starts and the best is kept.
+    Profiles that are all alike share one role.
     """
     described = profiles.drop("vector").columns
-    if profiles.isEmpty():
+    if not profiles.agg(F.min("vector") < F.max("vector")).first()[0]:
         return profiles.select(*described, F.lit(0).alias("role_id"))
     points = profiles.withColumn("features", array_to_vector("vector"))
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from courtledger.operators.groups import join_back
-from courtledger.workspace import materialize
+from courtledger.workspace import materialize, spool
 
 _SLICE = "_slice"
 _IS_ROW = "_is_row"
@@ -158,4 +158,4 @@ def with_standing(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     descending = levels.withColumn("_negated", -F.col(value))
     standings = with_earlier(descending, keys, ["_negated"], higher=total(F.col("equal")))
     standings = standings.select(*keys, value, "higher", "equal").fillna({"higher": 0})
-    return join_back(rows, standings, [*keys, value])
+    return join_back(rows, spool(standings), [*keys, value])

@@ -5,9 +5,10 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from courtledger.operators.groups import Groups
-from courtledger.plans import box_scores, dashboard, games, results, targets
+from courtledger.plans import box_scores, dashboard, games, results, selection, targets
 from courtledger.sources.feed import Feed
 
+SEASON = 2023
 PUBLISHED_AT = datetime(2024, 1, 1, tzinfo=UTC)
 
 
@@ -29,6 +30,13 @@ def team_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return targets.resolve_targets(feed.targets(), feed.table("teams")).orderBy("list_order")
 
 
+def stats_call_plan(spark: SparkSession, data_dir: str, season: int = SEASON) -> DataFrame:
+    """The calls that the collector must make for each target team's stat lines of one season."""
+    feed = Feed(spark, data_dir)
+    teams = targets.known_targets(targets.resolve_targets(feed.targets(), feed.table("teams")))
+    return selection.stats_calls(selection.season_games(feed.table("games"), teams, season))
+
+
 def game_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current state of every game and how often it was delivered."""
     return games.game_states(Feed(spark, data_dir).games())
@@ -73,6 +81,12 @@ def match_box_asis(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.legacy_results(feed.games(), feed.stats_by("game_id", "team_id"), feed.targets())
 
 
+def legacy_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per game and team, how many result rows the legacy rules lack, repeat or get wrong."""
+    feed = Feed(spark, data_dir)
+    return results.legacy_faults(feed.games(), feed.stats_by("game_id", "team_id"), feed.targets())
+
+
 def results_changes(
     spark: SparkSession, data_dir: str, published_at: datetime = PUBLISHED_AT
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from courtledger.plans.box_scores import TEAM_GAME, box_scores, latest_lines, ta
 from courtledger.plans.games import game_sides, target_scores
 from courtledger.plans.targets import only_targets
 from courtledger.schemas import MATCH_RESULTS
+from courtledger.workspace import spool
 
 RESULT_COLUMNS = MATCH_RESULTS.fieldNames()
 
@@ -42,6 +43,29 @@ def legacy_results(games: DataFrame, stats: DataFrame, targets: DataFrame) -> Da
     return scores.join(boxes, "match_id").select(*RESULT_COLUMNS)
 
 
+def _copies_in(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each distinct result row with the number of times it is in the `old` and the `new` table."""
+    is_new = F.col("is_new")
+    return (
+        old.withColumn("is_new", F.lit(False))
+        .unionByName(new.withColumn("is_new", F.lit(True)))
+        .groupBy(*RESULT_COLUMNS)
+        .agg(F.count_if(~is_new).alias("old"), F.count_if(is_new).alias("new"))
+    )
+
+
+def legacy_faults(games: DataFrame, stats: DataFrame, targets: DataFrame) -> DataFrame:
+    """The games and teams for which the legacy rules lack, repeat or get wrong some result rows."""
+    old, new = F.col("old"), F.col("new")
+    faults = {"missing_rows": old < new, "repeated_rows": new.between(1, old), "wrong_rows": new == 0}
+    counts = [
+        F.sum(F.when(applies, F.abs(old - new)).otherwise(0)).alias(name)
+        for name, applies in faults.items()
+    ]
+    copies = _copies_in(legacy_results(games, stats, targets), match_results(games, stats, targets))
+    return copies.where(old != new).groupBy(*TEAM_GAME).agg(*counts)
+
+
 def fetched_between(
     deliveries: DataFrame, start: datetime | None = None, end: datetime | None = None
 ) -> DataFrame:
@@ -62,21 +86,13 @@ def restatements(
     """
     known = fetched_between(games, end=published_at).select("game_id")
     later = [fetched_between(rows, start=published_at).select("game_id") for rows in (games, stats)]
-    revised = later[0].union(later[1]).intersect(known)
+    revised = spool(later[0].union(later[1]).distinct().intersect(known))
     games, stats = (rows.join(revised, "game_id", "left_semi") for rows in (games, stats))
 
     old = match_results(
         fetched_between(games, end=published_at), fetched_between(stats, end=published_at), targets
     )
     new = match_results(games, stats, targets)
-    return (
-        old.withColumn("is_new", F.lit(False))
-        .unionByName(new.withColumn("is_new", F.lit(True)))
-        .groupBy(*RESULT_COLUMNS)
-        .agg(F.bool_or(~F.col("is_new")).alias("in_old"), F.bool_or("is_new").alias("in_new"))
-        .where(F.col("in_old") != F.col("in_new"))
-        .select(
-            F.when(F.col("in_new"), "added").otherwise("removed").alias("change_kind"),
-            *RESULT_COLUMNS,
-        )
-    )
+    change_kind = F.when(F.col("old") == 0, "added").when(F.col("new") == 0, "removed")
+    changes = _copies_in(old, new).select(change_kind.alias("change_kind"), *RESULT_COLUMNS)
+    return changes.dropna(subset=["change_kind"])

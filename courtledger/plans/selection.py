@@ -4,6 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtledger.operators.groups import latest_per_key
+from courtledger.operators.sequences import with_earlier
+
+# The service answers a stats call for up to five games.
+GAMES_PER_CALL = 5
 
 
 def season_games(games: DataFrame, teams: DataFrame, season: int) -> DataFrame:
@@ -17,3 +21,19 @@ def own_stats(player_stats: DataFrame, team_games: DataFrame) -> DataFrame:
     """Every delivery of the lines that each team of `team_games` has in its games there."""
     wanted = team_games.select(F.col("id").alias("game_id"), "team_id")
     return player_stats.join(wanted, ["game_id", "team_id"], "left_semi")
+
+
+def with_batch(team_games: DataFrame) -> DataFrame:
+    """Add the `batch`, from 1, in which each `team_id` asks for the lines of each `game_id`."""
+    batch = F.ceil(F.col("position") / GAMES_PER_CALL).alias("batch")
+    return with_earlier(team_games, ["team_id"], ["game_id"]).select(*team_games.columns, batch)
+
+
+def stats_calls(team_games: DataFrame) -> DataFrame:
+    """The calls that fetch all lines of `team_games`, each with its comma-separated `game_ids`."""
+    game_ids = F.sort_array(F.collect_list("game_id")).cast("array<string>")
+    return (
+        with_batch(team_games.select("team_id", F.col("id").alias("game_id")))
+        .groupBy("team_id", "batch")
+        .agg(F.count("*").alias("games"), F.array_join(game_ids, ",").alias("game_ids"))
+    )

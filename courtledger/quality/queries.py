@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtledger.plans.queries import match_box
-from courtledger.quality import extraction, history, landing, reconciliation, validation
+from courtledger.quality import extraction, history, landing, reconciliation, targets, validation
 from courtledger.sinks.parquet import write_checked
 from courtledger.sources.feed import Feed
 from courtledger.sources.responses import good_pages, visited_pages
@@ -92,6 +92,18 @@ def results_column_fit(spark: SparkSession, data_dir: str, output: str | None =
     return reconciliation.column_fit(stored)
 
 
+def target_name_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each target name that matches no team, the team that it probably means."""
+    feed = Feed(spark, data_dir)
+    return targets.name_repairs(feed.targets(), feed.table("teams"), feed.games())
+
+
+def target_filter_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scores and stat records that target teams lose by being delivered under another name."""
+    feed = Feed(spark, data_dir)
+    return targets.filter_losses(feed.games(), feed.stats(), feed.targets(), feed.table("teams"))
+
+
 def stat_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value that a later delivery of the same stat record altered."""
     return history.corrections(Feed(spark, data_dir).stats())

@@ -8,15 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from courtledger.operators.groups import latest_per_key
-from courtledger.operators.sequences import with_earlier
 from courtledger.plans.games import target_scores
 from courtledger.plans.results import match_results
+from courtledger.plans.selection import with_batch
 from courtledger.plans.targets import only_targets
 from courtledger.schemas import FINAL, MATCH_RESULTS, STRING
 
-# The service answers a stats call for up to five games.
-GAMES_PER_CALL = 5
-
 # What the documented result table holds: INT numbers and VARCHAR(100) names.
 _INT_RANGE = (-(2**31), 2**31 - 1)
 _NAME_LENGTH = 100
@@ -34,16 +31,13 @@ def score_gaps(games: DataFrame, stats: DataFrame, targets: DataFrame) -> DataFr
 
 def games_without_lines(games: DataFrame, stats: DataFrame, targets: DataFrame) -> DataFrame:
     """The target teams' final games without any stat line, in a `batch` per call to fetch them."""
-    missing = (
+    return with_batch(
         target_scores(games, targets)
         .where((F.col("status") == FINAL) & F.col("team_id").isNotNull())
         .select("team_id", F.col("match_id").alias("game_id"), "season")
         .join(stats.select("team_id", "game_id").distinct(), ["team_id", "game_id"], "left_anti")
         .distinct()
     )
-    return with_earlier(missing, ["team_id"], ["game_id"]).select(
-        "team_id", "game_id", "season", F.ceil(F.col("position") / GAMES_PER_CALL).alias("batch")
-    )
 
 
 def merged_namesakes(stats: DataFrame, targets: DataFrame) -> DataFrame:

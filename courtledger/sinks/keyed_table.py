@@ -15,7 +15,7 @@ from pyspark.sql.types import StructField, StructType
 from courtledger import filesystem
 from courtledger.schemas import INT, STRING
 from courtledger.sinks.parquet import partitioned_writer, read_table, replace_partitions, write_table
-from courtledger.workspace import materialize
+from courtledger.workspace import materialize, spool
 
 _BUCKET = "bucket"
 
@@ -65,7 +65,7 @@ class KeyedTable:
 
     def touch(self, keys: DataFrame) -> Touched:
         """Locate keys, whatever their columns are called, for any table of this layout."""
-        distinct = materialize(keys.toDF(*self.key).dropna().distinct())
+        distinct = spool(keys.toDF(*self.key).dropna().distinct())
         return Touched(distinct, distinct.agg(F.collect_set(self._bucket)).first()[0])
 
     def lookup(self, touched: Touched) -> DataFrame:
