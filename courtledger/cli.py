@@ -17,7 +17,6 @@ from courtledger.plans.targets import target_list
 from courtledger.schemas import FEED_TABLES
 from courtledger.session import build_session
 from courtledger.sinks.database import Database
-from courtledger.sinks.parquet import write_table
 from courtledger.sources.feed import Feed
 from courtledger.sources.landing import read_folder, stream_folder
 from courtledger.streaming.results import follow_files
@@ -76,7 +75,10 @@ def _query_options(args: Namespace) -> dict[str, object]:
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run one of the listed queries over a feed folder."""
     rows = QUERIES[args.name](spark, args.feed, **_query_options(args))
-    return write_table(rows, args.save) if args.save else rows
+    if not args.save:
+        return rows
+    rows.write.parquet(args.save, mode="errorifexists")
+    return spark.read.parquet(args.save)
 
 
 def _setting(text: str) -> tuple[str, str]:
@@ -93,7 +95,7 @@ _ARGUMENTS = {
     "csv": {"help": "the published CSV file or folder"},
     "season": {"type": int, "help": "the year in which the season starts"},
     "output": {"help": "the folder that the job writes to"},
-    "save": {"help": "also store the returned rows as a Parquet table in this folder"},
+    "save": {"help": "also store the returned rows as a Parquet table in this new folder"},
     "every": {"help": "keep running at this interval, such as '1 minute'"},
     "strict": {"action": "store_true", "help": "stop on an invalid file or an unknown team"},
     "single-file": {"action": "store_true", "help": "write the CSV as one file"},

@@ -7,7 +7,7 @@ _MICROS_PER_SECOND = 1_000_000
 _SECONDS_PER_HOUR = 3600
 
 
-def wide(value: Column) -> Column:
+def _wide(value: Column) -> Column:
     """A whole number as a decimal of 38 digits, so that sums of 64-bit values cannot overflow."""
     return value.cast("decimal(38, 0)")
 
@@ -21,7 +21,7 @@ def floor_div(value: Column, divisor: Column | int) -> Column:
 def mean_to_tenths(value: Column) -> Column:
     """Aggregate: the exact mean of whole numbers to one decimal, halves going to the even digit."""
     count = F.nullif(F.count(value), F.lit(0))
-    scaled = F.sum(value) * 10
+    scaled = F.sum(_wide(value)) * 10
     tenths = floor_div(scaled, count)
     twice_rest = F.pmod(scaled, count) * 2
     goes_up = (twice_rest > count) | ((twice_rest == count) & (tenths % 2 != 0))

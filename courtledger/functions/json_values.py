@@ -59,7 +59,7 @@ def typed(value: Column, data_type: DataType) -> Column:
 
 
 def declared_field(record: Column, schema: StructType, path: str) -> Column:
-    """The field at a dotted `path` of a record that was read as `untyped(schema)`, with its type."""
+    """The typed field at a dotted `path` of a record that was read as `untyped(schema)`."""
     value, data_type = record, schema
     for name in path.split("."):
         value, data_type = value[name], data_type[name].dataType

@@ -52,7 +52,7 @@ def flatten_files(files: DataFrame, output: str, strict: bool = False) -> DataFr
 def flatten_folder(
     spark: SparkSession, folder: str, output: str, strict: bool = False
 ) -> DataFrame:
-    """`flatten_files` for a real folder. The output must lie elsewhere, or a rerun would read it."""
+    """`flatten_files` for a real folder. The output must lie where no rerun would read it."""
     if filesystem.overlap(spark, folder, output):
         raise ValueError(f"The output {output} must be apart from the input {folder}.")
     return flatten_files(landing.read_folder(spark, folder), output, strict)

@@ -14,7 +14,7 @@ from courtledger.jobs.extraction import land_responses, results_from_responses
 from courtledger.jobs.landing import flatten_files, results_from_files
 from courtledger.jobs.publishing import Outputs, build_dashboard, publish
 from courtledger.jobs.season import land_games, land_stats, run_season
-from courtledger.jobs.upkeep import ResultStore, SeasonStore
+from courtledger.jobs.upkeep import ResultStore, SeasonStore, as_increment
 from courtledger.plans.queries import PUBLISHED_AT, SEASON, match_box
 from courtledger.plans.results import fetched_between
 from courtledger.plans.selection import own_stats, season_games
@@ -25,13 +25,13 @@ from courtledger.sinks.parquet import write_table
 from courtledger.sinks.results_csv import read_csv, write_csv
 from courtledger.sources.feed import Feed
 from courtledger.sources.landing import game_records, stat_records
-from courtledger.workspace import output_folder
+from courtledger.workspace import output_folder, spool
 
 INCREMENT_ENDS = (PUBLISHED_AT, datetime(2024, 7, 1, tzinfo=UTC))
 
 
 def _target_teams(feed: Feed) -> DataFrame:
-    return known_targets(resolve_targets(feed.targets(), feed.table("teams")))
+    return spool(known_targets(resolve_targets(feed.targets(), feed.table("teams"))))
 
 
 def season_team_games(
@@ -105,13 +105,13 @@ def flatten_folder_job(
 def landed_games(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the paged game files into a table with one typed row per record."""
     files = Feed(spark, data_dir).table("landing_files")
-    return write_table(game_records(files), output_folder(spark, output))
+    return write_table(game_records(files), f"{output_folder(spark, output)}/game_records")
 
 
 def landed_stat_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the paged stat files into a table with one typed row per player line."""
     files = Feed(spark, data_dir).table("landing_files")
-    return write_table(stat_records(files), output_folder(spark, output))
+    return write_table(stat_records(files), f"{output_folder(spark, output)}/stat_records")
 
 
 def landing_results_job(
@@ -128,7 +128,7 @@ def results_csv_export(
     spark: SparkSession, data_dir: str, output: str | None = None, single_file: bool = False
 ) -> DataFrame:
     """Publish the match results as CSV, and read them back."""
-    folder = output_folder(spark, output)
+    folder = f"{output_folder(spark, output)}/csv"
     write_csv(match_box(spark, data_dir), folder, single_file)
     return read_csv(spark, folder)
 
@@ -156,11 +156,12 @@ def results_upsert(
     output: str | None = None,
     increment_ends: Sequence[datetime] = INCREMENT_ENDS,
 ) -> DataFrame:
-    """Bring stored match results up to date by merging the feed, one period of fetches at a time."""
+    """Bring stored match results up to date by merging one period of fetches at a time."""
     feed, store = Feed(spark, data_dir), ResultStore(spark, output_folder(spark, output))
     games, stats, targets = feed.games(), feed.stats(), feed.targets()
     for period in pairwise([None, *increment_ends, None]):
-        store.merge(fetched_between(games, *period), fetched_between(stats, *period), targets)
+        increment = as_increment(fetched_between(games, *period), fetched_between(stats, *period))
+        store.merge(increment, targets)
     return store.read()
 
 
@@ -172,7 +173,8 @@ def season_backfill(
     published_at: datetime = PUBLISHED_AT,
 ) -> DataFrame:
     """Rebuild one season of stored results. An empty store is first filled as of `published_at`."""
-    feed, store = Feed(spark, data_dir), SeasonStore(spark, output_folder(spark, output))
+    feed = Feed(spark, data_dir)
+    store = SeasonStore(spark, f"{output_folder(spark, output)}/results_by_season")
     games, stats, targets = feed.games(), feed.stats(), feed.targets()
     if store.read().isEmpty():
         published = [fetched_between(rows, end=published_at) for rows in (games, stats)]

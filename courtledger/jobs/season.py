@@ -19,6 +19,7 @@ from courtledger.sinks.parquet import write_table
 from courtledger.sinks.team_landing import as_json_records, read_landing, write_landing
 from courtledger.sources.deliveries import game_deliveries, stat_deliveries
 from courtledger.sources.feed import Feed
+from courtledger.workspace import spool
 
 _log = logging.getLogger(__name__)
 
@@ -57,7 +58,7 @@ def run_season(
     if report := describe(unknown, UNKNOWN_TARGETS):
         _log.warning(report)
 
-    teams = known_targets(resolved)
+    teams = spool(known_targets(resolved))
     games = land_games(season_games(feed.table("games"), teams, season), teams, landing)
     stats = land_stats(own_stats(feed.table("player_stats"), games), teams, landing)
     return publish(match_results(game_deliveries(games), stat_deliveries(stats), targets), outputs)

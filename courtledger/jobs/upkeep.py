@@ -6,19 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from courtledger.operators.groups import gathered
 from courtledger.plans.results import match_results
 from courtledger.schemas import INT, MATCH_RESULTS, METRICS, SIDES
 from courtledger.sinks.keyed_table import KeyedTable, Layout
 from courtledger.sinks.parquet import read_table, replace_partitions, write_table
 from courtledger.workspace import materialize, spool
 
-# What the results need to know of a delivery.
-GAME_COLUMNS = [
-    "game_id",
+# What the results need to know of a delivery, beside its game id.
+GAME_FIELDS = [
     *[f"{side}_team_{field}" for side in SIDES for field in ("id", "name", "score")],
     "version",
 ]
-STAT_COLUMNS = ["game_id", "team_id", "team_name", "player", *METRICS, "version"]
+STAT_FIELDS = ["team_id", "team_name", "player", *METRICS, "version"]
+
+
+def as_increment(games: DataFrame, stats: DataFrame) -> DataFrame:
+    """Deliveries of both kinds, at rest or as streams, in the one shape that a store takes in."""
+    return games.select("game_id", F.struct(*GAME_FIELDS).alias("game")).unionByName(
+        stats.select("game_id", F.struct(*STAT_FIELDS).alias("stat")), allowMissingColumns=True
+    )
 
 
 @dataclass(frozen=True)
@@ -38,14 +45,20 @@ class ResultStore:
         """The current results."""
         return self._results.read()
 
-    def merge(self, games: DataFrame, stats: DataFrame, targets: DataFrame) -> None:
-        """Take in game and stat deliveries, and recompute the games that they touch."""
-        touched = self._results.touch(games.select("game_id").union(stats.select("game_id")))
+    def merge(self, increment: DataFrame, targets: DataFrame) -> None:
+        """Take in an increment, and recompute the games that it touches."""
+        history = self._table("deliveries", increment.schema, "game_id")
+        touched = history.touch(increment.select("game_id"))
         if not touched.buckets:
             return
-        all_games = self._remember("games", games.select(*GAME_COLUMNS)).lookup(touched)
-        all_stats = self._remember("stats", stats.select(*STAT_COLUMNS)).lookup(touched)
-        self._results.replace(touched, match_results(all_games, all_stats, targets))
+        history.append(increment)
+        known = history.lookup(touched)
+        games, stats = (
+            known.where(F.isnotnull(f"{kind}.version")).select("game_id", f"{kind}.*")
+            for kind in ("game", "stat")
+        )
+        stats = gathered(stats, ["game_id", "team_id"])
+        self._results.replace(touched, match_results(games, stats, targets))
 
     @property
     def _results(self) -> KeyedTable:
@@ -54,11 +67,6 @@ class ResultStore:
     def _table(self, name: str, schema: StructType, key: str) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/{name}", schema, [key], self.layout)
 
-    def _remember(self, name: str, deliveries: DataFrame) -> KeyedTable:
-        history = self._table(name, deliveries.schema, "game_id")
-        history.append(deliveries)
-        return history
-
 
 @dataclass(frozen=True)
 class SeasonStore:

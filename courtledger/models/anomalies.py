@@ -7,12 +7,19 @@ log-likelihood. An error mostly damages one field, whereas an unusual game moves
 so a line's score is that of its most surprising field.
 """
 
+from collections.abc import Callable, Mapping
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtledger.operators.sequences import with_standing
+from courtledger.session import default_settings
 from courtledger.workspace import spool
 
+# Each learnt quantity, as a small table with one row per field and one column per bin.
+Model = Mapping[str, np.ndarray]
+
 # Each field, and the field that it is judged by.
 _GIVEN = {
     "minutes": "fga",
@@ -24,11 +31,12 @@ _GIVEN = {
     "blk": "minutes",
     "stl": "minutes",
 }
+_FIELDS = list(_GIVEN)
 _IDENTITY = ["stat_id", "fetched_at", "game_id", "team_id", "player_id"]
 
 # The given field is binned by its square root, up to a last bin. That bounds the model's size.
 _LAST_BIN = 12
-_NO_BIN = -1
+_UNKNOWN_BIN = 13
 
 # Fewer values in a bin may all be errors. They are judged by the field's values of all bins.
 _LEAST_VALUES = 30
@@ -38,12 +46,18 @@ _LEAST_SPREAD = 0.5
 _DEVIATIONS_BETWEEN_DECILES = 2.563
 _SURPRISE_OF_THE_IMPOSSIBLE = 50.0
 
+# Fused into one method, the scoring is longer than the JVM will compile, and many times slower.
+_SHORT_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 
-def _context(field: str) -> Column:
+def _bin(field: str) -> Column:
     given = F.col(_GIVEN[field])
-    return F.when(given >= 0, F.least(F.floor(2 * F.sqrt(given)), F.lit(_LAST_BIN))).otherwise(
-        _NO_BIN
-    )
+    known = F.least(2 * F.sqrt(given), F.lit(_LAST_BIN)).cast("int")
+    return F.when(given >= 0, known).otherwise(_UNKNOWN_BIN)
+
+
+def _per_field(value: Callable[[str], Column]) -> Column:
+    return F.array(*map(value, _FIELDS))
 
 
 def distinct_lines(player_stats: DataFrame) -> DataFrame:
@@ -51,80 +65,86 @@ def distinct_lines(player_stats: DataFrame) -> DataFrame:
     minutes = F.substring_index("time_played", ":", 1).try_cast("bigint")
     return (
         player_stats.withColumns({"stat_id": F.col("id"), "minutes": minutes})
-        .select(*_IDENTITY, *_GIVEN)
+        .select(*_IDENTITY, *_FIELDS)
         .distinct()
     )
 
 
-def learn_lines(lines: DataFrame) -> DataFrame:
-    """Per `field` and `context`: the `typical` value, its `spread`, and the share `missing`."""
-    observations = [
-        F.struct(
-            F.lit(field).alias("field"),
-            _context(field).alias("context"),
-            F.col(field).alias("value"),
-        )
-        for field in _GIVEN
-    ]
-    observed = lines.select(F.inline(F.array(*observations)))
-    counts = observed.groupBy("field", "context", "value").count()
+def _norms(lines: DataFrame) -> DataFrame:
+    """Per field and bin: the `typical` value, its `spread`, and the share of values `missing`."""
+    observations = _per_field(
+        lambda field: F.struct(_bin(field).alias("bin"), F.col(field).alias("value"))
+    )
+    counts = (
+        lines.select(F.posexplode(observations).alias("field", "observed"))
+        .groupBy("field", "observed.bin", "observed.value")
+        .count()
+    )
     value, count = F.col("value"), F.col("count")
     quantiles = F.percentile(F.when(value >= 0, value), [0.1, 0.5, 0.9], count)
     absent = F.sum(F.when(value.isNull(), count).otherwise(0))
     low, typical, high = (F.coalesce("in_bin", "overall")[index] for index in range(3))
     spread = (F.sqrt(high) - F.sqrt(low)) / _DEVIATIONS_BETWEEN_DECILES
     return (
-        counts.groupBy("field", "context")
+        counts.groupBy("field", "bin")
         .agg(
             F.when(F.sum(count) - absent >= _LEAST_VALUES, quantiles).alias("in_bin"),
             ((absent + 1) / (F.sum(count) + 2)).alias("missing"),
         )
         .join(counts.groupBy("field").agg(quantiles.alias("overall")), "field")
-        .select(
-            "field",
-            "context",
-            typical.alias("typical"),
-            F.greatest(spread, F.lit(_LEAST_SPREAD)).alias("spread"),
-            "missing",
-        )
+        .withColumns({"typical": typical, "spread": F.greatest(spread, F.lit(_LEAST_SPREAD))})
+        .fillna({"typical": 0})
     )
 
 
+def learn_lines(lines: DataFrame) -> Model:
+    """Learn from `distinct_lines`. In a bin without lines, any large value is surprising."""
+    unseen = {"typical": 0.0, "spread": 1.0, "missing": 0.5}
+    model = {name: np.full((len(_FIELDS), _UNKNOWN_BIN + 1), unseen[name]) for name in unseen}
+    for norm in _norms(lines).select("field", "bin", *model).collect():
+        for name, table in model.items():
+            table[norm.field, norm.bin] = norm[name]
+    return model
+
+
 def _is_impossible(field: str) -> Column:
     """No count is negative, a shot made was also tried, and it is worth at least two points."""
     least = {"fga": F.col("fgm"), "pts": F.col("fgm") * 2.0}
     return F.col(field) < F.greatest(F.lit(0), least.get(field, F.lit(0)))
 
 
-def _surprise(field: str) -> Column:
-    value, missing = F.col(field), F.col(f"missing_{field}")
-    deviations = (F.sqrt(value) - F.sqrt(f"typical_{field}")) / F.col(f"spread_{field}")
-    surprise = (
-        F.when(value.isNull(), -F.log(missing))
-        .when(_is_impossible(field), _SURPRISE_OF_THE_IMPOSSIBLE)
-        .otherwise(deviations**2 / 2 - F.log(1 - missing))
-    )
-    return F.coalesce(surprise, F.lit(0.0))
+def score_lines(lines: DataFrame, model: Model) -> DataFrame:
+    """Each line's `score`, and its most surprising field with the delivered and typical value."""
 
+    def learnt(table: np.ndarray, field: str) -> Column:
+        return F.get(F.lit(table[_FIELDS.index(field)]), f"bin_{field}")
 
-def score_lines(lines: DataFrame, model: DataFrame) -> DataFrame:
-    """Each line's `score`, and its most surprising field with the delivered and typical value."""
-    for field in _GIVEN:
-        norms = model.where(F.col("field") == field)
-        norms = norms.toDF(*[f"{column}_{field}" for column in model.columns])
-        lines = lines.join(norms, _context(field) == F.col(f"context_{field}"), "left")
-    findings = [
-        F.struct(
-            _surprise(field).alias("score"),
-            F.lit(field).alias("suspect_field"),
-            F.col(field).alias("delivered"),
-            F.col(f"typical_{field}").alias("typical"),
+    def surprise(field: str) -> Column:
+        off = F.sqrt(field) - learnt(np.sqrt(model["typical"]), field)
+        of_value = off * off * learnt(0.5 / model["spread"] ** 2, field)
+        return (
+            F.when(F.isnull(field), learnt(-np.log(model["missing"]), field))
+            .when(_is_impossible(field), _SURPRISE_OF_THE_IMPOSSIBLE)
+            .otherwise(of_value + learnt(-np.log(1 - model["missing"]), field))
         )
-        for field in _GIVEN
-    ]
-    worst = lines.select(*_IDENTITY, F.greatest(*findings).alias("worst")).select(*_IDENTITY, "worst.*")
-    # In hundredths few scores are distinct, so the lines can be ranked without sorting them.
-    return worst.withColumn("score", F.rint(F.col("score") * 100) / 100)
+
+    def of_worst(value: Callable[[str], Column]) -> Column:
+        return F.element_at(_per_field(value), F.col("worst"))
+
+    return (
+        lines.withColumns({f"bin_{field}": _bin(field) for field in _FIELDS})
+        .withColumn("surprises", _per_field(surprise))
+        .withColumn("score", F.array_max("surprises"))
+        .withColumn("worst", F.array_position("surprises", F.col("score")).cast("int"))
+        .select(
+            *_IDENTITY,
+            # In hundredths few scores are distinct, so lines can be ranked without sorting them.
+            (F.rint(F.col("score") * 100) / 100).alias("score"),
+            of_worst(F.lit).alias("suspect_field"),
+            of_worst(F.col).alias("delivered"),
+            of_worst(lambda field: learnt(model["typical"], field)).alias("typical"),
+        )
+    )
 
 
 def rank_lines(player_stats: DataFrame) -> DataFrame:
@@ -133,6 +153,8 @@ def rank_lines(player_stats: DataFrame) -> DataFrame:
     Equal scores share a place.
     """
     lines = spool(distinct_lines(player_stats))
-    scored = spool(score_lines(lines, spool(learn_lines(lines))))
+    model = learn_lines(lines)
+    with default_settings(lines.sparkSession, _SHORT_METHODS):
+        scored = spool(score_lines(lines, model))
     place = (F.col("higher") + 1).alias("place")
     return with_standing(scored, [], "score").select(place, *scored.columns)

@@ -97,7 +97,7 @@ def player_points(stats: DataFrame, first_season: int) -> DataFrame:
     examples = examples.withColumn("features", array_to_vector("form"))
     upcoming, prediction = examples.where(~is_training), F.col("form")[0]
     if usual is not None:
-        model = LinearRegression(solver="normal", regParam=_PENALTY).fit(examples.where(is_training))
+        model = LinearRegression(regParam=_PENALTY).fit(examples.where(is_training))
         upcoming, prediction = model.transform(upcoming), F.col("prediction")
     return upcoming.select(
         "player_id", "game_id", "pts", _clipped(prediction, _POINTS_RANGE).alias("predicted_pts")

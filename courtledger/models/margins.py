@@ -23,7 +23,8 @@ def fit_margins(matchups: DataFrame) -> DataFrame:
         F.col("margin"),
     ]
     values = [value.cast("decimal(19, 0)") for value in values]
-    sums = matchups.dropna().agg(*[F.array(*[F.sum(a * b) for b in values]) for a in values]).first()
+    products = [F.array(*[F.sum(a * b) for b in values]) for a in values]
+    sums = matchups.dropna().agg(*products).first()
     *equations, margin_sums = [[Fraction(total or 0) for total in row] for row in sums]
 
     games = equations[0][0]

@@ -62,7 +62,8 @@ def roles(profiles: DataFrame, count: int = 5, starts: int = 4) -> DataFrame:
     points = profiles.withColumn("features", array_to_vector("vector"))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=count, seed=seed, maxIter=100, tol=0.005, predictionCol="role_id").fit(points)
+        k_means = KMeans(k=count, seed=seed, maxIter=100, tol=0.005, predictionCol="role_id")
+        return k_means.fit(points)
 
     with ThreadPoolExecutor(starts) as pool:
         in_session = inheritable_thread_target(profiles.sparkSession)

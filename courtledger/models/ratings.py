@@ -126,7 +126,7 @@ def elo_ratings(games: DataFrame) -> DataFrame:
 
 
 def _elo_step(state: DataFrame, meetings: DataFrame) -> DataFrame:
-    """All ratings after one month's `meetings`; `month_start` and `games` are null for idle teams."""
+    """All ratings after one month's `meetings`; idle teams have no `month_start` and `games`."""
     ratings = state.select("team_id", "rating")
     rated = meetings.join(ratings, "team_id", "left").join(
         ratings.toDF("opponent_id", "opposing"), "opponent_id", "left"

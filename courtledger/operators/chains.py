@@ -17,15 +17,14 @@ def follow_chains(
     joins that is logarithmic in their length.
     """
     links = materialize(links)
-    sizes = links.groupBy(chain).count()
-    longest = sizes.agg(F.max("count")).first()[0] or 0
-    if longest <= short_limit:
+    long_chains = links.groupBy(chain).count().where(F.col("count") > short_limit).select(chain)
+    if long_chains.isEmpty():
         return _walk_in_arrays(links, chain, node, successor)
 
-    long_chains = spool(sizes.where(F.col("count") > short_limit).select(chain))
+    long_chains = spool(long_chains)
     short, long = (links.join(long_chains, chain, how) for how in ("left_anti", "left_semi"))
     return _walk_in_arrays(short, chain, node, successor).unionByName(
-        _walk_by_doubling(spool(long), chain, node, successor, longest)
+        _walk_by_doubling(spool(long), chain, node, successor)
     )
 
 
@@ -51,9 +50,7 @@ def _walk_in_arrays(links: DataFrame, chain: str, node: str, successor: str) ->
     )
 
 
-def _walk_by_doubling(
-    links: DataFrame, chain: str, node: str, successor: str, longest: int
-) -> DataFrame:
+def _walk_by_doubling(links: DataFrame, chain: str, node: str, successor: str) -> DataFrame:
     """Pointer doubling: `reached` holds steps 1 to `stride`, and `jumps` lead `stride` steps on."""
     is_head = F.col(node).isNull()
     onward = links.where(F.col(successor).isNotNull())
@@ -62,7 +59,7 @@ def _walk_by_doubling(
         chain, F.col(successor).alias(node), F.lit(1).cast("bigint").alias("step")
     )
     stride = 1
-    while stride < longest - 1:
+    while not reached.where(F.col("step") == stride).isEmpty():
         if stride > 1:
             second_legs = jumps.toDF(chain, "via", "target")
             jumps = jumps.toDF(chain, node, "via").join(second_legs, [chain, "via"]).drop("via")

@@ -82,3 +82,8 @@ class Groups:
             return rows.withColumns({name: value.over(group) for name, value in aggregates.items()})
         named = [value.alias(name) for name, value in aggregates.items()]
         return join_back(rows, rows.groupBy(*self.keys).agg(*named), self.keys)
+
+
+def gathered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`rows`, laid out for a plan whose steps all group within `keys`. Their keys are read now."""
+    return Groups.measure(rows, keys).gather(rows)

@@ -5,7 +5,7 @@ its own cell bound how far its true neighbours can be, and it is then compared o
 within that reach. The cuts are tables like any other, and a task holds one cell at a time.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -74,11 +74,12 @@ def _cuts(points: DataFrame, dimensions: int, cell_size: int) -> DataFrame:
 
     def along(axis: int) -> Column:
         values = F.col("vector")[axis]
+        quantiles = F.percentile_approx(values, fractions, 100)
         return F.struct(
             (F.max(values) - F.min(values)).alias("width"),
             F.lit(axis).alias("axis"),
             F.min(values).alias("lowest"),
-            F.array_remove(F.percentile_approx(values, fractions, 100), F.max(values)).alias("cuts"),
+            F.array_remove(quantiles, F.max(values)).alias("cuts"),
         )
 
     widest = F.array_max("axes")

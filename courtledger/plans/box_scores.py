@@ -92,18 +92,14 @@ def with_team_maxima(lines: DataFrame, balanced: bool = False) -> DataFrame:
 
 def shared_leads(lines: DataFrame, balanced: bool = False) -> DataFrame:
     """Every player who has the team's best value of a metric, and how many share that value."""
-    leads = {metric: F.col(metric) == F.col(f"max_{metric}") for metric in METRICS}
-    counted = Groups(TEAM_GAME, balanced).annotate(
-        with_team_maxima(lines, balanced).where(F.greatest(*leads.values())),
-        {f"leaders_{metric}": F.count_if(is_lead) for metric, is_lead in leads.items()},
-    )
     contests = [
         F.struct(
             F.lit(metric).alias("metric"),
             "player",
-            F.when(is_lead, F.col(metric)).alias("amount"),
-            F.col(f"leaders_{metric}").alias("co_leaders"),
+            F.when(F.col(metric) == F.col(f"max_{metric}"), F.col(metric)).alias("amount"),
         )
-        for metric, is_lead in leads.items()
+        for metric in METRICS
     ]
-    return counted.select(*TEAM_GAME, F.inline(F.array(*contests))).dropna(subset=["amount"])
+    entries = with_team_maxima(lines, balanced).select(*TEAM_GAME, F.inline(F.array(*contests)))
+    leads = entries.dropna(subset=["amount"])
+    return Groups([*TEAM_GAME, "metric"], balanced).annotate(leads, {"co_leaders": F.count("*")})

@@ -24,10 +24,11 @@ def _results(feed: Feed, *extra: str) -> DataFrame:
     return results.match_results(feed.games(), stats, feed.targets(), extra)
 
 
-def team_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def team_lookup(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The target list, in its order, with the team id that each name resolves to."""
     feed = Feed(spark, data_dir)
-    return targets.resolve_targets(feed.targets(), feed.table("teams")).orderBy("list_order")
+    resolved = targets.resolve_targets(feed.targets(), feed.table("teams"), strict)
+    return resolved.orderBy("list_order")
 
 
 def stats_call_plan(spark: SparkSession, data_dir: str, season: int = SEASON) -> DataFrame:

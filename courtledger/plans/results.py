@@ -57,7 +57,11 @@ def _copies_in(old: DataFrame, new: DataFrame) -> DataFrame:
 def legacy_faults(games: DataFrame, stats: DataFrame, targets: DataFrame) -> DataFrame:
     """The games and teams for which the legacy rules lack, repeat or get wrong some result rows."""
     old, new = F.col("old"), F.col("new")
-    faults = {"missing_rows": old < new, "repeated_rows": new.between(1, old), "wrong_rows": new == 0}
+    faults = {
+        "missing_rows": old < new,
+        "repeated_rows": (old > new) & (new > 0),
+        "wrong_rows": new == 0,
+    }
     counts = [
         F.sum(F.when(applies, F.abs(old - new)).otherwise(0)).alias(name)
         for name, applies in faults.items()

@@ -11,7 +11,7 @@ GAMES_PER_CALL = 5
 
 
 def season_games(games: DataFrame, teams: DataFrame, season: int) -> DataFrame:
-    """The current record of each game of `season`, once per `team_id` of `teams` that plays in it."""
+    """The current record of each game of `season`, once per `team_id` of `teams` playing in it."""
     current = latest_per_key(games, ["id"], version="fetched_at").where(F.col("season") == season)
     playing = F.array_distinct(F.array("home_team_id", "visitor_team_id"))
     return current.withColumn("team_id", F.explode(playing)).join(teams, "team_id", "left_semi")

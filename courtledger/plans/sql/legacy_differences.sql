@@ -3,7 +3,9 @@ legacy AS (${match_box_asis}),
 findings AS (
     SELECT 'missing' AS finding, * FROM (FROM results EXCEPT ALL FROM legacy)
     UNION ALL
-    SELECT if(EXISTS (FROM results WHERE results IS NOT DISTINCT FROM surplus), 'repeated', 'wrong'), *
+    SELECT
+        if(EXISTS (FROM results WHERE results IS NOT DISTINCT FROM surplus), 'repeated', 'wrong'),
+        *
     FROM (FROM legacy EXCEPT ALL FROM results) AS surplus
 )
 SELECT

@@ -1,6 +1,6 @@
 """The checks as ready-made queries over a feed folder.
 
-A check that keeps a quarantine writes it to `output`, by default a new scratch folder.
+A check that keeps a quarantine writes it below `output`, by default a new scratch folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,8 @@ from courtledger.workspace import materialize, output_folder
 def response_page_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Whether each response holds data and where it points next; faulty ones go to quarantine."""
     audit = extraction.audit_pages(Feed(spark, data_dir).table("api_responses"))
-    stored = write_checked(audit, F.col("verdict") != extraction.OK, output_folder(spark, output))
+    table = f"{output_folder(spark, output)}/audited_responses"
+    stored = write_checked(audit, F.col("verdict") != extraction.OK, table)
     return stored.select("response_id", "request_id", "verdict", "records", "next_cursor")
 
 
@@ -39,7 +40,7 @@ def landing_quarantine(
 ) -> DataFrame:
     """The landed files that would silently lose data; they go to quarantine with their bodies."""
     files = Feed(spark, data_dir).table("landing_files")
-    stored = landing.quarantine_files(files, output_folder(spark, output), strict)
+    stored = landing.quarantine_files(files, f"{output_folder(spark, output)}/faulty_files", strict)
     return stored.select("file_path", "reason", "records", "strays")
 
 
@@ -52,7 +53,7 @@ def game_validation(spark: SparkSession, data_dir: str, output: str | None = Non
     """The rules that each current game breaks; games are stored as clean or in quarantine."""
     feed = Feed(spark, data_dir)
     checked = validation.check_games(feed.table("games"), feed.table("teams"))
-    faults = validation.quarantine_records(checked, output_folder(spark, output))
+    faults = validation.quarantine_records(checked, f"{output_folder(spark, output)}/checked_games")
     return faults.select(F.col("id").alias("game_id"), "rule", "season")
 
 
@@ -62,7 +63,7 @@ def stat_line_validation(
     """The rules that each delivered line breaks; lines are stored as clean or in quarantine."""
     feed = Feed(spark, data_dir)
     checked = validation.check_stat_lines(feed.table("player_stats"), feed.table("games"))
-    faults = validation.quarantine_records(checked, output_folder(spark, output))
+    faults = validation.quarantine_records(checked, f"{output_folder(spark, output)}/checked_lines")
     return faults.select(F.col("id").alias("stat_id"), "fetched_at", "rule", "game_id")
 
 
@@ -87,8 +88,8 @@ def namesake_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def results_column_fit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """How the results fit 32-bit numbers and 100-character names; misfits go to quarantine."""
-    results = match_box(spark, data_dir)
-    stored = write_checked(results, reconciliation.has_misfit(), output_folder(spark, output))
+    table = f"{output_folder(spark, output)}/checked_results"
+    stored = write_checked(match_box(spark, data_dir), reconciliation.has_misfit(), table)
     return reconciliation.column_fit(stored)
 
 

@@ -1,4 +1,4 @@
-"""Checks on the results: wrong totals, missing box scores, merged players, values that don't fit."""
+"""Checks on the results: wrong totals, missing box scores, merged players, oversized values."""
 
 from functools import reduce
 from operator import or_

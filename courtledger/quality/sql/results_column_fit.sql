@@ -5,7 +5,8 @@ WITH sizes AS (
     FROM (${match_box})
 ),
 cells AS (
-    SELECT *, true AS is_cell FROM sizes UNPIVOT INCLUDE NULLS (size FOR column_name IN (COLUMNS(*)))
+    SELECT *, true AS is_cell
+    FROM sizes UNPIVOT INCLUDE NULLS (size FOR column_name IN (COLUMNS(*)))
 ),
 result_columns AS (
     SELECT unnest([

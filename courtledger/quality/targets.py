@@ -1,4 +1,4 @@
-"""Checks on the target list. It is matched by exact names, so a misspelt or changed one loses data."""
+"""Checks on the target list. Names must match exactly, so a misspelt or changed one loses data."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

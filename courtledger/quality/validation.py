@@ -47,7 +47,7 @@ def check_games(games: DataFrame, teams: DataFrame) -> DataFrame:
 
 
 def check_stat_lines(player_stats: DataFrame, games: DataFrame) -> DataFrame:
-    """Every distinct delivery of a line, checked against its game and for sound names and values."""
+    """Every distinct delivery of a line, checked against its game and for sound values."""
     known_games = latest_per_key(games, ["id"], version="fetched_at").select(
         F.col("id").alias("game_id"), "home_team_id", "visitor_team_id", F.lit(True).alias("known")
     )

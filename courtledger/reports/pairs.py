@@ -1,8 +1,9 @@
 """The most productive pairs of teammates, found exactly without forming all pairs.
 
 Two players cannot score more together than the sum of their own season totals. A few pairs per
-game among the heaviest scorers show what the best pairs of a team reach at least. Only players
-whose totals could clear that bar are then paired in full.
+game among the heaviest scorers set a bar that the best pairs of a team are sure to reach. A pair
+can clear it only if one partner, the anchor, brings half of it alone. So only anchors are paired
+in full, and only with teammates who could make up the rest.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,47 +11,47 @@ from pyspark.sql import functions as F
 
 from courtledger.operators.groups import join_back, top_per_group
 from courtledger.reports.players import player_games
-from courtledger.workspace import materialize
+from courtledger.workspace import spool
 
 _SQUAD = ["season", "team_id"]
+_MEMBER = [*_SQUAD, "player_id"]
 _LINEUP = [*_SQUAD, "game_id"]
 
 
 def best_pairs(stats: DataFrame, limit: int = 3) -> DataFrame:
     """Per season and team, the pairs with the most points in the games they played together."""
-    lines = materialize(
-        player_games(stats, having=["season", "pts"]).select(*_LINEUP, "player_id", "pts")
-    )
-    players = materialize(
-        lines.groupBy(*_SQUAD, "player_id").agg(
+    lines = spool(player_games(stats, having=["season", "pts"]).select(*_MEMBER, "game_id", "pts"))
+    players = spool(
+        lines.groupBy(*_MEMBER).agg(
             F.sum(F.greatest("pts", F.lit(0))).alias("gains"),
             F.sum(F.least("pts", F.lit(0))).alias("losses"),
         )
     )
-    bars = _bars(join_back(lines, players, [*_SQUAD, "player_id"]), limit)
-    contenders = _contenders(players, bars)
-    together = _played_together(join_back(lines, contenders, [*_SQUAD, "player_id"]))
+    bars = _bars(join_back(lines, players, _MEMBER), limit)
+    contending = join_back(lines, spool(_contenders(players, bars)), _MEMBER)
+    together = _played_together(contending.where("is_anchor"), contending)
     return _ranked(together, limit).select(
         *_SQUAD, "place", "player_a", "player_b", "games", "combined_pts"
     )
 
 
-def _played_together(lines: DataFrame) -> DataFrame:
-    """Games and points of the pairs among a few chosen lines per game."""
+def _heaviest_first() -> Column:
+    return F.struct(-F.col("gains"), "player_id")
 
-    def as_partner(suffix: str) -> DataFrame:
-        own = {"player_id": f"player_{suffix}", "pts": f"pts_{suffix}", "losses": f"losses_{suffix}"}
-        return lines.select(*_LINEUP, *own).withColumnsRenamed(own)
 
+def _played_together(anchors: DataFrame, partners: DataFrame) -> DataFrame:
+    """Games and points of each anchor with every lighter scorer among `partners`."""
+    line = F.struct("player_id", "pts", "losses", _heaviest_first().alias("order"))
+    ids = ["anchor.player_id", "partner.player_id"]
     return (
-        as_partner("a")
-        .join(as_partner("b"), _LINEUP)
-        .where(F.col("player_a") < F.col("player_b"))
-        .groupBy(*_SQUAD, "player_a", "player_b")
+        anchors.select(*_LINEUP, line.alias("anchor"))
+        .join(partners.select(*_LINEUP, line.alias("partner")), _LINEUP)
+        .where(F.col("anchor.order") < F.col("partner.order"))
+        .groupBy(*_SQUAD, F.least(*ids).alias("player_a"), F.greatest(*ids).alias("player_b"))
         .agg(
             F.count("*").alias("games"),
-            F.sum(F.col("pts_a") + F.col("pts_b")).alias("combined_pts"),
-            F.min(F.col("losses_a") + F.col("losses_b")).alias("losses"),
+            F.sum(F.col("anchor.pts") + F.col("partner.pts")).alias("combined_pts"),
+            F.min(F.col("anchor.losses") + F.col("partner.losses")).alias("losses"),
         )
     )
 
@@ -71,22 +72,26 @@ def _ranked(pairs: DataFrame, limit: int) -> DataFrame:
 
 def _bars(lines: DataFrame, limit: int) -> DataFrame:
     """Per squad, a standing that `limit` pairs are sure to reach; none if it has fewer pairs."""
-    heaviest = top_per_group(lines, _LINEUP, [F.desc("gains"), "player_id"], limit + 1)
-    # The games that this sample misses can lower a pair's sum only by negative entries.
+    heaviest = top_per_group(lines, _LINEUP, [_heaviest_first()], limit + 1)
+    # The games that these pairs miss can lower a pair's sum only by negative entries.
     at_least = F.col("combined_pts") + F.col("losses")
-    sampled = _played_together(heaviest).withColumn("combined_pts", at_least)
-    last_place = _ranked(sampled, limit).where(F.col("place") == limit)
+    assured = _played_together(heaviest, heaviest).withColumn("combined_pts", at_least)
+    last_place = _ranked(assured, limit).where(F.col("place") == limit)
     return last_place.select(*_SQUAD, F.col("standing").alias("bar"))
 
 
 def _contenders(players: DataFrame, bars: DataFrame) -> DataFrame:
-    """The players who would clear the bar if they always played beside the squad's top scorer."""
-    top_scorers = top_per_group(players, _SQUAD, [F.desc("gains"), "player_id"], 1).select(
+    """The players who could clear the bar beside the top scorer, and which of them are anchors."""
+    top_scorers = top_per_group(players, _SQUAD, [_heaviest_first()], 1).select(
         *_SQUAD, F.col("player_id").alias("top_id"), F.col("gains").alias("top_gains")
     )
-    at_best = _standing(F.col("gains") + F.col("top_gains"), F.col("player_id"), F.col("top_id"))
+
+    def could_clear_with(gains: str, partner: str) -> Column:
+        at_best = _standing(F.col("gains") + F.col(gains), F.col("player_id"), F.col(partner))
+        return F.isnull("bar") | (at_best <= F.col("bar"))
+
     return (
         join_back(players, top_scorers.join(bars, _SQUAD, "left"), _SQUAD)
-        .where(F.isnull("bar") | (at_best <= F.col("bar")))
-        .select(*_SQUAD, "player_id", "losses")
+        .where(could_clear_with("top_gains", "top_id"))
+        .select(*players.columns, could_clear_with("gains", "player_id").alias("is_anchor"))
     )

@@ -40,17 +40,24 @@ def season_averages(stats: DataFrame) -> DataFrame:
 def category_leaders(stats: DataFrame, teams: DataFrame, limit: int = 10) -> DataFrame:
     """The players with the highest totals per season, league and metric; ties to the smaller id."""
     leagues = teams.select(F.col("id").alias("team_id"), "league").dropna()
+    per_team = (
+        player_games(stats, having=["season"])
+        .groupBy("season", "team_id", "player_id")
+        .agg(
+            *[F.sum(metric).alias(metric) for metric in METRICS],
+            *[F.count(metric).alias(f"games_{metric}") for metric in METRICS],
+        )
+    )
     tallies = [
         F.struct(
             F.lit(metric).alias("metric"),
             F.sum(metric).alias("total"),
-            F.count(metric).alias("games"),
+            F.sum(f"games_{metric}").alias("games"),
         )
         for metric in METRICS
     ]
     totals = (
-        player_games(stats, having=["season"])
-        .join(leagues, "team_id")
+        per_team.join(leagues, "team_id")
         .groupBy("season", "league", "player_id")
         .agg(F.array(*tallies).alias("tallies"))
         .select("season", "league", "player_id", F.inline("tallies"))

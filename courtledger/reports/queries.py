@@ -88,7 +88,8 @@ def approx_distinct_players(
 ) -> DataFrame:
     """Estimated players and games per month, year and in all, from stored monthly summaries."""
     summaries = sketches.monthly_summaries(Feed(spark, data_dir).stats())
-    return sketches.coverage(write_table(summaries, output_folder(spark, output)))
+    stored = write_table(summaries, f"{output_folder(spark, output)}/monthly_summaries")
+    return sketches.coverage(stored)
 
 
 def approx_frequent_leaders(spark: SparkSession, data_dir: str) -> DataFrame:

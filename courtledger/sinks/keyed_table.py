@@ -14,7 +14,12 @@ from pyspark.sql.types import StructField, StructType
 
 from courtledger import filesystem
 from courtledger.schemas import INT, STRING
-from courtledger.sinks.parquet import partitioned_writer, read_table, replace_partitions, write_table
+from courtledger.sinks.parquet import (
+    partitioned_writer,
+    read_table,
+    replace_partitions,
+    write_table,
+)
 from courtledger.workspace import materialize, spool
 
 _BUCKET = "bucket"

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtledger.operators.groups import Groups
+from courtledger.operators.groups import gathered
 from courtledger.schemas import FEED_TABLES
 from courtledger.sources import deliveries
 
@@ -44,8 +44,7 @@ class Feed:
 
     def stats_by(self, *keys: str) -> DataFrame:
         """All stat deliveries, laid out for a plan whose steps all group within `keys`."""
-        stats = self.stats()
-        return Groups.measure(stats, keys).gather(stats)
+        return gathered(self.stats(), keys)
 
     def targets(self) -> DataFrame:
         """The list of teams to report on."""
@@ -57,7 +56,7 @@ class Feed:
     def _spread_bodies(self, rows: DataFrame, name: str) -> DataFrame:
         """Deal a table of JSON bodies out to all cores if it has too few splits to occupy them.
 
-        Spark sizes splits by stored bytes, and JSON shrinks so much that one holds a lot of parsing.
+        Spark sizes splits by stored bytes, and a split of compressed JSON holds a lot of parsing.
         """
         cores = self.spark.sparkContext.defaultParallelism
         if "body" in rows.columns and self._scan(name).rdd.getNumPartitions() < cores:

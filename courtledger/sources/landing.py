@@ -105,9 +105,10 @@ def landed_entries(files: DataFrame, read_as: DataType = EITHER_RECORD) -> DataF
     return (
         parse_files(record_files(files))
         .select(*file_columns, body_if_invalid(), records.alias("records"))
-        .select(*file_columns, "body", F.posexplode_outer("records").alias("record_number", "record"))
-        .withColumn("record_number", F.col("record_number").cast("bigint") + 1)
+        .select(*file_columns, "body", F.posexplode_outer("records").alias("index", "record"))
+        .withColumn("record_number", F.col("index").cast("bigint") + 1)
         .withColumn("version", F.struct("modified_at", "file_path", "record_number"))
+        .drop("index")
     )
 
 

@@ -17,7 +17,8 @@ from courtledger.sources.documents import UNREAD, value_at, with_document, with_
 HTTP_OK = 200
 HTTP_TOO_MANY_REQUESTS = 429
 
-_PAGE = ["request_id", "response_id", "page_cursor", "next_cursor", "is_valid", "has_meta", "records"]
+_ENVELOPE = ["is_valid", "has_meta", "records", "next_cursor"]
+_PAGE = ["request_id", "response_id", "page_cursor", *_ENVELOPE]
 
 
 def open_envelopes(responses: DataFrame) -> DataFrame:
@@ -67,5 +68,6 @@ def visited_pages(pages: DataFrame) -> DataFrame:
     Of several good answers to one page the last counts. A page without data is passed through;
     the chain ends at an invalid body, a null cursor, a missing page or a page seen before.
     """
-    last_answers = latest_per_key(pages.select(*_PAGE), ["request_id", "page_cursor"], "response_id")
+    answers = pages.select(*_PAGE)
+    last_answers = latest_per_key(answers, ["request_id", "page_cursor"], version="response_id")
     return follow_chains(last_answers, "request_id", "page_cursor", "next_cursor")

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtledger.jobs.upkeep import STAT_COLUMNS
+from courtledger.jobs.upkeep import STAT_FIELDS
 from courtledger.plans.box_scores import latest_lines, team_leaders
 from courtledger.plans.dashboard import IMPACT_COLUMNS, impact_counts
 from courtledger.plans.targets import only_targets
@@ -53,7 +53,7 @@ class Leaderboard:
     def _changes(self, stats: DataFrame, batch_id: int) -> DataFrame:
         """The leads in the touched games after this batch, less those before it."""
         this_batch = F.lit(batch_id).cast(BIGINT)
-        arrivals = stats.select(*STAT_COLUMNS, this_batch.alias("batch_id"))
+        arrivals = stats.select("game_id", *STAT_FIELDS, this_batch.alias("batch_id"))
         history = KeyedTable(
             self.spark, f"{self.folder}/stats", arrivals.schema, ["game_id"], self.game_layout
         )
@@ -85,5 +85,5 @@ def follow_leads(
     def merge(batch: DataFrame, batch_id: int) -> None:
         leaderboard.merge(only_targets(batch, targets), batch_id)
 
-    writer = stats.select(*STAT_COLUMNS).writeStream.foreachBatch(merge)
+    writer = stats.select("game_id", *STAT_FIELDS).writeStream.foreachBatch(merge)
     return LiveTable(start(leaderboard.spark, writer, leaderboard.folder, every), leaderboard.read)

@@ -117,4 +117,5 @@ def follow_box_score_lag(
         times.append(_first_and_last(batch))
         lags.replace(touched, _lags(times.lookup(touched)))
 
-    return LiveTable(start(spark, fetches.writeStream.foreachBatch(merge), folder, every), lags.read)
+    writer = fetches.writeStream.foreachBatch(merge)
+    return LiveTable(start(spark, writer, folder, every), lags.read)

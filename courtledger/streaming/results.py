@@ -1,9 +1,8 @@
 """Streams that keep the match results current. A batch recomputes only the games it touches."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from courtledger.jobs.upkeep import GAME_COLUMNS, STAT_COLUMNS, ResultStore
+from courtledger.jobs.upkeep import ResultStore, as_increment
 from courtledger.sources import landing
 from courtledger.sources.deliveries import split_records, type_records
 from courtledger.streaming.live import LiveTable, start
@@ -18,15 +17,9 @@ def follow_tables(
     every: str | None = None,
 ) -> LiveTable:
     """Merge two streams, of game and of stat deliveries, into `store`. Either may run ahead."""
-    both = games.select(F.struct(*GAME_COLUMNS).alias("game")).unionByName(
-        stats.select(F.struct(*STAT_COLUMNS).alias("stat")), allowMissingColumns=True
+    writer = as_increment(games, stats).writeStream.foreachBatch(
+        lambda increment, _: store.merge(increment, targets)
     )
-
-    def merge(batch: DataFrame, _: int) -> None:
-        parts = [batch.where(F.isnotnull(part)).select(f"{part}.*") for part in ("game", "stat")]
-        store.merge(*parts, targets)
-
-    writer = both.writeStream.foreachBatch(merge)
     return LiveTable(start(store.spark, writer, store.folder, every), store.read)
 
 
@@ -39,7 +32,7 @@ def follow_files(
         entries = spool(batch)
         quarantine = f"{store.folder}/quarantine/batch={batch_id}"
         landing.invalid_files(entries).write.parquet(quarantine, mode="overwrite")
-        store.merge(*split_records(landing.only_records(entries)), targets)
+        store.merge(as_increment(*split_records(landing.only_records(entries))), targets)
 
     writer = type_records(landing.landed_entries(files)).writeStream.foreachBatch(merge)
     return LiveTable(start(store.spark, writer, store.folder, every), store.read)

@@ -1,4 +1,4 @@
-"""Running the cases of a parametrized test side by side. On tiny tables each keeps one core busy."""
+"""Running the cases of a parametrized test side by side. On tiny tables each needs one core."""
 
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor

@@ -60,7 +60,7 @@ def game(game_id, home=1, visitor=2, score=(100, 90), **fields) -> dict:
 
 
 def line(game_id, team_id, name, pts=None, reb=None, ast=None, blk=None, **fields) -> dict:
-    """A delivery of a stat line. Unless it is given an id, it gets a greater one than all before."""
+    """A delivery of a stat line. Unless it is given an id, it gets the greatest so far."""
     return {
         "id": next(_ids),
         "game_id": game_id,
@@ -132,7 +132,7 @@ def response(request_id, cursor, body, status=200, hours=0.0) -> dict:
 
 
 def deliver(folder: Path | str, **tables: Iterable[dict]) -> str:
-    """Add one file of rows to each of the given tables of a feed folder; create the others empty."""
+    """Add a file of rows to each of the given tables of a feed folder; create the others empty."""
     for name, schema in FEED_TABLES.items():
         table = Path(folder, f"{name}.parquet")
         if name in tables or not table.exists():

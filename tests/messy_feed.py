@@ -198,7 +198,8 @@ class MessyFeed:
         rows = []
         for _ in range(500):
             data = self._page("games") + self._page("stats")
-            meta = self._mostly({"next_cursor": self.pick([None, 1, 2, "2", "x", "", 9])}, {}, [], 3)
+            next_cursor = self.pick([None, 1, 2, "2", "x", "", 9])
+            meta = self._mostly({"next_cursor": next_cursor}, {}, [], 3)
             body = self._mostly(
                 {"data": self._mostly(data, None, {}, "[]"), "meta": meta},
                 {"data": data},

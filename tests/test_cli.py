@@ -1,6 +1,7 @@
 """The command line, from a folder of paged files to the dashboard."""
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from courtledger.catalog import QUERIES
 from courtledger.cli import main
@@ -11,7 +12,8 @@ from tests.feeds import TEAM_NAMES, data_files, game_record, stat_record, write_
 from tests.statements import sql_of
 
 GAME_FILE = {"games/Owls_games.json": [[game_record(1)]]}
-STAT_FILE = {"stats/Owls_stats.json": [[stat_record(1, 1, "Ann", 31)], [stat_record(1, 1, "Bo", 9)]]}
+STAT_PAGES = [[stat_record(1, 1, "Ann", 31)], [stat_record(1, 1, "Bo", 9)]]
+STAT_FILE = {"stats/Owls_stats.json": STAT_PAGES}
 RESULT = (1, 1, TEAM_NAMES[1], 100, 40, None, None, None, "Ann", None, None, None)
 OWLS = ["--team", TEAM_NAMES[1]]
 
@@ -44,9 +46,13 @@ def test_season_takes_its_targets_from_a_table(spark, messy, tmp_path):
     assert_matches_sql(stored, sql_of("season_results_job"), messy.folder)
 
 
-def test_a_query_can_be_saved(spark, messy, tmp_path):
-    main(["query", "team_lookup", messy.folder, "--save", str(tmp_path)])
-    assert_matches_sql(spark.read.parquet(str(tmp_path)), sql_of("team_lookup"), messy.folder)
+def test_a_query_is_saved_to_a_new_folder_only(spark, messy, tmp_path):
+    saved = str(tmp_path / "saved")
+    command = ["query", "team_lookup", messy.folder, "--save", saved]
+    main(command)
+    with pytest.raises(AnalysisException, match="already exists"):
+        main(command)
+    assert_matches_sql(spark.read.parquet(saved), sql_of("team_lookup"), messy.folder)
 
 
 def test_an_option_that_the_query_lacks_is_refused(capsys):

@@ -48,10 +48,11 @@ def test_a_score_on_the_fence_is_no_outlier(results_of):
 
 def test_exact_and_approximate_quartiles_of_many_games(results_of):
     random = Random(1)
-    points = {str(size): [random.randrange(9000) for _ in range(size)] for size in (1, 2, 7, 30_000)}
+    points = {str(size): random.choices(range(9000), k=size) for size in (1, 2, 7, 30_000)}
     results = results_of(scores(points))
     for row in dashboard.points_box_plot(results).collect():
-        assert [row.q1, row.median, row.q3] == list(np.percentile(points[row.team_name], [25, 50, 75]))
+        quartiles = np.percentile(points[row.team_name], [25, 50, 75])
+        assert [row.q1, row.median, row.q3] == list(quartiles)
 
     estimates = dashboard.approximate_quartiles(results).collect()
     assert {row.team_name: row.games for row in estimates} == {team: int(team) for team in points}

@@ -6,7 +6,7 @@ from courtledger.errors import FeedError
 from courtledger.jobs import season
 from courtledger.jobs.publishing import PANELS, Outputs
 from courtledger.jobs.queries import dashboard_job
-from courtledger.jobs.upkeep import ResultStore, SeasonStore
+from courtledger.jobs.upkeep import ResultStore, SeasonStore, as_increment
 from courtledger.quality.queries import game_validation, results_column_fit, stat_line_validation
 from courtledger.sinks.database import Database, read_results
 from courtledger.sinks.keyed_table import KeyedTable, Layout
@@ -49,7 +49,8 @@ def test_a_stopped_season_run_is_started_again_and_all_copies_agree(
         season.run_season(*arguments)
     stored = season.run_season(*arguments)
 
-    assert_same_rows(stored.select("match_id", "game_points", "total_pts"), [(1, 100, 1), (1, 90, 2)])
+    points = stored.select("match_id", "game_points", "total_pts")
+    assert_same_rows(points, [(1, 100, 1), (1, 90, 2)])
     assert_same_rows(read_csv(spark, outputs.csv), stored)
     assert_same_rows(read_results(spark, outputs.database), stored)
     assert "Nobody" in caplog.text
@@ -65,7 +66,11 @@ def test_merging_inserts_updates_and_deletes_and_spares_other_games(
     spark, deliveries, tmp_path, monkeypatch
 ):
     store = ResultStore(spark, str(tmp_path), Layout(buckets=8, span=1))
-    store.merge(*deliveries(map(game, (1, 2, 3)), [line(n, 1, "Ann", 10) for n in (1, 2, 3, 4)]))
+
+    def merge(games, stats, targets):
+        store.merge(as_increment(games, stats), targets)
+
+    merge(*deliveries(map(game, (1, 2, 3)), [line(n, 1, "Ann", 10) for n in (1, 2, 3, 4)]))
     untouched = data_files(tmp_path / "results/rows/bucket=3")
 
     increment = deliveries(
@@ -74,9 +79,9 @@ def test_merging_inserts_updates_and_deletes_and_spares_other_games(
     )
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
         patched.setattr(KeyedTable, "replace", stop)
-        store.merge(*increment)
+        merge(*increment)
     for _ in range(2):
-        store.merge(*increment)
+        merge(*increment)
         assert_same_rows(store.read().select("match_id", "total_pts"), [(1, 15), (3, 10), (4, 10)])
     assert untouched and data_files(tmp_path / "results/rows/bucket=3") == untouched
 
@@ -116,5 +121,6 @@ def test_each_checked_row_is_either_clean_or_in_quarantine(spark, feed_of, tmp_p
         player_stats=[line(1, 1, "é" * 100), line(2, 1, "é" * 101, pts=-1)] * 2,
     )
     check(spark, feed.folder, str(tmp_path))
-    stored = spark.read.parquet(str(tmp_path))
+    (table,) = tmp_path.iterdir()
+    stored = spark.read.parquet(str(table))
     assert_same_rows(stored.select(key, "outcome"), [(1, "clean"), (2, "quarantine")])

@@ -1,4 +1,4 @@
-"""Reading paged JSON files. The cut-off and otherwise corrupted bodies are made up for the tests."""
+"""Reading paged JSON files. The cut-off and corrupted bodies are made up for the tests."""
 
 import json
 import os

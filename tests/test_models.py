@@ -48,7 +48,7 @@ def test_similar_players_are_the_true_nearest(spark, sample, profiles):
     _, vectors = profiles
     found = queries.similar_players(spark, sample.folder).orderBy("player_id", "place").toPandas()
     distances = np.sqrt(squared_distances(vectors, vectors))
-    players, neighbors = (vectors.index.get_indexer(found[key]) for key in ("player_id", "neighbor_id"))
+    players, neighbors = map(vectors.index.get_indexer, (found.player_id, found.neighbor_id))
     assert np.allclose(found.distance, np.sort(distances)[:, 1:6].ravel())
     assert np.allclose(found.distance, distances[players, neighbors])
 
@@ -80,7 +80,8 @@ def test_a_few_identical_players_still_get_roles_and_neighbors(spark, feed_of):
 
 def test_strengths_solve_their_equations(spark, feed_of):
     random = Random(1)
-    meetings = [(*pair, random.randrange(1, 40)) for pair in [(0, 1), (0, 1), (2, 0), (3, 0), (4, 5)]]
+    pairs = [(0, 1), (0, 1), (2, 0), (3, 0), (4, 5)]
+    meetings = [(*pair, random.randrange(1, 40)) for pair in pairs]
     feed = feed_of(
         games=[game(n, home, away, (lead, 0)) for n, (home, away, lead) in enumerate(meetings)]
     )

@@ -61,10 +61,10 @@ def test_runs_cross_slices(history):
     expected = []
     for key, entries in HISTORIES.items():
         previous = None
-        for number, (value, members) in enumerate(groupby(entries, lambda entry: entry[1]), start=1):
+        for run, (value, members) in enumerate(groupby(entries, lambda entry: entry[1]), start=1):
             times = [time for time, _ in members]
             following = times[-1] + 1 if times[-1] + 1 < len(entries) else None
-            expected.append((key, number, value, len(times), previous, times[0], times[-1], following))
+            expected.append((key, run, value, len(times), previous, times[0], times[-1], following))
             previous = value
     found = sequences.runs(history, ["key"], ["time"], "value").select(
         "key", "run", "value", "length", "previous_value", "first.time", "last.time", "next.time"
@@ -84,7 +84,7 @@ def test_trailing_windows_cross_blocks(history):
 
 def test_standings_count_higher_and_equal_rows(history):
     expected = [
-        (key, time, value, sum(other > value for other in known(entries)), known(entries).count(value))
+        (key, time, value, sum(v > value for v in known(entries)), known(entries).count(value))
         for key, entries in HISTORIES.items()
         for time, value in entries
         if value is not None

@@ -28,7 +28,11 @@ def test_rows_that_a_changed_name_hides_from_the_filter_are_counted(spark, feed_
     feed = feed_of(
         teams=team_rows(),
         target_teams=target_rows(OWLS),
-        games=[game(1, home_team=named("Owls")), game(2, home_team=None), game(2, fetched_at=at(1))],
+        games=[
+            game(1, home_team=named("Owls")),
+            game(2, home_team=None),
+            game(2, fetched_at=at(1)),
+        ],
         player_stats=[line(1, 1, "Ann", team=None), line(1, 1, "Bo"), line(1, 2, "Cy")] * 2,
     )
     assert_same_rows(
@@ -66,7 +70,8 @@ def test_namesakes_cost_the_points_of_all_but_the_latest(spark, feed_of):
     lines = [line(1, 1, "Ann", pts, player_id=player) for player, pts in enumerate([60, None, 40])]
     feed = feed_of(target_teams=target_rows(OWLS), games=[game(1)], player_stats=lines)
     assert_same_rows(queries.namesake_collisions(spark, feed.folder), [(1, 1, "Ann", 3, 2, 60)])
-    assert_same_rows(queries.score_reconciliation(spark, feed.folder), [(1, 1, OWLS, 100, 40, 60, 1)])
+    gaps = queries.score_reconciliation(spark, feed.folder)
+    assert_same_rows(gaps, [(1, 1, OWLS, 100, 40, 60, 1)])
 
 
 def test_corrections_include_changes_from_and_to_null(spark, feed_of):

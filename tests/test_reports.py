@@ -13,7 +13,7 @@ from tests.feeds import line
 from tests.statements import sql_of
 
 EXACT_COVERAGE = """
-    SELECT period.grain, period.start::DATE, count(*), count(DISTINCT player_id), count(DISTINCT game_id)
+    SELECT grain, start::DATE, count(*), count(DISTINCT player_id), count(DISTINCT game_id)
     FROM player_stats AS line, LATERAL (VALUES
         ('month', date_trunc('month', line.game.game_date)),
         ('year', date_trunc('year', line.game.game_date)),
@@ -58,7 +58,8 @@ def test_summaries_of_separate_loads_can_be_merged(messy):
     stats = messy.stats()
     early, late = (stats.where((F.col("stat_id") < 300) == flag) for flag in (True, False))
     merged = sketches.monthly_summaries(early).union(sketches.monthly_summaries(late))
-    assert_same_rows(sketches.coverage(merged), sketches.coverage(sketches.monthly_summaries(stats)))
+    at_once = sketches.monthly_summaries(stats)
+    assert_same_rows(sketches.coverage(merged), sketches.coverage(at_once))
 
 
 def test_frequent_leaders_among_more_names_than_counters(spark):
@@ -67,10 +68,12 @@ def test_frequent_leaders_among_more_names_than_counters(spark):
     names = [*leads.elements(), *[""] * 500]
     Random(2).shuffle(names)
     lines = spark.createDataFrame(enumerate(names), "match_id bigint, player string").withColumns(
-        {"team_id": F.lit(1), "pts": F.lit(0)} | dict.fromkeys(["reb", "ast", "blk"], F.lit(None).cast("int"))
+        {"team_id": F.lit(1), "pts": F.lit(0)}
+        | dict.fromkeys(["reb", "ast", "blk"], F.lit(None).cast("int"))
     )
     total, reported = leads.total(), sketches.frequent_leaders(lines).collect()
-    assert {name for name in leads if leads[name] > total / 1000} <= {row.player for row in reported}
+    frequent = {name for name, count in leads.items() if count > total / 1000}
+    assert frequent <= {row.player for row in reported}
     for row in reported:
         assert row.all_leads == total
         assert abs(row.leads - leads[row.player]) <= total / 2000 <= leads[row.player]

@@ -48,7 +48,7 @@ def test_verdicts_and_their_quarantine(spark, feed_of, tmp_path):
             (6, "no_meta", 0, None),
         ],
     )
-    quarantine = spark.read.parquet(f"{tmp_path}/outcome=quarantine")
+    quarantine = spark.read.parquet(f"{tmp_path}/audited_responses/outcome=quarantine")
     assert_same_rows(quarantine.select("body"), [(answer["body"],) for answer in answers[1:]])
 
 
@@ -127,4 +127,5 @@ def test_results_use_only_visited_pages_and_report_the_rest(spark, feed_of, tmp_
     stored = results_from_responses(*calls_and_answers(feed), feed.targets(), outputs, reports)
     assert_same_rows(stored.select("game_points", "total_pts"), [(100, 5)])
     assert_same_rows(spark.read.parquet(f"{reports}/skipped_pages").select("page_cursor"), [("a",)])
-    assert_same_rows(spark.read.parquet(f"{reports}/broken_calls"), [(2, "missing_page", 2, 2, "lost")])
+    broken_calls = spark.read.parquet(f"{reports}/broken_calls")
+    assert_same_rows(broken_calls, [(2, "missing_page", 2, 2, "lost")])

@@ -78,7 +78,7 @@ def test_the_latest_fetch_wins_and_then_the_greater_id(kept_lines):
 def test_names_skip_nulls_and_are_never_trimmed(kept_lines):
     parts = [("A", "B"), (None, "B"), ("", "B"), ("A", None), (None, None)]
     lines = kept_lines(
-        *[line(1, 1, None, player={"first_name": first, "last_name": last}) for first, last in parts]
+        *[line(1, 1, None, player=dict(zip(["first_name", "last_name"], name))) for name in parts]
     )
     assert_same_rows(lines.select("player"), [("A B",), ("B",), (" B",), ("A",), ("",)])
 
@@ -88,7 +88,8 @@ def test_ties_go_to_the_smaller_name_and_zero_can_lead(kept_lines):
         line(1, 1, "ann", 9, 0, -(2**63)), line(1, 1, "Zed", 9, 0), line(1, 1, None, 1, 0)
     )
     assert_same_rows(
-        box_scores.box_scores(lines), [(1, 1, OWLS, 19, 0, -(2**63), None, "Zed", "", "ann", None, 3)]
+        box_scores.box_scores(lines),
+        [(1, 1, OWLS, 19, 0, -(2**63), None, "Zed", "", "ann", None, 3)],
     )
 
 

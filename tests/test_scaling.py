@@ -36,13 +36,15 @@ def one_huge_game(feed_of):
 
 @pytest.mark.parametrize("name", ["stat_dedup", "window_max", "tied_leaders", "box_stats"])
 def test_work_within_games_takes_one_shuffle(spark, sample, name):
-    assert physical_plan(QUERIES[name](spark, sample.folder)).count("Exchange hashpartitioning") == 1
+    plan = physical_plan(QUERIES[name](spark, sample.folder))
+    assert plan.count("Exchange hashpartitioning") == 1
 
 
 def test_the_results_scan_each_table_once_and_only_for_the_columns_they_need(spark, sample):
     session = spark.newSession()
     session.conf.set("spark.sql.maxMetadataStringLength", "1000")
-    scans = re.findall(r"ReadSchema: (.*)", physical_plan(QUERIES["match_box"](session, sample.folder)))
+    plan = physical_plan(QUERIES["match_box"](session, sample.folder))
+    scans = re.findall(r"ReadSchema: (.*)", plan)
     assert sum("home_team_score" in scan for scan in scans) == 1
     assert sum("pts" in scan for scan in scans) == 1
     assert not re.search("abbreviation|position|time_played|game_date|status|fga", " ".join(scans))

@@ -81,7 +81,8 @@ def test_the_connection_comes_from_settings_and_hides_its_password(spark):
     session = spark.newSession()
     assert Database.from_settings(session) is None
     # The address and the login are made up for the test.
-    settings = {"url": "jdbc:any:db", "table": "t", "user": "u", "password": "pw1", "batchsize": "5"}
+    login = {"url": "jdbc:any:db", "user": "u", "password": "pw1"}
+    settings = {**login, "table": "t", "batchsize": "5"}
     for name, value in settings.items():
         session.conf.set(SETTINGS_PREFIX + name, value)
     database = Database.from_settings(session)
@@ -94,7 +95,8 @@ def test_the_connection_comes_from_settings_and_hides_its_password(spark):
 def table(spark, tmp_path):
     schema = struct_of(id=BIGINT, value=STRING)
     table = KeyedTable(spark, str(tmp_path), schema, ["id"], Layout(buckets=3, span=10))
-    table.append(spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (11, "d"), (21, "e")], schema))
+    rows = [(1, "a"), (1, "b"), (2, "c"), (11, "d"), (21, "e")]
+    table.append(spark.createDataFrame(rows, schema))
     return table
 
 
