@@ -7,33 +7,22 @@ _MICROS_PER_SECOND = 1_000_000
 _SECONDS_PER_HOUR = 3600
 
 
-def _wide(value: Column) -> Column:
-    """A whole number as a decimal of 38 digits, so that sums of 64-bit values cannot overflow."""
-    return value.cast("decimal(38, 0)")
-
-
-def floor_div(value: Column, divisor: Column | int) -> Column:
-    """`value` divided by a positive `divisor`, towards minus infinity."""
-    quotient = F.call_function("div", value, F.lit(divisor))
-    return quotient - (value % divisor < 0).cast("int")
+def _floor_div(value: Column, divisor: int) -> Column:
+    return F.call_function("div", value - F.pmod(value, divisor), F.lit(divisor))
 
 
 def mean_to_tenths(value: Column) -> Column:
     """Aggregate: the exact mean of whole numbers to one decimal, halves going to the even digit."""
-    count = F.nullif(F.count(value), F.lit(0))
-    scaled = F.sum(_wide(value)) * 10
-    tenths = floor_div(scaled, count)
-    twice_rest = F.pmod(scaled, count) * 2
-    goes_up = (twice_rest > count) | ((twice_rest == count) & (tenths % 2 != 0))
-    return (tenths + goes_up.cast("int")) / 10
+    mean = F.try_divide(F.sum(value).cast("decimal(20, 0)"), F.count(value))
+    return F.bround(mean, 1).cast("double")
 
 
 def utc_hour(instant: Column) -> Column:
     """The start of the UTC hour that holds `instant`, whatever the session's time zone."""
-    hours = floor_div(F.unix_micros(instant), _SECONDS_PER_HOUR * _MICROS_PER_SECOND)
+    hours = _floor_div(F.unix_micros(instant), _SECONDS_PER_HOUR * _MICROS_PER_SECOND)
     return F.timestamp_seconds(hours * _SECONDS_PER_HOUR)
 
 
 def seconds_between(start: Column, end: Column) -> Column:
     """Whole seconds from `start` to `end`, towards minus infinity."""
-    return floor_div(F.unix_micros(end) - F.unix_micros(start), _MICROS_PER_SECOND)
+    return _floor_div(F.unix_micros(end) - F.unix_micros(start), _MICROS_PER_SECOND)

@@ -75,6 +75,12 @@ class Groups:
         """Bring the rows of each group together, if that is safe."""
         return rows.repartition(*self.keys) if self.balanced else rows
 
+    def join(self, rows: DataFrame, summary: DataFrame, how: str) -> DataFrame:
+        """Give every row the columns of its group's row in `summary`. No key may be null."""
+        if self.balanced:
+            return rows.join(summary.hint("merge"), list(self.keys), how)
+        return join_back(rows, summary, self.keys, how)
+
     def annotate(self, rows: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
         """Add to every row the `aggregates` of its group."""
         if self.balanced:

@@ -3,7 +3,7 @@
 A leader without a name, null or empty, counts for nobody on any leaderboard.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtledger.functions.arithmetic import mean_to_tenths
@@ -11,6 +11,7 @@ from courtledger.functions.names import is_blank
 from courtledger.functions.rules import first_that_holds
 from courtledger.operators.groups import join_back, top_per_group, top_rows
 from courtledger.plans.box_scores import named_leads
+from courtledger.workspace import spool
 
 IMPACT_COLUMNS = {"pts": "scoring", "reb": "rebounding", "ast": "assists", "blk": "blocks"}
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -70,19 +71,30 @@ def _scored(results: DataFrame) -> DataFrame:
     return results.where(F.col("game_points").isNotNull())
 
 
-def _with_quartiles(per_team: DataFrame) -> DataFrame:
-    named = {name: F.col("quartiles")[index] for index, name in enumerate(QUARTILES)}
-    return per_team.withColumns(named).drop("quartiles")
+def _score_counts(results: DataFrame) -> DataFrame:
+    """Each team's `games` with each score, those with that score `at_most`, and `all_games`.
 
+    However many games a team has, it has few distinct scores, and only these are sorted.
+    """
+    team, games = Window.partitionBy("team_name"), F.sum("games")
+    return (
+        _scored(results)
+        .groupBy("team_name", "game_points")
+        .agg(F.count("*").alias("games"))
+        .withColumn("at_most", games.over(team.orderBy("game_points")))
+        .withColumn("all_games", games.over(team))
+    )
 
-def _score_counts(results: DataFrame) -> DataFrame:
-    """How often each team made each score. A team has few distinct scores, however many games."""
-    return _scored(results).groupBy("team_name", "game_points").agg(F.count("*").alias("games"))
 
+def _quantile(share: float) -> Column:
+    """Aggregate of score counts: the linearly interpolated quantile.
 
-def _exact_quartiles(score_counts: DataFrame) -> DataFrame:
-    quartiles = F.percentile("game_points", list(QUARTILES.values()), F.col("games"))
-    return _with_quartiles(score_counts.groupBy("team_name").agg(quartiles.alias("quartiles")))
+    Laid end to end, the sorted games each take one unit. The quantile is the mean score along the
+    unit that starts at its place.
+    """
+    start, at_most = share * (F.col("all_games") - 1), F.col("at_most")
+    overlap = F.least(at_most, start + 1) - F.greatest(at_most - F.col("games"), start)
+    return F.sum(F.when(overlap > 0, overlap * F.col("game_points")))
 
 
 def _outlier_direction() -> Column:
@@ -95,11 +107,12 @@ def _outlier_direction() -> Column:
 
 def points_box_plot(results: DataFrame) -> DataFrame:
     """Each team's exact, linearly interpolated quartiles of points, whiskers and outlier count."""
-    counts = _score_counts(results)
+    team = Window.partitionBy("team_name")
     is_outlier = _outlier_direction().isNotNull()
     ordinary_points = F.when(~is_outlier, F.col("game_points"))
     return (
-        join_back(counts, _exact_quartiles(counts), ["team_name"])
+        _score_counts(results)
+        .withColumns({name: _quantile(share).over(team) for name, share in QUARTILES.items()})
         .groupBy("team_name", *QUARTILES)
         .agg(
             F.sum("games").alias("games"),
@@ -113,9 +126,12 @@ def points_box_plot(results: DataFrame) -> DataFrame:
 
 def outlier_games(results: DataFrame) -> DataFrame:
     """The result rows that lie beyond the whiskers of their team's box plot."""
+    scores = spool(_scored(results).select("team_name", "match_id", "game_points"))
+    quartiles = [_quantile(share).alias(name) for name, share in QUARTILES.items()]
+    per_team = _score_counts(scores).groupBy("team_name").agg(*quartiles)
     return (
-        join_back(_scored(results), _exact_quartiles(_score_counts(results)), ["team_name"])
-        .select("team_name", "match_id", "game_points", _outlier_direction().alias("direction"))
+        join_back(scores, per_team, ["team_name"])
+        .select(*scores.columns, _outlier_direction().alias("direction"))
         .where(F.col("direction").isNotNull())
     )
 
@@ -123,8 +139,8 @@ def outlier_games(results: DataFrame) -> DataFrame:
 def approximate_quartiles(results: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Each team's quartiles of points from a mergeable sketch, off by 1/`accuracy` in rank."""
     quartiles = F.percentile_approx("game_points", list(QUARTILES.values()), accuracy)
-    per_team = _scored(results).groupBy("team_name")
-    return _with_quartiles(per_team.agg(F.count("*").alias("games"), quartiles.alias("quartiles")))
+    named = [quartiles[index].alias(name) for index, name in enumerate(QUARTILES)]
+    return _scored(results).groupBy("team_name").agg(F.count("*").alias("games"), *named)
 
 
 def season_summary(results: DataFrame) -> DataFrame:

@@ -24,7 +24,8 @@ def match_results(
     columns in front: any of the game's, such as `season`, or `line_count`.
     """
     scores = target_scores(games, targets).withColumnRenamed("points", "game_points")
-    boxes = box_scores(target_lines(stats, targets))
+    # Both sides grow with the games, and the box scores already lie sorted by the join key.
+    boxes = box_scores(target_lines(stats, targets)).hint("merge")
     return scores.drop("team_name").join(boxes, TEAM_GAME).select(*extra, *RESULT_COLUMNS)
 
 
@@ -39,7 +40,7 @@ def legacy_results(games: DataFrame, stats: DataFrame, targets: DataFrame) -> Da
     scores = only_targets(sides.withColumn("team_name", listed_as), targets).select(
         F.col("game_id").alias("match_id"), "game_points"
     )
-    boxes = box_scores(only_targets(latest_lines(stats), targets))
+    boxes = box_scores(only_targets(latest_lines(stats), targets)).hint("merge")
     return scores.join(boxes, "match_id").select(*RESULT_COLUMNS)
 
 

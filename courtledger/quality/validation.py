@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from courtledger.functions.names import is_blank
 from courtledger.functions.rules import all_that_hold
-from courtledger.operators.groups import join_back, latest_per_key
+from courtledger.operators.groups import Groups, latest_per_key
 from courtledger.schemas import FINAL, METRICS, SIDES
 from courtledger.sinks.parquet import quarantined, write_checked
 
@@ -62,7 +62,9 @@ def check_stat_lines(player_stats: DataFrame, games: DataFrame) -> DataFrame:
         "negative_metric": F.least(*METRICS) < 0,
         "partial_metrics": missing_metrics.between(1, len(METRICS) - 1),
     }
-    return join_back(player_stats.distinct(), known_games, ["game_id"], "left").select(
+    by_game = Groups.measure(player_stats, ["game_id"])
+    distinct = latest_per_key(by_game.gather(player_stats), ["game_id", "id", "fetched_at"], "id")
+    return by_game.join(distinct, known_games, "left").select(
         *player_stats.columns, all_that_hold(rules).alias("broken_rules")
     )
 

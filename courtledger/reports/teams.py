@@ -123,8 +123,9 @@ def streaks(games: DataFrame) -> DataFrame:
 
 
 def _team_totals(stats: DataFrame) -> DataFrame:
+    """Each team's totals in each game. They grow with the games, so neither is ever broadcast."""
     per_team = player_games(stats).groupBy("game_id", "team_id")
-    return per_team.agg(*[F.sum(metric).alias(metric) for metric in BOX_METRICS])
+    return per_team.agg(*[F.sum(metric).alias(metric) for metric in BOX_METRICS]).hint("merge")
 
 
 def rolling_form(games: DataFrame, stats: DataFrame, span: int = 10) -> DataFrame:
