@@ -4,14 +4,15 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds `path`, and the path as that file system takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of `path`, with its scheme and without a trailing slash."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toString().rstrip("/")
 
 
@@ -23,13 +24,13 @@ def overlap(spark: SparkSession, first: str, second: str) -> bool:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def read_note(spark: SparkSession, path: str) -> str:
     """The text of a short bookkeeping file, empty if there is none."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return ""
     stream = file_system.open(location)
@@ -41,15 +42,9 @@ def read_note(spark: SparkSession, path: str) -> str:
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Set the text of a short bookkeeping file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.create(location, True)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-
-
-def remove_at_exit(spark: SparkSession, path: str) -> None:
-    """Have a scratch folder that this application created removed when the application ends."""
-    file_system, location = _locate(spark, path)
-    file_system.deleteOnExit(location)

@@ -9,11 +9,19 @@ from pyspark.sql import functions as F
 from courtledger.errors import require_none
 from courtledger.functions.json_values import ANY_VALUE
 from courtledger.jobs.publishing import Outputs, publish
+from courtledger.operators.groups import gathered
 from courtledger.plans.results import match_results
 from courtledger.quality.extraction import COMPLETE, call_endings
 from courtledger.sinks.parquet import write_table
 from courtledger.sinks.team_landing import count_landed, write_landing
-from courtledger.sources.deliveries import EITHER_RECORD, GAMES, STATS, split_records, type_records
+from courtledger.sources.deliveries import (
+    EITHER_RECORD,
+    GAMES,
+    STATS,
+    TEAM_IN_GAME,
+    split_records,
+    type_records,
+)
 from courtledger.sources.responses import page_entries, pages_of, visited_pages
 from courtledger.workspace import spool
 
@@ -100,4 +108,5 @@ def results_from_responses(
     records = _elements_on(pages, entries).withColumns(
         {"kind": F.col("endpoint"), "version": F.struct("response_id", "position")}
     )
-    return publish(match_results(*split_records(records), targets), outputs)
+    games, stats = split_records(records)
+    return publish(match_results(games, gathered(stats, TEAM_IN_GAME), targets), outputs)

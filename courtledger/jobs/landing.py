@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from courtledger import filesystem
 from courtledger.functions.json_values import ANY_VALUE
 from courtledger.jobs.publishing import Outputs, publish
+from courtledger.operators.groups import gathered
 from courtledger.plans.results import match_results
 from courtledger.sinks.parquet import write_table
 from courtledger.sources import landing
-from courtledger.sources.deliveries import split_records, type_records
+from courtledger.sources.deliveries import TEAM_IN_GAME, split_records, type_records
 from courtledger.sources.documents import UNREAD, flattened, top_level
 from courtledger.workspace import materialize, spool
 
@@ -68,4 +69,4 @@ def results_from_files(
     entries = spool(type_records(landing.landed_entries(files)))
     _set_aside_invalid(entries, quarantine, strict)
     games, stats = split_records(landing.only_records(entries))
-    return publish(match_results(games, stats, targets), outputs)
+    return publish(match_results(games, gathered(stats, TEAM_IN_GAME), targets), outputs)

@@ -23,6 +23,7 @@ from courtledger.schemas import METRICS
 from courtledger.sinks.database import Database, read_results
 from courtledger.sinks.parquet import write_table
 from courtledger.sinks.results_csv import read_csv, write_csv
+from courtledger.sources.deliveries import TEAM_IN_GAME
 from courtledger.sources.feed import Feed
 from courtledger.sources.landing import game_records, stat_records
 from courtledger.workspace import output_folder, spool
@@ -175,7 +176,7 @@ def season_backfill(
     """Rebuild one season of stored results. An empty store is first filled as of `published_at`."""
     feed = Feed(spark, data_dir)
     store = SeasonStore(spark, f"{output_folder(spark, output)}/results_by_season")
-    games, stats, targets = feed.games(), feed.stats(), feed.targets()
+    games, stats, targets = feed.games(), feed.stats_by(TEAM_IN_GAME), feed.targets()
     if store.read().isEmpty():
         published = [fetched_between(rows, end=published_at) for rows in (games, stats)]
         store.rebuild(*published, targets)

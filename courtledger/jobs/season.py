@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from courtledger.errors import describe
 from courtledger.jobs.publishing import Outputs, publish
+from courtledger.operators.groups import Groups
 from courtledger.plans.results import match_results
 from courtledger.plans.selection import own_stats, season_games
 from courtledger.plans.targets import (
@@ -17,7 +18,7 @@ from courtledger.plans.targets import (
 from courtledger.schemas import FEED_TABLES
 from courtledger.sinks.parquet import write_table
 from courtledger.sinks.team_landing import as_json_records, read_landing, write_landing
-from courtledger.sources.deliveries import game_deliveries, stat_deliveries
+from courtledger.sources.deliveries import TEAM_IN_GAME, game_deliveries, stat_deliveries
 from courtledger.sources.feed import Feed
 from courtledger.workspace import spool
 
@@ -60,5 +61,8 @@ def run_season(
 
     teams = spool(known_targets(resolved))
     games = land_games(season_games(feed.table("games"), teams, season), teams, landing)
-    stats = land_stats(own_stats(feed.table("player_stats"), games), teams, landing)
+    player_stats = feed.table("player_stats")
+    landed = land_stats(own_stats(player_stats, games), teams, landing)
+    # The games are counted in the Parquet table, which spares a second parse of the landing.
+    stats = Groups.measure(player_stats, TEAM_IN_GAME).gather(landed)
     return publish(match_results(game_deliveries(games), stat_deliveries(stats), targets), outputs)

@@ -11,6 +11,7 @@ from courtledger.plans.results import match_results
 from courtledger.schemas import INT, MATCH_RESULTS, METRICS, SIDES
 from courtledger.sinks.keyed_table import KeyedTable, Layout
 from courtledger.sinks.parquet import read_table, replace_partitions, write_table
+from courtledger.sources.deliveries import TEAM_IN_GAME
 from courtledger.workspace import materialize, spool
 
 # What the results need to know of a delivery, beside its game id.
@@ -57,8 +58,7 @@ class ResultStore:
             known.where(F.isnotnull(f"{kind}.version")).select("game_id", f"{kind}.*")
             for kind in ("game", "stat")
         )
-        stats = gathered(stats, ["game_id", "team_id"])
-        self._results.replace(touched, match_results(games, stats, targets))
+        self._results.replace(touched, match_results(games, gathered(stats, TEAM_IN_GAME), targets))
 
     @property
     def _results(self) -> KeyedTable:

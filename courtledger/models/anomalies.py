@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from courtledger.operators.sequences import with_standing
 from courtledger.session import default_settings
-from courtledger.workspace import spool
+from courtledger.workspace import materialize
 
 # Each learnt quantity, as a small table with one row per field and one column per bin.
 Model = Mapping[str, np.ndarray]
@@ -152,9 +152,9 @@ def rank_lines(player_stats: DataFrame) -> DataFrame:
 
     Equal scores share a place.
     """
-    lines = spool(distinct_lines(player_stats))
+    lines = materialize(distinct_lines(player_stats))
     model = learn_lines(lines)
     with default_settings(lines.sparkSession, _SHORT_METHODS):
-        scored = spool(score_lines(lines, model))
+        scored = materialize(score_lines(lines, model))
     place = (F.col("higher") + 1).alias("place")
     return with_standing(scored, [], "score").select(place, *scored.columns)

@@ -40,48 +40,81 @@ def highest(value: Column) -> Fold:
 
 
 def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    # The range bounds come from a sample, so the slices are stored before they are read twice.
-    ranged = rows.repartitionByRange(*keys, *order)
-    return materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
+    """`rows` with their slice. Each execution cuts anew, so store them before reading twice."""
+    return rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
 
 
-def _fold_earlier(
-    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], folds: Mapping[str, Fold]
+def with_earlier(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **folds: Fold
 ) -> DataFrame:
+    """Add each row's `position` in its key, from 1, and each fold over the rows before it.
+
+    A fold is null where no earlier row has a value.
+    """
+    folds = {**folds, "position": total(F.lit(1))}
+
     def over_earlier(window: WindowSpec) -> dict[str, Column]:
         earlier = window.rowsBetween(Window.unboundedPreceding, -1)
         return {name: fold.aggregate(name).over(earlier) for name, fold in folds.items()}
 
+    sliced = materialize(_sliced(rows, keys, order))
     values = sliced.withColumns({name: fold.value for name, fold in folds.items()})
+    # What the earlier slices of a key add up to enters each slice as an extra first row.
     carried = (
         values.groupBy(*keys, _SLICE)
         .agg(*[fold.aggregate(name).alias(name) for name, fold in folds.items()])
         .withColumns(over_earlier(Window.partitionBy(*keys).orderBy(_SLICE)))
-        .dropna(how="all", subset=list(folds))
+        .dropna(subset=["position"])
     )
     return (
         values.withColumn(_IS_ROW, F.lit(True))
         .unionByName(carried.withColumn(_IS_ROW, F.lit(False)), allowMissingColumns=True)
         .withColumns(over_earlier(Window.partitionBy(*keys, _SLICE).orderBy(_IS_ROW, *order)))
         .where(_IS_ROW)
-        .drop(_IS_ROW)
+        .withColumn("position", F.coalesce("position", F.lit(0)) + 1)
+        .drop(_IS_ROW, _SLICE)
     )
 
 
-def _one_more_than(count: str) -> Column:
-    return F.coalesce(count, F.lit(0)) + 1
+def _pieces(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
+    """The runs as far as each slice sees them, numbered by `piece` from 1 within the slice."""
+    in_slice = Window.partitionBy(*keys, _SLICE)
+    by_order, by_piece = in_slice.orderBy(*order), in_slice.orderBy("piece")
+    repeats = (F.row_number().over(by_order) > 1) & F.equal_null(F.lag(value).over(by_order), value)
+    place = F.struct(*order)
+    return (
+        _sliced(rows.select(*keys, *order, value), keys, order)
+        .withColumn("starts", ~repeats)
+        .withColumn("piece", F.count_if("starts").over(by_order))
+        .groupBy(*keys, _SLICE, "piece", value)
+        .agg(F.count("*").alias("length"), F.min(place).alias("first"), F.max(place).alias("last"))
+        .withColumn("previous_value", F.lag(value).over(by_piece))
+        .withColumn("next", F.lead("first").over(by_piece))
+    )
 
 
-def with_earlier(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **folds: Fold
-) -> DataFrame:
-    """Add each row's `position` in its key, from 1, and each fold over the rows before it.
-
-    A fold is null where no earlier row has a value.
-    """
-    folds = {**folds, "position": total(F.lit(1))}
-    folded = _fold_earlier(_sliced(rows, keys, order), keys, order, folds)
-    return folded.withColumn("position", _one_more_than("position")).drop(_SLICE)
+def _seams(pieces: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Per key and slice: the runs that ended before it, and what lies before and after it."""
+    across = Window.partitionBy(*keys).orderBy(_SLICE)
+    continues = (F.row_number().over(across) > 1) & F.equal_null("value_before", "opening")
+    return (
+        pieces.groupBy(*keys, _SLICE)
+        .agg(
+            F.count("*").alias("pieces"),
+            F.min("first").alias("start"),
+            F.min_by(value, "piece").alias("opening"),
+            F.max_by(value, "piece").alias("closing"),
+        )
+        .withColumn("value_before", F.lag("closing").over(across))
+        .withColumn("new_runs", F.col("pieces") - continues.cast("int"))
+        .select(
+            *keys,
+            _SLICE,
+            (F.sum("new_runs").over(across) - F.col("pieces")).alias("runs_before"),
+            "value_before",
+            F.lead("start").over(across).alias("start_after"),
+        )
+    )
 
 
 def runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
@@ -90,35 +123,17 @@ def runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str)
     Beside the keys and the value it holds `run` (from 1), `length`, `previous_value`, and the order
     columns of its `first` and `last` row and of the row that follows it, `next`, as structs.
     """
-    place = F.struct(*order)
-    entry = F.struct(place.alias("place"), F.col(value).alias("value"))
-    sliced = _sliced(rows.select(*keys, *order, value), keys, order)
-    marked = _fold_earlier(sliced, keys, order, {"previous": highest(entry)}).withColumn(
-        "starts", F.col("previous").isNull() | ~F.col("previous.value").eqNullSafe(F.col(value))
-    )
-    starts = F.col("starts").cast("int")
-    counted = _fold_earlier(materialize(marked), keys, order, {"run": total(starts)})
-    run = F.coalesce("run", F.lit(0)) + starts
-
-    # A row belongs to its own run; one that starts a run also tells the run before it its end.
-    member = F.struct(run.alias("run"), F.lit(True).alias("is_member"))
-    follower = F.struct((run - 1).alias("run"), F.lit(False).alias("is_member"))
-    roles = F.when(F.col("starts") & (run > 1), F.array(member, follower)).otherwise(
-        F.array(member)
-    )
-    is_member = F.col("is_member")
+    pieces = materialize(_pieces(rows, keys, order, value))
+    previous = F.when(F.col("piece") == 1, F.col("value_before")).otherwise(F.col("previous_value"))
     return (
-        counted.select(*keys, *order, value, "previous", "starts", F.inline(roles))
-        .groupBy(*keys, "run")
+        join_back(pieces, _seams(pieces, keys, value), [*keys, _SLICE])
+        .groupBy(*keys, (F.col("runs_before") + F.col("piece")).alias("run"), value)
         .agg(
-            F.max(F.when(is_member, F.col(value))).alias(value),
-            F.count_if(is_member).alias("length"),
-            F.max(F.when(is_member & F.col("starts"), F.col("previous.value"))).alias(
-                "previous_value"
-            ),
-            F.min(F.when(is_member, place)).alias("first"),
-            F.max(F.when(is_member, place)).alias("last"),
-            F.max(F.when(~is_member, place)).alias("next"),
+            F.sum("length").alias("length"),
+            F.min_by(previous, _SLICE).alias("previous_value"),
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+            F.max_by(F.coalesce("next", "start_after"), _SLICE).alias("next"),
         )
     )
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtledger.operators.groups import Groups
 from courtledger.plans import box_scores, dashboard, games, results, selection, targets
+from courtledger.sources.deliveries import TEAM_IN_GAME
 from courtledger.sources.feed import Feed
 
 SEASON = 2023
@@ -15,13 +16,12 @@ PUBLISHED_AT = datetime(2024, 1, 1, tzinfo=UTC)
 def _lines(feed: Feed) -> tuple[DataFrame, bool]:
     """The target teams' latest lines, and whether their games are balanced."""
     stats = feed.stats()
-    team_games = Groups.measure(stats, ["game_id", "team_id"])
+    team_games = Groups.measure(stats, TEAM_IN_GAME)
     return box_scores.target_lines(team_games.gather(stats), feed.targets()), team_games.balanced
 
 
 def _results(feed: Feed, *extra: str) -> DataFrame:
-    stats = feed.stats_by("game_id", "team_id")
-    return results.match_results(feed.games(), stats, feed.targets(), extra)
+    return results.match_results(feed.games(), feed.stats_by(TEAM_IN_GAME), feed.targets(), extra)
 
 
 def team_lookup(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -79,13 +79,13 @@ def match_box(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_box_asis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The match results under the legacy rules, for comparison during a migration."""
     feed = Feed(spark, data_dir)
-    return results.legacy_results(feed.games(), feed.stats_by("game_id", "team_id"), feed.targets())
+    return results.legacy_results(feed.games(), feed.stats_by(TEAM_IN_GAME), feed.targets())
 
 
 def legacy_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per game and team, how many result rows the legacy rules lack, repeat or get wrong."""
     feed = Feed(spark, data_dir)
-    return results.legacy_faults(feed.games(), feed.stats_by("game_id", "team_id"), feed.targets())
+    return results.legacy_faults(feed.games(), feed.stats_by(TEAM_IN_GAME), feed.targets())
 
 
 def results_changes(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from courtledger.plans.queries import match_box
 from courtledger.quality import extraction, history, landing, reconciliation, targets, validation
 from courtledger.sinks.parquet import write_checked
+from courtledger.sources.deliveries import TEAM_IN_GAME
 from courtledger.sources.feed import Feed
 from courtledger.sources.responses import good_pages, visited_pages
 from courtledger.workspace import materialize, output_folder
@@ -70,8 +71,7 @@ def stat_line_validation(
 def score_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final games in which a team's score and the sum of its players' points disagree."""
     feed = Feed(spark, data_dir)
-    stats = feed.stats_by("game_id", "team_id")
-    return reconciliation.score_gaps(feed.games(), stats, feed.targets())
+    return reconciliation.score_gaps(feed.games(), feed.stats_by(TEAM_IN_GAME), feed.targets())
 
 
 def missing_box_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +83,7 @@ def missing_box_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def namesake_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where telling players apart by name merges teammates, and the points this loses."""
     feed = Feed(spark, data_dir)
-    return reconciliation.merged_namesakes(feed.stats_by("game_id", "team_id"), feed.targets())
+    return reconciliation.merged_namesakes(feed.stats_by(TEAM_IN_GAME), feed.targets())
 
 
 def results_column_fit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -38,13 +38,13 @@ def team_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def team_rolling_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's form over its last ten games, after every game."""
     feed = Feed(spark, data_dir)
-    return teams.rolling_form(feed.games(), feed.stats_by("game_id"))
+    return teams.rolling_form(feed.games(), feed.stats_by(["game_id"]))
 
 
 def matchup_box(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both teams' box-score totals and the margin, one row per game."""
     feed = Feed(spark, data_dir)
-    return teams.matchups(feed.games(), feed.stats_by("game_id"))
+    return teams.matchups(feed.games(), feed.stats_by(["game_id"]))
 
 
 def player_season_averages(spark: SparkSession, data_dir: str) -> DataFrame:

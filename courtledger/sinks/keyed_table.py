@@ -6,7 +6,7 @@ reads and rewrites only the buckets of the keys it touches.
 
 import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,6 +64,11 @@ class KeyedTable:
     key: Sequence[str]
     layout: Layout = Layout()
 
+    def __post_init__(self) -> None:
+        noted = filesystem.read_note(self.spark, self._layout_path)
+        if noted and Layout(**json.loads(noted)) != self.layout:
+            raise ValueError(f"{self.folder} was written with the layout {noted}.")
+
     def read(self) -> DataFrame:
         """All stored rows."""
         return self._read(self._rows_path).drop(_BUCKET)
@@ -80,6 +85,7 @@ class KeyedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. A repeated call adds them again."""
+        filesystem.write_note(self.spark, self._layout_path, json.dumps(asdict(self.layout)))
         partitioned_writer(self._bucketed(rows), _BUCKET).parquet(self._rows_path, mode="append")
 
     def replace(self, touched: Touched, rows: DataFrame) -> None:
@@ -116,6 +122,10 @@ class KeyedTable:
     def _pending_path(self) -> str:
         return f"{self.folder}/pending"
 
+    @property
+    def _layout_path(self) -> str:
+        return f"{self.folder}/layout"
+
     @property
     def _bucket(self) -> Column:
         return self.layout.bucket(self.schema[self.key[0]])

@@ -17,6 +17,9 @@ from courtledger.schemas import GAME_RECORD, METRICS, SIDES, STAT_RECORD, struct
 GAMES = "games"
 STATS = "stats"
 
+# The stat deliveries that agree in these columns make up one box score.
+TEAM_IN_GAME = ["game_id", "team_id"]
+
 # The type to read a JSON record as before its kind is known: the fields of both kinds.
 EITHER_RECORD = untyped(
     struct_of(**{field.name: field.dataType for field in [*GAME_RECORD, *STAT_RECORD]})

@@ -1,6 +1,7 @@
 """The feed's Parquet tables, at rest or as streams."""
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,7 +43,7 @@ class Feed:
         """All stat deliveries."""
         return deliveries.stat_deliveries(self.table("player_stats"))
 
-    def stats_by(self, *keys: str) -> DataFrame:
+    def stats_by(self, keys: Sequence[str]) -> DataFrame:
         """All stat deliveries, laid out for a plan whose steps all group within `keys`."""
         return gathered(self.stats(), keys)
 

@@ -8,7 +8,7 @@ from courtledger.schemas import BIGINT, METRICS
 from courtledger.sinks.parquet import OUTCOME, clean, outcome, read_table
 from courtledger.sources.deliveries import GAMES
 from courtledger.sources.landing import landed_entries
-from courtledger.streaming.live import LiveTable, start
+from courtledger.streaming.live import LiveTable, in_batches, start
 
 _STAT_VERSION = ["stat_id", "game_id", "team_id", "player_id", *METRICS]
 
@@ -67,7 +67,7 @@ def pass_new_versions(stats: DataFrame, folder: str, every: str | None = None) -
         # A batch that is run again overwrites its own folder.
         batch.write.parquet(f"{path}/batch={batch_id}", mode="overwrite")
 
-    writer = new_versions.writeStream.outputMode("update").foreachBatch(append)
+    writer = in_batches(new_versions, append).outputMode("update")
     return LiveTable(
         start(spark, writer, folder, every), lambda: read_table(spark, path, new_versions.schema)
     )

@@ -11,7 +11,7 @@ from courtledger.plans.dashboard import IMPACT_COLUMNS, impact_counts
 from courtledger.plans.targets import only_targets
 from courtledger.schemas import BIGINT, STRING, struct_of
 from courtledger.sinks.keyed_table import KeyedTable, Layout
-from courtledger.streaming.live import LiveTable, start
+from courtledger.streaming.live import LiveTable, in_batches, start
 from courtledger.workspace import materialize
 
 _COUNTS = [*IMPACT_COLUMNS.values(), "total"]
@@ -85,5 +85,5 @@ def follow_leads(
     def merge(batch: DataFrame, batch_id: int) -> None:
         leaderboard.merge(only_targets(batch, targets), batch_id)
 
-    writer = stats.select("game_id", *STAT_FIELDS).writeStream.foreachBatch(merge)
+    writer = in_batches(stats.select("game_id", *STAT_FIELDS), merge)
     return LiveTable(start(leaderboard.spark, writer, leaderboard.folder, every), leaderboard.read)

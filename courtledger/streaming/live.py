@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from courtledger.session import default_settings
+from courtledger.workspace import short_lived_spools
 
 # Without a watermark state only grows, so it is kept on disk and checkpointed by its changes.
 _STATE_SETTINGS = {
@@ -34,6 +35,11 @@ class LiveTable:
         return self.read()
 
 
+def in_batches(rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """A writer that calls `handle` with each batch and its number, and leaves no spools behind."""
+    return rows.writeStream.foreachBatch(short_lived_spools()(handle))
+
+
 def start(
     spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None
 ) -> StreamingQuery:

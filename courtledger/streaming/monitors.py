@@ -7,7 +7,7 @@ from courtledger.functions.arithmetic import seconds_between, utc_hour
 from courtledger.schemas import BIGINT, FINAL, SIDES, TIMESTAMP, struct_of
 from courtledger.sinks.keyed_table import KeyedTable, Layout
 from courtledger.sources.responses import HTTP_OK, HTTP_TOO_MANY_REQUESTS, open_envelopes
-from courtledger.streaming.live import LiveTable, start
+from courtledger.streaming.live import LiveTable, in_batches, start
 
 _BY_THIRTY_DAYS = Layout(span=30 * 24 * 3600)
 _LAGS = struct_of(
@@ -26,9 +26,7 @@ def _keep_aggregate(
     """Upsert the rows of a streaming aggregate that each batch changes."""
     spark = aggregate.sparkSession
     table = KeyedTable(spark, folder, aggregate.schema, keys, layout)
-    writer = aggregate.writeStream.outputMode("update").foreachBatch(
-        lambda changed, _: table.upsert(changed)
-    )
+    writer = in_batches(aggregate, lambda changed, _: table.upsert(changed)).outputMode("update")
     return LiveTable(start(spark, writer, folder, every), table.read)
 
 
@@ -117,5 +115,5 @@ def follow_box_score_lag(
         times.append(_first_and_last(batch))
         lags.replace(touched, _lags(times.lookup(touched)))
 
-    writer = fetches.writeStream.foreachBatch(merge)
+    writer = in_batches(fetches, merge)
     return LiveTable(start(spark, writer, folder, every), lags.read)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from courtledger.jobs.upkeep import ResultStore, as_increment
 from courtledger.sources import landing
 from courtledger.sources.deliveries import split_records, type_records
-from courtledger.streaming.live import LiveTable, start
+from courtledger.streaming.live import LiveTable, in_batches, start
 from courtledger.workspace import spool
 
 
@@ -17,9 +17,7 @@ def follow_tables(
     every: str | None = None,
 ) -> LiveTable:
     """Merge two streams, of game and of stat deliveries, into `store`. Either may run ahead."""
-    writer = as_increment(games, stats).writeStream.foreachBatch(
-        lambda increment, _: store.merge(increment, targets)
-    )
+    writer = in_batches(as_increment(games, stats), lambda batch, _: store.merge(batch, targets))
     return LiveTable(start(store.spark, writer, store.folder, every), store.read)
 
 
@@ -34,5 +32,5 @@ def follow_files(
         landing.invalid_files(entries).write.parquet(quarantine, mode="overwrite")
         store.merge(as_increment(*split_records(landing.only_records(entries))), targets)
 
-    writer = type_records(landing.landed_entries(files)).writeStream.foreachBatch(merge)
+    writer = in_batches(type_records(landing.landed_entries(files)), merge)
     return LiveTable(start(store.spark, writer, store.folder, every), store.read)

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +12,8 @@ from courtledger import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_spool_scope: ContextVar[ExitStack | None] = ContextVar("spool_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
@@ -38,7 +43,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def spool(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, but into a new Parquet table that lasts as long as the application.
+    """Like `materialize`, but into a new Parquet table that is removed when the application ends.
 
     A table can be read column by column. It also has its true size, whereas a checkpoint inherits
     an estimate that every join multiplies, so Spark broadcasts it exactly while it is small.
@@ -46,5 +51,17 @@ def spool(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = output_folder(spark)
     rows.write.parquet(path, mode="errorifexists")
-    filesystem.remove_at_exit(spark, path)
+    file_system, table = filesystem.locate(spark, path)
+    if scope := _spool_scope.get():
+        scope.callback(file_system.delete, table, True)
+    else:
+        file_system.deleteOnExit(table)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def short_lived_spools() -> Iterator[None]:
+    """Remove the tables that are spooled inside the block as soon as the block ends."""
+    with ExitStack() as scope:
+        scope.callback(_spool_scope.reset, _spool_scope.set(scope))
+        yield

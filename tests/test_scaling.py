@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from courtledger import workspace
+from courtledger import filesystem, workspace
 from courtledger.catalog import QUERIES
 from courtledger.operators.groups import join_back
 from tests.comparing import assert_matches_sql, physical_plan
@@ -73,6 +73,14 @@ def test_intermediate_data_lies_in_the_shared_folder(spark):
     assert shared in spark.sparkContext.getCheckpointDir()
 
 
+def test_a_batch_removes_its_own_spools_only(spark):
+    lasting = workspace.spool(spark.range(5))
+    with workspace.short_lived_spools():
+        files = workspace.spool(lasting).inputFiles()
+    assert files and not any(filesystem.exists(spark, file) for file in files)
+    assert lasting.count() == 5
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(workspace, "CHECKPOINT_SETTING", "spark.unset.folder")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

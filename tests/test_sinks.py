@@ -108,6 +108,11 @@ def test_replacing_keys_rewrites_only_their_buckets(spark, table, tmp_path):
     assert data_files(tmp_path / "rows/bucket=2") == untouched
 
 
+def test_a_table_cannot_be_opened_with_another_layout(table):
+    with pytest.raises(ValueError, match="layout"):
+        replace(table, layout=Layout(buckets=4, span=10))
+
+
 def test_an_update_that_stops_in_the_middle_of_the_swap_loses_nothing(spark, table, monkeypatch):
     def lose_the_bucket(rows, path, column, _):
         rows.drop(column).limit(0).write.parquet(f"{path}/{column}=0", mode="overwrite")
