@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from courtledger.operators.groups import gathered
+from courtledger.operators.groups import gathered, matching
 from courtledger.plans.results import match_results
 from courtledger.schemas import INT, MATCH_RESULTS, METRICS, SIDES
 from courtledger.sinks.keyed_table import KeyedTable, Layout
@@ -87,7 +87,7 @@ class SeasonStore:
     def backfill(self, games: DataFrame, stats: DataFrame, targets: DataFrame, season: int) -> None:
         """Replace one season, even by nothing. Its old rows stay until the new ones are ready."""
         # A correction can move a game to another season, so any delivery makes it a candidate.
-        candidates = spool(games.where(F.col("season") == season).select("game_id"))
-        games, stats = (rows.join(candidates, "game_id", "left_semi") for rows in (games, stats))
+        candidates = spool(games.where(F.col("season") == season).select("game_id").distinct())
+        games, stats = matching(games, candidates), matching(stats, candidates)
         fresh = match_results(games, stats, targets, ["season"]).where(F.col("season") == season)
         replace_partitions(materialize(fresh), self.folder, "season", [season])

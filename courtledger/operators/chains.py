@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtledger.operators.groups import matching, not_matching
 from courtledger.workspace import materialize, spool
 
 
@@ -22,7 +23,7 @@ def follow_chains(
         return _walk_in_arrays(links, chain, node, successor)
 
     long_chains = spool(long_chains)
-    short, long = (links.join(long_chains, chain, how) for how in ("left_anti", "left_semi"))
+    short, long = not_matching(links, long_chains), matching(links, long_chains)
     return _walk_in_arrays(short, chain, node, successor).unionByName(
         _walk_by_doubling(spool(long), chain, node, successor)
     )

@@ -44,14 +44,24 @@ def join_back(
     """Give every row the columns of its group's row in `summary`. Null keys form a group.
 
     An aggregate joined back this way replaces a window over whole groups, which would sort a hot
-    group in one task. The null-safe condition also gives each side a shuffle of its own, the only
-    shape of join in which adaptive execution splits a skewed partition.
+    group in one task. Adaptive execution splits a skewed partition only if the join's shuffles
+    serve no step before or after it, and the null-safe condition sees to that.
     """
     renamed = {key: f"_group_{key}" for key in keys}
     same_group = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(summary.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
+def matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that agree with some row of `wanted` in all its columns. Hot keys can be split."""
+    return join_back(rows, wanted, wanted.columns, "left_semi")
+
+
+def not_matching(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows that `matching` leaves out."""
+    return join_back(rows, unwanted, unwanted.columns, "left_anti")
+
+
 @dataclass(frozen=True)
 class Groups:
     """The groups that `keys` form, and whether they are `balanced`: each fits into one task.

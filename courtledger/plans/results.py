@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtledger.operators.groups import matching
 from courtledger.plans.box_scores import TEAM_GAME, box_scores, latest_lines, target_lines
 from courtledger.plans.games import game_sides, target_scores
 from courtledger.plans.targets import only_targets
@@ -91,8 +92,8 @@ def restatements(
     """
     known = fetched_between(games, end=published_at).select("game_id")
     later = [fetched_between(rows, start=published_at).select("game_id") for rows in (games, stats)]
-    revised = spool(later[0].union(later[1]).distinct().intersect(known))
-    games, stats = (rows.join(revised, "game_id", "left_semi") for rows in (games, stats))
+    revised = spool(later[0].union(later[1]).distinct().join(known.distinct(), "game_id"))
+    games, stats = matching(games, revised), matching(stats, revised)
 
     old = match_results(
         fetched_between(games, end=published_at), fetched_between(stats, end=published_at), targets

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtledger.operators.groups import latest_per_key
+from courtledger.operators.groups import latest_per_key, matching
 from courtledger.operators.sequences import with_earlier
 
 # The service answers a stats call for up to five games.
@@ -14,13 +14,12 @@ def season_games(games: DataFrame, teams: DataFrame, season: int) -> DataFrame:
     """The current record of each game of `season`, once per `team_id` of `teams` playing in it."""
     current = latest_per_key(games, ["id"], version="fetched_at").where(F.col("season") == season)
     playing = F.array_distinct(F.array("home_team_id", "visitor_team_id"))
-    return current.withColumn("team_id", F.explode(playing)).join(teams, "team_id", "left_semi")
+    return matching(current.withColumn("team_id", F.explode(playing)), teams.select("team_id"))
 
 
 def own_stats(player_stats: DataFrame, team_games: DataFrame) -> DataFrame:
     """Every delivery of the lines that each team of `team_games` has in its games there."""
-    wanted = team_games.select(F.col("id").alias("game_id"), "team_id")
-    return player_stats.join(wanted, ["game_id", "team_id"], "left_semi")
+    return matching(player_stats, team_games.select(F.col("id").alias("game_id"), "team_id"))
 
 
 def with_batch(team_games: DataFrame) -> DataFrame:

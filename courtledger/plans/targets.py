@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtledger.errors import require_none
+from courtledger.operators.groups import join_back, matching
 from courtledger.schemas import FEED_TABLES
 
 UNKNOWN_TARGETS = "Target names that match no team"
@@ -20,9 +21,9 @@ def target_list(spark: SparkSession, names: Sequence[str]) -> DataFrame:
     return spark.createDataFrame(list(enumerate(names, start=1)), FEED_TABLES["target_teams"])
 
 
-def only_targets(rows: DataFrame, targets: DataFrame, name: str = "team_name") -> DataFrame:
-    """The rows whose column `name` equals a target name exactly. Repeated names add no rows."""
-    return rows.join(targets.select(F.col("team_name").alias(name)), name, "left_semi")
+def only_targets(rows: DataFrame, targets: DataFrame) -> DataFrame:
+    """The rows whose `team_name` equals a target name exactly. Repeated names add no rows."""
+    return matching(rows.where(F.isnotnull("team_name")), targets.select("team_name"))
 
 
 def resolve_targets(targets: DataFrame, teams: DataFrame, strict: bool = False) -> DataFrame:
@@ -35,7 +36,7 @@ def resolve_targets(targets: DataFrame, teams: DataFrame, strict: bool = False)
         F.max("id").alias("team_id"), F.count("*").alias("candidates")
     )
     resolved = (
-        targets.join(by_name, "team_name", "left")
+        join_back(targets, by_name, ["team_name"], "left")
         .select("list_order", "team_name", "team_id", "candidates")
         .fillna({"candidates": 0})
     )

@@ -6,7 +6,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtledger.operators.groups import join_back
+from courtledger.operators.groups import join_back, matching
 from courtledger.operators.sequences import highest, runs, with_earlier
 from courtledger.plans.games import game_sides
 from courtledger.schemas import METRICS
@@ -26,11 +26,8 @@ def corrections(stats: DataFrame) -> DataFrame:
         .agg(reduce(or_, map(_varies, METRICS)).alias("varies"))
         .where("varies")
     )
-    deliveries = (
-        stats.select("stat_id", "fetched_at", "game_id", *METRICS)
-        .transform(join_back, changed, ["stat_id"], "left_semi")
-        .distinct()
-    )
+    deliveries = stats.select("stat_id", "fetched_at", "game_id", *METRICS)
+    deliveries = matching(deliveries, changed.select("stat_id")).distinct()
     previous = highest(F.struct("fetched_at", *METRICS))
     changes = [
         F.struct(

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtledger.operators.groups import top_per_group
+from courtledger.operators.groups import not_matching, top_per_group
 from courtledger.plans.games import current_games, game_sides
 from courtledger.plans.targets import known_targets, resolve_targets, unknown_targets
 
@@ -43,7 +43,7 @@ def filter_losses(
     return (
         sides.select("team_id", "team_name", "side")
         .unionByName(stats.select("team_id", "team_name", "stat_id"), allowMissingColumns=True)
-        .join(targets, "team_name", "left_anti")
+        .transform(not_matching, targets.select("team_name"))
         .groupBy("team_id", F.col("team_name").alias("delivered_name"))
         .agg(F.count("side").alias("scores"), F.count_distinct("stat_id").alias("stat_records"))
         .join(wanted, "team_id")

@@ -45,16 +45,19 @@ class Database:
 
     @classmethod
     def embedded(cls, spark: SparkSession, folder: str) -> Self:
-        """A Derby database in a local folder, to try things out without a server.
+        """A Derby database to try things out without a server.
 
-        Only one process can open it, so the session's tasks must run in that process.
+        Only one process can open it, so the session's tasks must run in that process. It lies in
+        `folder` if that is on a local disk, and else in memory.
         """
         context, location = spark.sparkContext, filesystem.qualified(spark, folder)
-        if context.master.split("[")[0] != "local" or not location.startswith("file:"):
+        if context.master.split("[")[0] != "local":
             raise ValueError(f"Set {SETTINGS_PREFIX}url to a database that all executors reach.")
-        path = location.removeprefix("file:")
-        context.setSystemProperty("derby.stream.error.file", f"{path}.log")
-        return cls(f"jdbc:derby:{path};create=true", driver="org.apache.derby.jdbc.EmbeddedDriver")
+        scheme, _, path = location.partition(":")
+        storage = "directory" if scheme == "file" else "memory"
+        context.setSystemProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+        url = f"jdbc:derby:{storage}:{path};create=true"
+        return cls(url, driver="org.apache.derby.jdbc.EmbeddedDriver")
 
     def jdbc_options(self) -> dict[str, str]:
         """All options for a JDBC read or write of the table."""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from courtledger import filesystem
+from courtledger.operators.groups import matching, not_matching
 from courtledger.schemas import INT, STRING
 from courtledger.sinks.parquet import (
     partitioned_writer,
@@ -81,11 +82,12 @@ class KeyedTable:
     def lookup(self, touched: Touched) -> DataFrame:
         """The stored rows of the touched keys."""
         self._publish_pending()
-        return self._in_buckets(touched, "left_semi").select(*self.schema.fieldNames())
+        return matching(self._in_buckets(touched), touched.keys.toDF(*self.key)).drop(_BUCKET)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. A repeated call adds them again."""
-        filesystem.write_note(self.spark, self._layout_path, json.dumps(asdict(self.layout)))
+        if not filesystem.read_note(self.spark, self._layout_path):
+            filesystem.write_note(self.spark, self._layout_path, json.dumps(asdict(self.layout)))
         partitioned_writer(self._bucketed(rows), _BUCKET).parquet(self._rows_path, mode="append")
 
     def replace(self, touched: Touched, rows: DataFrame) -> None:
@@ -100,7 +102,7 @@ class KeyedTable:
         if not filesystem.exists(self.spark, self._rows_path):
             self.append(rows)
             return
-        untouched = self._in_buckets(touched, "left_anti")
+        untouched = not_matching(self._in_buckets(touched), touched.keys.toDF(*self.key))
         write_table(untouched.unionByName(self._bucketed(rows)), self._staging_path)
         filesystem.write_note(self.spark, self._pending_path, json.dumps(touched.buckets))
         self._publish_pending()
@@ -137,9 +139,8 @@ class KeyedTable:
     def _read(self, path: str) -> DataFrame:
         return read_table(self.spark, path, StructType([*self.schema, StructField(_BUCKET, INT)]))
 
-    def _in_buckets(self, touched: Touched, how: str) -> DataFrame:
-        stored = self._read(self._rows_path).where(F.col(_BUCKET).isin(touched.buckets))
-        return stored.join(touched.keys.toDF(*self.key), list(self.key), how)
+    def _in_buckets(self, touched: Touched) -> DataFrame:
+        return self._read(self._rows_path).where(F.col(_BUCKET).isin(touched.buckets))
 
     def _publish_pending(self) -> None:
         if pending := filesystem.read_note(self.spark, self._pending_path):

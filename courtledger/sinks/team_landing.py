@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from courtledger.operators.groups import matching
 from courtledger.schemas import STRING, struct_of
 from courtledger.session import default_settings
 from courtledger.sinks.parquet import partitioned_writer
@@ -49,7 +50,7 @@ def _scan(owners: DataFrame, folder: str, file_format: str, schema: StructType)
 
 def read_landing(owners: DataFrame, folder: str, schema: StructType) -> DataFrame:
     """The records landed for `owners`, read by `schema`, with the columns that name the owner."""
-    return _scan(owners, folder, "json", schema).join(owners, owners.columns, "left_semi")
+    return matching(_scan(owners, folder, "json", schema), owners)
 
 
 def count_landed(owners: DataFrame, folder: str) -> DataFrame:

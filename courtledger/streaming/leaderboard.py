@@ -1,8 +1,6 @@
 """The live leaderboard of leads in the four metrics."""
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtledger.jobs.upkeep import STAT_FIELDS
@@ -12,78 +10,41 @@ from courtledger.plans.targets import only_targets
 from courtledger.schemas import BIGINT, STRING, struct_of
 from courtledger.sinks.keyed_table import KeyedTable, Layout
 from courtledger.streaming.live import LiveTable, in_batches, start
-from courtledger.workspace import materialize
+from courtledger.streaming.tally import Tally
 
 _COUNTS = [*IMPACT_COLUMNS.values(), "total"]
-_BOARD = struct_of(player=STRING, **dict.fromkeys(_COUNTS, BIGINT), batch_id=BIGINT)
 
 
-@dataclass(frozen=True)
-class Leaderboard:
-    """Lead counts per player, moved by what each batch changes in the games it touches.
+def follow_leads(
+    stats: DataFrame,
+    targets: DataFrame,
+    folder: str,
+    every: str | None = None,
+    game_layout: Layout = Layout(),
+    player_layout: Layout = Layout(buckets=16),
+) -> LiveTable:
+    """Count each player's leads in a stream of stat deliveries, withdrawing overturned ones.
 
-    Stored lines carry the number of their batch, so a batch that is run again finds the same
-    changes. Each player's row carries the last batch applied to it, so none is applied twice.
+    A batch adds the leads of the games it touches, less the leads that these games had before.
+    Stored lines carry the number of their batch, so one that is run again finds the same changes.
     """
+    spark = stats.sparkSession
+    board = Tally(spark, f"{folder}/board", struct_of(player=STRING), _COUNTS, player_layout)
 
-    spark: SparkSession
-    folder: str
-    game_layout: Layout = Layout()
-    player_layout: Layout = Layout(buckets=16)
-
-    def read(self) -> DataFrame:
-        """The players who lead at least once, with their counts."""
-        return self._board.read().where(F.col("total") > 0).drop("batch_id")
-
-    def merge(self, stats: DataFrame, batch_id: int) -> None:
-        """Take in the target teams' stat deliveries of one batch. Batch numbers must ascend."""
-        changes = materialize(self._changes(stats, batch_id))
-        touched = self._board.touch(changes.select("player"))
-        stored = self._board.lookup(touched)
-        applied = stored.where(F.col("batch_id") == batch_id)
-        self._board.replace(
-            touched, _add_up(stored.unionByName(changes.join(applied, "player", "left_anti")))
-        )
-
-    @property
-    def _board(self) -> KeyedTable:
-        folder = f"{self.folder}/board"
-        return KeyedTable(self.spark, folder, _BOARD, ["player"], self.player_layout)
-
-    def _changes(self, stats: DataFrame, batch_id: int) -> DataFrame:
-        """The leads in the touched games after this batch, less those before it."""
-        this_batch = F.lit(batch_id).cast(BIGINT)
-        arrivals = stats.select("game_id", *STAT_FIELDS, this_batch.alias("batch_id"))
-        history = KeyedTable(
-            self.spark, f"{self.folder}/stats", arrivals.schema, ["game_id"], self.game_layout
-        )
-        earlier = history.lookup(history.touch(arrivals.select("game_id")))
-        earlier = earlier.where(F.col("batch_id") < batch_id)
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        arrivals = only_targets(batch, targets).withColumn("batch_id", F.lit(batch_id).cast(BIGINT))
+        history = KeyedTable(spark, f"{folder}/stats", arrivals.schema, ["game_id"], game_layout)
+        stored = history.lookup(history.touch(arrivals.select("game_id")))
+        earlier = stored.where(F.col("batch_id") < batch_id)
         history.append(arrivals)
 
         gained = _leads(earlier.unionByName(arrivals))
         withdrawn = _leads(earlier).withColumns({count: -F.col(count) for count in _COUNTS})
-        changes = _add_up(gained.unionByName(withdrawn).withColumn("batch_id", this_batch))
-        return changes.where(F.greatest(*map(F.abs, _COUNTS)) > 0)
+        board.add(gained.unionByName(withdrawn), batch_id)
+
+    writer = in_batches(stats.select("game_id", *STAT_FIELDS), merge)
+    return LiveTable(start(spark, writer, folder, every), lambda: board.read().where("total > 0"))
 
 
 def _leads(stats: DataFrame) -> DataFrame:
     return impact_counts(team_leaders(latest_lines(stats)))
-
-
-def _add_up(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("player").agg(
-        *[F.sum(count).alias(count) for count in _COUNTS], F.max("batch_id").alias("batch_id")
-    )
-
-
-def follow_leads(
-    stats: DataFrame, targets: DataFrame, leaderboard: Leaderboard, every: str | None = None
-) -> LiveTable:
-    """Keep `leaderboard` current from a stream of stat deliveries, withdrawing overturned leads."""
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        leaderboard.merge(only_targets(batch, targets), batch_id)
-
-    writer = in_batches(stats.select("game_id", *STAT_FIELDS), merge)
-    return LiveTable(start(leaderboard.spark, writer, leaderboard.folder, every), leaderboard.read)

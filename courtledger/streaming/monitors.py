@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtledger.functions.arithmetic import seconds_between, utc_hour
-from courtledger.schemas import BIGINT, FINAL, SIDES, TIMESTAMP, struct_of
+from courtledger.schemas import BIGINT, FINAL, SIDES, STRING, TIMESTAMP, struct_of
 from courtledger.sinks.keyed_table import KeyedTable, Layout
 from courtledger.sources.responses import HTTP_OK, HTTP_TOO_MANY_REQUESTS, open_envelopes
 from courtledger.streaming.live import LiveTable, in_batches, start
+from courtledger.streaming.tally import Tally
 
+_HOUR_AND_ENDPOINT = struct_of(hour_start=TIMESTAMP, endpoint=STRING)
 _BY_THIRTY_DAYS = Layout(span=30 * 24 * 3600)
 _LAGS = struct_of(
     game_id=BIGINT,
@@ -20,16 +22,6 @@ _LAGS = struct_of(
 )
 
 
-def _keep_aggregate(
-    aggregate: DataFrame, keys: list[str], folder: str, layout: Layout, every: str | None
-) -> LiveTable:
-    """Upsert the rows of a streaming aggregate that each batch changes."""
-    spark = aggregate.sparkSession
-    table = KeyedTable(spark, folder, aggregate.schema, keys, layout)
-    writer = in_batches(aggregate, lambda changed, _: table.upsert(changed)).outputMode("update")
-    return LiveTable(start(spark, writer, folder, every), table.read)
-
-
 def follow_scores(
     games: DataFrame, folder: str, every: str | None = None, layout: Layout = Layout()
 ) -> LiveTable:
@@ -48,7 +40,9 @@ def follow_scores(
         )
         .select("game_id", "state.*", "first_final_at")
     )
-    return _keep_aggregate(scoreboard, ["game_id"], folder, layout, every)
+    table = KeyedTable(games.sparkSession, folder, scoreboard.schema, ["game_id"], layout)
+    writer = in_batches(scoreboard, lambda changed, _: table.upsert(changed)).outputMode("update")
+    return LiveTable(start(table.spark, writer, folder, every), table.read)
 
 
 def follow_responses(
@@ -56,21 +50,25 @@ def follow_responses(
 ) -> LiveTable:
     """Answers, throttling, failures, unusable bodies and records per UTC hour and endpoint."""
     status = F.col("http_status")
-    health = (
-        open_envelopes(responses)
-        .join(requests.select("request_id", "endpoint"), "request_id")
-        .groupBy(utc_hour(F.col("fetched_at")).alias("hour_start"), "endpoint")
-        .agg(
-            F.count("*").alias("responses"),
-            F.count_if(status == HTTP_TOO_MANY_REQUESTS).alias("throttled"),
-            F.count_if(status.isNull() | ~status.isin(HTTP_OK, HTTP_TOO_MANY_REQUESTS)).alias(
-                "failed"
-            ),
-            F.count_if((status == HTTP_OK) & F.isnull("records")).alias("unusable"),
-            F.sum(F.coalesce("records", F.lit(0))).alias("records"),
-        )
-    )
-    return _keep_aggregate(health, ["hour_start", "endpoint"], folder, _BY_THIRTY_DAYS, every)
+    counts = {
+        "responses": F.count("*"),
+        "throttled": F.count_if(status == HTTP_TOO_MANY_REQUESTS),
+        "failed": F.count_if(status.isNull() | ~status.isin(HTTP_OK, HTTP_TOO_MANY_REQUESTS)),
+        "unusable": F.count_if((status == HTTP_OK) & F.isnull("records")),
+        "records": F.sum(F.coalesce("records", F.lit(0))),
+    }
+    spark = responses.sparkSession
+    health = Tally(spark, folder, _HOUR_AND_ENDPOINT, list(counts), _BY_THIRTY_DAYS)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        # Counting comes before the join, so that a call with very many answers is one row in it.
+        per_call = batch.groupBy(utc_hour(F.col("fetched_at")).alias("hour_start"), "request_id")
+        counted = per_call.agg(*[count.alias(name) for name, count in counts.items()])
+        known = counted.join(requests.select("request_id", "endpoint"), "request_id")
+        health.add(known.drop("request_id"), batch_id)
+
+    answers = open_envelopes(responses).select("request_id", "fetched_at", "http_status", "records")
+    return LiveTable(start(spark, in_batches(answers, add), folder, every), health.read)
 
 
 def _first_and_last(times: DataFrame) -> DataFrame:

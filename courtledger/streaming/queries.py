@@ -50,9 +50,8 @@ def stream_player_impact(
     spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep the leaderboard of leads live, taking leads back after corrections."""
-    feed = Feed(spark, data_dir)
-    board = leaderboard.Leaderboard(spark, output_folder(spark, output))
-    return leaderboard.follow_leads(_stats(feed), feed.targets(), board, every).drain()
+    feed, folder = Feed(spark, data_dir), output_folder(spark, output)
+    return leaderboard.follow_leads(_stats(feed), feed.targets(), folder, every).drain()
 
 
 def stream_stat_dedup(
