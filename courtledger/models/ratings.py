@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from courtledger.operators.components import connected_components
 from courtledger.operators.groups import join_back
 from courtledger.plans.games import team_games
-from courtledger.sinks.parquet import write_table
-from courtledger.workspace import output_folder, spool
+from courtledger.workspace import spool
 
 BASE_RATING = 100
 OPPONENT_WEIGHT = 0.7
@@ -115,7 +114,7 @@ def elo_ratings(games: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("games"), F.count_if("won").alias("wins"))
         .hint("rebalance", "month_start")
     )
-    meetings = write_table(meetings, output_folder(games.sparkSession), ["month_start"])
+    meetings = spool(meetings, partition_by=["month_start"])
     months = meetings.agg(F.collect_set("month_start")).first()[0]
 
     unrated = meetings.select("team_id", "month_start", "games", F.lit(ELO_START).alias("rating"))

@@ -12,7 +12,7 @@ from courtledger.schemas import STRING, struct_of
 from courtledger.session import default_settings
 from courtledger.sinks.parquet import partitioned_writer
 
-_JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+_JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 # Opening a file per team costs more than its bytes, so even a small landing is shared among tasks.

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -42,7 +42,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spool(rows: DataFrame) -> DataFrame:
+def spool(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Like `materialize`, but into a new Parquet table that is removed when the application ends.
 
     A table can be read column by column. It also has its true size, whereas a checkpoint inherits
@@ -50,7 +50,7 @@ def spool(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = output_folder(spark)
-    rows.write.parquet(path, mode="errorifexists")
+    rows.write.partitionBy(*partition_by).parquet(path, mode="errorifexists")
     file_system, table = filesystem.locate(spark, path)
     if scope := _spool_scope.get():
         scope.callback(file_system.delete, table, True)

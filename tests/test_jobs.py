@@ -1,5 +1,7 @@
 """What the batch jobs leave behind, also when they are stopped or run again."""
 
+from datetime import UTC, datetime
+
 import pytest
 
 from courtledger.errors import FeedError
@@ -11,6 +13,7 @@ from courtledger.quality.queries import game_validation, results_column_fit, sta
 from courtledger.sinks.database import Database, read_results
 from courtledger.sinks.keyed_table import KeyedTable, Layout
 from courtledger.sinks.results_csv import read_csv
+from courtledger.sources.feed import Feed
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.feeds import TEAM_NAMES, at, data_files, game, line, named, target_rows, team_rows
 from tests.statements import sql_of
@@ -62,6 +65,15 @@ def test_landed_records_come_back_whole(messy, tmp_path):
     assert_same_rows(landed.select(*stats.columns), stats)
 
 
+def test_landed_instants_do_not_depend_on_the_time_zone(spark, feed_of, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", "America/New_York")
+    long_ago = line(1, 1, "Ann", fetched_at=datetime(1883, 1, 1, 1, 2, 3, 4, tzinfo=UTC))
+    stats = Feed(session, feed_of(player_stats=[long_ago]).folder).table("player_stats")
+    landed = season.land_stats(stats, stats.select("team_id"), str(tmp_path))
+    assert_same_rows(landed.select("fetched_at"), stats.select("fetched_at"))
+
+
 def test_merging_inserts_updates_and_deletes_and_spares_other_games(
     spark, deliveries, tmp_path, monkeypatch
 ):

@@ -2,6 +2,7 @@
 
 import json
 import os
+from random import Random
 
 import pytest
 
@@ -44,6 +45,36 @@ def test_flattening_removes_exactly_one_level(files_of, tmp_path):
     )
 
 
+def random_value(random, depth):
+    shape = random.choice(["plain", "array", "array", "object"] if depth else ["plain"])
+    if shape == "plain":
+        return random.choice([None, True, 0, -7, 2**70, 0.25, "", "[1]", '"\\,', "é\n\U0001f3c0"])
+    members = [random_value(random, depth - 1) for _ in range(random.randrange(4))]
+    return members if shape == "array" else dict(zip(["id", "", "a.b"], members))
+
+
+def test_random_and_damaged_documents_are_read_as_python_reads_them(spark, files_of, tmp_path):
+    random, bodies, invalid, elements = Random(4), {}, [], {}
+    for number in range(4000):
+        text = json.dumps(random_value(random, depth=3), ensure_ascii=False)
+        cut, slip = random.randrange(2 * len(text)), random.choice(["", *'[]{}",: 0\\\t'])
+        path = f"{number}.json"
+        bodies[path] = text[:cut] + slip + text[cut + random.randrange(2) :]
+        try:
+            document = json.loads(bodies[path])
+        except ValueError:
+            invalid.append((path,))
+            continue
+        pages = document if isinstance(document, list) else [document]
+        flat = [item for page in pages for item in (page if isinstance(page, list) else [page])]
+        elements |= {(path, place): item for place, item in enumerate(flat, start=1)}
+
+    counts = flatten_files(files_of(bodies), str(tmp_path))
+    assert_same_rows(counts.where("NOT is_valid").select("file_path"), invalid)
+    lines = [json.loads(row.value) for row in spark.read.text(f"{tmp_path}/elements").collect()]
+    assert {(line["file_path"], line["position"]): line["element"] for line in lines} == elements
+
+
 def test_a_folder_is_flattened_at_any_depth_and_a_rerun_changes_nothing(spark, tmp_path):
     bodies = {
         "a b/é+%20/deep.json": '[[{"k": "v"}, null], [[7]], "x"]',

@@ -8,21 +8,11 @@ from pyspark.sql import functions as F
 
 from courtledger.reports import sketches
 from courtledger.reports.queries import approx_distinct_players, teammate_pairs
+from courtledger.statements import statement
 from tests.comparing import assert_matches_sql, assert_same_rows, run_sql, tuples
 from tests.feeds import line
 from tests.statements import sql_of
 
-EXACT_COVERAGE = """
-    SELECT grain, start::DATE, count(*), count(DISTINCT player_id), count(DISTINCT game_id)
-    FROM player_stats AS line, LATERAL (VALUES
-        ('month', date_trunc('month', line.game.game_date)),
-        ('year', date_trunc('year', line.game.game_date)),
-        ('all', NULL)
-    ) AS period (grain, start)
-    WHERE line.game.game_date IS NOT NULL
-    GROUP BY ALL
-"""
-
 
 def test_best_pairs_are_exact_when_the_top_scorers_rarely_meet(spark, feed_of):
     random = Random(1)
@@ -46,7 +36,7 @@ def test_best_pairs_are_exact_when_the_top_scorers_rarely_meet(spark, feed_of):
 @pytest.mark.parametrize("feed", ["sample", "messy"])
 def test_coverage_is_within_five_percent(request, spark, feed):
     folder = request.getfixturevalue(feed).folder
-    exact = {row[:2]: row[2:] for row in tuples(run_sql(EXACT_COVERAGE, folder))}
+    exact = {row[:2]: row[2:] for row in tuples(run_sql(statement("exact_coverage"), folder))}
     found = {row[:2]: row[2:] for row in approx_distinct_players(spark, folder).collect()}
     assert found.keys() == exact.keys()
     for period, (deliveries, *distinct) in exact.items():

@@ -7,6 +7,7 @@ import pytest
 from courtledger import filesystem, workspace
 from courtledger.catalog import QUERIES
 from courtledger.operators.groups import join_back
+from courtledger.plans.targets import only_targets, target_list
 from tests.comparing import assert_matches_sql, physical_plan
 from tests.feeds import TEAM_NAMES, game, line, target_rows
 from tests.statements import sql_of
@@ -50,6 +51,12 @@ def test_the_results_scan_each_table_once_and_only_for_the_columns_they_need(spa
     assert not re.search("abbreviation|position|time_played|game_date|status|fga", " ".join(scans))
 
 
+@pytest.mark.parametrize("names", [[], list(TEAM_NAMES.values())])
+def test_a_short_target_list_filters_without_a_shuffle(spark, sample, names):
+    filtered = only_targets(sample.stats(), target_list(spark, names))
+    assert "hashpartitioning" not in physical_plan(filtered)
+
+
 @pytest.mark.parametrize("name", ["window_max", "tied_leaders", "match_box", "match_box_asis"])
 def test_a_huge_game_is_reduced_before_it_is_shuffled(large_cluster, one_huge_game, name):
     result = QUERIES[name](large_cluster, one_huge_game)

@@ -20,6 +20,7 @@ AWKWARD_NAMES = [
     '""',
     "back\\slash\\",
     '\\"',
+    'nul\0"',
     "line\nbreak",
     "carriage\rreturn\r",
     "both\r\n",
