@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtledger.reports.teams import BOX_METRICS
+from courtledger.schemas import BIGINT, DOUBLE, STRING, struct_of
+from courtledger.session import small_table
 
 _TERMS = ("intercept", *BOX_METRICS)
+_FIT = struct_of(term=STRING, coefficient=DOUBLE, games=BIGINT, r_squared=DOUBLE)
 
 
 def fit_margins(matchups: DataFrame) -> DataFrame:
@@ -33,10 +36,8 @@ def fit_margins(matchups: DataFrame) -> DataFrame:
     if solution and (variation := margin_sums[-1] - margin_sums[0] ** 2 / games):
         unexplained = margin_sums[-1] - sum(a * b for a, b in zip(solution, margin_sums))
         coefficients, r_squared = map(float, solution), float(1 - unexplained / variation)
-    return matchups.sparkSession.createDataFrame(
-        [(term, value, int(games), r_squared) for term, value in zip(_TERMS, coefficients)],
-        "term string, coefficient double, games bigint, r_squared double",
-    )
+    fit = [(term, value, int(games), r_squared) for term, value in zip(_TERMS, coefficients)]
+    return small_table(matchups.sparkSession, fit, _FIT)
 
 
 def _solve(equations: list[list[Fraction]]) -> list[Fraction] | None:

@@ -1,8 +1,7 @@
 """Player profiles, the per-game means of the four metrics: similar players and roles."""
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from courtledger.operators.neighbors import nearest_neighbors
 from courtledger.reports.players import player_games
 from courtledger.schemas import METRICS
+from courtledger.session import side_by_side
 from courtledger.workspace import materialize
 
 MEANS = [f"avg_{metric}" for metric in METRICS]
@@ -65,8 +65,6 @@ def roles(profiles: DataFrame, count: int = 5, starts: int = 4) -> DataFrame:
         k_means = KMeans(k=count, seed=seed, maxIter=100, tol=0.005, predictionCol="role_id")
         return k_means.fit(points)
 
-    with ThreadPoolExecutor(starts) as pool:
-        in_session = inheritable_thread_target(profiles.sparkSession)
-        fits = [pool.submit(in_session(fit), seed) for seed in range(starts)]
-    best = min((fit.result() for fit in fits), key=lambda model: model.summary.trainingCost)
+    fits = side_by_side(profiles.sparkSession, [partial(fit, seed) for seed in range(starts)])
+    best = min(fits, key=lambda model: model.summary.trainingCost)
     return best.transform(points).select(*described, "role_id")

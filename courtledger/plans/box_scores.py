@@ -31,11 +31,11 @@ def target_lines(stats: DataFrame, targets: DataFrame) -> DataFrame:
     return latest_lines(only_targets(stats, targets))
 
 
-def _leader(metric: str) -> Column:
-    """Aggregate: the smallest name among those with the highest non-null value."""
+def _best(metric: str) -> Column:
+    """Aggregate: the `player` with the highest non-null value, the smallest name among equals."""
     # The complement reverses the order of whole numbers and, unlike negation, cannot overflow.
     ranking = F.struct(F.bitwise_not(metric).alias("reversed"), "player")
-    return F.min(F.when(F.col(metric).isNotNull(), ranking))["player"]
+    return F.min(F.when(F.col(metric).isNotNull(), ranking))
 
 
 def box_scores(lines: DataFrame) -> DataFrame:
@@ -46,29 +46,21 @@ def box_scores(lines: DataFrame) -> DataFrame:
     """
     per_name = lines.groupBy(*TEAM_GAME, "team_name").agg(
         *[F.sum(metric).alias(total) for metric, total in TOTALS.items()],
-        *[_leader(metric).alias(leader) for metric, leader in LEADERS.items()],
-        *[F.max(metric).alias(f"max_{metric}") for metric in METRICS],
+        *[_best(metric).alias(leader) for metric, leader in LEADERS.items()],
         F.count("*").alias("line_count"),
     )
-    all_names = Window.partitionBy(*TEAM_GAME)
-
-    def if_team_best(metric: str) -> Column:
-        best = F.col(f"max_{metric}")
-        return F.when(best == F.max(best).over(all_names), F.col(LEADERS[metric]))
-
-    return per_name.select(
-        *TEAM_GAME,
-        "team_name",
-        *TOTALS.values(),
-        *[if_team_best(metric).alias(leader) for metric, leader in LEADERS.items()],
-        "line_count",
-    )
+
+    def if_team_best(best: Column) -> Column:
+        under_any_name = F.min(best["reversed"]).over(Window.partitionBy(*TEAM_GAME))
+        return F.when(best["reversed"] == under_any_name, best["player"])
+
+    return per_name.withColumns({name: if_team_best(F.col(name)) for name in LEADERS.values()})
 
 
 def team_leaders(lines: DataFrame) -> DataFrame:
     """The four leaders per game and team, whatever names the team was delivered under."""
     return lines.groupBy(*TEAM_GAME).agg(
-        *[_leader(metric).alias(leader) for metric, leader in LEADERS.items()]
+        *[_best(metric)["player"].alias(leader) for metric, leader in LEADERS.items()]
     )
 
 

@@ -6,22 +6,20 @@ broadcasts it while its size allows that, and beyond it shuffles and splits a ho
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtledger.errors import require_none
 from courtledger.operators.groups import join_back, matching
 from courtledger.schemas import FEED_TABLES
+from courtledger.session import small_table
 
 UNKNOWN_TARGETS = "Target names that match no team"
 
 
 def target_list(spark: SparkSession, names: Sequence[str]) -> DataFrame:
     """A target list made from a few names, such as those given on a command line."""
-    # Spark knows the size of an Arrow table, unlike that of a list, and so plans its broadcast.
-    entries = pa.table({"list_order": range(1, len(names) + 1), "team_name": names})
-    return spark.createDataFrame(entries, FEED_TABLES["target_teams"])
+    return small_table(spark, list(enumerate(names, start=1)), FEED_TABLES["target_teams"])
 
 
 def only_targets(rows: DataFrame, targets: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql.types import (
     BooleanType,
     DataType,
     DateType,
+    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -16,6 +17,7 @@ from pyspark.sql.types import (
 BIGINT = LongType()
 BOOLEAN = BooleanType()
 DATE = DateType()
+DOUBLE = DoubleType()
 INT = IntegerType()
 STRING = StringType()
 TIMESTAMP = TimestampType()

@@ -1,9 +1,16 @@
 """Spark sessions and the settings the jobs run best with."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+Result = TypeVar("Result")
 
 _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -37,3 +44,16 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     finally:
         for name in unset:
             spark.conf.unset(name)
+
+
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType) -> DataFrame:
+    """A few rows as a DataFrame. Sent as Arrow, they have a known size and need no Python task."""
+    columns = {name: [row[index] for row in rows] for index, name in enumerate(schema.fieldNames())}
+    return spark.createDataFrame(pa.table(columns), schema)
+
+
+def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run a few independent Spark actions at once. If one fails, the others still finish first."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

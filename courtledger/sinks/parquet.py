@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from courtledger import filesystem
+from courtledger.session import small_table
 
 OUTCOME = "outcome"
 CLEAN = "clean"
@@ -16,7 +17,7 @@ QUARANTINE = "quarantine"
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A stored table, or no rows if nothing was written to `path` yet."""
     if not filesystem.exists(spark, path):
-        return spark.createDataFrame([], schema).limit(0)
+        return small_table(spark, [], schema)
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 

@@ -1,6 +1,5 @@
 """The feed's Parquet tables, at rest or as streams."""
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -27,11 +26,10 @@ class Feed:
     def stream(self, name: str, bytes_per_batch: int = _BYTES_PER_BATCH) -> DataFrame:
         """One table as a stream of its files. A backlog is worked off in bounded batches."""
         # A file stream accepts a single file only as the match of a pattern.
-        folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(self.folder))
         files = (
             self.spark.readStream.schema(FEED_TABLES[name])
             .option("maxBytesPerTrigger", bytes_per_batch)
-            .parquet(f"{folder}/{name}[.]parquet")
+            .parquet(f"{self.folder}/{name}[.]parquet")
         )
         return self._spread_bodies(files, name)
 

@@ -4,7 +4,6 @@ Files are rows of `file_path`, `modified_at` and `body`, read from a real folder
 of that shape. Pages are flattened inside the scan; no intermediate file is written.
 """
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -13,6 +12,8 @@ from courtledger import filesystem
 from courtledger.errors import require_none
 from courtledger.functions.json_values import ANY_VALUE, is_object
 from courtledger.functions.rules import first_that_holds
+from courtledger.schemas import STRING, struct_of
+from courtledger.session import small_table
 from courtledger.sources.deliveries import (
     EITHER_RECORD,
     GAMES,
@@ -44,9 +45,9 @@ def _as_files(binary_files: DataFrame, folder: str) -> DataFrame:
 
 def _empty_files(binary_files: DataFrame) -> DataFrame:
     """The files that Spark lists but does not scan, because they have no bytes."""
-    uris = pa.table({"uri": pa.array(binary_files.inputFiles(), pa.string())})
+    uris = [(uri,) for uri in binary_files.inputFiles()]
     decoded = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
-    listed = binary_files.sparkSession.createDataFrame(uris).select(
+    listed = small_table(binary_files.sparkSession, uris, struct_of(uri=STRING)).select(
         F.regexp_replace(decoded, "^([^:/]+):///", "$1:/").alias("path")
     )
     unread = listed.join(binary_files.select("path"), "path", "left_anti")

@@ -117,8 +117,8 @@ def test_a_backfill_replaces_one_season_even_by_nothing(spark, deliveries, tmp_p
 def test_each_dashboard_panel_is_stored_as_a_table(spark, messy, tmp_path):
     dashboard_job(spark, messy.folder, str(tmp_path))
     for panel in PANELS:
-        stored = spark.read.parquet(f"{tmp_path}/panels/{panel}")
-        assert_matches_sql(stored, sql_of(panel), messy.folder)
+        stored = spark.read.parquet(f"{tmp_path}/panels/{panel.name}")
+        assert_matches_sql(stored, sql_of(panel.name), messy.folder)
 
 
 @pytest.mark.parametrize(
