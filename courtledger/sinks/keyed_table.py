@@ -109,7 +109,7 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame) -> None:
         """Replace the rows of every key that occurs in `rows`."""
-        rows = materialize(rows)
+        rows = materialize(rows.hint("rebalance"))
         self.replace(self.touch(rows.select(*self.key)), rows)
 
     @property
