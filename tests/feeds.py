@@ -138,7 +138,9 @@ def deliver(folder: Path | str, **tables: Iterable[dict]) -> str:
         if name in tables or not table.exists():
             table.mkdir(parents=True, exist_ok=True)
             rows = pa.Table.from_pylist(list(tables.get(name, [])), to_arrow_schema(schema))
-            pq.write_table(rows, table / f"part-{next(_ids)}.parquet")
+            # A running stream must never see half a file, and it passes over hidden ones.
+            pq.write_table(rows, table / ".arriving")
+            (table / ".arriving").rename(table / f"part-{next(_ids)}.parquet")
     return str(folder)
 
 

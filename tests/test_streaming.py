@@ -6,6 +6,8 @@ from random import Random
 import pytest
 
 from courtledger.catalog import QUERIES
+from courtledger.sources.deliveries import game_deliveries
+from courtledger.streaming.monitors import follow_scores
 from courtledger.streaming.queries import (
     stream_landing_intake,
     stream_landing_results,
@@ -13,7 +15,7 @@ from courtledger.streaming.queries import (
 )
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.concurrently import start_selected
-from tests.feeds import TEAM_NAMES, at, deliver, landed, line, target_rows
+from tests.feeds import TEAM_NAMES, at, deliver, game, landed, line, target_rows
 from tests.messy_feed import MessyFeed
 from tests.statements import sql_of
 
@@ -55,6 +57,19 @@ def test_a_stream_resumes_without_losing_or_repeating_a_row(request, stream_chec
     stream_checks[request.node].result()
 
 
+def test_a_running_scoreboard_keeps_the_newest_state_and_the_first_final(feed_of, tmp_path):
+    feed = feed_of(games=[game(1, score=(101, 90), fetched_at=at(5))])
+    live = follow_scores(game_deliveries(feed.stream("games")), str(tmp_path), every="1 second")
+    try:
+        live.query.processAllAvailable()
+        deliver(feed.folder, games=[game(1, fetched_at=at(3)), game(2, status="Halftime")])
+        live.query.processAllAvailable()
+    finally:
+        live.query.stop()
+    board = live.read().selectExpr("game_id", "home_team_score", "first_final_at < as_of")
+    assert_same_rows(board, [(1, 101, True), (2, 100, None)])
+
+
 def test_a_correction_takes_a_lead_back(spark, feed_of, tmp_path):
     lines = [line(1, 1, "Ann", 30), line(1, 1, "Bo", 20, 1)]
     feed = feed_of(target_teams=target_rows(TEAM_NAMES[1]), player_stats=lines).folder
