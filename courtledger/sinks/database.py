@@ -1,9 +1,13 @@
 """The match results as a relational table, over JDBC."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+import logging
+import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass, field, replace
 from typing import Self
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from courtledger import filesystem
@@ -11,6 +15,8 @@ from courtledger.errors import FeedError
 
 SETTINGS_PREFIX = "spark.courtledger.jdbc."
 
+_log = logging.getLogger(__name__)
+
 _LOAD_ATTEMPTS = 3
 _DEFAULT_OPTIONS = {"numPartitions": "16", "batchsize": "10000", "fetchsize": "10000"}
 
@@ -19,8 +25,9 @@ _DEFAULT_OPTIONS = {"numPartitions": "16", "batchsize": "10000", "fetchsize": "1
 class Database:
     """Where the result table is, and how to connect.
 
-    `options` are further options of Spark's JDBC source, such as `createTableColumnTypes`,
-    `truncate`, or `numPartitions` for the number of connections.
+    `options` are further options of Spark's JDBC source, such as `createTableColumnTypes`, or
+    `numPartitions` for the number of connections. With `truncate`, a load keeps the column types
+    that the table already has.
     """
 
     url: str
@@ -47,17 +54,16 @@ class Database:
     def embedded(cls, spark: SparkSession, folder: str) -> Self:
         """A Derby database to try things out without a server.
 
-        Only one process can open it, so the session's tasks must run in that process. It lies in
-        `folder` if that is on a local disk, and else in memory.
+        Only one process can open it, so the session's tasks must run in that process, and `folder`
+        must be on its disk.
         """
-        context, location = spark.sparkContext, filesystem.qualified(spark, folder)
-        if context.master.split("[")[0] != "local":
+        context = spark.sparkContext
+        scheme, _, path = filesystem.qualified(spark, folder).partition(":")
+        if context.master.split("[")[0] != "local" or scheme != "file":
             raise ValueError(f"Set {SETTINGS_PREFIX}url to a database that all executors reach.")
-        scheme, _, path = location.partition(":")
-        storage = "directory" if scheme == "file" else "memory"
+        _log.warning("Using an embedded database in %s, which only this process can open.", path)
         context.setSystemProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-        url = f"jdbc:derby:{storage}:{path};create=true"
-        return cls(url, driver="org.apache.derby.jdbc.EmbeddedDriver")
+        return cls(f"jdbc:derby:{path};create=true", driver="org.apache.derby.jdbc.EmbeddedDriver")
 
     def jdbc_options(self) -> dict[str, str]:
         """All options for a JDBC read or write of the table."""
@@ -68,8 +74,7 @@ class Database:
 
 def _extent(spark: SparkSession, database: Database) -> tuple[int, int | None, int | None]:
     """The table's number of rows and its least and greatest match id, computed by the database."""
-    dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(database.url)
-    match_id = dialect.quoteIdentifier("match_id")
+    match_id = _dialect(spark, database).quoteIdentifier("match_id")
     query = (
         f"(SELECT COUNT(*) AS row_total, MIN({match_id}) AS lowest, MAX({match_id}) AS highest "
         f"FROM {database.table}) extent"
@@ -81,17 +86,76 @@ def _extent(spark: SparkSession, database: Database) -> tuple[int, int | None, i
 def load_results(results: DataFrame, database: Database) -> None:
     """Create or replace the table, with 64-bit numbers and names of any length.
 
-    Each task inserts in a transaction of its own, and a task that is lost just after its commit
-    inserts its rows again. So the rows are counted afterwards and the load is repeated if the
-    count is off. `results` is read more than once, so it should be stored already.
+    The tasks fill a staging table. Only when that is complete does one transaction exchange the
+    old rows for the new, so a load that fails leaves the old ones. A table with other columns is
+    created anew just before that. `results` is read more than once, so it should be stored already.
     """
+    spark = results.sparkSession
+    staging = replace(database, table=f"{database.table}_load_{uuid.uuid4().hex[:12]}")
+    try:
+        _fill(results, staging)
+        truncate = database.options.get("truncate", "false").lower() == "true"
+        columns = _columns(spark, database)
+        if columns is None or not truncate and columns != _columns(spark, staging):
+            results.limit(0).write.save(format="jdbc", mode="overwrite", **database.jdbc_options())
+        names = ", ".join(map(_dialect(spark, database).quoteIdentifier, results.columns))
+        copy = f"INSERT INTO {database.table} ({names}) SELECT {names} FROM {staging.table}"
+        _execute(spark, database, f"DELETE FROM {database.table}", copy)
+    finally:
+        if _columns(spark, staging) is not None:
+            _execute(spark, staging, f"DROP TABLE {staging.table}")
+
+
+def _fill(results: DataFrame, staging: Database) -> None:
+    """A task that is lost just after its commit inserts again, so a wrong count means a new try."""
     expected = results.count()
     for _ in range(_LOAD_ATTEMPTS):
-        results.write.save(format="jdbc", mode="overwrite", **database.jdbc_options())
-        loaded, _, _ = _extent(results.sparkSession, database)
+        results.write.save(format="jdbc", mode="overwrite", **staging.jdbc_options())
+        loaded, _, _ = _extent(results.sparkSession, staging)
         if loaded == expected:
             return
-    raise FeedError(f"{database.table} holds {loaded} rows after a load of {expected}.")
+    raise FeedError(f"{staging.table} holds {loaded} rows after a load of {expected}.")
+
+
+def _dialect(spark: SparkSession, database: Database) -> JavaObject:
+    return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(database.url)
+
+
+@contextmanager
+def _connected(spark: SparkSession, database: Database) -> Iterator[tuple[JavaObject, bool]]:
+    """A connection, made as Spark makes its own, and whether the table exists."""
+    jdbc = spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
+    options = jdbc.JdbcOptionsInWrite(spark._jvm.PythonUtils.toScalaMap(database.jdbc_options()))
+    connection = _dialect(spark, database).createConnectionFactory(options).apply(-1)
+    try:
+        yield connection, jdbc.JdbcUtils.tableExists(connection, options)
+    finally:
+        connection.close()
+
+
+def _columns(spark: SparkSession, database: Database) -> list[tuple[str, str]] | None:
+    """The name and the database's own type of each of the table's columns; None without a table."""
+    with _connected(spark, database) as (connection, exists):
+        if not exists:
+            return None
+        query = _dialect(spark, database).getSchemaQuery(database.table)
+        found = connection.createStatement().executeQuery(query).getMetaData()
+        return [
+            (found.getColumnName(n), f"{found.getColumnTypeName(n)}({found.getPrecision(n)})")
+            for n in range(1, found.getColumnCount() + 1)
+        ]
+
+
+def _execute(spark: SparkSession, database: Database, *statements: str) -> None:
+    """Run `statements` as one transaction."""
+    with _connected(spark, database) as (connection, _):
+        connection.setAutoCommit(False)
+        try:
+            for statement in statements:
+                connection.createStatement().executeUpdate(statement)
+            connection.commit()
+        finally:
+            connection.rollback()
 
 
 def read_results(spark: SparkSession, database: Database) -> DataFrame:
