@@ -7,6 +7,8 @@ log-likelihood. An error mostly damages one field, whereas an unusual game moves
 so a line's score is that of its most surprising field.
 """
 
+import json
+import math
 from collections.abc import Callable, Mapping
 
 import numpy as np
@@ -34,9 +36,10 @@ _GIVEN = {
 _FIELDS = list(_GIVEN)
 _IDENTITY = ["stat_id", "fetched_at", "game_id", "team_id", "player_id"]
 
-# The given field is binned by its square root, up to a last bin. That bounds the model's size.
-_LAST_BIN = 12
-_UNKNOWN_BIN = 13
+# The given field is binned by twice its square root. Around this bin, the bins begin to widen in
+# proportion to the value, so a few hundred of them span all whole numbers.
+_KNEE = 24
+_UNKNOWN_BIN = math.ceil(_KNEE * math.asinh(2 * math.sqrt(2**63) / _KNEE))
 
 # Fewer values in a bin may all be errors. They are judged by the field's values of all bins.
 _LEAST_VALUES = 30
@@ -52,7 +55,7 @@ _SHORT_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
 def _bin(field: str) -> Column:
     given = F.col(_GIVEN[field])
-    known = F.least(2 * F.sqrt(given), F.lit(_LAST_BIN)).cast("int")
+    known = (_KNEE * F.asinh(2 * F.sqrt(given) / _KNEE)).cast("int")
     return F.when(given >= 0, known).otherwise(_UNKNOWN_BIN)
 
 
@@ -117,7 +120,8 @@ def score_lines(lines: DataFrame, model: Model) -> DataFrame:
     """Each line's `score`, and its most surprising field with the delivered and typical value."""
 
     def learnt(table: np.ndarray, field: str) -> Column:
-        return F.get(F.lit(table[_FIELDS.index(field)]), f"bin_{field}")
+        by_bin = F.lit(json.dumps(table[_FIELDS.index(field)].tolist()))
+        return F.get(F.from_json(by_bin, "array<double>"), f"bin_{field}")
 
     def surprise(field: str) -> Column:
         off = F.sqrt(field) - learnt(np.sqrt(model["typical"]), field)
@@ -138,8 +142,7 @@ def score_lines(lines: DataFrame, model: Model) -> DataFrame:
         .withColumn("worst", F.array_position("surprises", F.col("score")).cast("int"))
         .select(
             *_IDENTITY,
-            # In hundredths few scores are distinct, so lines can be ranked without sorting them.
-            (F.rint(F.col("score") * 100) / 100).alias("score"),
+            "score",
             of_worst(F.lit).alias("suspect_field"),
             of_worst(F.col).alias("delivered"),
             of_worst(lambda field: learnt(model["typical"], field)).alias("typical"),

@@ -16,10 +16,7 @@ from courtledger.workspace import materialize
 
 _RECENT_DAYS = 21
 _PENALTY = 0.01
-
-# Values beyond these say more about the feed than about a team or a player.
-_MARGIN_RANGE = (-50, 50)
-_POINTS_RANGE = (0, 80)
+_TAIL = 0.02
 _PROBABILITY_RANGE = (0.01, 0.99)
 
 
@@ -27,6 +24,18 @@ def _clipped(value: Column, bounds: tuple[float, float]) -> Column:
     return F.least(F.greatest(value, F.lit(bounds[0])), F.lit(bounds[1]))
 
 
+def _tamed(rows: DataFrame, column: str, first_season: int) -> Column:
+    """`column`, with values that lie far outside those of the training seasons drawn in.
+
+    Such a value says more about the feed than about a team or a player. The fences stand half the
+    width of the training values' usual range beyond that range.
+    """
+    training = rows.where(F.col("season") < first_season)
+    low, high = training.agg(F.percentile(column, [_TAIL, 1 - _TAIL])).first()[0] or (0, 0)
+    value, slack = F.col(column).cast("double"), (high - low) / 2
+    return _clipped(value, (low - slack, high + slack)) if slack else value
+
+
 def _form(rows: DataFrame, key: str, value: Column, prior_games: float) -> DataFrame:
     """Per `key`, season and date: means of `value` on earlier dates, shrunk towards zero.
 
@@ -56,7 +65,7 @@ def home_wins(games: DataFrame, first_season: int) -> DataFrame:
     history, their last three weeks and their season. Without training games the odds are even.
     """
     played = materialize(team_games(games))
-    form = _form(played, "team_id", _clipped(F.col("margin"), _MARGIN_RANGE), prior_games=8)
+    form = _form(played, "team_id", _tamed(played, "margin", first_season), prior_games=8)
     opposing = form.withColumnsRenamed({"team_id": "opponent_id", "form": "opposing_form"})
     edge = F.zip_with("form", "opposing_form", lambda own, other: own - other)
     examples = materialize(
@@ -85,11 +94,9 @@ def player_points(stats: DataFrame, first_season: int) -> DataFrame:
     A linear regression weighs how far the player has been from the usual score over their career,
     their last three weeks and their season. Without training lines the career mean stands in.
     """
-    lines = materialize(
-        player_games(stats, having=["pts", "season", "game_date"])
-        .select("player_id", "game_id", "season", "game_date", "pts")
-        .withColumn("label", _clipped(F.col("pts"), _POINTS_RANGE).cast("double"))
-    )
+    known = ["season", "game_date", "pts"]
+    lines = materialize(player_games(stats, having=known).select("player_id", "game_id", *known))
+    lines = lines.withColumn("label", _tamed(lines, "pts", first_season))
     is_training = F.col("season") < first_season
     usual = lines.where(is_training).agg(F.avg("label")).first()[0]
     form = _form(lines, "player_id", F.col("label") - (usual or 0), prior_games=1)
@@ -99,6 +106,4 @@ def player_points(stats: DataFrame, first_season: int) -> DataFrame:
     if usual is not None:
         model = LinearRegression(regParam=_PENALTY).fit(examples.where(is_training))
         upcoming, prediction = model.transform(upcoming), F.col("prediction")
-    return upcoming.select(
-        "player_id", "game_id", "pts", _clipped(prediction, _POINTS_RANGE).alias("predicted_pts")
-    )
+    return upcoming.select("player_id", "game_id", "pts", prediction.alias("predicted_pts"))
