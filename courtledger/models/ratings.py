@@ -3,17 +3,17 @@
 Games are first summed per pair of teams, so a step costs the same however often two teams met.
 """
 
+import math
 from collections.abc import Iterator
-from functools import reduce
 from itertools import islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtledger.operators.components import connected_components
 from courtledger.operators.groups import join_back
 from courtledger.plans.games import team_games
-from courtledger.workspace import spool
+from courtledger.workspace import GrowingSpool, spool
 
 BASE_RATING = 100
 OPPONENT_WEIGHT = 0.7
@@ -24,7 +24,9 @@ ELO_GAME_FACTOR = 20
 ELO_MONTH_FACTOR = 700
 
 _TEAM_SEASON = ["season", "team_id"]
+_TEAM_MONTH = ["team_id", "month_start"]
 _STEPS_PER_CHECK = 10
+_MEETINGS_PER_TASK = 200_000
 
 
 def schedule_groups(games: DataFrame) -> DataFrame:
@@ -105,40 +107,37 @@ def _strength_step(state: DataFrame, terms: DataFrame, weight: float) -> DataFra
 def elo_ratings(games: DataFrame) -> DataFrame:
     """Each team's Elo rating after every calendar month in which it played.
 
-    All games of a month use the ratings from before it, so a month is one parallel step. Ratings
-    carry over idle months and seasons.
+    All games of a month use the ratings from before it, so a month is one parallel step. It adds a
+    row for each team that played, which names the month in which that rating is next needed.
+    Ratings thus carry over idle months and seasons without being written again.
     """
-    meetings = (
+    meetings = spool(
         team_games(games)
         .groupBy(F.trunc("game_date", "month").alias("month_start"), "team_id", "opponent_id")
         .agg(F.count("*").alias("games"), F.count_if("won").alias("wins"))
-        .hint("rebalance", "month_start")
     )
-    meetings = spool(meetings, partition_by=["month_start"])
-    months = meetings.agg(F.collect_set("month_start")).first()[0]
-
-    unrated = meetings.select("team_id", "month_start", "games", F.lit(ELO_START).alias("rating"))
-    states = [unrated.limit(0)]
-    for month in sorted(months):
-        states.append(spool(_elo_step(states[-1], meetings.where(F.col("month_start") == month))))
-    return reduce(DataFrame.unionByName, states).where(F.col("games").isNotNull())
-
-
-def _elo_step(state: DataFrame, meetings: DataFrame) -> DataFrame:
-    """All ratings after one month's `meetings`; idle teams have no `month_start` and `games`."""
-    ratings = state.select("team_id", "rating")
+    next_month = F.lead("month_start").over(Window.partitionBy("team_id").orderBy("month_start"))
+    calendar = meetings.select(*_TEAM_MONTH).distinct().withColumn("next_month", next_month)
+    meetings = spool(join_back(meetings, calendar, _TEAM_MONTH).orderBy(*meetings.columns[:3]))
+
+    unrated = meetings.selectExpr(*_TEAM_MONTH, "next_month", "games", "0D AS rating")
+    ratings = GrowingSpool(games.sparkSession, unrated.schema)
+    for month, size in sorted(meetings.groupBy("month_start").count().collect()):
+        played = meetings.where(F.col("month_start") == month)
+        before = ratings.read().where(F.col("next_month") == month)
+        ratings.add(_elo_step(before, played.coalesce(math.ceil(size / _MEETINGS_PER_TASK))))
+    return ratings.read().drop("next_month")
+
+
+def _elo_step(before: DataFrame, meetings: DataFrame) -> DataFrame:
+    """The ratings of the teams in one month's `meetings`. A new team has none from `before`."""
+    ratings = before.select("team_id", "rating")
     rated = meetings.join(ratings, "team_id", "left").join(
         ratings.toDF("opponent_id", "opposing"), "opponent_id", "left"
     )
-    surplus = f"sum(wins - games / (1 + pow(10, (opposing - rating) / {ELO_SCALE})))"
+    own, opposing = (f"coalesce({name}, {ELO_START}D)" for name in ("rating", "opposing"))
+    surplus = f"sum(wins - games / (1 + pow(10, ({opposing} - {own}) / {ELO_SCALE})))"
     factor = f"least({ELO_GAME_FACTOR}, {ELO_MONTH_FACTOR} / sum(games))"
-    return (
-        rated.unionByName(ratings, allowMissingColumns=True)
-        .fillna(ELO_START, subset=["rating", "opposing"])
-        .groupBy("team_id")
-        .agg(
-            F.expr("max(month_start) AS month_start"),
-            F.expr("sum(games) AS games"),
-            F.expr(f"max(rating) + coalesce({factor} * {surplus}, 0) AS rating"),
-        )
+    return rated.groupBy(*_TEAM_MONTH, "next_month").agg(
+        F.expr("sum(games) AS games"), F.expr(f"max({own}) + {factor} * {surplus} AS rating")
     )

@@ -1,12 +1,15 @@
 """Intermediate data, kept in the cluster's shared folder so that it outlives any executor."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from courtledger import filesystem
 
@@ -18,14 +21,16 @@ _spool_scope: ContextVar[ExitStack | None] = ContextVar("spool_scope", default=N
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
-    Only a session on a single machine may fall back to a temporary folder.
+    Only a session that runs in one process may leave it unset. It then gets a temporary folder,
+    which is removed with all in it when the application ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.split("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="courtledger-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -42,21 +47,36 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spool(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def spool(rows: DataFrame) -> DataFrame:
     """Like `materialize`, but into a new Parquet table that is removed when the application ends.
 
     A table can be read column by column. It also has its true size, whereas a checkpoint inherits
     an estimate that every join multiplies, so Spark broadcasts it exactly while it is small.
     """
-    spark = rows.sparkSession
-    path = output_folder(spark)
-    rows.write.partitionBy(*partition_by).parquet(path, mode="errorifexists")
-    file_system, table = filesystem.locate(spark, path)
-    if scope := _spool_scope.get():
-        scope.callback(file_system.delete, table, True)
-    else:
-        file_system.deleteOnExit(table)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = GrowingSpool(rows.sparkSession, rows.schema)
+    table.add(rows)
+    return table.read()
+
+
+class GrowingSpool:
+    """A spooled table that starts out empty, and to which the steps of a loop add their rows."""
+
+    def __init__(self, spark: SparkSession, schema: StructType):
+        self._reader, self._path = spark.read.schema(schema), output_folder(spark)
+        file_system, table = filesystem.locate(spark, self._path)
+        file_system.mkdirs(table)
+        if scope := _spool_scope.get():
+            scope.callback(file_system.delete, table, True)
+        else:
+            file_system.deleteOnExit(table)
+
+    def add(self, rows: DataFrame) -> None:
+        """Compute `rows` now, and append them."""
+        rows.write.parquet(self._path, mode="append")
+
+    def read(self) -> DataFrame:
+        """The rows added so far."""
+        return self._reader.parquet(self._path)
 
 
 @contextmanager
