@@ -3,24 +3,31 @@
 Two players cannot score more together than the sum of their own season totals. A few pairs per
 game among the heaviest scorers set a bar that the best pairs of a team are sure to reach. A pair
 can clear it only if one partner, the anchor, brings half of it alone. So only anchors are paired
-in full, and only with teammates who could make up the rest.
+in full, and only with teammates who could make up the rest. Where that leaves a crowd in one
+game, its line-up is cut into blocks, and the pairs of blocks are spread over the tasks.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtledger.operators.groups import join_back, top_per_group
+from courtledger.operators.groups import join_back, not_matching, top_per_group
 from courtledger.reports.players import player_games
 from courtledger.workspace import spool
 
 _SQUAD = ["season", "team_id"]
 _MEMBER = [*_SQUAD, "player_id"]
 _LINEUP = [*_SQUAD, "game_id"]
+_BLOCKS = ["anchor_block", "partner_block"]
+_PLAYERS_PER_BLOCK = 128
 
 
 def best_pairs(stats: DataFrame, limit: int = 3) -> DataFrame:
     """Per season and team, the pairs with the most points in the games they played together."""
     lines = spool(player_games(stats, having=["season", "pts"]).select(*_MEMBER, "game_id", "pts"))
+    # Points scored without a teammate count for no pair, and would only loosen the bounds.
+    lines = not_matching(lines, spool(lines.groupBy(_LINEUP).count().where("count = 1")[_LINEUP]))
     players = spool(
         lines.groupBy(*_MEMBER).agg(
             F.sum(F.greatest("pts", F.lit(0))).alias("gains"),
@@ -28,8 +35,8 @@ def best_pairs(stats: DataFrame, limit: int = 3) -> DataFrame:
         )
     )
     bars = _bars(join_back(lines, players, _MEMBER), limit)
-    contending = join_back(lines, spool(_contenders(players, bars)), _MEMBER)
-    together = _played_together(contending.where("is_anchor"), contending)
+    contending = spool(join_back(lines, spool(_contenders(players, bars)), _MEMBER))
+    together = _played_together(*_in_block_pairs(contending), _BLOCKS)
     return _ranked(together, limit).select(
         *_SQUAD, "place", "player_a", "player_b", "games", "combined_pts"
     )
@@ -39,13 +46,31 @@ def _heaviest_first() -> Column:
     return F.struct(-F.col("gains"), "player_id")
 
 
-def _played_together(anchors: DataFrame, partners: DataFrame) -> DataFrame:
+def _in_block_pairs(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The anchors and all players, each copied once for every block on the other side."""
+    counts = {"anchor_block": F.count_if("is_anchor"), "partner_block": F.count("*")}
+    blocks = [F.ceil(count / _PLAYERS_PER_BLOCK).alias(name) for name, count in counts.items()]
+    sized = join_back(lines, lines.groupBy(_LINEUP).agg(*blocks).where("anchor_block > 0"), _LINEUP)
+    # Few rows make many pairs, so Spark must neither merge these partitions nor broadcast a side.
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def copied(rows: DataFrame, own: str, other: str) -> DataFrame:
+        rows = rows.withColumn(own, F.pmod(F.xxhash64("player_id"), own) + 1)
+        rows = rows.withColumn(other, F.explode(F.sequence(F.lit(1), other)))
+        return rows.repartition(tasks, *_LINEUP, *_BLOCKS).hint("merge")
+
+    return copied(sized.where("is_anchor"), *_BLOCKS), copied(sized, *reversed(_BLOCKS))
+
+
+def _played_together(
+    anchors: DataFrame, partners: DataFrame, blocks: Sequence[str] = ()
+) -> DataFrame:
     """Games and points of each anchor with every lighter scorer among `partners`."""
     line = F.struct("player_id", "pts", "losses", _heaviest_first().alias("order"))
     ids = ["anchor.player_id", "partner.player_id"]
     return (
-        anchors.select(*_LINEUP, line.alias("anchor"))
-        .join(partners.select(*_LINEUP, line.alias("partner")), _LINEUP)
+        anchors.select(*_LINEUP, *blocks, line.alias("anchor"))
+        .join(partners.select(*_LINEUP, *blocks, line.alias("partner")), [*_LINEUP, *blocks])
         .where(F.col("anchor.order") < F.col("partner.order"))
         .groupBy(*_SQUAD, F.least(*ids).alias("player_a"), F.greatest(*ids).alias("player_b"))
         .agg(

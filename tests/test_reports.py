@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from courtledger.reports import sketches
+from courtledger.reports.pairs import _in_block_pairs
 from courtledger.reports.queries import approx_distinct_players, teammate_pairs
 from courtledger.statements import statement
 from tests.comparing import assert_matches_sql, assert_same_rows, run_sql, tuples
@@ -33,6 +34,30 @@ def test_best_pairs_are_exact_when_the_top_scorers_rarely_meet(spark, feed_of):
     assert_matches_sql(teammate_pairs(spark, feed), sql_of("teammate_pairs"), feed)
 
 
+def test_a_crowded_game_whose_players_also_score_alone_is_not_paired_in_full(spark, feed_of):
+    crowd = [line(0, 1, "Ann", player % 7, player_id=player) for player in range(1, 5001)]
+    alone = [line(player, 1, "Ann", 100, player_id=player) for player in range(1, 5001)]
+    pairs = teammate_pairs(spark, feed_of(player_stats=crowd + alone).folder)
+    assert_same_rows(
+        pairs.select("place", "player_a", "player_b", "combined_pts"),
+        [(1, 6, 13, 12), (2, 6, 20, 12), (3, 6, 27, 12)],
+    )
+    assert spark.read.parquet(*pairs.inputFiles()).count() < 10
+
+
+def test_the_pairs_of_a_crowd_that_no_bound_rules_out_are_spread_over_the_tasks(spark, feed_of):
+    crowd = [line(0, 1, "Ann", player % 7, player_id=player) for player in range(600)]
+    duos = [line(1 + player // 2, 1, "Ann", -50, player_id=player) for player in range(600)]
+    feed = feed_of(player_stats=crowd + duos).folder
+    pairs = teammate_pairs(spark, feed)
+    assert_matches_sql(pairs, sql_of("teammate_pairs"), feed)
+
+    contending = spark.read.parquet(*pairs.inputFiles()).where("game_id = 0")
+    anchors, _ = _in_block_pairs(contending)
+    per_task = [row["count"] for row in anchors.groupBy(F.spark_partition_id()).count().collect()]
+    assert contending.count() == 600 and max(per_task) < sum(per_task) / 3
+
+
 @pytest.mark.parametrize("feed", ["sample", "messy"])
 def test_coverage_is_within_five_percent(request, spark, feed):
     folder = request.getfixturevalue(feed).folder
