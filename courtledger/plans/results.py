@@ -93,7 +93,7 @@ def restatements(
     known = fetched_between(games, end=published_at).select("game_id")
     later = [fetched_between(rows, start=published_at).select("game_id") for rows in (games, stats)]
     revised = spool(later[0].union(later[1]).distinct().join(known.distinct(), "game_id"))
-    games, stats = matching(games, revised), matching(stats, revised)
+    games, stats = (spool(matching(rows, revised)) for rows in (games, stats))
 
     old = match_results(
         fetched_between(games, end=published_at), fetched_between(stats, end=published_at), targets
