@@ -1,8 +1,14 @@
 """Small questions to whatever file system a path is on: local, HDFS or an object store."""
 
+import uuid
+
 from py4j.java_gateway import JavaObject
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import SparkSession
 
+# Hadoop's names for the stores that Arrow calls otherwise.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds `path`, and the path as that file system takes it."""
@@ -16,6 +22,16 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString().rstrip("/")
 
 
+def in_task(path: str) -> tuple[FileSystem, str]:
+    """Like `locate`, for a `qualified` path in a Python task, which has Arrow instead of Hadoop."""
+    scheme, _, rest = path.partition(":")
+    if scheme == "file":
+        return LocalFileSystem(), rest
+    authority, _, below = rest.removeprefix("//").partition("/")
+    store, top = FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/")
+    return store, f"{top.rstrip('/')}/{below}"
+
+
 def overlap(spark: SparkSession, first: str, second: str) -> bool:
     """Whether two folders are the same or one lies inside the other."""
     outer, inner = sorted(f"{qualified(spark, path)}/" for path in (first, second))
@@ -41,10 +57,13 @@ def read_note(spark: SparkSession, path: str) -> str:
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
-    """Set the text of a short bookkeeping file."""
+    """Create a short bookkeeping file. It appears whole or not at all, and must be new."""
     file_system, location = locate(spark, path)
-    stream = file_system.create(location, True)
+    _, unfinished = locate(spark, f"{path}.{uuid.uuid4().hex}.tmp")
+    stream = file_system.create(unfinished, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
+    if file_system.exists(location) or not file_system.rename(unfinished, location):
+        raise FileExistsError(f"Another writer has created {path}.")

@@ -7,13 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtledger.errors import require_none
-from courtledger.functions.json_values import ANY_VALUE
 from courtledger.jobs.publishing import Outputs, publish
 from courtledger.operators.groups import gathered
 from courtledger.plans.results import match_results
 from courtledger.quality.extraction import COMPLETE, call_endings
 from courtledger.sinks.parquet import write_table
-from courtledger.sinks.team_landing import count_landed, write_landing
+from courtledger.sinks.team_landing import OWNER, count_landed, in_order, write_landing
 from courtledger.sources.deliveries import (
     EITHER_RECORD,
     GAMES,
@@ -22,21 +21,19 @@ from courtledger.sources.deliveries import (
     split_records,
     type_records,
 )
-from courtledger.sources.responses import page_entries, pages_of, visited_pages
+from courtledger.sources.responses import AS_SENT, page_entries, pages_of, visited_pages
 from courtledger.workspace import spool
 
-_LANDING = ["endpoint", "team_id"]
-
 
 def _pages_of_calls(requests: DataFrame, entries: DataFrame) -> DataFrame:
-    calls = requests.select("request_id", *_LANDING)
+    calls = requests.select("request_id", *OWNER)
     return spool(visited_pages(pages_of(entries)).join(calls, "request_id"))
 
 
 def _elements_on(pages: DataFrame, entries: DataFrame) -> DataFrame:
     """The data elements of `pages`, with the endpoint and team of their call."""
     elements = entries.where(F.isnotnull("position"))
-    return elements.join(pages.select("response_id", *_LANDING), "response_id")
+    return elements.join(pages.select("response_id", *OWNER), "response_id")
 
 
 def _skipped_pages(pages: DataFrame, entries: DataFrame) -> DataFrame:
@@ -44,7 +41,7 @@ def _skipped_pages(pages: DataFrame, entries: DataFrame) -> DataFrame:
     reason = F.when(F.col("is_valid"), "no_data").otherwise("malformed").alias("reason")
     bodies = entries.where(F.isnull("records")).select("response_id", "body")
     return bodies.join(pages.where(F.isnull("records")), "response_id").select(
-        *_LANDING, "request_id", "response_id", "page_cursor", reason, "body"
+        *OWNER, "request_id", "response_id", "page_cursor", reason, "body"
     )
 
 
@@ -58,7 +55,7 @@ def _manifest(requests: DataFrame, pages: DataFrame) -> DataFrame:
     return (
         requests.join(per_call, "request_id", "left")
         .fillna(0, subset=counts)
-        .groupBy(*_LANDING)
+        .groupBy(*OWNER)
         .agg(
             F.count("*").alias("requests"),
             *[F.sum(count).alias(count) for count in counts],
@@ -68,28 +65,48 @@ def _manifest(requests: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 def land_responses(requests: DataFrame, responses: DataFrame, output: str) -> DataFrame:
-    """Land the records of all visited pages, with all their fields, and return the manifest.
+    """Land the records of all visited pages as they were sent, and return the manifest.
 
-    Each endpoint and team that was called has its folder in `output/records` replaced. Pages
-    without data go to `output/quarantine`. The manifest is stored in `output/manifest`, and
-    `FeedError` is raised if the landed lines do not add up to it.
+    Each endpoint and team that was called has its files in `output/records` replaced, a folder that
+    `results_from_files` can take over. Pages without data go to `output/quarantine`. The manifest
+    is stored in `output/manifest`, and `FeedError` is raised if the files do not add up to it.
     """
-    entries = spool(page_entries(responses, ANY_VALUE).withColumn("record", F.to_json("record")))
+    entries = spool(page_entries(responses, AS_SENT))
     pages = _pages_of_calls(requests, entries)
     manifest = write_table(_manifest(requests, pages), f"{output}/manifest")
     write_table(_skipped_pages(pages, entries), f"{output}/quarantine")
 
-    owners, folder = manifest.select(*_LANDING), f"{output}/records"
-    write_landing(_elements_on(pages, entries).select(*_LANDING, "record"), owners, folder)
+    owners, folder = manifest.select(*OWNER), f"{output}/records"
+    record = in_order(F.col("record"), F.col("response_id"), F.col("position")).alias("record")
+    write_landing(_elements_on(pages, entries).select(*OWNER, record), owners, folder)
 
-    compared = manifest.join(count_landed(owners, folder), _LANDING)
+    compared = manifest.join(count_landed(owners, folder), OWNER)
     require_none(
-        compared.where(F.col("records") != F.col("landed")).select(*_LANDING, "records", "landed"),
+        compared.where(F.col("records") != F.col("landed")).select(*OWNER, "records", "landed"),
         "Landings that differ from the manifest",
     )
     return manifest
 
 
+def _walked(requests: DataFrame, responses: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The calls for games and stats, their visited pages, and the typed entries of all pages."""
+    requests = requests.where(F.col("endpoint").isin(GAMES, STATS))
+    entries = spool(type_records(page_entries(responses, EITHER_RECORD)))
+    return requests, _pages_of_calls(requests, entries), entries
+
+
+def _records_on(pages: DataFrame, entries: DataFrame) -> DataFrame:
+    return _elements_on(pages, entries).withColumns(
+        {"kind": F.col("endpoint"), "version": F.struct("response_id", "position")}
+    )
+
+
+def response_records(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """The typed records on all visited pages, with their `kind` and `version`."""
+    _, pages, entries = _walked(requests, responses)
+    return _records_on(pages, entries)
+
+
 def results_from_responses(
     requests: DataFrame, responses: DataFrame, targets: DataFrame, outputs: Outputs, reports: str
 ) -> DataFrame:
@@ -98,15 +115,10 @@ def results_from_responses(
     A record is later if its response is, and then further down the page. Pages without data are
     reported in `reports/skipped_pages`, and calls that end early in `reports/broken_calls`.
     """
-    requests = requests.where(F.col("endpoint").isin(GAMES, STATS))
-    entries = spool(type_records(page_entries(responses, EITHER_RECORD)))
-    pages = _pages_of_calls(requests, entries)
+    requests, pages, entries = _walked(requests, responses)
     write_table(_skipped_pages(pages, entries), f"{reports}/skipped_pages")
     endings = call_endings(requests, pages)
     write_table(endings.where(F.col("ending") != COMPLETE), f"{reports}/broken_calls")
 
-    records = _elements_on(pages, entries).withColumns(
-        {"kind": F.col("endpoint"), "version": F.struct("response_id", "position")}
-    )
-    games, stats = split_records(records)
+    games, stats = split_records(_records_on(pages, entries))
     return publish(match_results(games, gathered(stats, TEAM_IN_GAME), targets), outputs)

@@ -1,18 +1,24 @@
 """Jobs that start from the landing folder's paged JSON files."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtledger import filesystem
-from courtledger.functions.json_values import ANY_VALUE
+from courtledger.errors import FeedError
 from courtledger.jobs.publishing import Outputs, publish
 from courtledger.operators.groups import gathered
 from courtledger.plans.results import match_results
 from courtledger.sinks.parquet import write_table
 from courtledger.sources import landing
-from courtledger.sources.deliveries import TEAM_IN_GAME, split_records, type_records
-from courtledger.sources.documents import UNREAD, flattened, top_level
-from courtledger.workspace import materialize, spool
+from courtledger.sources.deliveries import TEAM_IN_GAME, split_records
+from courtledger.sources.folder import read_folder
+from courtledger.workspace import spool
+
+_log = logging.getLogger(__name__)
+
+_NO_FILES = "The landing holds no file whose name ends in _games.json or _stats.json."
 
 
 def _set_aside_invalid(parsed: DataFrame, quarantine: str, strict: bool) -> None:
@@ -24,30 +30,28 @@ def _set_aside_invalid(parsed: DataFrame, quarantine: str, strict: bool) -> None
 def flatten_files(files: DataFrame, output: str, strict: bool = False) -> DataFrame:
     """Remove one level of nesting from every JSON file; return its element counts.
 
-    `output/elements` gets one JSON line per element, with its `file_path` and its `position` from
-    1. Invalid files go to `output/quarantine`; if `strict`, they stop the run before any element
-    is written.
+    `output/elements` gets one JSON line per `element`, as it was sent, with its `file_path` and its
+    `position` from 1. Invalid files go to `output/quarantine`; if `strict`, they stop the run
+    before any element is written.
     """
-    parsed = materialize(
-        landing.parse_files(landing.json_files(files)).select(
+    parsed = spool(
+        landing.split_files(landing.json_files(files)).select(
             "file_path",
             "modified_at",
             "reason",
             landing.body_if_invalid(),
-            F.array_size(top_level(UNREAD)).cast("bigint").alias("elements_before"),
-            flattened(ANY_VALUE).alias("elements"),
+            F.col("length").alias("elements_before"),
+            F.array_size("elements").cast("bigint").alias("elements_after"),
+            "elements",
         )
     )
     _set_aside_invalid(parsed, f"{output}/quarantine", strict)
     elements = parsed.select("file_path", F.posexplode("elements").alias("position", "element"))
-    numbered = elements.withColumn("position", F.col("position") + 1)
-    numbered.write.json(f"{output}/elements", mode="overwrite")
-    return parsed.select(
-        "file_path",
-        F.isnull("reason").alias("is_valid"),
-        "elements_before",
-        F.array_size("elements").cast("bigint").alias("elements_after"),
-    )
+    place = F.to_json(F.struct("file_path", (F.col("position") + 1).alias("position")))
+    line = F.concat(F.rtrim(place, F.lit("}")), F.lit(',"element":'), "element", F.lit("}"))
+    elements.select(line).write.mode("overwrite").text(f"{output}/elements")
+    is_valid = F.isnull("reason").alias("is_valid")
+    return parsed.select("file_path", is_valid, "elements_before", "elements_after")
 
 
 def flatten_folder(
@@ -56,7 +60,7 @@ def flatten_folder(
     """`flatten_files` for a real folder. The output must lie where no rerun would read it."""
     if filesystem.overlap(spark, folder, output):
         raise ValueError(f"The output {output} must be apart from the input {folder}.")
-    return flatten_files(landing.read_folder(spark, folder), output, strict)
+    return flatten_files(read_folder(spark, folder), output, strict)
 
 
 def results_from_files(
@@ -64,9 +68,14 @@ def results_from_files(
 ) -> DataFrame:
     """Publish the match results of the landed files, parsing each file once.
 
-    Invalid files go to `quarantine`; if `strict`, they stop the run before anything is published.
+    Invalid files go to `quarantine`, and a landing without any game or stat file is logged. If
+    `strict`, either stops the run before anything is published.
     """
-    entries = spool(type_records(landing.landed_entries(files)))
+    entries = spool(landing.typed_entries(files))
+    if entries.isEmpty():
+        if strict:
+            raise FeedError(_NO_FILES)
+        _log.warning("%s The published results will be empty.", _NO_FILES)
     _set_aside_invalid(entries, quarantine, strict)
     games, stats = split_records(landing.only_records(entries))
     return publish(match_results(games, gathered(stats, TEAM_IN_GAME), targets), outputs)

@@ -1,8 +1,10 @@
 """The season run: select each target team's season, land it as JSON, and publish its results."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from courtledger.errors import describe
 from courtledger.jobs.publishing import Outputs, publish
@@ -16,29 +18,38 @@ from courtledger.plans.targets import (
     unknown_targets,
 )
 from courtledger.schemas import FEED_TABLES
+from courtledger.session import side_by_side
 from courtledger.sinks.parquet import write_table
-from courtledger.sinks.team_landing import as_json_records, read_landing, write_landing
-from courtledger.sources.deliveries import TEAM_IN_GAME, game_deliveries, stat_deliveries
+from courtledger.sinks.team_landing import in_order, read_landing, service_record, write_landing
+from courtledger.sources.deliveries import (
+    GAMES,
+    STATS,
+    TEAM_IN_GAME,
+    game_deliveries,
+    stat_deliveries,
+)
 from courtledger.sources.feed import Feed
 from courtledger.workspace import spool
 
 _log = logging.getLogger(__name__)
 
 
-def _land(rows: DataFrame, table: str, teams: DataFrame, folder: str) -> DataFrame:
-    owners, schema = teams.select("team_id"), FEED_TABLES[table]
-    write_landing(as_json_records(rows, schema), owners, folder)
-    return read_landing(owners, folder, schema)
+def _land(rows: DataFrame, table: str, kind: str, teams: DataFrame, folder: str) -> DataFrame:
+    schema, endpoint = FEED_TABLES[table], F.lit(kind).alias("endpoint")
+    record = in_order(service_record(schema), F.unix_micros("fetched_at"), F.col("id"))
+    records = rows.select(endpoint, "team_id", record.alias("record"))
+    write_landing(records, teams.select(endpoint, "team_id"), folder)
+    return read_landing(teams, folder, kind, schema)
 
 
 def land_games(team_games: DataFrame, teams: DataFrame, landing: str) -> DataFrame:
     """Replace the game records of `teams` in `landing/games`, and read them back."""
-    return _land(team_games, "games", teams, f"{landing}/games")
+    return _land(team_games, "games", GAMES, teams, landing)
 
 
 def land_stats(team_stats: DataFrame, teams: DataFrame, landing: str) -> DataFrame:
     """Replace the stat records of `teams` in `landing/stats`, and read them back."""
-    return _land(team_stats, "player_stats", teams, f"{landing}/stats")
+    return _land(team_stats, "player_stats", STATS, teams, landing)
 
 
 def run_season(
@@ -60,9 +71,16 @@ def run_season(
         _log.warning(report)
 
     teams = spool(known_targets(resolved))
-    games = land_games(season_games(feed.table("games"), teams, season), teams, landing)
-    player_stats = feed.table("player_stats")
-    landed = land_stats(own_stats(player_stats, games), teams, landing)
-    # The games are counted in the Parquet table, which spares a second parse of the landing.
-    stats = Groups.measure(player_stats, TEAM_IN_GAME).gather(landed)
-    return publish(match_results(game_deliveries(games), stat_deliveries(stats), targets), outputs)
+    team_games = spool(season_games(feed.table("games"), teams, season))
+    team_stats = own_stats(feed.table("player_stats"), team_games)
+    # The season's box scores are counted in the table, so that each landing is parsed only once.
+    games, stats, box_scores = side_by_side(
+        feed.spark,
+        [
+            partial(land_games, team_games, teams, landing),
+            partial(land_stats, team_stats, teams, landing),
+            partial(Groups.measure, team_stats, TEAM_IN_GAME),
+        ],
+    )
+    stats = box_scores.gather(stat_deliveries(stats))
+    return publish(match_results(game_deliveries(games), stats, targets), outputs)

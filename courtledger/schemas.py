@@ -58,10 +58,14 @@ STAT_RECORD = struct_of(
     id=BIGINT,
     game=struct_of(id=BIGINT),
     team=struct_of(id=BIGINT, full_name=STRING),
-    player=struct_of(first_name=STRING, last_name=STRING),
+    player=struct_of(id=BIGINT, first_name=STRING, last_name=STRING),
     **dict.fromkeys(METRICS, BIGINT),
 )
 
+# The field that landing adds to a record. Of two versions, the one with the greater is later.
+ORDER_FIELD = "courtledger_order"
+LANDED_ORDER = struct_of(**{ORDER_FIELD: struct_of(fetch=BIGINT, place=BIGINT)})
+
 FEED_TABLES = {
     "teams": struct_of(
         id=BIGINT,

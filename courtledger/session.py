@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import wraps
 from typing import TypeVar
 
 import pyarrow as pa
@@ -12,7 +13,11 @@ from pyspark.sql.types import StructType
 
 Result = TypeVar("Result")
 
+# JSON lets an object repeat a key. With this on, Spark takes the last value and does not fail.
+REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+
 _SETTINGS = {
+    REPEATED_KEYS_SETTING: "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python line of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -46,6 +51,17 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(name)
 
 
+def parses_json(query: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let a query that does all its parsing before it returns read JSON alike in any session."""
+
+    @wraps(query)
+    def with_setting(spark: SparkSession, *args: object, **options: object) -> DataFrame:
+        with default_settings(spark, {REPEATED_KEYS_SETTING: "true"}):
+            return query(spark, *args, **options)
+
+    return with_setting
+
+
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType) -> DataFrame:
     """A few rows as a DataFrame. Sent as Arrow, they have a known size and need no Python task."""
     columns = {name: [row[index] for row in rows] for index, name in enumerate(schema.fieldNames())}

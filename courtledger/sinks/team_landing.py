@@ -1,62 +1,159 @@
-"""Landings: records as JSON lines, in one folder per team.
+"""Landings: each team's records as JSON files, in the form in which the folder jobs read them.
 
-JSON lines can be split, so the landing of a very busy team is written and read by many tasks.
+A team's games are one array in `games/<team id>_games.json`, and its stat lines likewise. A busy
+team has further parts, `<team id>.1_games.json` and so on, so that many tasks write and read them.
+Each task moves its own finished files into place. A file is thus always whole, and a task that is
+run again writes the same files again.
 """
 
-from pyspark.sql import DataFrame
+import uuid
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import count, groupby
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
+
+from courtledger import filesystem
+from courtledger.operators.groups import join_back, matching
+from courtledger.schemas import BIGINT, BOOLEAN, ORDER_FIELD, STRING, struct_of
+from courtledger.session import small_table
 
-from courtledger.operators.groups import matching
-from courtledger.schemas import STRING, struct_of
-from courtledger.session import default_settings
-from courtledger.sinks.parquet import partitioned_writer
+# The columns that name a landing.
+OWNER = ["endpoint", "team_id"]
 
+_RECORDS_PER_FILE = 100_000
 _JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# Marks an object that was null in its table, and is in the record only to hold its id.
+_ID_ONLY = "id_only"
 
-# Opening a file per team costs more than its bytes, so even a small landing is shared among tasks.
-_SMALL_WRITE_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 
+def service_record(schema: StructType) -> Column:
+    """A row of a typed table as the service sends it: as JSON, with ids inside their objects."""
 
-def as_json_records(rows: DataFrame, schema: StructType) -> DataFrame:
-    """`team_id`, and the columns of `schema` as the JSON text `record`."""
-    record = F.to_json(F.struct(*schema.fieldNames()), _JSON_OPTIONS)
-    return rows.select("team_id", record.alias("record"))
+    def with_id(name: str) -> Column:
+        fields = [F.col(name)[field].alias(field) for field in schema[name].dataType.fieldNames()]
+        id_only = F.when(F.isnull(name), True).alias(_ID_ONLY)
+        return F.struct(F.col(f"{name}_id").alias("id"), *fields, id_only).alias(name)
 
+    plain, objects = _plain_and_objects(schema)
+    fields = [field.name for field in plain] + [with_id(field.name) for field in objects]
+    return F.to_json(F.struct(*fields), _JSON_OPTIONS)
 
-def write_landing(records: DataFrame, owners: DataFrame, folder: str) -> None:
-    """Replace the landing of every owner by its records, and leave other landings alone.
 
-    `owners` has the columns that name a landing, such as `team_id`; `records` has these and the
-    JSON text `record`. An owner without records is left with an empty landing.
-    """
-    # One blank line each, which readers skip, makes every owner's folder part of the overwrite.
-    lines = records.unionByName(owners.withColumn("record", F.lit("")))
-    writer = partitioned_writer(lines, *owners.columns).option("partitionOverwriteMode", "dynamic")
-    with default_settings(owners.sparkSession, _SMALL_WRITE_TASKS):
-        writer.mode("overwrite").text(folder)
+def in_order(record: Column, fetch: Column, place: Column) -> Column:
+    """The JSON text `record` with one more field, which says how late it is among its versions.
 
+    All else stays as it is, and so does any text that is no object.
+    """
+    order = F.to_json(F.struct(fetch.alias("fetch"), place.alias("place")))
+    comma = F.when(record.contains(":"), ",").otherwise("")
+    opened = F.substring(record, 1, F.length(record) - 1)
+    extended = F.concat(opened, comma, F.lit(f'"{ORDER_FIELD}":'), order, F.lit("}"))
+    return F.when(record.startswith("{"), extended).otherwise(record)
 
-def _scan(owners: DataFrame, folder: str, file_format: str, schema: StructType) -> DataFrame:
-    spark = owners.sparkSession
-    fields = [field for field in schema if field.name not in owners.columns]
-    # Left alone, Spark lists each team's folder in a task of its own.
-    with default_settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
-        landed = spark.read.load(folder, file_format, StructType([*fields, *owners.schema]))
-    # An empty name in a folder's path is read back as null.
-    return landed.fillna("", subset=owners.columns)
 
+def write_landing(
+    records: DataFrame, owners: DataFrame, folder: str, records_per_file: int = _RECORDS_PER_FILE
+) -> None:
+    """Replace the landing of every owner by its records, and leave other landings alone.
 
-def read_landing(owners: DataFrame, folder: str, schema: StructType) -> DataFrame:
-    """The records landed for `owners`, read by `schema`, with the columns that name the owner."""
-    return matching(_scan(owners, folder, "json", schema), owners)
+    `owners` has the columns `OWNER`; `records` has these and the JSON text `record`. An owner
+    without records is left with an empty array, as is a part that its owner no longer needs.
+    """
+    lines = records.unionByName(owners, allowMissingColumns=True)
+    parts = F.ceil(F.count("*") / records_per_file).alias("parts")
+    busy = records.groupBy(OWNER).agg(parts).where("parts > 1")
+    part = F.when(F.isnotnull("record"), F.array(F.pmod(F.xxhash64("record"), "parts")))
+    every_part = F.sequence(F.lit(0).cast(BIGINT), F.col("parts") - 1)
+    placed = (
+        join_back(lines, busy, OWNER, "left")
+        .fillna({"parts": 1})
+        .withColumns({"kind": _kind(), "part": F.coalesce(part, every_part)})
+        .select("kind", "team_id", F.explode("part").alias("part"), "parts", "record")
+    )
+    file = ["kind", "team_id", "part"]
+    file_system, location = filesystem.locate(owners.sparkSession, folder)
+    file_system.mkdirs(location)
+    write = partial(_write_files, filesystem.qualified(owners.sparkSession, folder))
+    written = placed.repartition(*file).sortWithinPartitions(*file).mapInArrow(write, "files int")
+    written.write.save(format="noop", mode="append")
+
+
+def read_landing(teams: DataFrame, folder: str, kind: str, schema: StructType) -> DataFrame:
+    """The `service_record`s of `kind` landed for `teams`, as rows of `schema` with a `team_id`."""
+    plain, objects = _plain_and_objects(schema)
+    extras = [StructField("id", BIGINT), StructField(_ID_ONLY, BOOLEAN)]
+    nested = [StructField(field.name, StructType([*field.dataType, *extras])) for field in objects]
+    landed = _scan(teams.sparkSession, f"{folder}/{kind}", "json", StructType([*plain, *nested]))
+    columns = {}
+    for name in (field.name for field in objects):
+        columns[f"{name}_id"] = F.col(name)["id"]
+        is_whole = F.isnull(F.col(name)[_ID_ONLY])
+        columns[name] = F.when(is_whole, F.col(name).dropFields("id", _ID_ONLY))
+    wanted = matching(landed, teams.select("team_id")).withColumns(columns)
+    return wanted.select(*dict.fromkeys([*schema.fieldNames(), "team_id"]))
 
 
 def count_landed(owners: DataFrame, folder: str) -> DataFrame:
     """Each owner with the number of records, `landed`, that its files hold."""
-    if owners.isEmpty():
-        return owners.withColumn("landed", F.lit(0).cast("bigint"))
-    lines = _scan(owners, folder, "text", struct_of(value=STRING)).where(F.col("value") != "")
-    counts = lines.groupBy(*owners.columns).agg(F.count("*").alias("landed"))
-    return owners.join(counts, owners.columns, "left").fillna({"landed": 0})
+    files = _scan(owners.sparkSession, folder, "text", struct_of(value=STRING))
+    landed = F.sum(F.json_array_length("value")).alias("landed")
+    counts = files.groupBy("kind", "team_id").agg(landed)
+    counted = owners.withColumn("kind", _kind()).join(counts, ["kind", "team_id"], "left")
+    return counted.select(*OWNER, F.zeroifnull("landed").alias("landed"))
+
+
+def _plain_and_objects(schema: StructType) -> tuple[list[StructField], list[StructField]]:
+    objects = [field for field in schema if isinstance(field.dataType, StructType)]
+    nested = {name for field in objects for name in (field.name, f"{field.name}_id")}
+    return [field for field in schema if field.name not in nested], objects
+
+
+def _kind() -> Column:
+    """The endpoint as it stands in paths: itself, or a digest if it is no plain short word."""
+    endpoint = F.col("endpoint")
+    return F.when(endpoint.rlike(r"\A[a-z]{1,30}\z"), endpoint).otherwise(F.md5(endpoint))
+
+
+def _scan(spark: SparkSession, folder: str, file_format: str, schema: StructType) -> DataFrame:
+    """The files below `folder`, each read whole, with the `kind` and `team_id` in their names."""
+    if not filesystem.exists(spark, folder):
+        named = struct_of(kind=STRING, team_id=BIGINT)
+        return small_table(spark, [], StructType([*schema, *named]))
+    whole_files = {"multiLine": True, "wholetext": True, "recursiveFileLookup": True}
+    files = spark.read.load(
+        folder, file_format, schema, pathGlobFilter="*.json", **whole_files, **_JSON_OPTIONS
+    )
+    team, kind = (
+        F.regexp_extract("_metadata.file_name", r"^(-?\d+)(?:\.\d+)?_(\w+)\.json$", group)
+        for group in (1, 2)
+    )
+    return files.withColumns({"kind": kind, "team_id": team.try_cast(BIGINT)})
+
+
+def _write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    store, base = filesystem.in_task(root)
+
+    def path_of(kind: str, team_id: int, part: int) -> str:
+        return f"{base}/{kind}/{team_id}{f'.{part}' if part else ''}_{kind}.json"
+
+    def replace(path: str, records: Iterable[str | None]) -> None:
+        # An array among the records gets a page of its own, lest it be taken for a page.
+        lines = [f"[{record}]" if record[0] == "[" else record for record in records if record]
+        unfinished = f"{path}.{uuid.uuid4().hex}.tmp"
+        store.create_dir(path.rpartition("/")[0])
+        with store.open_output_stream(unfinished) as stream:
+            stream.write(("[" + ",\n".join(sorted(lines)) + "]\n").encode())
+        store.move(unfinished, path)
+
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    for (*owner, part, parts), lines in groupby(rows, lambda row: row[:-1]):
+        replace(path_of(*owner, part), (line[-1] for line in lines))
+        for surplus in count(parts) if part == 0 else ():
+            if not store.get_file_info(path_of(*owner, surplus)).is_file:
+                break
+            replace(path_of(*owner, surplus), ())
+    yield from ()

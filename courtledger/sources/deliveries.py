@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from courtledger.functions.json_values import declared_field, untyped
 from courtledger.functions.names import full_name
-from courtledger.schemas import GAME_RECORD, METRICS, SIDES, STAT_RECORD, struct_of
+from courtledger.schemas import GAME_RECORD, LANDED_ORDER, METRICS, SIDES, STAT_RECORD, struct_of
 
 GAMES = "games"
 STATS = "stats"
@@ -21,9 +21,8 @@ STATS = "stats"
 TEAM_IN_GAME = ["game_id", "team_id"]
 
 # The type to read a JSON record as before its kind is known: the fields of both kinds.
-EITHER_RECORD = untyped(
-    struct_of(**{field.name: field.dataType for field in [*GAME_RECORD, *STAT_RECORD]})
-)
+_FIELDS = [*GAME_RECORD, *STAT_RECORD, *LANDED_ORDER]
+EITHER_RECORD = untyped(struct_of(**{field.name: field.dataType for field in _FIELDS}))
 
 
 def game_deliveries(games: DataFrame) -> DataFrame:
@@ -54,6 +53,7 @@ def stat_deliveries(player_stats: DataFrame) -> DataFrame:
         F.col("team.full_name").alias("team_name"),
         "player_id",
         full_name(F.col("player.first_name"), F.col("player.last_name")).alias("player"),
+        "time_played",
         *METRICS,
         "fetched_at",
         F.struct("fetched_at", "id").alias("version"),
@@ -83,6 +83,7 @@ def stat_from_json(record: Column) -> Column:
         field("game.id").alias("game_id"),
         field("team.id").alias("team_id"),
         field("team.full_name").alias("team_name"),
+        field("player.id").alias("player_id"),
         full_name(field("player.first_name"), field("player.last_name")).alias("player"),
         *[field(metric).alias(metric) for metric in METRICS],
     )
@@ -95,8 +96,8 @@ def type_records(records: DataFrame) -> DataFrame:
     return records.withColumns(readings).drop("record")
 
 
-def split_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_records(records: DataFrame, *kept: str) -> tuple[DataFrame, DataFrame]:
     """Typed records as game deliveries and stat deliveries, according to their `kind`."""
-    games = records.where(F.col("kind") == GAMES).select("game.*", "version")
-    stats = records.where(F.col("kind") == STATS).select("stat.*", "version")
+    games = records.where(F.col("kind") == GAMES).select("game.*", "version", *kept)
+    stats = records.where(F.col("kind") == STATS).select("stat.*", "version", *kept)
     return games, stats

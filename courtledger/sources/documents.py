@@ -1,19 +1,29 @@
 """Parsing the bodies of files and responses as JSON documents.
 
-`with_document` parses each body once. The other functions are expressions over its result, which
+`with_document` parses each body once, page by page or record by record, so only a single one of
+those has to fit into a Spark variant. The other functions are expressions over its result, which
 convert only the part that is asked for, straight to the type that the caller needs.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
 from courtledger.schemas import BOOLEAN
+from courtledger.session import REPEATED_KEYS_SETTING
 
 # For counting elements: no object or array converts to it, so none is looked into.
 UNREAD = BOOLEAN
 
-_END_MARK = "courtledger: end of document"
+# Spark's parser ignores whatever follows the first value. In front of an end mark it cannot.
+_END_MARK = uuid.uuid4().hex
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_BEYOND_SPARK = (
+    " is valid JSON that Spark cannot parse: one page or record exceeds 128 MiB, one string exceeds"
+    f" 20 million characters, or an object repeats a key while {REPEATED_KEYS_SETTING} is off."
+)
 
 
 def with_settled(rows: DataFrame, **values: Column) -> DataFrame:
@@ -27,37 +37,46 @@ def with_settled(rows: DataFrame, **values: Column) -> DataFrame:
 
 
 def with_document(rows: DataFrame) -> DataFrame:
-    """Parse the `body` of each row.
+    """Parse the `body` of each row. One that is valid but beyond Spark's limits stops the run."""
+    is_array = F.ltrim("body", F.lit(" \t\r\n")).startswith("[")
+    top = F.when(is_array, F.col("body")).otherwise(F.concat(F.lit("["), "body", F.lit(",0]")))
+    framed = F.concat(F.lit("["), top, F.lit(f',["{_END_MARK}"]]'))
+    parts = F.from_json(framed, "array<array<variant>>", _STRICT)
+    refusal = F.raise_error(F.concat(F.col(rows.columns[0]).cast("string"), F.lit(_BEYOND_SPARK)))
+    parts = F.coalesce(parts, F.when(_is_well_formed(framed), refusal))
 
-    JSON allows an object to repeat a key, so this switches on the session setting under which
-    Spark takes the last value instead of rejecting the document.
-    """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # Spark's parser ignores whatever follows the first value. In front of an end mark it cannot.
-    framed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',"{_END_MARK}"]')))
-    is_whole = F.try_variant_get("framed", "$[1]", "string") == _END_MARK
-    return with_settled(rows, framed=framed).withColumn("framed", F.when(is_whole, F.col("framed")))
+    values, mark = F.get("parts", 0), F.get(F.get("parts", 1), 0)
+    alone = F.when(F.size(values) == 2, F.slice(values, 1, 1))
+    whole = F.when(F.col("is_array"), values).otherwise(alone)
+    parsed = with_settled(rows, is_array=is_array, parts=parts)
+    return parsed.withColumn("parts", F.when(mark.try_cast("string") == _END_MARK, whole))
+
+
+def _is_well_formed(framed: Column) -> Column:
+    """Whether the parser gets to the end of a text when it builds none of its values."""
+    skipped = F.concat(F.lit('{"skipped":'), framed, F.lit(f',"end":"{_END_MARK}"}}'))
+    ending = F.from_json(skipped, "end string, _corrupt_record string", _STRICT)
+    return ending == F.struct(F.lit(_END_MARK), F.lit(None).cast("string"))
 
 
 def is_json() -> Column:
     """Whether the body is exactly one JSON value; never null."""
-    return F.isnotnull("framed")
+    return F.isnotnull("parts")
 
 
 def value_at(path: str, data_type: DataType) -> Column:
-    """The value at a path such as `$.meta`; null if it is absent or no `data_type`."""
-    return F.try_variant_get("framed", path.replace("$", "$[0]", 1), data_type.simpleString())
+    """The value at a path such as `$.meta` of an object; null if it is absent or no `data_type`."""
+    document = F.when(~F.col("is_array"), F.get("parts", 0))
+    return F.try_variant_get(document, path, data_type.simpleString())
 
 
-def top_level(element: DataType) -> Column:
-    """The elements of the document's array. Any other document is its own single element."""
-    alone = F.when(is_json(), F.array(value_at("$", element)))
-    return F.coalesce(value_at("$", ArrayType(element)), alone)
+def flattened(element: DataType) -> Column:
+    """The elements of the document's array, with each array among them replaced by its own.
+
+    Deeper arrays stay. Any other document is its own single element.
+    """
 
+    def opened(part: Column) -> Column:
+        return F.coalesce(part.try_cast(ArrayType(element)), F.array(part.try_cast(element)))
 
-def flattened(element: DataType) -> Column:
-    """`top_level`, with each array in it replaced by its own elements. Deeper arrays stay."""
-    pages = value_at("$", ArrayType(ArrayType(element)))
-    mixed = F.zip_with(pages, top_level(element), lambda page, bare: F.nvl(page, F.array(bare)))
-    # Flattening gives null unless every entry is an array, so the usual file is read only once.
-    return F.coalesce(F.flatten(pages), F.flatten(mixed), top_level(element))
+    return F.flatten(F.transform("parts", opened))

@@ -4,69 +4,28 @@ Files are rows of `file_path`, `modified_at` and `body`, read from a real folder
 of that shape. Pages are flattened inside the scan; no intermediate file is written.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from courtledger import filesystem
 from courtledger.errors import require_none
-from courtledger.functions.json_values import ANY_VALUE, is_object
+from courtledger.functions.json_values import ANY_VALUE, declared_field, is_object
 from courtledger.functions.rules import first_that_holds
-from courtledger.schemas import STRING, struct_of
-from courtledger.session import small_table
+from courtledger.schemas import LANDED_ORDER, ORDER_FIELD
 from courtledger.sources.deliveries import (
     EITHER_RECORD,
     GAMES,
     STATS,
     game_from_json,
     stat_from_json,
+    type_records,
 )
-from courtledger.sources.documents import flattened, is_json, with_document
+from courtledger.sources.documents import flattened, is_json, with_document, with_settled
+from courtledger.sources.json_text import flattened_texts
 
 # Flattened copies that older tools left beside the originals start with this.
 _LEFTOVER_PREFIX = "transformed_"
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-_FOLDER_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.json"}
-
-
-def _relative_path(spark: SparkSession, folder: str) -> Column:
-    start = len(filesystem.qualified(spark, folder)) + len("/") + 1
-    return F.substr("path", F.lit(start)).alias("file_path")
-
-
-def _as_files(binary_files: DataFrame, folder: str) -> DataFrame:
-    return binary_files.select(
-        _relative_path(binary_files.sparkSession, folder),
-        F.col("modificationTime").alias("modified_at"),
-        F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
-    )
-
-
-def _empty_files(binary_files: DataFrame) -> DataFrame:
-    """The files that Spark lists but does not scan, because they have no bytes."""
-    uris = [(uri,) for uri in binary_files.inputFiles()]
-    decoded = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
-    listed = small_table(binary_files.sparkSession, uris, struct_of(uri=STRING)).select(
-        F.regexp_replace(decoded, "^([^:/]+):///", "$1:/").alias("path")
-    )
-    unread = listed.join(binary_files.select("path"), "path", "left_anti")
-    return unread.withColumn("content", F.lit(b""))
-
-
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The JSON files at any depth of `folder`. The body is null if it is not UTF-8."""
-    filled = spark.read.load(folder, "binaryFile", **_FOLDER_OPTIONS)
-    return _as_files(filled.unionByName(_empty_files(filled), allowMissingColumns=True), folder)
-
-
-def stream_folder(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
-    """The JSON files at any depth of `folder`, each once, as they land."""
-    binary_files = spark.readStream.load(
-        folder, "binaryFile", _BINARY_FILE, maxFilesPerTrigger=files_per_batch, **_FOLDER_OPTIONS
-    )
-    return _as_files(binary_files, folder)
-
 
 def json_files(files: DataFrame) -> DataFrame:
     """The JSON files, without backups, logs and leftovers of earlier flattening."""
@@ -85,8 +44,18 @@ def parse_files(files: DataFrame) -> DataFrame:
 
     That is 'unreadable' or 'malformed'. Nothing is salvaged from a cut-off file.
     """
-    faults = {"unreadable": F.col("body").isNull(), "malformed": ~is_json()}
-    return with_document(files).withColumn("reason", first_that_holds(faults))
+    return _with_reason(with_document(files), is_json())
+
+
+def split_files(files: DataFrame) -> DataFrame:
+    """Like `parse_files`, but into each document's `length` and the texts of its `elements`."""
+    split = with_settled(files, split=flattened_texts("body")).select(*files.columns, "split.*")
+    return _with_reason(split, F.isnotnull("length"))
+
+
+def _with_reason(files: DataFrame, is_valid: Column) -> DataFrame:
+    faults = {"unreadable": F.col("body").isNull(), "malformed": ~is_valid}
+    return files.withColumn("reason", first_that_holds(faults))
 
 
 def body_if_invalid() -> Column:
@@ -97,9 +66,8 @@ def body_if_invalid() -> Column:
 def landed_entries(files: DataFrame, read_as: DataType = EITHER_RECORD) -> DataFrame:
     """All that one parse of the record files yields: a row per record, or per file without any.
 
-    A record has `record_number`, its place in the file from 1, and the JSON `record`. Its
-    `version` is later for a younger file, then for a greater path, then further down the file. An
-    invalid file has its `reason` and `body` instead.
+    A record has `record_number`, its place in the file from 1, and the JSON `record`. An invalid
+    file has its `reason` and `body` instead.
     """
     file_columns = ["file_path", "modified_at", "kind", "reason"]
     records = F.filter(flattened(read_as), is_object if read_as == ANY_VALUE else F.isnotnull)
@@ -108,11 +76,24 @@ def landed_entries(files: DataFrame, read_as: DataType = EITHER_RECORD) -> DataF
         .select(*file_columns, body_if_invalid(), records.alias("records"))
         .select(*file_columns, "body", F.posexplode_outer("records").alias("index", "record"))
         .withColumn("record_number", F.col("index").cast("bigint") + 1)
-        .withColumn("version", F.struct("modified_at", "file_path", "record_number"))
         .drop("index")
     )
 
 
+def typed_entries(files: DataFrame) -> DataFrame:
+    """The landed entries with each record read as a `game` and as a `stat`, and its `version`.
+
+    A record that these jobs landed says itself how late it is. Any other ranks before those, and is
+    later for a younger file, then for a greater path, then further down the file.
+    """
+    own_order = [
+        declared_field(F.col("record"), LANDED_ORDER, f"{ORDER_FIELD}.{name}").alias(name)
+        for name in LANDED_ORDER[ORDER_FIELD].dataType.fieldNames()
+    ]
+    version = F.struct(*own_order, "modified_at", "file_path", "record_number")
+    return type_records(landed_entries(files).withColumn("version", version))
+
+
 def only_records(entries: DataFrame) -> DataFrame:
     """The records among landed entries."""
     return entries.where(F.col("record_number").isNotNull()).drop("reason", "body")
@@ -143,4 +124,4 @@ def game_records(files: DataFrame) -> DataFrame:
 def stat_records(files: DataFrame) -> DataFrame:
     """One typed row per record of the stat files, repeats included."""
     lines = _flat_records(files, STATS, stat_from_json(F.col("record")))
-    return lines.withColumnRenamed("game_id", "match_id")
+    return lines.drop("player_id").withColumnRenamed("game_id", "match_id")

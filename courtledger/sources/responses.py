@@ -13,6 +13,9 @@ from courtledger.operators.chains import follow_chains
 from courtledger.operators.groups import latest_per_key
 from courtledger.schemas import STRING
 from courtledger.sources.documents import UNREAD, value_at, with_document, with_settled
+from courtledger.sources.json_text import data_texts
+
+AS_SENT = STRING
 
 HTTP_OK = 200
 HTTP_TOO_MANY_REQUESTS = 429
@@ -47,12 +50,13 @@ def page_entries(responses: DataFrame, read_as: DataType) -> DataFrame:
     """All that one parse of the good answers yields: a row per element, or per page without any.
 
     Beside the columns of its page, an element of the data array has its `position` from 0 and its
-    value as `record`. A page without a data array has its `body` instead.
+    value as `record`, or its text if read `AS_SENT`. A page without a data array has its `body`.
     """
+    data = data_texts("body") if read_as == AS_SENT else value_at("$.data", ArrayType(read_as))
     body = F.when(F.isnull("records"), F.col("body")).alias("body")
     return (
         good_pages(responses)
-        .select(*_PAGE, body, value_at("$.data", ArrayType(read_as)).alias("data"))
+        .select(*_PAGE, body, F.when(F.isnotnull("records"), data).alias("data"))
         .select(*_PAGE, "body", F.posexplode_outer("data").alias("position", "record"))
     )
 

@@ -3,38 +3,42 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtledger.functions.json_values import ANY_VALUE, typed
+from courtledger.functions.json_values import typed
 from courtledger.schemas import BIGINT, METRICS
 from courtledger.sinks.parquet import OUTCOME, clean, outcome, read_table
 from courtledger.sources.deliveries import GAMES
-from courtledger.sources.landing import landed_entries
+from courtledger.sources.landing import body_if_invalid, record_files, split_files
 from courtledger.streaming.live import LiveTable, in_batches, start
 
 _STAT_VERSION = ["stat_id", "game_id", "team_id", "player_id", *METRICS]
 
 
 def take_in_files(files: DataFrame, folder: str, every: str | None = None) -> LiveTable:
-    """Append the records of newly landed files, with their ids and their whole JSON text.
+    """Append the records of newly landed files, with their ids and their text as it was sent.
 
     Records go to `folder/rows/outcome=clean` and invalid files to `folder/rows/outcome=quarantine`.
     The file sink commits both at once, and exactly once.
     """
-    record, is_invalid = F.col("record"), F.col("reason").isNotNull()
+    record, is_invalid = F.parse_json("record"), F.col("reason").isNotNull()
     record_id, nested_game_id = (
         typed(F.try_variant_get(record, path, "variant"), BIGINT) for path in ("$.id", "$.game.id")
     )
     game_id = F.when(F.col("kind") == GAMES, record_id).otherwise(nested_game_id)
+    records = F.filter("elements", lambda element: element.startswith("{"))
+    file_columns = ["file_path", "modified_at", "kind", "reason"]
     rows = (
-        landed_entries(files, ANY_VALUE)
-        .where(F.col("record_number").isNotNull() | is_invalid)
+        split_files(record_files(files))
+        .select(*file_columns, body_if_invalid(), "elements")
+        .select(*file_columns, "body", F.posexplode_outer(records).alias("index", "record"))
+        .where(F.isnotnull("index") | is_invalid)
         .select(
             "file_path",
             "modified_at",
-            "record_number",
+            (F.col("index").cast(BIGINT) + 1).alias("record_number"),
             "kind",
             record_id.alias("record_id"),
             game_id.alias("game_id"),
-            F.to_json(record).alias("record"),
+            "record",
             "reason",
             "body",
             outcome(is_invalid),

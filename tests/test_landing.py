@@ -5,14 +5,18 @@ import os
 from random import Random
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from courtledger.errors import FeedError
 from courtledger.jobs.landing import flatten_files, flatten_folder, results_from_files
 from courtledger.jobs.publishing import Outputs
+from courtledger.jobs.queries import landed_games
 from courtledger.plans.targets import target_list
 from courtledger.quality.landing import faulty_files, field_profile, quarantine_files
+from courtledger.session import REPEATED_KEYS_SETTING
 from courtledger.sinks.results_csv import read_csv
-from courtledger.sources.landing import game_records, read_folder, stat_records
+from courtledger.sources.folder import read_folder
+from courtledger.sources.landing import game_records, invalid_files, parse_files, stat_records
 from tests.comparing import assert_same_rows
 from tests.feeds import OPENING_DAY, TEAM_NAMES, game_record, landed, stat_record, write_files
 
@@ -69,8 +73,10 @@ def test_random_and_damaged_documents_are_read_as_python_reads_them(spark, files
         flat = [item for page in pages for item in (page if isinstance(page, list) else [page])]
         elements |= {(path, place): item for place, item in enumerate(flat, start=1)}
 
-    counts = flatten_files(files_of(bodies), str(tmp_path))
+    files = files_of(bodies)
+    counts = flatten_files(files, str(tmp_path))
     assert_same_rows(counts.where("NOT is_valid").select("file_path"), invalid)
+    assert_same_rows(invalid_files(parse_files(files)).select("file_path"), invalid)
     lines = [json.loads(row.value) for row in spark.read.text(f"{tmp_path}/elements").collect()]
     assert {(line["file_path"], line["position"]): line["element"] for line in lines} == elements
 
@@ -185,3 +191,56 @@ def test_strict_runs_stop_on_an_invalid_file_before_they_publish(spark, files_of
     with pytest.raises(FeedError, match="B_games.json"):
         quarantine_files(files, quarantine, strict=True)
     assert [path.name for path in tmp_path.iterdir()] == ["quarantine"]
+
+
+def test_a_load_that_finds_no_file_warns_or_stops_before_it_overwrites(spark, tmp_path, caplog):
+    bodies = {"A_games.json": [game_record(1)], "A_stats.json": [stat_record(1, 1, "Ann", 7)]}
+    good = read_folder(spark, write_files(tmp_path / "good", bodies))
+    wrong = read_folder(spark, write_files(tmp_path / "wrong", {"settings.json": {}}))
+    outputs = Outputs.under(str(tmp_path))
+    rest = target_list(spark, [TEAM_NAMES[1]]), outputs, str(tmp_path / "quarantine")
+
+    results_from_files(good, *rest)
+    with pytest.raises(FeedError, match="no file"):
+        results_from_files(wrong, *rest, strict=True)
+    assert spark.read.parquet(outputs.parquet).count() == read_csv(spark, outputs.csv).count() == 1
+    assert results_from_files(wrong, *rest).isEmpty() and "no file" in caplog.text
+    with pytest.raises(FeedError, match="no folder"):
+        read_folder(spark, str(tmp_path / "absent"))
+
+
+def test_names_that_spark_takes_for_hidden_are_read(spark, tmp_path):
+    paths = ["A_games.json", "g/_B_games.json", "g/.C_games.json", "_late/.a/_b/c/D_games.json"]
+    folder = write_files(tmp_path, dict.fromkeys(paths, [game_record(1)]))
+    found = game_records(read_folder(spark, folder)).select("file_path")
+    assert_same_rows(found, [(path,) for path in paths])
+
+
+def test_text_after_the_document_makes_it_invalid_whatever_it_says(files_of):
+    endings = [',"courtledger: end of document"] junk', "]] junk", ',0],["x"]]', ",", ",[2]", "}"]
+    bodies = [start + ending for start in ('{"id":1}', '[{"id":1}]', "1],[2") for ending in endings]
+    files = files_of({f"{number}_games.json": body for number, body in enumerate(bodies)})
+    assert_same_rows(faulty_files(files).select("reason"), [("malformed",)] * len(bodies))
+
+
+@pytest.mark.parametrize("page", ["[{}]", "{}"], ids=["paged", "flat"])
+def test_a_file_beyond_the_size_of_one_variant_gives_all_its_records(spark, tmp_path, page):
+    records = (json.dumps(game_record(number, notes="n" * 100_000)) for number in range(1500))
+    body = f"[{','.join(map(page.format, records))}]"
+    games = game_records(read_folder(spark, write_files(tmp_path, {"A_games.json": body})))
+    assert len(body) > 150e6
+    assert_same_rows(games.select("game_id"), [(number,) for number in range(1500)])
+
+
+def test_a_single_value_that_is_too_large_stops_the_run(spark, tmp_path):
+    folder = write_files(tmp_path, {"A_games.json": [game_record(1, notes="n" * 21_000_000)]})
+    with pytest.raises(SparkRuntimeException, match="A_games.json is valid JSON"):
+        game_records(read_folder(spark, folder)).collect()
+
+
+def test_a_query_takes_a_repeated_key_in_any_session_and_leaves_its_settings(spark, feed_of):
+    session = spark.newSession()
+    session.conf.unset(REPEATED_KEYS_SETTING)
+    feed = feed_of(landing_files=[landed("A_games.json", '[{"id": 1, "id": 2}]')])
+    assert_same_rows(landed_games(session, feed.folder).select("game_id"), [(2,)])
+    assert session.conf.get(REPEATED_KEYS_SETTING, None) is None

@@ -5,10 +5,10 @@ import json
 from courtledger.jobs.extraction import land_responses, results_from_responses
 from courtledger.jobs.publishing import Outputs
 from courtledger.quality.queries import cursor_walk, request_coverage, response_page_audit
+from courtledger.schemas import ORDER_FIELD
 from tests.comparing import assert_same_rows
 from tests.feeds import (
     TEAM_NAMES,
-    data_files,
     envelope,
     game_record,
     request,
@@ -22,9 +22,10 @@ def calls_and_answers(feed):
     return feed.table("api_requests"), feed.table("api_responses")
 
 
-def landed_records(folder):
-    lines = [line for file in data_files(folder) for line in file.read_text().split("\n")]
-    return [json.loads(line) for line in lines if line]
+def landed_records(file):
+    records = json.loads(file.read_text())
+    assert all(record.pop(ORDER_FIELD) for record in records)
+    return records
 
 
 def test_verdicts_and_their_quarantine(spark, feed_of, tmp_path):
@@ -106,8 +107,8 @@ def test_a_landing_keeps_all_fields_and_replaces_only_the_teams_called(spark, fe
     manifest = land_responses(*calls_and_answers(second), str(tmp_path))
 
     assert_same_rows(manifest, [("games", 2, 1, 0, 0, 1, 1)])
-    assert landed_records(tmp_path / "records/endpoint=games/team_id=1") == [record]
-    assert landed_records(tmp_path / "records/endpoint=games/team_id=2") == []
+    assert landed_records(tmp_path / "records/games/1_games.json") == [record]
+    assert landed_records(tmp_path / "records/games/2_games.json") == []
     quarantine = spark.read.parquet(f"{tmp_path}/quarantine")
     assert_same_rows(quarantine.select("reason", "body"), [("no_data", "{}")])
 
@@ -129,3 +130,16 @@ def test_results_use_only_visited_pages_and_report_the_rest(spark, feed_of, tmp_
     assert_same_rows(spark.read.parquet(f"{reports}/skipped_pages").select("page_cursor"), [("a",)])
     broken_calls = spark.read.parquet(f"{reports}/broken_calls")
     assert_same_rows(broken_calls, [(2, "missing_page", 2, 2, "lost")])
+
+
+def test_a_landing_holds_the_very_text_that_was_sent(spark, feed_of, tmp_path):
+    fields = '"z": 1e400, "a": 0.12345678901234567890123456789012345678901, "e": "e\\u0301 "'
+    body = f'{{"data": 1, "data": [{{{fields}}}, {{ }}, [{{"id": 1}}], null, "}}"]}}'
+    feed = feed_of(
+        api_requests=[request(1), request(2, "../odd_games")],
+        api_responses=[response(call, None, body) for call in (1, 2)],
+    )
+    manifest = land_responses(*calls_and_answers(feed), str(tmp_path))
+    assert_same_rows(manifest.select("records"), [(5,), (5,)])
+    (file,) = tmp_path.rglob("*_games.json")
+    assert fields in file.read_text() and [[{"id": 1}]] in json.loads(file.read_text())
