@@ -17,8 +17,9 @@ from courtledger.plans.targets import target_list
 from courtledger.schemas import FEED_TABLES
 from courtledger.session import build_session
 from courtledger.sinks.database import Database
+from courtledger.sinks.keyed_table import KeyedTable
 from courtledger.sources.feed import Feed
-from courtledger.sources.landing import read_folder, stream_folder
+from courtledger.sources.folder import read_folder, stream_folder
 from courtledger.streaming.results import follow_files
 
 Command = Callable[[SparkSession, Namespace], DataFrame]
@@ -61,6 +62,13 @@ def _watch(spark: SparkSession, args: Namespace) -> DataFrame:
     return follow_files(files, _targets(spark, args), store, args.every).drain()
 
 
+def _compact(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge the updates of a table that a stream or an upsert keeps, while nothing writes to it."""
+    table = KeyedTable.at(spark, args.table)
+    table.compact()
+    return table.read()
+
+
 def _dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store the four dashboard panels of a published CSV, and print the top players."""
     build_dashboard(spark, args.csv, args.output)
@@ -92,6 +100,7 @@ _ARGUMENTS = {
     "name": {"choices": QUERIES, "metavar": "name", "help": "a name from the `list` command"},
     "feed": {"help": "the folder with the feed's Parquet tables"},
     "folder": {"help": "the folder with the JSON files, at any depth"},
+    "table": {"help": "the table's folder, such as store/results"},
     "csv": {"help": "the published CSV file or folder"},
     "season": {"type": int, "help": "the year in which the season starts"},
     "output": {"help": "the folder that the job writes to"},
@@ -105,6 +114,7 @@ _COMMANDS: dict[str, tuple[Command, list[str]]] = {
     "flatten": (_flatten, ["folder", "output", "--strict"]),
     "load": (_load, ["folder", "output", "--strict", "--single-file"]),
     "watch": (_watch, ["folder", "output", "--every"]),
+    "compact": (_compact, ["table"]),
     "dashboard": (_dashboard, ["csv", "output"]),
     "query": (
         _query,

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from courtledger.operators.groups import gathered, matching
+from courtledger.operators.groups import gathered, latest_per_key, matching, not_matching
 from courtledger.plans.results import match_results
 from courtledger.schemas import INT, MATCH_RESULTS, METRICS, SIDES
-from courtledger.sinks.keyed_table import KeyedTable, Layout
+from courtledger.sinks.keyed_table import KeyedTable
 from courtledger.sinks.parquet import read_table, replace_partitions, write_table
 from courtledger.sources.deliveries import TEAM_IN_GAME
 from courtledger.workspace import materialize, spool
@@ -21,51 +21,71 @@ GAME_FIELDS = [
 ]
 STAT_FIELDS = ["team_id", "team_name", "player", *METRICS, "version"]
 
+_KINDS = ("game", "stat")
 
-def as_increment(games: DataFrame, stats: DataFrame) -> DataFrame:
+
+def as_increment(games: DataFrame, stats: DataFrame, *kept: str) -> DataFrame:
     """Deliveries of both kinds, at rest or as streams, in the one shape that a store takes in."""
-    return games.select("game_id", F.struct(*GAME_FIELDS).alias("game")).unionByName(
-        stats.select("game_id", F.struct(*STAT_FIELDS).alias("stat")), allowMissingColumns=True
-    )
+    games = games.select("game_id", *kept, F.struct(*GAME_FIELDS).alias("game"))
+    stats = stats.select("game_id", *kept, F.struct(*STAT_FIELDS).alias("stat"))
+    return games.unionByName(stats, allowMissingColumns=True)
 
 
 @dataclass(frozen=True)
 class ResultStore:
     """Match results that take in increments of deliveries, in any order.
 
-    One corrected line changes a box score that older lines make up, so the store keeps the
-    deliveries too. Results depend only on the latest versions among them. That is why merging an
-    increment again, in full or after a stop, changes nothing.
+    One corrected line changes a box score that older lines make up, so the store also keeps the
+    latest version of every delivery. Only games with a newer version are written. Merging an
+    increment again thus stores nothing, and merging it after a stop completes it.
     """
 
     spark: SparkSession
     folder: str
-    layout: Layout = Layout()
 
     def read(self) -> DataFrame:
         """The current results."""
         return self._results.read()
 
-    def merge(self, increment: DataFrame, targets: DataFrame) -> None:
-        """Take in an increment, and recompute the games that it touches."""
-        history = self._table("deliveries", increment.schema, "game_id")
-        touched = history.touch(increment.select("game_id"))
-        if not touched.buckets:
+    def merge(
+        self, increment: DataFrame, targets: DataFrame, withdrawn: DataFrame | None = None
+    ) -> None:
+        """Take in an increment, and recompute the games that it changes.
+
+        Further columns of the increment tell sources apart, each of which keeps its own versions.
+        The stored deliveries that agree with a row of `withdrawn`, a game id and a source, go.
+        """
+        history = KeyedTable(self.spark, f"{self.folder}/deliveries", increment.schema, ["game_id"])
+        sources = increment.drop("game", "stat")
+        withdrawn = sources.limit(0) if withdrawn is None else withdrawn
+        shrunk = withdrawn.select("game_id")
+        touched = history.touch(increment.select("game_id").union(shrunk))
+        if not touched:
+            return
+
+        known = not_matching(history.lookup(touched), withdrawn).withColumn("is_known", F.lit(True))
+        versions = known.unionByName(increment.withColumn("is_known", F.lit(False))).withColumns(
+            {
+                "line": F.struct(F.isnull("stat"), "stat.team_id", "stat.team_name", "stat.player"),
+                "version": F.struct(F.expr("game.version AS game"), "stat.version", "is_known"),
+            }
+        )
+        latest = spool(latest_per_key(versions, [*sources.columns, "line"]).drop("line", "version"))
+        changed = history.touch(latest.where("NOT is_known").select("game_id").union(shrunk))
+        if not changed:
             return
-        history.append(increment)
-        known = history.lookup(touched)
+
+        latest = matching(latest, changed.keys)
         games, stats = (
-            known.where(F.isnotnull(f"{kind}.version")).select("game_id", f"{kind}.*")
-            for kind in ("game", "stat")
+            latest.where(F.isnotnull(kind)).select("game_id", f"{kind}.*") for kind in _KINDS
         )
-        self._results.replace(touched, match_results(games, gathered(stats, TEAM_IN_GAME), targets))
+        # The deliveries come last: until they are stored, the increment still counts as new.
+        self._results.replace(changed, match_results(games, gathered(stats, TEAM_IN_GAME), targets))
+        history.replace(changed, latest)
 
     @property
     def _results(self) -> KeyedTable:
-        return self._table("results", MATCH_RESULTS, "match_id")
-
-    def _table(self, name: str, schema: StructType, key: str) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, [key], self.layout)
+        return KeyedTable(self.spark, f"{self.folder}/results", MATCH_RESULTS, ["match_id"])
 
 
 @dataclass(frozen=True)

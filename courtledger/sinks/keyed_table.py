@@ -1,149 +1,154 @@
-"""A Parquet table whose rows can be replaced key by key.
+"""A Parquet table whose rows can be replaced key by key, at the cost of just those keys.
 
-The table is an ordinary folder, `<folder>/rows`, partitioned by a bucket of the key. An update
-reads and rewrites only the buckets of the keys it touches.
+Each update is written to a new folder in `<folder>/deltas`: the new rows of its keys, and a mark
+that their older rows are gone. It counts once the next numbered file in `<folder>/manifests` lists
+it, so a reader sees an update whole or not at all. No file is ever changed or removed. Deltas that
+the last manifest does not list may be deleted when no reader needs them.
 """
 
 import json
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+import uuid
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from courtledger import filesystem
-from courtledger.operators.groups import matching, not_matching
-from courtledger.schemas import INT, STRING
-from courtledger.sinks.parquet import (
-    partitioned_writer,
-    read_table,
-    replace_partitions,
-    write_table,
-)
-from courtledger.workspace import materialize, spool
+from courtledger.errors import FeedError
+from courtledger.operators.groups import join_back, matching
+from courtledger.schemas import BIGINT, BOOLEAN, struct_of
+from courtledger.session import small_table
+from courtledger.workspace import spool
 
-_BUCKET = "bucket"
-
-
-@dataclass(frozen=True)
-class Layout:
-    """How keys map to buckets. It must stay the same for the life of a table.
-
-    Ids, or the seconds of an instant, go to the buckets in turn, `span` neighbours at a time, so
-    that an update of recent games touches few buckets. Text keys are hashed.
-    """
-
-    buckets: int = 256
-    span: int = 4096
-
-    def bucket(self, key: StructField) -> Column:
-        """The bucket of a key column."""
-        if key.dataType == STRING:
-            return F.pmod(F.xxhash64(key.name), self.buckets).cast(INT)
-        return F.pmod(F.floor(F.col(key.name).cast("bigint") / self.span), self.buckets).cast(INT)
+_BOOKKEEPING = struct_of(_commit=BIGINT, _is_row=BOOLEAN)
+# Up to this many ids are handed to the scan, which skips the row groups and pages without them.
+_PUSHED_IDS = 1000
+# Beyond this many deltas, all but the first are merged, which leaves the bulk of the table alone.
+_MAX_DELTAS = 32
 
 
 @dataclass(frozen=True)
 class Touched:
-    """The distinct keys of an update and their buckets, at most `Layout.buckets` numbers."""
+    """The distinct `keys` of an update, and their `ids` if these are few. False if it is empty."""
 
     keys: DataFrame
-    buckets: list[int]
+    ids: list | None
+
+    def __bool__(self) -> bool:
+        return self.ids != []
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table of `schema` with any number of rows per `key`, and one writer at a time.
 
-    The key's first column decides the bucket. Rows with a null in their key are not stored.
+    Rows with a null in their key are not stored.
     """
 
     spark: SparkSession
     folder: str
     schema: StructType
     key: Sequence[str]
-    layout: Layout = Layout()
 
-    def __post_init__(self) -> None:
-        noted = filesystem.read_note(self.spark, self._layout_path)
-        if noted and Layout(**json.loads(noted)) != self.layout:
-            raise ValueError(f"{self.folder} was written with the layout {noted}.")
+    @classmethod
+    def at(cls, spark: SparkSession, folder: str) -> Self:
+        """The table that was written to `folder`."""
+        if not (first := filesystem.read_note(spark, f"{folder}/manifests/1")):
+            raise FeedError(f"There is no keyed table in {folder}.")
+        manifest = json.loads(first)
+        return cls(spark, folder, StructType.fromJson(manifest["schema"]), manifest["key"])
 
     def read(self) -> DataFrame:
-        """All stored rows."""
-        return self._read(self._rows_path).drop(_BUCKET)
+        """All stored rows, as they are now. Later updates do not change the returned frame."""
+        return self._rows(self._newest(self._last_commit()[1]))
 
     def touch(self, keys: DataFrame) -> Touched:
-        """Locate keys, whatever their columns are called, for any table of this layout."""
+        """Fix the keys of an update, whatever their columns are called."""
         distinct = spool(keys.toDF(*self.key).dropna().distinct())
-        return Touched(distinct, distinct.agg(F.collect_set(self._bucket)).first()[0])
+        some = [row[0] for row in distinct.take(_PUSHED_IDS + 1)]
+        return Touched(distinct, some if len(some) <= _PUSHED_IDS else None)
 
     def lookup(self, touched: Touched) -> DataFrame:
         """The stored rows of the touched keys."""
-        self._publish_pending()
-        return matching(self._in_buckets(touched), touched.keys.toDF(*self.key)).drop(_BUCKET)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows. A repeated call adds them again."""
-        if not filesystem.read_note(self.spark, self._layout_path):
-            filesystem.write_note(self.spark, self._layout_path, json.dumps(asdict(self.layout)))
-        partitioned_writer(self._bucketed(rows), _BUCKET).parquet(self._rows_path, mode="append")
+        def of_touched(rows: DataFrame) -> DataFrame:
+            if touched.ids and self.schema[self.key[0]].dataType == BIGINT:
+                ids = ", ".join(f"{number}L" for number in touched.ids)
+                rows = rows.where(f"{self.key[0]} IN ({ids})")
+            return matching(rows, touched.keys.toDF(*self.key))
 
-    def replace(self, touched: Touched, rows: DataFrame) -> None:
-        """Make `rows` the only rows of the touched keys. A key without any is deleted.
+        return self._rows(self._newest(self._last_commit()[1], of_touched))
 
-        Swapping partitions is not atomic. So the new buckets are first written to a staging folder
-        and noted as pending; if the swap is cut short, the next update completes it.
-        """
-        self._publish_pending()
-        if not touched.buckets:
-            return
-        if not filesystem.exists(self.spark, self._rows_path):
-            self.append(rows)
+    def replace(self, touched: Touched, rows: DataFrame) -> None:
+        """Make `rows` the only rows of the touched keys. A key without any is deleted."""
+        if not touched:
             return
-        untouched = not_matching(self._in_buckets(touched), touched.keys.toDF(*self.key))
-        write_table(untouched.unionByName(self._bucketed(rows)), self._staging_path)
-        filesystem.write_note(self.spark, self._pending_path, json.dumps(touched.buckets))
-        self._publish_pending()
+        commit, deltas = self._last_commit()
+        entries = rows.dropna(subset=list(self.key)).select(*self.schema.fieldNames())
+        entries = entries.withColumn("_is_row", F.lit(True))
+        if deltas:
+            gone = touched.keys.toDF(*self.key).withColumn("_is_row", F.lit(False))
+            entries = entries.unionByName(gone, allowMissingColumns=True)
+        deltas = self._commit(commit + 1, deltas, entries)
+        if len(deltas) > _MAX_DELTAS:
+            self._commit(commit + 2, deltas[:1], self._newest(deltas[1:]))
 
     def upsert(self, rows: DataFrame) -> None:
         """Replace the rows of every key that occurs in `rows`."""
-        rows = materialize(rows.hint("rebalance"))
+        rows = spool(rows.hint("rebalance"))
         self.replace(self.touch(rows.select(*self.key)), rows)
 
-    @property
-    def _rows_path(self) -> str:
-        return f"{self.folder}/rows"
-
-    @property
-    def _staging_path(self) -> str:
-        return f"{self.folder}/staging"
-
-    @property
-    def _pending_path(self) -> str:
-        return f"{self.folder}/pending"
-
-    @property
-    def _layout_path(self) -> str:
-        return f"{self.folder}/layout"
-
-    @property
-    def _bucket(self) -> Column:
-        return self.layout.bucket(self.schema[self.key[0]])
-
-    def _bucketed(self, rows: DataFrame) -> DataFrame:
-        keyed = rows.dropna(subset=list(self.key))
-        return keyed.select(*self.schema.fieldNames(), self._bucket.alias(_BUCKET))
-
-    def _read(self, path: str) -> DataFrame:
-        return read_table(self.spark, path, StructType([*self.schema, StructField(_BUCKET, INT)]))
-
-    def _in_buckets(self, touched: Touched) -> DataFrame:
-        return self._read(self._rows_path).where(F.col(_BUCKET).isin(touched.buckets))
-
-    def _publish_pending(self) -> None:
-        if pending := filesystem.read_note(self.spark, self._pending_path):
-            staged = self._read(self._staging_path)
-            replace_partitions(staged, self._rows_path, _BUCKET, json.loads(pending))
-            filesystem.write_note(self.spark, self._pending_path, "")
+    def compact(self) -> None:
+        """Rewrite the current rows as a single delta, which can be read without a join."""
+        commit, deltas = self._last_commit()
+        if len(deltas) > 1:
+            self._commit(commit + 1, [], self._newest(deltas).where("_is_row"))
+
+    def _rows(self, entries: DataFrame) -> DataFrame:
+        return entries.where("_is_row").select(*self.schema.fieldNames())
+
+    def _scan(self, deltas: Sequence[str]) -> DataFrame:
+        schema = StructType([*self.schema, *_BOOKKEEPING])
+        if not deltas:
+            return small_table(self.spark, [], schema)
+        folders = [f"{self.folder}/deltas/{delta}" for delta in deltas]
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def _newest(
+        self, deltas: Sequence[str], chosen: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """The entries that each chosen key has in the last of `deltas` that has any."""
+        entries = chosen(self._scan(deltas))
+        if len(deltas) < 2:
+            return entries
+        later = chosen(self._scan(deltas[1:])).groupBy(*self.key)
+        joined = join_back(entries, later.agg(F.max("_commit").alias("_last")), self.key, "left")
+        return joined.where("_last IS NULL OR _commit = _last").drop("_last")
+
+    def _commit(self, commit: int, earlier: Sequence[str], entries: DataFrame) -> list[str]:
+        """Write a delta in the order of its keys, and publish it on top of the `earlier` ones."""
+        deltas = [*earlier, f"{commit}-{uuid.uuid4().hex}"]
+        # The hash lets the rows of a hot key span several tasks.
+        ordered = entries.orderBy(*self.key, F.xxhash64(*entries.columns))
+        numbered = ordered.withColumn("_commit", F.lit(commit).cast(BIGINT))
+        numbered.write.parquet(f"{self.folder}/deltas/{deltas[-1]}")
+        manifest = {"key": list(self.key), "schema": self.schema.jsonValue(), "deltas": deltas}
+        filesystem.write_note(self.spark, self._manifest(commit), json.dumps(manifest))
+        return deltas
+
+    def _manifest(self, commit: int) -> str:
+        return f"{self.folder}/manifests/{commit}"
+
+    def _last_commit(self) -> tuple[int, list[str]]:
+        """Its number and its deltas. Numbers have no gaps, so doubling steps find it unlisted."""
+        commit, step = 0, 1
+        while step:
+            if filesystem.exists(self.spark, self._manifest(commit + step)):
+                commit, step = commit + step, 2 * step
+            else:
+                step //= 2
+        manifest = filesystem.read_note(self.spark, self._manifest(commit))
+        return commit, json.loads(manifest)["deltas"] if commit else []

@@ -4,47 +4,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtledger.jobs.upkeep import STAT_FIELDS
-from courtledger.plans.box_scores import latest_lines, team_leaders
+from courtledger.operators.groups import latest_per_key
+from courtledger.plans.box_scores import team_leaders
 from courtledger.plans.dashboard import IMPACT_COLUMNS, impact_counts
 from courtledger.plans.targets import only_targets
-from courtledger.schemas import BIGINT, STRING, struct_of
-from courtledger.sinks.keyed_table import KeyedTable, Layout
+from courtledger.schemas import STRING, struct_of
+from courtledger.sinks.keyed_table import KeyedTable
+from courtledger.sources.deliveries import TEAM_IN_GAME
 from courtledger.streaming.live import LiveTable, in_batches, start
 from courtledger.streaming.tally import Tally
+from courtledger.workspace import spool
 
 _COUNTS = [*IMPACT_COLUMNS.values(), "total"]
 
 
 def follow_leads(
-    stats: DataFrame,
-    targets: DataFrame,
-    folder: str,
-    every: str | None = None,
-    game_layout: Layout = Layout(),
-    player_layout: Layout = Layout(buckets=16),
+    stats: DataFrame, targets: DataFrame, folder: str, every: str | None = None
 ) -> LiveTable:
     """Count each player's leads in a stream of stat deliveries, withdrawing overturned ones.
 
-    A batch adds the leads of the games it touches, less the leads that these games had before.
-    Stored lines carry the number of their batch, so one that is run again finds the same changes.
+    A batch adds the leads of the games it touches, less the leads that these games had before. It
+    stores their latest lines only after that, so a batch that is run again adds nothing twice.
     """
-    spark = stats.sparkSession
-    board = Tally(spark, f"{folder}/board", struct_of(player=STRING), _COUNTS, player_layout)
+    spark, stats = stats.sparkSession, stats.select("game_id", *STAT_FIELDS)
+    board = Tally(spark, f"{folder}/board", struct_of(player=STRING), _COUNTS)
+    history = KeyedTable(spark, f"{folder}/stats", stats.schema, ["game_id"])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        arrivals = only_targets(batch, targets).withColumn("batch_id", F.lit(batch_id).cast(BIGINT))
-        history = KeyedTable(spark, f"{folder}/stats", arrivals.schema, ["game_id"], game_layout)
-        stored = history.lookup(history.touch(arrivals.select("game_id")))
-        earlier = stored.where(F.col("batch_id") < batch_id)
-        history.append(arrivals)
+        arrivals = only_targets(batch, targets)
+        touched = history.touch(arrivals.select("game_id"))
+        earlier = spool(history.lookup(touched))
+        latest = spool(latest_per_key(earlier.unionByName(arrivals), [*TEAM_IN_GAME, "player"]))
 
-        gained = _leads(earlier.unionByName(arrivals))
         withdrawn = _leads(earlier).withColumns({count: -F.col(count) for count in _COUNTS})
-        board.add(gained.unionByName(withdrawn), batch_id)
+        board.add(_leads(latest).unionByName(withdrawn), batch_id)
+        history.replace(touched, latest)
 
-    writer = in_batches(stats.select("game_id", *STAT_FIELDS), merge)
+    writer = in_batches(stats, merge)
     return LiveTable(start(spark, writer, folder, every), lambda: board.read().where("total > 0"))
 
 
-def _leads(stats: DataFrame) -> DataFrame:
-    return impact_counts(team_leaders(latest_lines(stats)))
+def _leads(lines: DataFrame) -> DataFrame:
+    return impact_counts(team_leaders(lines.withColumnRenamed("game_id", "match_id")))

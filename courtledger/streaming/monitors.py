@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from courtledger.functions.arithmetic import seconds_between, utc_hour
 from courtledger.schemas import BIGINT, FINAL, SIDES, STRING, TIMESTAMP, struct_of
-from courtledger.sinks.keyed_table import KeyedTable, Layout
+from courtledger.sinks.keyed_table import KeyedTable
 from courtledger.sources.responses import HTTP_OK, HTTP_TOO_MANY_REQUESTS, open_envelopes
 from courtledger.streaming.live import LiveTable, in_batches, start
 from courtledger.streaming.tally import Tally
+from courtledger.workspace import spool
 
 _HOUR_AND_ENDPOINT = struct_of(hour_start=TIMESTAMP, endpoint=STRING)
-_BY_THIRTY_DAYS = Layout(span=30 * 24 * 3600)
 _LAGS = struct_of(
     game_id=BIGINT,
     team_id=BIGINT,
@@ -22,9 +22,7 @@ _LAGS = struct_of(
 )
 
 
-def follow_scores(
-    games: DataFrame, folder: str, every: str | None = None, layout: Layout = Layout()
-) -> LiveTable:
+def follow_scores(games: DataFrame, folder: str, every: str | None = None) -> LiveTable:
     """The newest state of every game, and when it was first seen as final."""
     state = F.struct(
         "status",
@@ -40,7 +38,7 @@ def follow_scores(
         )
         .select("game_id", "state.*", "first_final_at")
     )
-    table = KeyedTable(games.sparkSession, folder, scoreboard.schema, ["game_id"], layout)
+    table = KeyedTable(games.sparkSession, folder, scoreboard.schema, ["game_id"])
     writer = in_batches(scoreboard, lambda changed, _: table.upsert(changed)).outputMode("update")
     return LiveTable(start(table.spark, writer, folder, every), table.read)
 
@@ -58,7 +56,7 @@ def follow_responses(
         "records": F.sum(F.coalesce("records", F.lit(0))),
     }
     spark = responses.sparkSession
-    health = Tally(spark, folder, _HOUR_AND_ENDPOINT, list(counts), _BY_THIRTY_DAYS)
+    health = Tally(spark, folder, _HOUR_AND_ENDPOINT, list(counts))
 
     def add(batch: DataFrame, batch_id: int) -> None:
         # Counting comes before the join, so that a call with very many answers is one row in it.
@@ -77,8 +75,7 @@ def _first_and_last(times: DataFrame) -> DataFrame:
     )
 
 
-def _lags(times: DataFrame) -> DataFrame:
-    spans = _first_and_last(times)
+def _lags(spans: DataFrame) -> DataFrame:
     finals = spans.where(F.isnull("team_id")).select("game_id", F.col("first_at").alias("final_at"))
     return (
         spans.where(F.isnotnull("team_id"))
@@ -89,11 +86,7 @@ def _lags(times: DataFrame) -> DataFrame:
 
 
 def follow_box_score_lag(
-    games: DataFrame,
-    stats: DataFrame,
-    folder: str,
-    every: str | None = None,
-    layout: Layout = Layout(),
+    games: DataFrame, stats: DataFrame, folder: str, every: str | None = None
 ) -> LiveTable:
     """How long after a game's first final score each team's lines came, whichever stream leads.
 
@@ -105,13 +98,14 @@ def follow_box_score_lag(
         games.where(F.col("status") == FINAL).select("game_id", *fetch), allowMissingColumns=True
     )
     spark = fetches.sparkSession
-    times = KeyedTable(spark, f"{folder}/times", fetches.schema, ["game_id"], layout)
-    lags = KeyedTable(spark, f"{folder}/lags", _LAGS, ["game_id"], layout)
+    times = KeyedTable(spark, f"{folder}/times", fetches.schema, ["game_id"])
+    lags = KeyedTable(spark, f"{folder}/lags", _LAGS, ["game_id"])
 
     def merge(batch: DataFrame, _: int) -> None:
         touched = times.touch(batch.select("game_id"))
-        times.append(_first_and_last(batch))
-        lags.replace(touched, _lags(times.lookup(touched)))
+        spans = spool(_first_and_last(times.lookup(touched).unionByName(batch)))
+        times.replace(touched, spans)
+        lags.replace(touched, _lags(spans))
 
     writer = in_batches(fetches, merge)
     return LiveTable(start(spark, writer, folder, every), lags.read)

@@ -7,11 +7,15 @@ Each takes in the table files that `output` has not seen yet and returns the sto
 from pyspark.sql import DataFrame, SparkSession
 
 from courtledger.jobs.upkeep import ResultStore
+from courtledger.session import parses_json
 from courtledger.sources.deliveries import game_deliveries, stat_deliveries
 from courtledger.sources.feed import Feed
 from courtledger.streaming import intake, leaderboard, monitors, results
 from courtledger.workspace import output_folder
 
+# The table of landing files keeps a second write to a path below a folder of one of these names.
+REFETCH_FOLDERS = ("refetch", "retry")
+
 
 def _games(feed: Feed) -> DataFrame:
     return game_deliveries(feed.stream("games"))
@@ -21,6 +25,7 @@ def _stats(feed: Feed) -> DataFrame:
     return stat_deliveries(feed.stream("player_stats"))
 
 
+@parses_json
 def stream_landing_intake(
     spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
@@ -30,6 +35,7 @@ def stream_landing_intake(
     return records.select("file_path", "record_number", "kind", "record_id", "game_id")
 
 
+@parses_json
 def stream_landing_results(
     spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
@@ -38,6 +44,16 @@ def stream_landing_results(
     return results.follow_files(feed.stream("landing_files"), feed.targets(), store, every).drain()
 
 
+@parses_json
+def stream_landing_overwrites(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Keep the match results current as files are overwritten, withdrawing what they lose."""
+    feed, store = Feed(spark, data_dir), ResultStore(spark, output_folder(spark, output))
+    files = feed.stream("landing_files")
+    return results.follow_files(files, feed.targets(), store, every, REFETCH_FOLDERS).drain()
+
+
 def stream_match_box(
     spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
@@ -70,6 +86,7 @@ def stream_scoreboard(
     return monitors.follow_scores(games, output_folder(spark, output), every).drain()
 
 
+@parses_json
 def stream_response_health(
     spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:

@@ -1,10 +1,16 @@
 """Streams that keep the match results current. A batch recomputes only the games it touches."""
 
-from pyspark.sql import DataFrame
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from courtledger.jobs.upkeep import ResultStore, as_increment
+from courtledger.operators.groups import join_back, matching
+from courtledger.sinks.keyed_table import KeyedTable
 from courtledger.sources import landing
-from courtledger.sources.deliveries import split_records, type_records
+from courtledger.sources.deliveries import split_records
 from courtledger.streaming.live import LiveTable, in_batches, start
 from courtledger.workspace import spool
 
@@ -22,15 +28,60 @@ def follow_tables(
 
 
 def follow_files(
-    files: DataFrame, targets: DataFrame, store: ResultStore, every: str | None = None
+    files: DataFrame,
+    targets: DataFrame,
+    store: ResultStore,
+    every: str | None = None,
+    refetch_folders: Sequence[str] = (),
 ) -> LiveTable:
-    """Merge a stream of landed files into `store`; invalid ones go to its folder `quarantine`."""
+    """Merge a stream of landed files into `store`; invalid ones go to its folder `quarantine`.
+
+    The latest valid write to a path replaces the earlier ones whole, so the records that it lacks
+    are withdrawn. A file below any of the `refetch_folders` is a write to its path without them.
+    """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         entries = spool(batch)
         quarantine = f"{store.folder}/quarantine/batch={batch_id}"
         landing.invalid_files(entries).write.parquet(quarantine, mode="overwrite")
-        store.merge(as_increment(*split_records(landing.only_records(entries))), targets)
 
-    writer = in_batches(type_records(landing.landed_entries(files)), merge)
+        writes = entries.where(F.isnull("reason")).select("source", "write").distinct()
+        records = split_records(landing.only_records(entries), "source", "write")
+        increment = as_increment(*records, "source", "write")
+        accepted, replaced = _current_writes(store, writes, increment)
+        store.merge(accepted, targets, withdrawn=replaced)
+
+    entries = landing.typed_entries(files).withColumns(
+        {"source": _without(refetch_folders), "write": F.struct("modified_at", "file_path")}
+    )
+    writer = in_batches(entries, merge)
     return LiveTable(start(store.spark, writer, store.folder, every), store.read)
+
+
+def _without(folders: Sequence[str]) -> Column:
+    if not folders:
+        return F.col("file_path")
+    return F.regexp_replace("file_path", f"(?<![^/])({'|'.join(map(re.escape, folders))})/", "")
+
+
+def _current_writes(
+    store: ResultStore, writes: DataFrame, increment: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The deliveries of the `writes` that are their path's latest, and what these replace.
+
+    `store/files` has each path's latest write and every game that the path ever held. A write that
+    equals the stored one is taken again, so a batch that stopped halfway can be repeated.
+    """
+    held = increment.select("source", "write", "game_id")
+    files = KeyedTable(store.spark, f"{store.folder}/files", held.schema, ["source"])
+    paths = files.touch(writes.select("source"))
+    stored = spool(files.lookup(paths))
+    known = writes.union(stored.drop("game_id"))
+    current = spool(matching(known.groupBy("source").agg(F.max("write").alias("write")), writes))
+
+    accepted = matching(increment, current)
+    replaced = matching(stored, current.select("source")).drop("write")
+    games = replaced.union(accepted.select("source", "game_id")).distinct()
+    rewritten = files.touch(current.select("source"))
+    files.replace(rewritten, join_back(current, games, ["source"], "left"))
+    return accepted.drop("write"), replaced

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from courtledger.schemas import BIGINT, struct_of
-from courtledger.sinks.keyed_table import KeyedTable, Layout
-from courtledger.workspace import materialize
+from courtledger.sinks.keyed_table import KeyedTable
+from courtledger.workspace import spool
 
 _BATCH = "batch_id"
 
@@ -20,16 +20,9 @@ class Tally:
     leaves alone the rows that already have it.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        key: StructType,
-        counts: Sequence[str],
-        layout: Layout,
-    ):
+    def __init__(self, spark: SparkSession, folder: str, key: StructType, counts: Sequence[str]):
         schema = StructType([*key, *struct_of(**dict.fromkeys([*counts, _BATCH], BIGINT))])
-        self._table = KeyedTable(spark, folder, schema, key.fieldNames(), layout)
+        self._table = KeyedTable(spark, folder, schema, key.fieldNames())
         self._counts = counts
 
     def read(self) -> DataFrame:
@@ -38,9 +31,9 @@ class Tally:
 
     def add(self, changes: DataFrame, batch_id: int) -> None:
         """Add one batch's `changes`, which may be negative and may name a key several times."""
-        key, changes = self._table.key, materialize(changes)
+        key, changes = self._table.key, spool(changes)
         touched = self._table.touch(changes.select(*key))
-        stored = self._table.lookup(touched)
+        stored = spool(self._table.lookup(touched))
         outstanding = changes.join(stored.where(F.col(_BATCH) == batch_id), key, "left_anti")
         totals = (
             outstanding.unionByName(stored.drop(_BATCH))

@@ -39,11 +39,21 @@ def test_watch_takes_in_the_new_files_of_each_run(spark, tmp_path):
     assert_same_rows(ResultStore(spark, f"{tmp_path}/store").read(), [RESULT])
 
 
-def test_season_takes_its_targets_from_a_table(spark, messy, tmp_path):
+def test_watch_takes_in_an_overwritten_file_and_quarantines_an_empty_one(spark, tmp_path):
+    corrected = {"games/Owls_games.json": [[game_record(1, score=(99, 90))]], "_E_stats.json": ""}
+    for files in (STAT_FILE | GAME_FILE, corrected, {}):
+        main(["watch", write_files(tmp_path / "landing", files), f"{tmp_path}/store", *OWLS])
+    assert_same_rows(ResultStore(spark, f"{tmp_path}/store").read().select("game_points"), [(99,)])
+    quarantine = spark.read.parquet(f"{tmp_path}/store/quarantine")
+    assert_same_rows(quarantine.select("file_path", "reason"), [("_E_stats.json", "malformed")])
+
+
+def test_season_takes_its_targets_from_a_table_and_load_takes_its_landing(spark, messy, tmp_path):
     targets = f"{messy.folder}/target_teams.parquet"
     main(["season", messy.folder, "2023", str(tmp_path), "--targets", targets])
-    stored = spark.read.parquet(f"{tmp_path}/results")
-    assert_matches_sql(stored, sql_of("season_results_job"), messy.folder)
+    main(["load", f"{tmp_path}/landing", f"{tmp_path}/again", "--targets", targets, "--strict"])
+    for results in (f"{tmp_path}/results", f"{tmp_path}/again/results"):
+        assert_matches_sql(spark.read.parquet(results), sql_of("season_results_job"), messy.folder)
 
 
 def test_a_query_is_saved_to_a_new_folder_only(spark, messy, tmp_path):

@@ -1,16 +1,21 @@
 """Round trips through every sink, and what is left after a second or an interrupted write."""
 
 import csv
+import json
 from dataclasses import replace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
+from courtledger import filesystem
+from courtledger.cli import main
 from courtledger.schemas import BIGINT, MATCH_RESULTS, STRING, struct_of
 from courtledger.sinks import keyed_table
 from courtledger.sinks.database import SETTINGS_PREFIX, Database, load_results, read_results
-from courtledger.sinks.keyed_table import KeyedTable, Layout
+from courtledger.sinks.keyed_table import KeyedTable
 from courtledger.sinks.results_csv import read_csv, write_csv
-from tests.comparing import assert_same_rows
+from courtledger.sinks.team_landing import write_landing
+from tests.comparing import assert_same_rows, physical_plan
 from tests.feeds import data_files
 
 AWKWARD_NAMES = [
@@ -92,36 +97,94 @@ def test_the_connection_comes_from_settings_and_hides_its_password(spark):
     assert "pw1" not in repr(database)
 
 
+def test_a_load_that_fails_keeps_the_old_rows(spark, tmp_path, caplog):
+    database = Database.embedded(spark, str(tmp_path / "database"))
+    assert "embedded database" in caplog.text
+    old = spark.createDataFrame([(7, *BLANK_ROW[1:])], MATCH_RESULTS)
+    narrow = replace(database, options={"createTableColumnTypes": "match_id INT"})
+    load_results(old, narrow)
+    too_wide = spark.createDataFrame([BLANK_ROW], MATCH_RESULTS)
+    # The first fails while the tasks insert, and the second while the rows are exchanged.
+    for target in (narrow, replace(database, options={"truncate": "true"})):
+        with pytest.raises(Py4JJavaError, match="outside the range"):
+            load_results(too_wide, target)
+        assert_same_rows(read_results(spark, database), old)
+
+    load_results(too_wide, database)
+    assert_same_rows(read_results(spark, database), too_wide)
+    listing = replace(database, table="SYS.SYSTABLES").jdbc_options()
+    assert spark.read.load(format="jdbc", **listing).where("TABLETYPE = 'T'").count() == 1
+
+
+def test_an_embedded_database_needs_a_local_folder(spark, monkeypatch):
+    monkeypatch.setattr(filesystem, "qualified", lambda _, path: path)
+    with pytest.raises(ValueError, match="all executors reach"):
+        Database.embedded(spark, "hdfs://cluster/out")
+
+
+def test_a_busy_team_is_landed_in_parts_and_a_rerun_leaves_none_of_them_behind(spark, tmp_path):
+    def land(**records_by_team):
+        owners = [("stats", int(team[1:])) for team in records_by_team]
+        rows = [
+            (*owner, json.dumps({"id": number}))
+            for owner, records in zip(owners, records_by_team.values())
+            for number in range(records)
+        ]
+        columns = "endpoint string, team_id bigint"
+        records = spark.createDataFrame(rows, f"{columns}, record string")
+        write_landing(records, spark.createDataFrame(owners, columns), str(tmp_path), 20)
+        return {file.name: len(json.loads(file.read_text())) for file in tmp_path.glob("stats/*")}
+
+    first = land(t1=50, t2=3, t3=4)
+    parts = [first.pop(f"1{part}_stats.json") for part in ("", ".1", ".2")]
+    assert sum(parts) == 50 and all(parts) and first == {"2_stats.json": 3, "3_stats.json": 4}
+    second = land(t1=5, t2=0)
+    assert {name: records for name, records in second.items() if records} == {
+        "1_stats.json": 5,
+        "3_stats.json": 4,
+    }
+
+
 @pytest.fixture
 def table(spark, tmp_path):
-    schema = struct_of(id=BIGINT, value=STRING)
-    table = KeyedTable(spark, str(tmp_path), schema, ["id"], Layout(buckets=3, span=10))
+    table = KeyedTable(spark, str(tmp_path), struct_of(id=BIGINT, value=STRING), ["id"])
     rows = [(1, "a"), (1, "b"), (2, "c"), (11, "d"), (21, "e")]
-    table.append(spark.createDataFrame(rows, schema))
+    table.upsert(spark.createDataFrame(rows, table.schema))
     return table
 
 
-def test_replacing_keys_rewrites_only_their_buckets(spark, table, tmp_path):
-    untouched = data_files(tmp_path / "rows/bucket=2")
+def test_replacing_keys_changes_no_file_and_compacting_changes_no_row(spark, table, tmp_path):
+    earlier = data_files(tmp_path)
     touched = table.touch(spark.createDataFrame([(1,), (3,), (11,), (None,)], "id bigint"))
     table.replace(touched, spark.createDataFrame([(1, "new"), (3, "added")], table.schema))
-    assert_same_rows(table.read(), [(1, "new"), (2, "c"), (3, "added"), (21, "e")])
-    assert data_files(tmp_path / "rows/bucket=2") == untouched
+    expected = [(1, "new"), (2, "c"), (3, "added"), (21, "e")]
+    assert_same_rows(table.read(), expected)
+    assert_same_rows(table.lookup(touched), [(1, "new"), (3, "added")])
+    assert "In(id" in physical_plan(table.lookup(touched))
+    assert data_files(tmp_path) > earlier
+
+    main(["compact", str(tmp_path)])
+    assert_same_rows(table.read(), expected)
+    assert "Join" not in physical_plan(table.read())
 
 
-def test_a_table_cannot_be_opened_with_another_layout(table):
-    with pytest.raises(ValueError, match="layout"):
-        replace(table, layout=Layout(buckets=4, span=10))
+def test_many_small_updates_are_merged_and_keep_their_deletions(spark, table, monkeypatch):
+    monkeypatch.setattr(keyed_table, "_MAX_DELTAS", 2)
+    bulk = set(table.read().inputFiles())
+    table.replace(table.touch(spark.range(1, 3)), table.read().limit(0))
+    table.upsert(spark.createDataFrame([(2, "back")], table.schema))
+    assert_same_rows(table.read(), [(2, "back"), (11, "d"), (21, "e")])
+    assert len(set(table.read().inputFiles()) - bulk) == 1
 
 
-def test_an_update_that_stops_in_the_middle_of_the_swap_loses_nothing(spark, table, monkeypatch):
-    def lose_the_bucket(rows, path, column, _):
-        rows.drop(column).limit(0).write.parquet(f"{path}/{column}=0", mode="overwrite")
+def test_an_update_that_stops_before_its_commit_is_not_seen(spark, table, monkeypatch):
+    def stop(*_):
         raise InterruptedError
 
-    update = spark.createDataFrame([(1, "new")], table.schema)
+    before, update = table.read().collect(), spark.createDataFrame([(1, "new")], table.schema)
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(keyed_table, "replace_partitions", lose_the_bucket)
+        patched.setattr(filesystem, "write_note", stop)
         table.upsert(update)
+    assert_same_rows(table.read(), before)
     table.upsert(update)
     assert_same_rows(table.read(), [(1, "new"), (2, "c"), (11, "d"), (21, "e")])

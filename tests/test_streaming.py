@@ -10,12 +10,23 @@ from courtledger.sources.deliveries import game_deliveries
 from courtledger.streaming.monitors import follow_scores
 from courtledger.streaming.queries import (
     stream_landing_intake,
+    stream_landing_overwrites,
     stream_landing_results,
     stream_player_impact,
 )
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.concurrently import start_selected
-from tests.feeds import TEAM_NAMES, at, deliver, game, landed, line, target_rows
+from tests.feeds import (
+    TEAM_NAMES,
+    at,
+    deliver,
+    game,
+    game_record,
+    landed,
+    line,
+    stat_record,
+    target_rows,
+)
 from tests.messy_feed import MessyFeed
 from tests.statements import sql_of
 
@@ -86,8 +97,30 @@ def test_invalid_files_go_to_quarantine_and_records_stay_whole(spark, feed_of, t
     stream_landing_intake(spark, feed, f"{tmp_path}/intake")
     assert_same_rows(
         spark.read.parquet(f"{tmp_path}/intake/rows").select("outcome", "record", "body"),
-        [("clean", '{"extra":[null],"id":1}', None), ("quarantine", None, "[[{")],
+        [("clean", '{"id": 1,"extra": [null]}', None), ("quarantine", None, "[[{")],
     )
     stream_landing_results(spark, feed, f"{tmp_path}/store")
     quarantine = spark.read.parquet(f"{tmp_path}/store/quarantine")
     assert_same_rows(quarantine.select("file_path", "body"), [("A_games.json", "[[{")])
+
+
+def test_an_overwritten_file_withdraws_its_records_and_older_copies_count_again(
+    spark, feed_of, tmp_path
+):
+    def totals_after(*files):
+        deliver(feed, landing_files=files)
+        return stream_landing_overwrites(spark, feed, str(tmp_path)).select("match_id", "total_pts")
+
+    feed = feed_of(target_teams=target_rows(TEAM_NAMES[1])).folder
+    first = totals_after(
+        landed("A_games.json", [game_record(1), game_record(2)], hours=1),
+        landed("A_stats.json", [stat_record(1, 1, "Ann", 30), stat_record(2, 1, "Bo", 8)], hours=2),
+        landed("B_stats.json", [stat_record(1, 1, "Ann", 20)], hours=1),
+    )
+    assert_same_rows(first, [(1, 30), (2, 8)])
+    second = totals_after(
+        landed("refetch/retry/A_stats.json", [], hours=3),
+        landed("retry/B_stats.json", [stat_record(1, 1, "Ann", 5)], hours=0),
+        landed("refetch/A_games.json", "", hours=9),
+    )
+    assert_same_rows(second, [(1, 20)])
