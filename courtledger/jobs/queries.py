@@ -15,16 +15,19 @@ from courtledger.jobs.landing import flatten_files, results_from_files
 from courtledger.jobs.publishing import Outputs, build_dashboard, publish
 from courtledger.jobs.season import land_games, land_stats, run_season
 from courtledger.jobs.upkeep import ResultStore, SeasonStore, as_increment
+from courtledger.plans.history import results_history
 from courtledger.plans.queries import PUBLISHED_AT, SEASON, match_box
 from courtledger.plans.results import fetched_between
 from courtledger.plans.selection import own_stats, season_games
 from courtledger.plans.targets import known_targets, resolve_targets
 from courtledger.schemas import METRICS
+from courtledger.session import parses_json
 from courtledger.sinks.database import Database, read_results
 from courtledger.sinks.parquet import write_table
 from courtledger.sinks.results_csv import read_csv, write_csv
 from courtledger.sources.deliveries import TEAM_IN_GAME
 from courtledger.sources.feed import Feed
+from courtledger.sources.folder import read_folder
 from courtledger.sources.landing import game_records, stat_records
 from courtledger.workspace import output_folder, spool
 
@@ -41,7 +44,7 @@ def season_team_games(
     """Land each target team's games of one season as JSON, and read them back."""
     feed = Feed(spark, data_dir)
     teams = _target_teams(feed)
-    selected = season_games(feed.table("games"), teams, season)
+    selected = spool(season_games(feed.table("games"), teams, season))
     landed = land_games(selected, teams, output_folder(spark, output))
     return (
         landed.withColumnRenamed("id", "game_id")
@@ -56,7 +59,7 @@ def stats_for_games(
     """Land each target team's own stat lines of one season as JSON, and read them back."""
     feed = Feed(spark, data_dir)
     teams = _target_teams(feed)
-    team_games = season_games(feed.table("games"), teams, season)
+    team_games = spool(season_games(feed.table("games"), teams, season).select("id", "team_id"))
     selected = own_stats(feed.table("player_stats"), team_games)
     return land_stats(selected, teams, output_folder(spark, output)).select(
         F.col("id").alias("stat_id"), F.col("game_id").alias("match_id"), "team_id", *METRICS
@@ -76,6 +79,7 @@ def season_results_job(
     return run_season(feed, season, feed.targets(), f"{folder}/landing", outputs, strict)
 
 
+@parses_json
 def responses_landing_job(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -85,6 +89,7 @@ def responses_landing_job(
     return land_responses(requests, responses, output_folder(spark, output))
 
 
+@parses_json
 def responses_results_job(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -95,6 +100,19 @@ def responses_results_job(
     return results_from_responses(requests, responses, feed.targets(), outputs, f"{folder}/reports")
 
 
+@parses_json
+def landing_handover_job(
+    spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Land each team's response pages as JSON files, and publish the results from those files."""
+    folder, targets = output_folder(spark, output), Feed(spark, data_dir).targets()
+    responses_landing_job(spark, data_dir, f"{folder}/landing")
+    files = read_folder(spark, f"{folder}/landing/records")
+    outputs = Outputs.under(folder, Database.from_settings(spark))
+    return results_from_files(files, targets, outputs, f"{folder}/quarantine", strict)
+
+
+@parses_json
 def flatten_folder_job(
     spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
 ) -> DataFrame:
@@ -103,18 +121,21 @@ def flatten_folder_job(
     return flatten_files(files, output_folder(spark, output), strict)
 
 
+@parses_json
 def landed_games(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the paged game files into a table with one typed row per record."""
     files = Feed(spark, data_dir).table("landing_files")
     return write_table(game_records(files), f"{output_folder(spark, output)}/game_records")
 
 
+@parses_json
 def landed_stat_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the paged stat files into a table with one typed row per player line."""
     files = Feed(spark, data_dir).table("landing_files")
     return write_table(stat_records(files), f"{output_folder(spark, output)}/stat_records")
 
 
+@parses_json
 def landing_results_job(
     spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
 ) -> DataFrame:
@@ -166,6 +187,13 @@ def results_upsert(
     return store.read()
 
 
+def results_history_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store every state that the match results ever had, with the period in which it held."""
+    feed = Feed(spark, data_dir)
+    history = results_history(feed.games(), feed.stats(), feed.targets())
+    return write_table(history, f"{output_folder(spark, output)}/results_history")
+
+
 def season_backfill(
     spark: SparkSession,
     data_dir: str,

@@ -6,7 +6,8 @@ WITH fields AS (
             if(json_type(field) IN ('BIGINT', 'UBIGINT'), try_cast(field AS BIGINT), NULL)
             FOR field IN json_extract(record, [
                 'id', 'season', '/home_team/id', '/visitor_team/id', 'home_team_score',
-                'visitor_team_score', '/game/id', '/team/id', 'pts', 'reb', 'ast', 'blk'
+                'visitor_team_score', '/game/id', '/team/id', 'pts', 'reb', 'ast', 'blk',
+                '/player/id'
             ])
         ] AS numbers,
         [
@@ -32,6 +33,7 @@ SELECT
     numbers[10] AS reb,
     numbers[11] AS ast,
     numbers[12] AS blk,
+    numbers[13] AS player_id,
     try_cast(regexp_extract(texts[1], '^\d{4}-\d{2}-\d{2}\z') AS DATE) AS game_date,
     texts[2] AS status,
     {'full_name': texts[3]} AS home_team,

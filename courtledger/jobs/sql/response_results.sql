@@ -1,15 +1,2 @@
-WITH elements AS (
-    SELECT
-        endpoint AS kind,
-        response_id,
-        unnest(data) AS record,
-        generate_subscripts(data, 1) AS place
-    FROM (${visited_pages})
-    JOIN api_requests USING (request_id)
-),
-records AS (
-    SELECT kind, record, (response_id, place) AS version
-    FROM elements
-    WHERE json_type(record) = 'OBJECT'
-)
+WITH records AS (${response_records})
 FROM (${record_results})

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtledger.models import anomalies, forecasts, margins, profiles, ratings
+from courtledger.models import anomalies, forecasts, margins, plus_minus, profiles, ratings
 from courtledger.reports.queries import matchup_box
 from courtledger.sources.feed import Feed
 
@@ -24,6 +24,12 @@ def schedule_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.schedule_groups(Feed(spark, data_dir).games())
 
 
+def player_adjusted_plus_minus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's rating per season, by the margin they add given teammates and opponents."""
+    feed = Feed(spark, data_dir)
+    return plus_minus.adjusted_plus_minus(feed.games(), feed.stats())
+
+
 def similar_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every player, the five with the most similar per-game production."""
     return profiles.most_similar(profiles.player_profiles(Feed(spark, data_dir).stats()))

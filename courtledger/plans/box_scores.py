@@ -5,6 +5,8 @@ groups ahead of the shuffle, so neither a flood of copies nor an oversized game
 Deliveries that are already gathered by game and team are not shuffled again.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,11 +33,15 @@ def target_lines(stats: DataFrame, targets: DataFrame) -> DataFrame:
     return latest_lines(only_targets(stats, targets))
 
 
-def _best(metric: str) -> Column:
-    """Aggregate: the `player` with the highest non-null value, the smallest name among equals."""
+def standing_in(metric: str) -> Column:
+    """Least for the `player` with the highest non-null value, the smallest name among equals."""
     # The complement reverses the order of whole numbers and, unlike negation, cannot overflow.
     ranking = F.struct(F.bitwise_not(metric).alias("reversed"), "player")
-    return F.min(F.when(F.col(metric).isNotNull(), ranking))
+    return F.when(F.col(metric).isNotNull(), ranking)
+
+
+def _best(metric: str) -> Column:
+    return F.min(standing_in(metric))
 
 
 def box_scores(lines: DataFrame) -> DataFrame:
@@ -49,9 +55,14 @@ def box_scores(lines: DataFrame) -> DataFrame:
         *[_best(metric).alias(leader) for metric, leader in LEADERS.items()],
         F.count("*").alias("line_count"),
     )
+    return name_leaders(per_name, TEAM_GAME)
+
+
+def name_leaders(per_name: DataFrame, team: Sequence[str]) -> DataFrame:
+    """Turn each best standing into its player, if it is the best under any name of the `team`."""
 
     def if_team_best(best: Column) -> Column:
-        under_any_name = F.min(best["reversed"]).over(Window.partitionBy(*TEAM_GAME))
+        under_any_name = F.min(best["reversed"]).over(Window.partitionBy(*team))
         return F.when(best["reversed"] == under_any_name, best["player"])
 
     return per_name.withColumns({name: if_team_best(F.col(name)) for name in LEADERS.values()})

@@ -6,15 +6,20 @@ A check that keeps a quarantine writes it below `output`, by default a new scrat
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtledger.jobs.extraction import response_records
 from courtledger.plans.queries import match_box
 from courtledger.quality import extraction, history, landing, reconciliation, targets, validation
+from courtledger.quality.feed import disagreements
+from courtledger.session import parses_json
 from courtledger.sinks.parquet import write_checked
-from courtledger.sources.deliveries import TEAM_IN_GAME
+from courtledger.sources.deliveries import TEAM_IN_GAME, split_records
 from courtledger.sources.feed import Feed
+from courtledger.sources.landing import only_records, typed_entries
 from courtledger.sources.responses import good_pages, visited_pages
-from courtledger.workspace import materialize, output_folder
+from courtledger.workspace import materialize, output_folder, spool
 
 
+@parses_json
 def response_page_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Whether each response holds data and where it points next; faulty ones go to quarantine."""
     audit = extraction.audit_pages(Feed(spark, data_dir).table("api_responses"))
@@ -23,6 +28,7 @@ def response_page_audit(spark: SparkSession, data_dir: str, output: str | None =
     return stored.select("response_id", "request_id", "verdict", "records", "next_cursor")
 
 
+@parses_json
 def cursor_walk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each call's chain of pages is complete, and where to resume if it is not."""
     feed = Feed(spark, data_dir)
@@ -30,12 +36,14 @@ def cursor_walk(spark: SparkSession, data_dir: str) -> DataFrame:
     return extraction.call_endings(feed.table("api_requests"), visited)
 
 
+@parses_json
 def request_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many stat records came back for each team and game that was asked for."""
     feed = Feed(spark, data_dir)
-    return extraction.game_coverage(feed.table("api_requests"), feed.table("api_responses"))
+    return spool(extraction.game_coverage(feed.table("api_requests"), feed.table("api_responses")))
 
 
+@parses_json
 def landing_quarantine(
     spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
 ) -> DataFrame:
@@ -45,9 +53,20 @@ def landing_quarantine(
     return stored.select("file_path", "reason", "records", "strays")
 
 
+@parses_json
 def landing_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields the landed records have, with which JSON types, and how often."""
-    return landing.field_profile(Feed(spark, data_dir).table("landing_files"))
+    return spool(landing.field_profile(Feed(spark, data_dir).table("landing_files")))
+
+
+@parses_json
+def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which landed or received records the typed tables lack, and which of their numbers differ."""
+    feed = Feed(spark, data_dir)
+    landed = spool(only_records(typed_entries(feed.table("landing_files"))))
+    received = response_records(feed.table("api_requests"), feed.table("api_responses"))
+    collected = {"landing": split_records(landed), "responses": split_records(received)}
+    return disagreements(collected, (feed.games(), feed.stats()))
 
 
 def game_validation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ WITHOUT_SQL = {
     "approx_points_quartiles",
     "home_win_forecast",
     "margin_factors",
+    "player_adjusted_plus_minus",
     "player_points_forecast",
     "player_role_clusters",
     "similar_players",
@@ -19,17 +20,20 @@ WITHOUT_SQL = {
 _NAMED_OTHERWISE = {
     "dashboard_job": "dashboard_figures",
     "flatten_folder_job": "flattened_counts",
+    "landing_handover_job": "response_results",
     "landing_quarantine": "faulty_files",
     "landing_results_job": "landing_results",
     "responses_landing_job": "landing_manifest",
     "responses_results_job": "response_results",
     "results_csv_export": "csv_results",
     "results_database_load": "match_box",
+    "results_history_job": "result_periods",
     "results_upsert": "match_box",
     "season_backfill": "backfilled_results",
     "season_results_job": "season_results",
     "stream_box_score_lag": "box_score_lag",
     "stream_landing_intake": "landed_record_ids",
+    "stream_landing_overwrites": "overwritten_results",
     "stream_landing_results": "landing_results",
     "stream_match_box": "match_box",
     "stream_player_impact": "lead_counts",

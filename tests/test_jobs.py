@@ -9,11 +9,13 @@ from courtledger.jobs import season
 from courtledger.jobs.publishing import PANELS, Outputs
 from courtledger.jobs.queries import dashboard_job
 from courtledger.jobs.upkeep import ResultStore, SeasonStore, as_increment
+from courtledger.plans.history import results_as_of, results_history
 from courtledger.quality.queries import game_validation, results_column_fit, stat_line_validation
 from courtledger.sinks.database import Database, read_results
-from courtledger.sinks.keyed_table import KeyedTable, Layout
+from courtledger.sinks.keyed_table import KeyedTable
 from courtledger.sinks.results_csv import read_csv
 from courtledger.sources.feed import Feed
+from courtledger.workspace import spool
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.feeds import TEAM_NAMES, at, data_files, game, line, named, target_rows, team_rows
 from tests.statements import sql_of
@@ -77,25 +79,59 @@ def test_landed_instants_do_not_depend_on_the_time_zone(spark, feed_of, tmp_path
 def test_merging_inserts_updates_and_deletes_and_spares_other_games(
     spark, deliveries, tmp_path, monkeypatch
 ):
-    store = ResultStore(spark, str(tmp_path), Layout(buckets=8, span=1))
+    store = ResultStore(spark, str(tmp_path))
 
     def merge(games, stats, targets):
         store.merge(as_increment(games, stats), targets)
 
     merge(*deliveries(map(game, (1, 2, 3)), [line(n, 1, "Ann", 10) for n in (1, 2, 3, 4)]))
-    untouched = data_files(tmp_path / "results/rows/bucket=3")
+    first = data_files(tmp_path / "results")
 
     increment = deliveries(
         [game(2, home_team=named("Renamed"), fetched_at=at(1)), game(4)],
         [line(1, 1, "Bo", 5), line(1, 1, "Ann", 99, fetched_at=at(-1))],
     )
+    steps = iter([KeyedTable.replace, stop])
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(KeyedTable, "replace", stop)
+        patched.setattr(KeyedTable, "replace", lambda *update: next(steps)(*update))
         merge(*increment)
+    written = []
     for _ in range(2):
         merge(*increment)
         assert_same_rows(store.read().select("match_id", "total_pts"), [(1, 15), (3, 10), (4, 10)])
-    assert untouched and data_files(tmp_path / "results/rows/bucket=3") == untouched
+        written.append(data_files(tmp_path))
+    assert written[0] == written[1]
+    later = spark.read.parquet(*map(str, data_files(tmp_path / "results") - first))
+    assert_same_rows(later.select("match_id").distinct(), [(1,), (2,), (4,)])
+
+
+def test_an_increment_writes_as_much_to_a_large_store_as_to_a_small_one(
+    spark, deliveries, tmp_path
+):
+    def bytes_written(size):
+        folder = tmp_path / str(size)
+        lines = [line(number, 1, "Ann", number % 40) for number in range(size)]
+        late = [line(number, 1, "Bo", 3) for number in range(0, size, size // 100)]
+        games = map(game, range(size))
+        for *increment, targets in (deliveries(games, lines), deliveries(lines=late)):
+            before = data_files(folder)
+            ResultStore(spark, str(folder)).merge(as_increment(*increment), targets)
+        return sum(file.stat().st_size for file in data_files(folder) - before)
+
+    assert bytes_written(10_000) == pytest.approx(bytes_written(1000), rel=0.1)
+
+
+def test_the_history_gives_the_results_of_any_instant(spark, deliveries):
+    games = [game(1), game(1, fetched_at=at(1)), game(1, home_team=named("X"), fetched_at=at(6))]
+    points = {2: 10, 3: 10, 4: 12, 5: 10}
+    lines = [line(1, 1, "Ann", pts, fetched_at=at(hours)) for hours, pts in points.items()]
+    history = spool(results_history(*deliveries(games * 2, lines * 2)))
+    assert_same_rows(
+        history.selectExpr("total_pts", "hour(valid_from)", "hour(valid_to)"),
+        [(10, 2, 4), (12, 4, 5), (10, 5, 6)],
+    )
+    for hours, expected in {1: [], 2: [(10,)], 4: [(12,)], 5.5: [(10,)], 6: []}.items():
+        assert_same_rows(results_as_of(history, at(hours)).select("total_pts"), expected)
 
 
 def test_a_backfill_replaces_one_season_even_by_nothing(spark, deliveries, tmp_path):

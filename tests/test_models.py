@@ -7,8 +7,10 @@ import numpy as np
 import pytest
 
 from courtledger.models import queries
+from courtledger.models.forecasts import player_points
 from courtledger.models.margins import fit_margins
 from courtledger.models.profiles import MEANS
+from courtledger.operators.ridge import solve_ridge
 from courtledger.schemas import METRICS
 from courtledger.statements import statement
 from tests.comparing import assert_same_rows, run_sql
@@ -159,6 +161,42 @@ def test_points_are_forecast_better_than_by_their_mean(spark, sample):
     assert mean_error(found.predicted_pts.to_numpy()) <= 0.9 * mean_error(training_mean)
 
 
+@pytest.mark.parametrize(("factor", "shift"), [(1, 100), (10, 0)])
+def test_points_are_forecast_as_well_on_any_scale(sample, factor, shift):
+    lines = table_of("player_games", sample).dropna(subset=["pts", "season", "game_date"])
+    stats = sample.stats()
+    found = player_points(stats.withColumn("pts", factor * stats.pts + shift), 2023).toPandas()
+    training_mean = factor * lines.pts[lines.season < 2023].mean() + shift
+    errors = [np.abs(found.pts - guess).mean() for guess in (found.predicted_pts, training_mean)]
+    assert errors[0] <= 0.9 * errors[1]
+
+
+@pytest.mark.parametrize("feed", ["sample", "messy"])
+def test_plus_minus_is_the_ridge_regression_of_each_season(request, spark, feed):
+    feed, expected = request.getfixturevalue(feed), []
+    for season, lines in table_of("timed_lines", feed).groupby("season"):
+        shares = lines.pivot(index="game_id", columns="player_id", values="share")
+        design = np.column_stack([shares.fillna(0), np.ones(len(shares))])
+        normal = design.T @ design + np.diag([10] * shares.shape[1] + [0])
+        effects = np.linalg.solve(normal, design.T @ lines.groupby("game_id").home_margin.first())
+        rated = zip(shares.count().items(), (100 + effects).tolist())
+        expected += [(int(season), int(player), games, rating) for (player, games), rating in rated]
+    assert_same_rows(queries.player_adjusted_plus_minus(spark, feed.folder), expected)
+
+
+def test_a_ridge_regression_that_spans_several_blocks_has_the_same_solution(spark):
+    design = np.array([[1, 2, 0, 0], [1, -1, 3, 0], [1, 0, 1, 2], [1, 0, 0, -2]], float)
+    targets, penalties = np.array([3.0, -1, 4, 2]), np.array([0.0, 1, 1, 1])
+    terms = [
+        (7, int(row), int(at), *map(float, (design[row, at], targets[row], penalties[at])), 0)
+        for row, at in zip(*np.nonzero(design))
+    ]
+    columns = ["problem", "equation", "unknown", "weight", "target", "penalty", "neighborhood"]
+    solved = solve_ridge(spark.createDataFrame(terms, columns), block_terms=2)
+    expected = np.linalg.solve(design.T @ design + np.diag(penalties), design.T @ targets)
+    assert_same_rows(solved.select("unknown", "value"), enumerate(expected.tolist()))
+
+
 @pytest.mark.parametrize("forecast", [queries.home_win_forecast, queries.player_points_forecast])
 def test_no_forecast_sees_its_own_day_or_a_later_one(spark, feed_of, forecast):
     match_day = list(permutations(range(1, 4), 2))
@@ -200,3 +238,15 @@ def test_planted_feed_errors_are_ranked_first(spark, feed_of):
     assert len(ranking) == 3100 + len(planted)
     first = [row for row in ranking if row.place <= len(planted)]
     assert {row.stat_id: (row.suspect_field, row.delivered) for row in first} == planted
+
+
+def test_large_counts_are_judged_by_their_like_and_scores_are_not_rounded(spark, feed_of):
+    def shooting(made, points, **fields):
+        return line(1, 1, "Ann", points, fgm=made, fga=made, time_played=f"{made}:00", **fields)
+
+    usual = [shooting(made, 2 * made + extra) for made in (50, 5000) for extra in range(40)]
+    errors = [shooting(50, 6000, id=-1), shooting(50, 6001, id=-2)]
+    ranking = queries.stat_line_anomalies(spark, feed_of(player_stats=usual + errors).folder)
+    ranking = sorted(ranking.collect())
+    assert [(row.place, row.stat_id) for row in ranking[:2]] == [(1, -2), (2, -1)]
+    assert len({row.score for row in ranking}) > len({round(row.score, 2) for row in ranking})
