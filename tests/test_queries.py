@@ -1,27 +1,59 @@
 """Every query against its SQL: on the sample feed, on a feed full of odd rows, and on no rows."""
 
+from collections.abc import Callable, Iterator
+
 import pytest
+from pyspark.sql import DataFrame
 
 from courtledger.catalog import QUERIES
+from courtledger.workspace import spool
 from tests.comparing import assert_matches_sql, physical_plan
 from tests.concurrently import start_selected
 from tests.statements import WITHOUT_SQL, sql_of
 
 _UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+_ACTIONS = ("checkpoint", "collect", "count", "isEmpty", "toArrow")
+_AUDITED = "spark.courtledger.tests.auditPlans"
+
+
+def assert_scalable(rows: DataFrame) -> None:
+    plan = physical_plan(rows)
+    assert not [step for step in _UNSCALABLE_STEPS if step in plan]
 
 
 @pytest.fixture(scope="module")
-def query_checks(request, spark, samples, messy, feed_of):
+def audited_actions(spark) -> Iterator[None]:
+    """In a session that asks for it, check the plan of every frame that is computed or written."""
+
+    def audited(action: Callable) -> Callable:
+        def run(rows: DataFrame, *args, **options):
+            if rows.sparkSession.conf.get(_AUDITED, "false") == "true":
+                assert_scalable(rows)
+            return action(rows, *args, **options)
+
+        return run
+
+    frame = type(spark.range(0))
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(frame, "write", property(audited(frame.write.fget)))
+        for name in _ACTIONS:
+            patched.setattr(frame, name, audited(getattr(frame, name)))
+        yield
+
+
+@pytest.fixture(scope="module")
+def query_checks(request, spark, samples, messy, feed_of, audited_actions):
     folders = {"sample": str(samples / "sf0.001"), "messy": messy.folder, "empty": feed_of().folder}
 
     def check(name: str, feed: str) -> None:
-        result = QUERIES[name](spark.newSession(), folders[feed])
+        session = spark.newSession()
+        session.conf.set(_AUDITED, feed == "sample")
+        result = QUERIES[name](session, folders[feed])
         if name in WITHOUT_SQL:
             assert result.toArrow().num_rows or feed == "empty"
         else:
             assert_matches_sql(result, sql_of(name), folders[feed])
-        plan = physical_plan(result)
-        assert not [step for step in _UNSCALABLE_STEPS if step in plan]
+        assert_scalable(result)
 
     yield from start_selected(request, check)
 
@@ -30,3 +62,10 @@ def query_checks(request, spark, samples, messy, feed_of):
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_gives_the_stated_rows(request, query_checks, name, feed):
     query_checks[request.node].result()
+
+
+def test_the_audit_sees_the_steps_before_a_stored_copy(spark, audited_actions):
+    session = spark.newSession()
+    session.conf.set(_AUDITED, True)
+    with pytest.raises(AssertionError):
+        spool(session.range(2).crossJoin(session.range(2).toDF("other")))
