@@ -195,7 +195,9 @@ class _BlockParser(HTMLParser):
 
     def finish(self) -> Page:
         """End the page, and give each block the kinds of the elements around it."""
-        self.close()
+        # Closing would turn a tag or comment that the page breaks off in into text.
+        if not self.rawdata.startswith("<"):
+            self.close()
         self.unshown = 0
         self._end_block()
         page = self.page
