@@ -7,10 +7,3 @@ Unless an operator says otherwise, it takes documents with a `doc_id` and a `tex
 - turns an empty table into an empty result with the usual columns;
 - ignores all other columns, whatever their names. Filters pass them on untouched.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry the functions that they run, so the executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -23,5 +23,7 @@ WITH RECURSIVE words AS (
 )
 SELECT doc_id, len(shingles) AS n_shingles, component_id, component_size
 FROM sets JOIN (
-    SELECT doc_id, min(other) AS component_id, count(*) AS component_size FROM reached GROUP BY doc_id
+    SELECT doc_id, min(other) AS component_id, count(*) AS component_size
+    FROM reached
+    GROUP BY doc_id
 ) USING (doc_id)
