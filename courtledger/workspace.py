@@ -21,13 +21,13 @@ _spool_scope: ContextVar[ExitStack | None] = ContextVar("spool_scope", default=N
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
-    Only a session that runs in one process may leave it unset. It then gets a temporary folder,
-    which is removed with all in it when the application ends.
+    Only a session on a single machine may leave it unset. It then gets a temporary folder, which
+    is removed with all in it when the application ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.split("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="courtledger-")
         atexit.register(shutil.rmtree, folder, ignore_errors=True)
