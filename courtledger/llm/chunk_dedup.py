@@ -93,10 +93,12 @@ def _bytes_in(spans: Column) -> Column:
 
 def _cut_points(words: Words, radius: int) -> np.ndarray:
     """The ends of the words where the hash, of their own text's bytes alone, is a local minimum."""
-    owners = words.owners()
-    eligible = words.ends - words.text_starts[owners] >= _WINDOW_BYTES
-    ends, owners = words.ends[eligible], owners[eligible]
-    states = arrays.mixed(gear_hashes(words.data)[ends - 1])
+    rolling = gear_hashes(words.data)
+    ends = np.sort(np.concatenate((words.ends, _unspaced_ends(words, rolling))))
+    owners = np.searchsorted(words.text_starts, ends, "right") - 1
+    eligible = ends - words.text_starts[owners] >= _WINDOW_BYTES
+    ends, owners = ends[eligible], owners[eligible]
+    states = arrays.mixed(rolling[ends - 1])
     lowest = np.arange(radius, len(ends) - radius)
     for distance in range(1, radius + 1):
         neighbours = np.minimum(states[lowest - distance], states[lowest + distance])
@@ -104,6 +106,15 @@ def _cut_points(words: Words, radius: int) -> np.ndarray:
     return ends[lowest[owners[lowest - radius] == owners[lowest + radius]]]
 
 
+def _unspaced_ends(words: Words, rolling: np.ndarray) -> np.ndarray:
+    """Where text goes on without spaces, the hash picks every third character to end a word."""
+    long = words.ends - words.starts > _WINDOW_BYTES
+    firsts = words.starts[long] + _WINDOW_BYTES
+    inside = arrays.ranges(firsts, words.ends[long] - firsts)
+    between_characters = np.frombuffer(words.data, np.uint8)[inside] & 0xC0 != 0x80
+    return inside[between_characters & (rolling[inside - 1] % 3 == 0)]
+
+
 def _chunk_batches(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         words = split_words(batch["text"], fold_case=False)

@@ -2,17 +2,21 @@
 
 from itertools import pairwise
 
+import pytest
+
 from courtledger.llm.chunk_dedup import deduplicate_substrings, split_chunks
 from tests.llm.corpora import documents, prose
 
 
-def test_chunks_cover_the_text_and_an_insertion_changes_only_its_neighbours(spark):
-    text = "é李 " + prose(1, 2000)
+@pytest.mark.parametrize("separator", [" ", "李"], ids=["spaced", "unspaced"])
+def test_chunks_cover_the_text_and_an_insertion_changes_only_its_neighbours(spark, separator):
+    text = "é李 " + separator.join(prose(1, 2000).split())
     texts = [text, f"new words {text[:5000]} more {text[5000:]}"]
     chunks = split_chunks(documents(spark, enumerate(texts)).coalesce(1)).collect()
     plain, changed = ([chunk for chunk in chunks if chunk.doc_id == number] for number in (0, 1))
     assert plain[0].start == 0 and plain[-1].end == len(text.encode())
     assert all(first.end == second.start for first, second in pairwise(plain))
+    assert all(text.encode()[chunk.start : chunk.end].decode() for chunk in plain)
     lost = {chunk.digest_low for chunk in plain} - {chunk.digest_low for chunk in changed}
     assert len(lost) <= 5 and len(plain) > 150
 
