@@ -8,11 +8,12 @@ See Panigrahy and others, "Heuristics for vector bin packing".
 Each task encodes and packs its own rows, a bounded pool at a time, so no token is ever shuffled.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import astuple, dataclass
 from functools import partial
 from itertools import count, islice, pairwise
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ from courtledger.llm.words import sliced
 
 _POOL_PIECES = 2048
 _SLICE_BYTES = 2**20
+_MIN_TASK_BYTES = 2 * 2**20
 _SEQUENCES_PER_TASK = 2**33
 _TURNS_PER_SECTION = 256
 
@@ -45,13 +47,16 @@ class Limits:
             raise ValueError("Every limit must be at least 1.")
 
 
-def pack_documents(docs: DataFrame, vocabulary: Vocabulary, limits: Limits = Limits()) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, vocabulary: Vocabulary, limits: Limits = Limits(), max_gap: float = 0.02
+) -> DataFrame:
     """One row for each piece of a document, with its place in a sequence. All tokens bear loss.
 
     A document is its text's ids and the end id, which is all that a null or empty text has. It is
-    cut only where it exceeds a limit on its own. The columns are `doc_id`, the piece's `start` in
-    it, `length`, `loss_tokens`, the whole document's `example_tokens`, `sequence_id`, the `offset`
-    there, `token_ids` (little-endian 32-bit) and `loss_mask` (one byte per token).
+    cut only where it exceeds a limit on its own, or to fill a sequence that whole pieces leave
+    emptier than `max_gap`. The columns are `doc_id`, the piece's `start` in it, `length`,
+    `loss_tokens`, the whole document's `example_tokens`, `sequence_id`, the `offset` there,
+    `token_ids` (little-endian 32-bit) and `loss_mask` (one byte per token).
 
     Repeated rows and rows without an id are packed like any other. Of equally good pieces, that of
     the smaller id goes first. Sequence ids are unique but not consecutive, and which pieces share a
@@ -59,7 +64,10 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, limits: Limits = Lim
     """
     parts = F.array(F.struct(_valid_text().alias("text"), F.lit(True).alias("bears_loss")))
     examples = docs.select("doc_id", F.lit(0).alias("section"), parts.alias("parts"))
-    return _pack(examples, vocabulary, limits).drop("section")
+    # Every task leaves one sequence partly empty, so none should get only a little text.
+    total = docs.agg(F.sum(F.octet_length(whole_text()) + 1)).first()[0] or 1
+    examples = examples.coalesce(math.ceil(total / _MIN_TASK_BYTES))
+    return _pack(examples, vocabulary, limits, max_gap).drop("section")
 
 
 def pack_conversations(
@@ -70,11 +78,11 @@ def pack_conversations(
 ) -> DataFrame:
     """Like `pack_documents`, for instruction data with a `conv_id`, `turn`, `role` and `text`.
 
-    An example is a conversation's turns in order, each closed by the end id. Only the turns of
-    `loss_roles` bear loss; a null role bears none. Turns with one number go in the order of their
-    texts, and a repeated row counts once. Every 256 turn numbers are a `section` that is an example
-    of its own, so an endless conversation spreads over the tasks. A turn without a number or a
-    conversation stands alone, in a negative section.
+    An example is a conversation's turns in order, each closed by the end id, and is never cut to
+    fill a gap. Only the turns of `loss_roles` bear loss; a null role bears none. Turns with one
+    number go in the order of their texts, and a repeated row counts once. Every 256 turn numbers
+    are a `section` that is an example of its own, so an endless conversation spreads over the
+    tasks. A turn without a number or a conversation stands alone, in a negative section.
     """
     rows = turns.select("conv_id", "turn", "role", _valid_text().alias("text")).distinct()
     placed = F.when(F.col("conv_id").isNotNull(), F.floor(F.col("turn") / _TURNS_PER_SECTION))
@@ -82,7 +90,7 @@ def pack_conversations(
     bears_loss = F.coalesce(F.col("role").isin(*loss_roles), F.lit(False)).alias("bears_loss")
     parts = F.sort_array(F.collect_list(F.struct("turn", "text", bears_loss)))
     examples = rows.groupBy("conv_id", section.alias("section")).agg(parts.alias("parts"))
-    return _pack(examples, vocabulary, limits)
+    return _pack(examples, vocabulary, limits, max_gap=1)
 
 
 def assemble_sequences(pieces: DataFrame, tokens: int, pad_id: int = 0) -> DataFrame:
@@ -129,12 +137,21 @@ class _Piece(NamedTuple):
     token_ids: bytes
     loss_mask: bytes
 
+    def part(self, start: int, end: int) -> Self:
+        return self._replace(
+            start=self.start + start,
+            length=end - start,
+            loss_tokens=self.loss_mask.count(1, start, end),
+            token_ids=self.token_ids[start * TOKEN.itemsize : end * TOKEN.itemsize],
+            loss_mask=self.loss_mask[start:end],
+        )
+
 
 def _valid_text() -> Column:
     return F.make_valid_utf8(whole_text())
 
 
-def _pack(examples: DataFrame, vocabulary: Vocabulary, limits: Limits) -> DataFrame:
+def _pack(examples: DataFrame, vocabulary: Vocabulary, limits: Limits, max_gap: float) -> DataFrame:
     """Pack rows of an id, a `section` and `parts`. Sorted, a task that is rerun packs alike."""
     name, kind = examples.dtypes[0]
     size = F.aggregate("parts", F.lit(0), lambda total, part: total + F.octet_length(part["text"]))
@@ -143,14 +160,14 @@ def _pack(examples: DataFrame, vocabulary: Vocabulary, limits: Limits) -> DataFr
     )
     counts = ", ".join(f"{column} long" for column in _COUNTS)
     pieces = ordered.withColumn("size", size).mapInArrow(
-        partial(_pack_batches, vocabulary, limits),
+        partial(_pack_batches, vocabulary, limits, max_gap),
         f"example {kind}, {counts}, token_ids binary, loss_mask binary",
     )
     return pieces.withColumnRenamed("example", name)
 
 
 def _pack_batches(
-    vocabulary: Vocabulary, limits: Limits, batches: Iterator[pa.RecordBatch]
+    vocabulary: Vocabulary, limits: Limits, max_gap: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     encode, types = vocabulary.encoder(), {}
 
@@ -168,7 +185,7 @@ def _pack_batches(
                     yield from _cut(key, ids[start:end], mask[start:end], limits)
 
     sequence_ids = count(TaskContext.get().partitionId() * _SEQUENCES_PER_TASK)
-    for sequences in _sequences(pieces(), limits):
+    for sequences in _sequences(pieces(), limits, max_gap):
         placed = []
         for sequence, sequence_id in zip(sequences, sequence_ids):
             offset = 0
@@ -182,27 +199,50 @@ def _pack_batches(
 
 def _cut(key: tuple, ids: np.ndarray, mask: np.ndarray, limits: Limits) -> Iterator[_Piece]:
     """An example in the fewest pieces that each fit into an empty sequence."""
-    start = 0
+    whole, start = _Piece(*key, 0, len(ids), 0, len(ids), ids.tobytes(), mask.tobytes()), 0
     while start < len(ids):
         end = min(start + limits.tokens, len(ids))
         losses = np.flatnonzero(mask[start:end])
         if len(losses) > limits.loss_tokens:
             end = start + int(losses[limits.loss_tokens])
-        sizes = end - start, min(len(losses), limits.loss_tokens), len(ids)
-        yield _Piece(*key, start, *sizes, ids[start:end].tobytes(), mask[start:end].tobytes())
+        yield whole.part(start, end)
         start = end
 
 
-def _sequences(pieces: Iterable[_Piece], limits: Limits) -> Iterator[list[list[_Piece]]]:
-    """The sequences of one pool after another. A pool's last, emptiest one is packed again."""
+def _sequences(
+    pieces: Iterator[_Piece], limits: Limits, max_gap: float
+) -> Iterator[list[list[_Piece]]]:
+    """The sequences of one pool after another. A pool's emptiest one is packed again."""
     capacity = np.array([limits.tokens, limits.segments, limits.loss_tokens])
     left_over: list[_Piece] = []
     while fresh := list(islice(pieces, _POOL_PIECES)):
         pool = left_over + fresh
         demands = np.array([(piece.length, 1, piece.loss_tokens) for piece in pool]).T.copy()
-        bins = fill_bins(demands, capacity)
-        *full, left_over = ([pool[item] for item in items] for items in bins)
+        sequences = [[pool[item] for item in items] for items in fill_bins(demands, capacity)]
+        sequences.sort(key=_length, reverse=True)
+        _fill_gaps(sequences, limits, max_gap)
+        *full, left_over = sequences
         if full:
             yield full
     if left_over:
         yield [left_over]
+
+
+def _length(sequence: list[_Piece]) -> int:
+    return sum(piece.length for piece in sequence)
+
+
+def _fill_gaps(sequences: list[list[_Piece]], limits: Limits, max_gap: float) -> None:
+    """Move tokens from the last sequences into the wide gaps of the others."""
+    tokens, at = min(limits.tokens, limits.loss_tokens), 0
+    while at < len(sequences) - 1:
+        gap = tokens - _length(sequences[at])
+        if gap <= max_gap * tokens or len(sequences[at]) == limits.segments:
+            at += 1
+            continue
+        piece = sequences[-1].pop()
+        sequences[at].append(piece.part(0, min(gap, piece.length)))
+        if gap < piece.length:
+            sequences[-1].append(piece.part(gap, piece.length))
+        elif not sequences[-1]:
+            sequences.pop()

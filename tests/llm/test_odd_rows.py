@@ -40,12 +40,18 @@ def check_deduplicated_texts(rows):
 
 
 def check_packed_documents(rows):
-    tokenizer, expected = Tokenizer.from_str(queries.training_vocabulary().definition), []
+    tokenizer = Tokenizer.from_str(queries.training_vocabulary().definition)
+    unused = [row[:5] for row in rows]
     for doc_id, text in zip(IDS, TEXTS):
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
-        pieces = {start: ids[start : start + 4096] for start in range(0, len(ids), 4096)}
-        expected += [(doc_id, at, len(p), zlib.crc32(p), len(ids)) for at, p in pieces.items()]
-    assert_same_rows([row[:5] for row in rows], expected)
+        at = 0
+        while at < len(ids):
+            lengths = {piece[2] for piece in unused if piece[:2] == (doc_id, at)}
+            possible = {(doc_id, at, n, zlib.crc32(ids[at : at + n]), len(ids)) for n in lengths}
+            unused.remove(piece := min(possible.intersection(unused)))
+            at += piece[2]
+        assert at == len(ids)
+    assert not unused and max(row.offset + row.length for row in rows) == 4096
 
 
 def check_packed_conversations(rows):

@@ -52,6 +52,13 @@ def test_documents_fill_their_sequences_over_several_pools_without_a_shuffle(spa
     assert "Exchange" not in physical_plan(pieces)
 
 
+def test_documents_too_long_to_pair_up_are_cut_to_fill_the_gaps(spark, vocabulary):
+    docs, limits = documents(spark, enumerate(["the " * 59] * 50)), Limits(100, 8, 100)
+    for max_gap, sequences in ((0.02, 30), (1, 50)):
+        rows = pack_documents(docs.repartition(8), vocabulary, limits, max_gap).collect()
+        assert len(sequences_of(rows, limits)) == sequences
+
+
 def test_conversations_come_back_whole_and_each_limit_binds(spark, vocabulary):
     random, limits = Random(3), Limits(tokens=128, segments=4, loss_tokens=64)
     turns = [
