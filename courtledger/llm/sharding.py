@@ -21,6 +21,7 @@ from courtledger.llm.frames import stored, whole_text
 from courtledger.operators.groups import join_back
 
 _OVERSAMPLING = 4
+_WHOLE_INSTANTS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 def assign_shards(
@@ -109,9 +110,10 @@ def _subdivided(records: DataFrame) -> tuple[DataFrame, list[Row]]:
 
 def _ranged(records: DataFrame, splitters: DataFrame) -> DataFrame:
     """Add the `range`: how many splitters lie at or before the position, by binary search."""
-    listed = F.to_json(F.sort_array(F.collect_list("position")))
+    listed = F.to_json(F.sort_array(F.collect_list("position")), _WHOLE_INSTANTS)
     size, text = splitters.agg(F.count("*"), listed).first()
-    ordered = F.from_json(F.lit(text), ArrayType(splitters.schema["position"].dataType))
+    positions = ArrayType(splitters.schema["position"].dataType)
+    ordered = F.from_json(F.lit(text), positions, _WHOLE_INSTANTS)
 
     def advance(passed: Column, step: Column) -> Column:
         reached = F.get(ordered, passed + step - 1) <= F.col("position")
