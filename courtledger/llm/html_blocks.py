@@ -19,6 +19,7 @@ _UNSHOWN = set(
 _FRAME = {"html", "head", "body"}
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _ENDED_BY_SIBLING = {"li", "dt", "dd", "td", "th", "tr"}
+_PASSAGES = {"blockquote", "dd", "dl", "dt", "li", "ol", "p", "pre", "ul", *_HEADINGS}
 _FURNITURE_TAGS = {"aside", "dialog", "footer", "form", "header", "menu", "nav"}
 
 # Words by which a class, id or role commonly names something other than the article.
@@ -34,7 +35,10 @@ _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 # What a block or element is, as bits.
-FURNITURE, LINKS, HEADLINE, ARTICLE, MAIN = (2**bit for bit in range(5))
+FURNITURE, LINKS, HEADLINE, PASSAGE, ARTICLE, MAIN = (2**bit for bit in range(6))
+
+# Text beside the headline counts this many times as much in the choice of the article.
+_HEADED_WEIGHT = 3
 
 # On how many of its host's pages a block stands: few, most, or nearly all of many.
 UNIQUE, COMMON, UBIQUITOUS = range(3)
@@ -107,20 +111,31 @@ def _length(page: Page, blocks: list[int]) -> int:
 
 
 def _container(page: Page, blocks: list[int]) -> tuple[int, int]:
-    """The element around the longest run of like siblings and all their like, and their path."""
-    lengths = Counter()
+    """The element around the longest run of like blocks and all their like, and their path."""
+    held = Counter(page.elements)
+    # A lone block, a paragraph or a list item belongs to the run of the element around it.
+    holders = list(range(len(page.parents)))
+    for element, parent in enumerate(page.parents):
+        if page.kinds[element] & PASSAGE:
+            holders[element] = holders[parent] if page.kinds[parent] & PASSAGE else parent
+        elif held[element] == 1 and not page.kinds[element] & ARTICLE:
+            holders[element] = parent
+
+    headed = {holders[page.elements[block]] for block in blocks if page.flags[block] & HEADLINE}
+    weights = Counter()
     for block in blocks:
-        element = page.elements[block]
-        lengths[page.parents[element], page.paths[element]] += len(page.texts[block])
-    parent, path = max(lengths, key=lengths.get)
-    alike = [page.elements[block] for block in blocks if page.paths[page.elements[block]] == path]
+        holder, path = holders[page.elements[block]], page.paths[page.elements[block]]
+        beside_headline = holder in headed and not page.flags[block] & HEADLINE
+        weights[holder, path] += len(page.texts[block]) * (_HEADED_WEIGHT if beside_headline else 1)
+    best, path = max(weights, key=weights.get)
 
-    around = next(element for element in alike if page.parents[element] == parent)
+    around = best
     while around and not page.kinds[around] & ARTICLE:
         around = page.parents[around]
     if around:
         return around, path
-    first, last = page.parents[min(alike)], page.parents[max(alike)]
+    alike = [at for at, other in weights if (page.paths[at], other) == (page.paths[best], path)]
+    first, last = min(alike), max(alike)
     while first != last:
         first, last = min(first, last), page.parents[max(first, last)]
     return first, path
@@ -137,7 +152,7 @@ def _kind(tag: str, attributes: dict[str, str | None]) -> int:
     hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
     if tag in _FURNITURE_TAGS or hidden:
         return FURNITURE
-    return {"article": ARTICLE, "h1": HEADLINE}.get(tag, 0)
+    return {"article": ARTICLE, "h1": HEADLINE}.get(tag, 0) | (PASSAGE if tag in _PASSAGES else 0)
 
 
 class _BlockParser(HTMLParser):

@@ -29,6 +29,9 @@ def line(seed, words=14):
         (f"<form><div class=sidebar-layout><article>{BODY}</article></div>{CHATTER}</form>", TEXT),
         (f"<div>{BODY.replace('</h1>', '</h1><div>')}</div></div><div><p>Else</p></div>", TEXT),
         ("<article><p>See<p><a href=/x>this</a><ul><li>1<li>2</ul></article>", "See this 1 2"),
+        (f"<div class=x>{BODY}</div><div class=y>{CHATTER}</div>", TEXT),
+        ("<table><tr><td>Side<td>First line<br>Second line<td>More", "First line Second line"),
+        ("<div><p>So</p><ul><li>one point<li>another</ul></div>Bye", "So one point another"),
         ("<nav><a href=/>Home</a></nav><article></article><div class=ad>Buy</div>", ""),
     ],
 )
