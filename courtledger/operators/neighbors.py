@@ -129,7 +129,6 @@ def _search_cells(queries: DataFrame, candidates: DataFrame, wanted: int) -> Dat
 
 
 def _cell_search(wanted: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    # Nested functions are shipped by value, so executors do not need this package installed.
     def matrix(table: pa.Table) -> np.ndarray:
         return table["vector"].combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
 
