@@ -20,6 +20,7 @@ _FRAME = {"html", "head", "body"}
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _ENDED_BY_SIBLING = {"li", "dt", "dd", "td", "th", "tr"}
 _PASSAGES = {"blockquote", "dd", "dl", "dt", "li", "ol", "p", "pre", "ul", *_HEADINGS}
+_BOXES = {"center", "div", "section"}
 _FURNITURE_TAGS = {"aside", "dialog", "footer", "form", "header", "menu", "nav"}
 
 # Words by which a class, id or role commonly names something other than the article.
@@ -35,13 +36,13 @@ _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 # What a block or element is, as bits.
-FURNITURE, LINKS, HEADLINE, PASSAGE, ARTICLE, MAIN = (2**bit for bit in range(6))
+FURNITURE, LINKS, HEADLINE, PASSAGE, BOX, ARTICLE, MAIN = (2**bit for bit in range(7))
 
 # Text beside the headline counts this many times as much in the choice of the article.
 _HEADED_WEIGHT = 3
 
-# On how many of its host's pages a block stands: few, most, or nearly all of many.
-UNIQUE, COMMON, UBIQUITOUS = range(3)
+# On how many of its host's pages a block stands: hardly any other, some, most, or nearly all.
+UNIQUE, RECURRING, COMMON, UBIQUITOUS = range(4)
 
 
 @dataclass
@@ -72,9 +73,10 @@ def article_blocks(page: Page, repeated: list[int]) -> list[int]:
     """The blocks of the article, given how widely the page's host has `repeated` each block.
 
     The article is the `article` element, or else the smallest element, around the paragraphs with
-    the most unique text. Inside it, ubiquitous blocks go, and so do common ones that are neither
-    such paragraphs nor the headline. They stay if they outweigh the rest of a marked article or are
-    all there is: then the article itself was published many times.
+    the most text that is not common. Articles share passages too, so inside it such a paragraph or
+    the headline goes only if it is ubiquitous. A plain box goes if it recurs, and any other block
+    if it is common. They all stay if they outweigh the rest of a marked article or are all there
+    is: then the article itself was published many times.
     """
     content = [block for block, flags in enumerate(page.flags) if not flags & FURNITURE]
     for region in (ARTICLE, MAIN, 0):
@@ -84,7 +86,7 @@ def article_blocks(page: Page, repeated: list[int]) -> list[int]:
     else:
         return []
 
-    unique = [block for block in prose if repeated[block] == UNIQUE]
+    unique = [block for block in prose if repeated[block] < COMMON]
     container, paragraphs = _container(page, unique or prose)
     inside = {container}
     for element in range(container + 1, len(page.parents)):
@@ -94,8 +96,10 @@ def article_blocks(page: Page, repeated: list[int]) -> list[int]:
     blocks = [block for block in (marked if is_marked else prose) if page.elements[block] in inside]
 
     def is_boilerplate(block: int) -> bool:
-        in_body = page.paths[page.elements[block]] == paragraphs or page.flags[block] & HEADLINE
-        return repeated[block] >= (UBIQUITOUS if in_body else COMMON)
+        element = page.elements[block]
+        if page.paths[element] == paragraphs or page.flags[block] & HEADLINE:
+            return repeated[block] >= UBIQUITOUS
+        return repeated[block] >= (RECURRING if page.kinds[element] & BOX else COMMON)
 
     own = [block for block in blocks if not is_boilerplate(block)]
     if own and not (is_marked and 2 * _length(page, own) < _length(page, blocks)):
@@ -152,6 +156,8 @@ def _kind(tag: str, attributes: dict[str, str | None]) -> int:
     hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
     if tag in _FURNITURE_TAGS or hidden:
         return FURNITURE
+    if tag in _BOXES:
+        return BOX
     return {"article": ARTICLE, "h1": HEADLINE}.get(tag, 0) | (PASSAGE if tag in _PASSAGES else 0)
 
 

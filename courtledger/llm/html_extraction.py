@@ -1,9 +1,9 @@
 """Main text extraction that learns each host's boilerplate from a suffix array of its pages.
 
 The token streams of a host's pages are concatenated and their suffixes sorted. Long substrings
-that stand on most of the host's pages are its template. The blocks that they cover are removed,
-and the unique runs are kept. Repeats cannot show what differs from page to page, such as reader
-comments or rotating adverts, nor anything on a host with two pages, so markup decides on those.
+that stand on many of the host's pages are its template and its adverts. The blocks that they cover
+are removed, and the unique runs are kept. Repeats cannot show what differs from page to page, such
+as reader comments, nor anything on a host with a page or two, so markup decides on those.
 
 No task holds a whole large host. Its pages are dealt into parts, each part's suffix array proposes
 the substrings that are frequent there, and all parts then count the proposals. What is frequent on
@@ -13,7 +13,7 @@ the host is frequent in some part, so the counts and the result are those of one
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import islice
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 import pandas as pd
@@ -25,7 +25,15 @@ from pyspark.sql import functions as F
 from courtledger.llm import arrays
 from courtledger.llm.exchange import group_count
 from courtledger.llm.frames import stored, whole_text
-from courtledger.llm.html_blocks import COMMON, UBIQUITOUS, UNIQUE, Page, article_blocks, parse_page
+from courtledger.llm.html_blocks import (
+    COMMON,
+    RECURRING,
+    UBIQUITOUS,
+    UNIQUE,
+    Page,
+    article_blocks,
+    parse_page,
+)
 from courtledger.llm.suffix_array import substring_spread
 from courtledger.llm.words import split_words, text_slices
 from courtledger.operators.groups import join_back
@@ -35,24 +43,31 @@ _LAYOUT = ["flags", "elements", "parents", "kinds", "paths"]
 _PAGE_BYTES = 256
 # A group of pages, which one task holds, consists of about this many parts of hosts or more.
 _PARTS_PER_GROUP = 4
+# A part has pages enough for a recurring substring to stand on about this many. In a smaller one,
+# every substring would be frequent.
+_MIN_RECURRENCES = 4
+
+
+class Spread(NamedTuple):
+    """More than a `share` of a host's pages, and at least a number of `pages`."""
+
+    share: float
+    pages: int
 
 
 @dataclass(frozen=True)
 class Repeats:
-    """What counts as a host's boilerplate.
+    """How widely a substring of `min_tokens` must be spread to count, in three rising steps.
 
-    A substring of `min_tokens` is common if it stands on more than `min_share` of the host's pages,
-    and on `min_pages` at least. A shorter block must recur whole and in the same place. A block is
-    boilerplate if common substrings cover `min_cover` of it. Articles share passages too, so one of
-    their paragraphs must be ubiquitous to go. `group_bytes` of markup is what a task holds, and
-    does not change the result.
+    A block is as widely repeated as the substrings that cover `min_cover` of it. A shorter block
+    must recur whole and in the same place. `group_bytes` of markup is what a task holds, and does
+    not change the result.
     """
 
     min_tokens: int = 6
-    min_share: float = 0.5
-    min_pages: int = 3
-    ubiquitous_share: float = 0.9
-    ubiquitous_pages: int = 8
+    recurring: Spread = Spread(0.02, 3)
+    common: Spread = Spread(0.5, 3)
+    ubiquitous: Spread = Spread(0.9, 8)
     min_cover: float = 0.7
     group_bytes: int = 6 * 2**20
 
@@ -70,7 +85,8 @@ def extract_main_text(pages: DataFrame, repeats: Repeats = Repeats()) -> DataFra
         "page_id", "url", host.alias("host"), F.make_valid_utf8(whole_text("html")).alias("text")
     )
     size = F.sum(F.octet_length("text") + _PAGE_BYTES)
-    parts = F.least(F.ceil(size * _PARTS_PER_GROUP / repeats.group_bytes), F.count("*"))
+    most_parts = F.count("*") * repeats.recurring.share / _MIN_RECURRENCES
+    parts = F.ceil(F.least(size * _PARTS_PER_GROUP / repeats.group_bytes, most_parts))
     hosts = stored(
         markup.groupBy("host").agg(
             F.count("*").alias("host_pages"), size.alias("size"), parts.alias("parts")
@@ -105,15 +121,17 @@ def extract_main_text(pages: DataFrame, repeats: Repeats = Repeats()) -> DataFra
         lambda group, substrings: _count(repeats, group, substrings),
         "host long, substring long, pages long",
     )
-    common = (
+    level = F.when(stands_on(*repeats.ubiquitous), UBIQUITOUS)
+    level = level.when(stands_on(*repeats.common), COMMON)
+    repeated = (
         counted.groupBy("host", "substring")
         .agg(F.sum("pages").alias("pages"))
         .join(hosts, "host")
-        .where(stands_on(repeats.min_share, repeats.min_pages))
-        .withColumn("ubiquitous", stands_on(repeats.ubiquitous_share, repeats.ubiquitous_pages))
+        .where(stands_on(*repeats.recurring))
+        .withColumn("level", level.otherwise(RECURRING))
     )
     counts = "n_blocks long, n_repeated_blocks long, n_kept_blocks long"
-    return grouped.cogroup(sent_to_parts(common, "ubiquitous")).applyInArrow(
+    return grouped.cogroup(sent_to_parts(repeated, "level")).applyInArrow(
         lambda group, substrings: _extract(repeats, group, substrings),
         f"{markup.select('page_id', 'url', 'text').schema.toDDL()}, {counts}",
     )
@@ -175,9 +193,9 @@ def _propose(repeats: Repeats, group: pa.Table) -> pa.Table:
     stream = _Stream.of(group, repeats.min_tokens)
     starts, spread = substring_spread(stream.tokens, stream.pages, repeats.min_tokens)
     _, host, pages = np.unique(group["host"].to_numpy(), return_inverse=True, return_counts=True)
-    needed = np.floor(repeats.min_share * pages[host]) + 1
+    needed = np.floor(repeats.recurring.share * pages[host]) + 1
     # A host that lies in one part has all its pages here.
-    needed = np.maximum(needed, repeats.min_pages * group["parts"].is_null().to_numpy())
+    needed = np.maximum(needed, repeats.recurring.pages * group["parts"].is_null().to_numpy())
     starts = starts[spread >= needed[stream.pages[starts]]]
     substrings = stream.names(starts, repeats.min_tokens)
     return pa.table({"host": group["host"].take(stream.pages[starts]), "substring": substrings})
@@ -195,10 +213,10 @@ def _count(repeats: Repeats, group: pa.Table, substrings: pa.Table) -> pa.Table:
 def _extract(repeats: Repeats, group: pa.Table, substrings: pa.Table) -> pa.Table:
     stream = _Stream.of(group, repeats.min_tokens)
     starts, which = stream.find(substrings, repeats.min_tokens)
-    ubiquitous = starts[substrings["ubiquitous"].to_numpy()[which]]
+    reached = substrings["level"].to_numpy()[which]
     levels = np.full(len(stream.lengths), UNIQUE)
-    for level, occurrences in ((COMMON, starts), (UBIQUITOUS, ubiquitous)):
-        marks = arrays.covered(occurrences, repeats.min_tokens, len(stream.tokens))
+    for level in (RECURRING, COMMON, UBIQUITOUS):
+        marks = arrays.covered(starts[reached >= level], repeats.min_tokens, len(stream.tokens))
         cover = np.add.reduceat(marks, arrays.offsets_of(stream.lengths)[:-1], dtype=np.int64)
         levels[cover >= repeats.min_cover * stream.lengths] = level
 

@@ -44,15 +44,16 @@ def test_markup_alone_finds_the_article(markup, text):
 @pytest.mark.parametrize("group_bytes", [10**7, 20_000], ids=["whole hosts", "hosts in parts"])
 def test_what_a_host_repeats_goes_though_nothing_marks_it(spark, group_bytes):
     notice, quote, pages, expected = line("notice", 60), line("quote", 30), [], []
-    for number in range(60):
-        # Two pages carry each story, and a third of the stories quote one passage.
-        story = [line((number // 2, 1)), quote if number < 20 else line((number // 2, 2))]
+    for number in range(600):
+        # Two pages carry each story, a third of them quote one passage, and the adverts rotate.
+        story = [line((number // 2, 1)), quote if number < 200 else line((number // 2, 2))]
         blocks = ["Welcome", story[0], f"{notice} Visitor {number}.", story[1], "Share this"]
         markup = "".join(f"<p>{block}</p>" for block in blocks)
+        markup += f"<div>{line(('advert', number % 20))}</div>"
         pages.append((number, f"https://{'www.' * (number % 2)}Big.test:80/{number}", markup))
-        expected.append((number, " ".join(story), 3))
-    pages.append((60, "https://small.test/", f"<p>{notice}</p><p>Share this</p>"))
-    expected.append((60, f"{notice} Share this", 0))
+        expected.append((number, " ".join(story), 4 + (number < 200)))
+    pages.append((600, "https://small.test/", f"<p>{notice}</p><p>Share this</p>"))
+    expected.append((600, f"{notice} Share this", 0))
 
     table = spark.createDataFrame(pages, "page_id long, url string, html string")
     found = extract_main_text(table, Repeats(group_bytes=group_bytes))
