@@ -9,7 +9,7 @@ Only built-in functions are used. The texts are read once and never shuffled to
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -205,23 +205,37 @@ def _counts(text: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sorting the three-word windows brings equal ones together, at any length of text."""
+    """Sorting the three-word windows brings equal ones together, at any length of text.
 
-    def window(start: Column) -> Column:
-        spelled = F.concat_ws(" ", words[start], words[start + 1], words[start + 2])
-        return F.struct(F.hash(spelled), spelled.alias("words"), start.alias("start"))
+    They are first sorted as plain numbers, a hash above the start. Only those that share their
+    hash are sorted again by their words, which is exact but far slower.
+    """
 
-    def covered(windows: Column) -> Column:
-        later = F.filter(
-            F.sequence(F.lit(1), F.size(windows) - 1),
-            lambda place: windows[place]["words"] == windows[place - 1]["words"],
-        )
+    def window(start: Column) -> list[Column]:
+        return [words[start], words[start + 1], words[start + 2]]
+
+    def hashed(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(start)), 32) + start
+
+    def spelled(key: Column) -> Column:
+        start = key.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
+
+    keys = F.transform(F.sequence(F.lit(0), F.size(words) - 3), hashed)
+    suspects = _recurring(keys, lambda key: F.shiftright(key, 32))
+    repeated = _recurring(F.transform(suspects, spelled), lambda suspect: suspect["words"])
+    places = F.transform(repeated["start"], lambda start: F.array(start, start + 1, start + 2))
+    return F.size(F.array_distinct(F.flatten(places)))
+
+
+def _recurring(values: Column, leading: Callable[[Column], Column]) -> Column:
+    """Those of `values` that share their `leading` part with another."""
 
-        def both(place: Column) -> Column:
-            starts = windows[place - 1]["start"], windows[place]["start"]
-            return F.array(*[start + step for start in starts for step in range(3)])
+    def beside_an_equal(ordered: Column) -> Column:
+        def recurs(value: Column, place: Column) -> Column:
+            before, after = (leading(F.get(ordered, place + step)) for step in (-1, 1))
+            return (leading(value) == before) | (leading(value) == after)
 
-        return F.size(F.array_distinct(F.flatten(F.transform(later, both))))
+        return F.filter(ordered, recurs)
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - 3), window)
-    return bound(F.sort_array(windows), covered)
+    return bound(F.sort_array(values), beside_an_equal)
