@@ -70,7 +70,8 @@ def deduplicate_substrings(docs: DataFrame, radius: int = 4, min_bytes: int = 64
         .agg(runs(later).alias("spans"), _bytes_in(runs(F.lit(True))).alias("repeated_bytes"))
     )
     spans = F.coalesce("spans", F.array())
-    return join_back(keyed_texts(docs), found, ROW_KEY, "left").select(
+    # A share of all documents has spans, so they are never broadcast.
+    return join_back(keyed_texts(docs), found.hint("merge"), ROW_KEY, "left").select(
         "doc_id",
         replace_spans(F.col("text"), spans, "").alias("text"),
         spans.alias("removed_spans"),
