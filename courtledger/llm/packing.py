@@ -26,7 +26,7 @@ from courtledger.llm.tokenizing import TOKEN, Vocabulary
 from courtledger.llm.words import sliced
 
 _POOL_PIECES = 2048
-_SLICE_BYTES = 2**20
+_SLICE_BYTES = 4 * 2**20
 _MIN_TASK_BYTES = 2 * 2**20
 _SEQUENCES_PER_TASK = 2**33
 _TURNS_PER_SECTION = 256

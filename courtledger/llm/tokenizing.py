@@ -3,7 +3,7 @@
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import filterfalse, pairwise
 from pathlib import Path
 from typing import Self
 
@@ -12,13 +12,21 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from courtledger.llm.arrays import offsets_of
-from courtledger.llm.words import split_words
+from courtledger.llm.arrays import changes, offsets_of, ranges
+from courtledger.llm.words import Words, split_words
 
 TOKEN = np.dtype("<u4")
 
 _CACHED_WORDS = 500_000
 _WORDS_PER_CALL = 256
+_PROBE = pa.array(["The  first,\nand ÉCOLE's 2nd one"])
+
+# The marks that no token joins to a letter. Those that special tokens are spelt with are left out.
+_LETTER, _PUNCTUATION = 1, 2
+_BYTE_KINDS = bytes(
+    _LETTER * bytes([value]).isalpha() + _PUNCTUATION * (value in b'!"#$%&)*,.:;?')
+    for value in range(256)
+)
 
 # Gives the ids of all texts in a row, and where each text's ids start and the last one's end.
 Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -28,8 +36,8 @@ Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 class Vocabulary:
     """A tokenizer's JSON `definition`, and the `end_id` that closes every text.
 
-    Set `by_word` only for a tokenizer that drops white space and joins nothing across it. A task
-    then encodes each distinct word once, which gives the same ids several times faster.
+    `by_word` is for a tokenizer that lower-cases, drops white space and joins nothing across it. A
+    task then encodes each distinct word once, which gives the same ids several times faster.
     """
 
     definition: str
@@ -48,6 +56,10 @@ class Vocabulary:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         cache: dict[bytes, bytes] = {}
+        if self.by_word:
+            both = _encode_by_word(tokenizer, cache, _PROBE), _encode_whole(tokenizer, _PROBE)
+            if not all(map(np.array_equal, *both)):
+                raise ValueError("This tokenizer cannot be applied word by word.")
 
         def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             if self.by_word:
@@ -70,21 +82,60 @@ def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np
 def _encode_by_word(
     tokenizer: Tokenizer, cache: dict[bytes, bytes], texts: pa.Array
 ) -> tuple[np.ndarray, np.ndarray]:
-    words = split_words(texts, fold_case=False)
-    coded = words.spelled().dictionary_encode()
-    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+    pieces, text_offsets = _pieces(split_words(texts, fold_case=False))
+    coded = pieces.dictionary_encode()
+    distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
     if len(cache) > _CACHED_WORDS:
         cache.clear()
 
-    unknown = [word for word in distinct if word not in cache]
-    for first in range(0, len(unknown), _WORDS_PER_CALL):
-        some = unknown[first : first + _WORDS_PER_CALL]
-        spelled = [word.decode() for word in some]
-        encoding = tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
-        data = np.array(encoding.ids, TOKEN).tobytes()
-        cuts = TOKEN.itemsize * np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
-        cache.update(zip(some, (data[start:end] for start, end in pairwise(cuts.tolist()))))
+    unknown = list(filterfalse(cache.__contains__, distinct))
+    for encode, chosen in ((_encode_letters, filter), (_encode_others, filterfalse)):
+        some = list(chosen(bytes.isalpha, unknown))
+        ids, offsets = encode(tokenizer, list(map(bytes.decode, some)))
+        data, cuts = np.array(ids, TOKEN).tobytes(), (TOKEN.itemsize * offsets).tolist()
+        cache.update(zip(some, (data[start:end] for start, end in pairwise(cuts))))
 
-    encoded = pa.array([cache[word] for word in distinct], pa.large_binary()).take(coded.indices)
+    encoded = pa.array(list(map(cache.get, distinct)), pa.large_binary()).take(coded.indices)
     word_offsets = offsets_of(pc.binary_length(encoded).to_numpy()) // TOKEN.itemsize
-    return np.frombuffer(encoded.buffers()[2], TOKEN, word_offsets[-1]), word_offsets[words.offsets]
+    return np.frombuffer(encoded.buffers()[2], TOKEN, word_offsets[-1]), word_offsets[text_offsets]
+
+
+def _pieces(words: Words) -> tuple[pa.Array, np.ndarray]:
+    """The words cut before punctuation that follows a letter, and each text's first piece.
+
+    Pieces in ASCII are lower-cased. Both steps leave far fewer distinct ones to encode.
+    """
+    _, starts, data = words.spelled().buffers()
+    starts, data = np.frombuffer(starts, np.int64), data.to_pybytes()
+    kinds = np.frombuffer(data.translate(_BYTE_KINDS), np.uint8)
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = (kinds[:-1] == _LETTER) & (kinds[1:] == _PUNCTUATION)
+    is_cut[starts] = True
+    cuts = np.flatnonzero(is_cut)
+
+    folded = np.frombuffer(bytearray(data).lower(), np.uint8)
+    foreign = np.searchsorted(cuts, np.flatnonzero(folded >= 0xC0), "right") - 1
+    foreign = foreign[changes(foreign)]
+    kept = ranges(cuts[foreign], cuts[foreign + 1] - cuts[foreign])
+    folded[kept] = np.frombuffer(data, np.uint8)[kept]
+    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(folded)]
+    pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+    return pieces, np.searchsorted(cuts, starts[words.offsets])
+
+
+def _encode_letters(tokenizer: Tokenizer, words: list[str]) -> tuple[list[int], np.ndarray]:
+    """A word of ASCII letters needs no normalising or splitting, the slowest steps by far."""
+    tokens = list(map(tokenizer.model.tokenize, words))
+    return [token.id for word in tokens for token in word], offsets_of(list(map(len, tokens)))
+
+
+def _encode_others(tokenizer: Tokenizer, words: list[str]) -> tuple[list[int], np.ndarray]:
+    ids, lengths = [], []
+    for first in range(0, len(words), _WORDS_PER_CALL):
+        some = words[first : first + _WORDS_PER_CALL]
+        encoding = tokenizer.encode(" ".join(some), add_special_tokens=False)
+        token_starts = [start for start, _ in encoding.offsets]
+        word_starts = offsets_of([len(word) + 1 for word in some])
+        ids += encoding.ids
+        lengths += np.diff(np.searchsorted(token_starts, word_starts)).tolist()
+    return ids, offsets_of(lengths)

@@ -31,6 +31,7 @@ class Words:
     """
 
     data: bytes
+    alphabet: bytes
     starts: np.ndarray
     ends: np.ndarray
     text_starts: np.ndarray
@@ -47,11 +48,13 @@ class Words:
     def spelled(self, positions: np.ndarray | None = None) -> pa.Array:
         """The bytes of the words at `positions`, or of all words."""
         if positions is None:
-            positions = np.arange(len(self.starts))
-        lengths = self.ends[positions] - self.starts[positions]
-        letters = np.frombuffer(self.data, np.uint8)[ranges(self.starts[positions], lengths)]
+            gaps = bytes(value for value in range(256) if not self.alphabet[value])
+            lengths, letters = self.ends - self.starts, self.data.translate(None, gaps)
+        else:
+            lengths = self.ends[positions] - self.starts[positions]
+            letters = np.frombuffer(self.data, np.uint8)[ranges(self.starts[positions], lengths)]
         buffers = [None, pa.py_buffer(offsets_of(lengths)), pa.py_buffer(letters)]
-        return pa.Array.from_buffers(pa.large_binary(), len(positions), buffers)
+        return pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers)
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each whole word, which is read eight bytes at a time."""
@@ -79,7 +82,7 @@ def split_words(texts: Texts, alphabet: bytes = NON_SPACE, fold_case: bool = Tru
     inside = np.frombuffer(data.translate(alphabet), bool)
     starts, ends = np.flatnonzero(np.diff(inside, prepend=False)).reshape(-1, 2).T.copy()
     offsets = np.searchsorted(starts, text_starts)
-    return Words(data.lower() if fold_case else data, starts, ends, text_starts, offsets)
+    return Words(data.lower() if fold_case else data, alphabet, starts, ends, text_starts, offsets)
 
 
 def sliced(batch: pa.RecordBatch, sizes: np.ndarray, limit: int) -> Iterator[pa.RecordBatch]:

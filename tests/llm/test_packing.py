@@ -35,7 +35,7 @@ def sequences_of(pieces, limits):
 
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(vocabulary):
     random = Random(1)
-    marks = [*"abAΣİ'sé1.!  \n\t\x0b\x1c\x85 ́\0李\U0001f3c0", "<|endoftext|>", "'ll"]
+    marks = [*"abAΣİ'sé1.!  \n\t\x0b\x1c\x85 ́\0李\U0001f3c0", "<|endoftext|>", "'ll", "J\u030c"]
     texts = pa.array(["".join(random.choices(marks, k=number % 50)) for number in range(3000)])
     whole = replace(vocabulary, by_word=False).encoder()(texts)
     assert all(map(np.array_equal, vocabulary.encoder()(texts), whole))
