@@ -1,4 +1,4 @@
-"""A corpus full of odd rows, and one without rows."""
+"""A corpus full of odd rows, one of nothing but nulls, and one without rows."""
 
 import pytest
 
@@ -18,6 +18,12 @@ def odd_corpus(tmp_path_factory) -> str:
     )
 
 
+@pytest.fixture(scope="session")
+def null_corpus(tmp_path_factory) -> str:
+    one_row_each = dict.fromkeys(corpora.TABLES, [()])
+    return corpora.write_corpus(tmp_path_factory.mktemp("nulls"), **one_row_each)
+
+
 @pytest.fixture(scope="session")
 def empty_corpus(tmp_path_factory) -> str:
     return corpora.write_corpus(tmp_path_factory.mktemp("empty"))

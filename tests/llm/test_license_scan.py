@@ -78,5 +78,6 @@ def test_a_file_takes_its_own_notice_or_else_that_of_the_nearest_directory(spark
         found.select("doc_id", "license", "origin", "license_directory"),
         [(file[0], *verdict) for file, verdict in cases],
     )
+    assert scan_licenses(spark.createDataFrame([(None,) * 4], FILES)).first().origin == "none"
     empty = scan_licenses(files.limit(0))
     assert empty.collect() == [] and empty.dtypes == found.dtypes

@@ -120,12 +120,13 @@ CHECKS = {
 
 
 @pytest.fixture(scope="module")
-def corpus_checks(request, spark, odd_corpus, empty_corpus):
+def corpus_checks(request, spark, odd_corpus, null_corpus, empty_corpus):
     def run(name: str) -> None:
         query = getattr(queries, name)
         odd, empty = (query(spark.newSession(), folder) for folder in (odd_corpus, empty_corpus))
         CHECKS[name](odd.collect())
         assert empty.collect() == [] and empty.dtypes == odd.dtypes
+        assert len(query(spark.newSession(), null_corpus).collect()) == 1
 
     yield from start_selected(request, run)
 
