@@ -1,9 +1,8 @@
 """DataFrame steps and column expressions that the operators share."""
 
 from collections.abc import Callable
-from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtledger.session import default_settings
@@ -12,6 +11,8 @@ from courtledger.workspace import spool
 # What tells documents apart, even where ids are null or repeated.
 ROW_KEY = ["doc_id", "text_hash"]
 
+_DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def whole_text(column: str = "text") -> Column:
     """A text column, empty where it is null."""
@@ -33,15 +34,14 @@ def join_documents(docs: DataFrame, found: DataFrame, how: str, *also: Column) -
     return docs.alias("document").join(found.alias("found"), [*same_row, *also], how)
 
 
-def dropping_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
-    """Have every action inside the block free the disk of its shuffles as soon as it ends."""
-    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    return default_settings(spark, {setting: "true"})
+def without_documents(docs: DataFrame, unwanted: DataFrame, *also: Column) -> DataFrame:
+    """`docs` less the `unwanted` keys. Those are a share of the corpus, so never broadcast."""
+    return join_documents(docs, unwanted.hint("merge"), "left_anti", *also)
 
 
 def stored(rows: DataFrame) -> DataFrame:
     """`rows` as a table in the shared folder. The shuffles that led to it are not kept."""
-    with dropping_shuffles(rows.sparkSession):
+    with default_settings(rows.sparkSession, _DROP_SHUFFLES):
         return spool(rows)
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from courtledger.llm import arrays, exchange
-from courtledger.llm.frames import ROW_KEY, join_documents, keyed_texts, stored
+from courtledger.llm.frames import ROW_KEY, join_documents, keyed_texts, stored, without_documents
 from courtledger.llm.incidence import Incidence, component_roots, overlaps
 from courtledger.operators.components import connected_components
 from courtledger.operators.groups import join_back, top_per_group
@@ -127,7 +127,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         F.struct("document.*").alias("document"), "found.*"
     )
     once = top_per_group(repeated, ROW_KEY, [F.to_json("document")], 1).select("document.*")
-    return join_documents(docs, surplus, "left_anti").union(once)
+    return without_documents(docs, surplus).union(once)
 
 
 def _rows(docs: DataFrame, similarity: Similarity) -> DataFrame:

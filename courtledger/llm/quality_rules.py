@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtledger.llm.frames import ROW_KEY, bound, join_documents, keyed_texts, stored
+from courtledger.llm.frames import ROW_KEY, bound, keyed_texts, stored, without_documents
 from courtledger.operators.groups import join_back
 
 MIN_WORDS = 50
@@ -83,7 +83,7 @@ def drop_low_quality(
     rejected = judge_quality(docs, labels, stratum, risk, limits).where(~F.col("kept"))
     same_stratum = F.col(f"document.{stratum}").eqNullSafe(F.col("found.stratum"))
     rejected = stored(rejected.select(*ROW_KEY, "stratum").distinct())
-    return join_documents(docs, rejected, "left_anti", same_stratum)
+    return without_documents(docs, rejected, same_stratum)
 
 
 def measure_quality(
