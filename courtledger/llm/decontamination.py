@@ -8,7 +8,7 @@ See Wu and Manber, "A fast algorithm for multi-pattern searching".
 The tables travel to the documents, which are never shuffled.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import Self
@@ -16,11 +16,11 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtledger.llm import arrays
-from courtledger.llm.frames import ROW_KEY, join_documents, joined_spans, keyed_texts, stored
+from courtledger.llm.frames import ROW_KEY, joined_spans, keyed_texts, stored
 from courtledger.llm.words import ALPHANUMERIC, Words, split_words, text_slices
 from courtledger.operators.groups import join_back
 
@@ -35,6 +35,7 @@ def find_contamination(
     window: int = 13,
     min_percent: int = 5,
     part_bytes: int = 8 * 2**20,
+    carry: Sequence[Column] = (),
 ) -> DataFrame:
     """For each document, the words that it shares with the benchmark's (`item_id`, `text`) items.
 
@@ -42,22 +43,23 @@ def find_contamination(
     word is hit if it lies in an occurrence of `window` consecutive words of an item, or of a whole
     shorter item. The columns are `doc_id`, `text_hash`, `n_words`, `n_hit`, `hit_spans` (in words,
     end exclusive), `item_ids` (sorted strings) and `contaminated`: some words are hit, and at least
-    `min_percent` of all.
+    `min_percent` of all. The columns to `carry` follow the first two.
 
     The benchmark is measured first. Beyond `part_bytes` it is searched for part by part, with the
     same result. A document or item without words matches nothing. A repeated item is listed once,
     and one without an id hits words but is not listed. Repeated documents each get a row.
     """
-    texts = keyed_texts(docs)
+    texts = keyed_texts(docs, *carry)
     first, *others = _parts(benchmark, part_bytes)
     hits = _search(texts, first, window)
     if others:
-        more = [stored(_search(texts, part, window).where("size(hit) > 0")) for part in others]
+        plain = keyed_texts(docs)
+        more = [stored(_search(plain, part, window).where("size(hit) > 0")) for part in others]
         hits = _merged(hits, reduce(DataFrame.union, more))
 
     n_hit = F.size("hit").cast("long")
     return hits.select(
-        *ROW_KEY,
+        *texts.drop("text").columns,
         "n_words",
         n_hit.alias("n_hit"),
         joined_spans(F.col("hit"), F.transform("hit", lambda word: word + 1)).alias("hit_spans"),
@@ -68,8 +70,8 @@ def find_contamination(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
     """The rows of `docs` that `find_contamination` does not call contaminated, unchanged."""
-    contaminated = find_contamination(docs, benchmark, **options).where("contaminated")
-    return join_documents(docs, stored(contaminated.select(ROW_KEY).distinct()), "left_anti")
+    judged = find_contamination(docs, benchmark, carry=[F.struct("*").alias("document")], **options)
+    return judged.where(~F.col("contaminated")).select("document.*")
 
 
 def _parts(benchmark: DataFrame, part_bytes: int) -> list[DataFrame]:
@@ -95,7 +97,7 @@ def _search(texts: DataFrame, part: DataFrame, window: int) -> DataFrame:
         for width in np.unique(widths[widths > 0]).tolist()
     ]
     search = partial(_search_batches, tables, items["item_id"].combine_chunks())
-    keys = texts.select(ROW_KEY).schema.toDDL()
+    keys = texts.drop("text").schema.toDDL()
     return texts.mapInArrow(search, f"{keys}, n_words long, hit array<int>, item_ids array<string>")
 
 
@@ -218,7 +220,7 @@ def _search_batches(
         positions = pa.array(np.flatnonzero(hit) - words.offsets[owners[hit]], pa.int32())
         yield pa.record_batch(
             {
-                **{name: batch[name] for name in ROW_KEY},
+                **{name: batch[name] for name in batch.column_names if name != "text"},
                 "n_words": words.counts(),
                 "hit": arrays.list_column(owners[hit], positions, len(batch)),
                 "item_ids": arrays.list_column(row, item_ids.take(item), len(batch)),
