@@ -27,7 +27,7 @@ _WINDOW_BYTES = 32
 _DIGEST = ["digest_low", "digest_high"]
 
 
-def split_chunks(docs: DataFrame, radius: int = 4) -> DataFrame:
+def split_chunks(docs: DataFrame, radius: int = 3) -> DataFrame:
     """One row per chunk: `doc_id`, `text_hash`, `start` and `end` in bytes, and the digest.
 
     The chunks of a text cover it without gaps; a null or empty text has none. They have about
@@ -39,7 +39,7 @@ def split_chunks(docs: DataFrame, radius: int = 4) -> DataFrame:
     return texts.mapInArrow(partial(_chunk_batches, radius), schema)
 
 
-def deduplicate_substrings(docs: DataFrame, radius: int = 4, min_bytes: int = 64) -> DataFrame:
+def deduplicate_substrings(docs: DataFrame, radius: int = 3, min_bytes: int = 100) -> DataFrame:
     """Each document's `doc_id` and its `text` without the passages that came before.
 
     A chunk came before if a document with a smaller id has it, or an earlier place in the same
