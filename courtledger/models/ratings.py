@@ -131,11 +131,12 @@ def elo_ratings(games: DataFrame) -> DataFrame:
 
 def _elo_step(before: DataFrame, meetings: DataFrame) -> DataFrame:
     """The ratings of the teams in one month's `meetings`. A new team has none from `before`."""
-    ratings = before.select("team_id", "rating")
-    rated = meetings.join(ratings, "team_id", "left").join(
-        ratings.toDF("opponent_id", "opposing"), "opponent_id", "left"
-    )
-    own, opposing = (f"coalesce({name}, {ELO_START}D)" for name in ("rating", "opposing"))
+    rated = meetings
+    # Both sides are renamed alike, so that Spark sends the ratings once and reuses them.
+    for team, name in (("team_id", "own"), ("opponent_id", "opposing")):
+        ratings = before.selectExpr(f"team_id AS {name}_id", f"rating AS {name}")
+        rated = rated.join(ratings, F.col(team) == F.col(f"{name}_id"), "left")
+    own, opposing = (f"coalesce({name}, {ELO_START}D)" for name in ("own", "opposing"))
     surplus = f"sum(wins - games / (1 + pow(10, ({opposing} - {own}) / {ELO_SCALE})))"
     factor = f"least({ELO_GAME_FACTOR}, {ELO_MONTH_FACTOR} / sum(games))"
     return rated.groupBy(*_TEAM_MONTH, "next_month").agg(
