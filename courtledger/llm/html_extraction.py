@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from courtledger.llm import arrays
-from courtledger.llm.exchange import group_count
+from courtledger.llm.dealing import group_count, weighed, with_lot
 from courtledger.llm.frames import stored, whole_text
 from courtledger.llm.html_blocks import (
     COMMON,
@@ -84,15 +84,11 @@ def extract_main_text(pages: DataFrame, repeats: Repeats = Repeats()) -> DataFra
     markup = pages.select(
         "page_id", "url", host.alias("host"), F.make_valid_utf8(whole_text("html")).alias("text")
     )
-    size = F.sum(F.octet_length("text") + _PAGE_BYTES)
-    most_parts = F.count("*") * repeats.recurring.share / _MIN_RECURRENCES
-    parts = F.ceil(F.least(size * _PARTS_PER_GROUP / repeats.group_bytes, most_parts))
-    hosts = stored(
-        markup.groupBy("host").agg(
-            F.count("*").alias("host_pages"), size.alias("size"), parts.alias("parts")
-        )
-    )
-    total = hosts.agg(F.sum("size")).first()[0] or 0
+    most_parts = F.col("host_pages") * repeats.recurring.share / _MIN_RECURRENCES
+    parts = F.ceil(F.least(F.col("size") * _PARTS_PER_GROUP / repeats.group_bytes, most_parts))
+    hosts = weighed(markup, _PAGE_BYTES, "host").withColumnRenamed("rows", "host_pages")
+    hosts = stored(hosts.withColumn("parts", parts))
+    total, flood = hosts.agg(F.sum("size"), F.max("flood")).fillna(0).first()
     groups = group_count(pages.sparkSession, total, repeats.group_bytes)
 
     def group_of(part: Column) -> Column:
@@ -108,8 +104,8 @@ def extract_main_text(pages: DataFrame, repeats: Repeats = Repeats()) -> DataFra
         return (F.col("pages") > share * F.col("host_pages")) & (F.col("pages") >= pages)
 
     large = stored(hosts.where("parts > 1").select("host", "parts"))
-    part = F.zeroifnull(F.pmod(F.xxhash64("page_id", "url", "text"), "parts"))
-    markup = join_back(markup, large, ["host"], "left").withColumn("group", group_of(part))
+    markup = join_back(with_lot(markup, flood > repeats.group_bytes), large, ["host"], "left")
+    markup = markup.withColumn("group", group_of(F.zeroifnull(F.pmod("lot", "parts")))).drop("lot")
     layout = ", ".join(f"{name} array<int>" for name in _LAYOUT)
     parsed = markup.mapInArrow(_parse_batches, f"{markup.schema.toDDL()}, {layout}")
     grouped = parsed.repartition("group").groupBy("group")

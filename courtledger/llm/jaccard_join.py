@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from courtledger.llm import arrays, exchange
+from courtledger.llm.dealing import chunked
 from courtledger.llm.frames import ROW_KEY, join_documents, keyed_texts, stored, without_documents
 from courtledger.llm.incidence import Incidence, component_roots, overlaps
 from courtledger.operators.components import connected_components
@@ -133,7 +134,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def _rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """The rows of the matrix, each a `node` with the shared n-grams of its `prefix`."""
     texts = keyed_texts(docs)
-    chunks, buckets = exchange.chunked(texts, similarity.chunk_bytes)
+    chunks, buckets = chunked(texts, similarity.chunk_bytes)
     rows = exchange.round_trip(
         chunks,
         partial(_ask_frequencies, similarity, buckets),

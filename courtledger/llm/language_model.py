@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from courtledger.llm import arrays, exchange
 from courtledger.llm.context_tree import BucketCounts, ContextTree, Pairs, token_stream
+from courtledger.llm.dealing import chunked, group_count
 from courtledger.llm.frames import stored, whole_text
 from courtledger.llm.words import text_slices
 
@@ -70,7 +71,7 @@ def fit_suffix_tree(docs: DataFrame, growth: Growth = Growth()) -> SuffixTreeMod
     """
     texts = docs.select(whole_text().alias("text"))
     tree = _frequent_contexts(texts, growth)
-    buckets = exchange.group_count(docs.sparkSession, int(tree.counts[0]), growth.chunk_bytes // 4)
+    buckets = group_count(docs.sparkSession, int(tree.counts[0]), growth.chunk_bytes // 4)
     sent = texts.mapInArrow(partial(_count_pairs, tree, buckets, growth), exchange.PARCELS)
     counts = stored(sent.groupBy("bucket").applyInArrow(_merge_counts, exchange.PARCELS))
     for depth in range(1, tree.depth + 1):
@@ -89,7 +90,7 @@ def score_texts(
     """
     tree, buckets = model.tree, model.buckets
     texts = docs.select("doc_id", whole_text().alias("text"))
-    chunks, count = exchange.chunked(texts, chunk_bytes)
+    chunks, count = chunked(texts, chunk_bytes)
     # When far more is scored than was learnt from, several copies of each bucket share the work.
     copies = math.ceil(count / (2 * buckets))
     copy = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(copies - 1)))
