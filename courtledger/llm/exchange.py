@@ -5,36 +5,111 @@ for a task. A chunk sends each bucket one *parcel* with the distinct n-grams tha
 even the most frequent n-gram travels once per chunk. The bucket answers each parcel entry by
 entry, and the answers meet their chunk again. Spark does all the partitioning and shuffling.
 
-Parcels are most compact when a chunk has many entries for each bucket, so give a large corpus the
-largest chunks that the executors' memory allows.
+In a large corpus that would leave a parcel only an entry or two, and bring a frequent n-gram to
+its bucket from millions of chunks. The entries are then aggregated in two levels. Of `n` chunks
+and buckets, a *relay* merges what about `sqrt(n)` chunks have for as many buckets, and asks in
+their place. No task then sends or gets more than about `sqrt(n)` parcels.
 """
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from numpy.typing import DTypeLike
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from courtledger.llm.arrays import changes, offsets_of
 
 PARCELS = "chunk long, bucket long, entries long, columns array<binary>"
 
+# A chunk of a million n-grams has over a hundred for each of this many buckets.
+FAN_OUT = 8192
+
+
+@dataclass(frozen=True)
+class Route:
+    """The way to `buckets`: direct if they are at most `fan_out`, and otherwise through relays.
+
+    An entry has columns of the types `keys`, and then `tallies`, which add up among entries with
+    equal keys. A reply has columns of the types `answers`. Both ways give the same replies.
+    """
+
+    buckets: int
+    fan_out: int
+    keys: Sequence[DTypeLike]
+    tallies: Sequence[DTypeLike] = ()
+    answers: Sequence[DTypeLike] = ()
+
+    def send(self, chunk: int, buckets: np.ndarray, *columns: np.ndarray) -> pa.Table:
+        """A chunk's entries as parcels to their first stop. The entries' `buckets` must ascend."""
+        if self._span == 1:
+            return parcels(chunk, buckets, *columns)
+        regions, places = np.divmod(buckets.astype(np.int64), self._span)
+        return parcels(chunk, regions, places.astype(np.uint16), *columns)
+
+    def deliver(self, sent: DataFrame) -> DataFrame:
+        """The parcels that the buckets get for those that were `sent`."""
+        if self._span == 1:
+            return sent
+        return self._at_relays(sent).applyInArrow(lambda got: self._passed_on(got), PARCELS)
+
+    def bring_back(self, sent: DataFrame, answered: DataFrame) -> DataFrame:
+        """The replies to the parcels that were `sent`, from the replies to those delivered."""
+        if self._span == 1:
+            return answered
+        both = self._at_relays(sent).cogroup(answered.groupBy("chunk"))
+        return both.applyInArrow(lambda asked, got: self._handed_back(asked, got), PARCELS)
+
+    @property
+    def _span(self) -> int:
+        """How many chunks, and how many buckets, one relay serves."""
+        return math.isqrt(self.buckets - 1) + 1 if self.buckets > self.fan_out else 1
+
+    def _at_relays(self, sent: DataFrame) -> GroupedData:
+        relay = F.col("chunk") - F.col("chunk") % self._span + F.col("bucket")
+        return sent.withColumn("relay", relay).groupBy("relay")
+
+    def _merged(self, received: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
+        """The columns of the distinct entries in order, and which of them each received one is."""
+        columns = contents(received, np.uint16, *self.keys, *self.tallies)
+        keys, tallies = columns[: len(self.keys) + 1], columns[len(self.keys) + 1 :]
+        order = np.lexsort(keys[::-1])
+        is_first = changes(*(key[order] for key in keys))
+        firsts, which = np.flatnonzero(is_first), np.empty_like(order)
+        which[order] = np.cumsum(is_first) - 1
+        sums = [np.add.reduceat(tally[order], firsts, dtype=tally.dtype) for tally in tallies]
+        return [key[order[firsts]] for key in keys] + sums, which
+
+    def _passed_on(self, received: pa.Table) -> pa.Table:
+        (places, *columns), _ = self._merged(received)
+        relay, region = (received[name][0].as_py() for name in ("relay", "bucket"))
+        return parcels(relay, region * self._span + places.astype(np.int64), *columns)
+
+    def _handed_back(self, asked: pa.Table, got: pa.Table) -> pa.Table:
+        _, which = self._merged(asked)
+        answers = contents(got.sort_by("bucket"), *self.answers)
+        return replies(asked, *(column[which] for column in answers))
+
 
 def round_trip(
     chunks: DataFrame,
+    route: Route,
     ask: Callable[[pa.Table], pa.Table],
     answer: Callable[[DataFrame], DataFrame],
     conclude: Callable[[pa.Table, pa.Table], pa.Table],
     schema: str,
 ) -> DataFrame:
-    """What each chunk `conclude`s from its rows and the `answer`s to the parcels it `ask`ed.
+    """What each chunk `conclude`s from its rows and the `answer`s to what it `ask`ed by `route`.
 
     The answers come in the order of their buckets, which is the order that was asked in.
     """
-    answers = answer(chunks.groupBy("chunk").applyInArrow(lambda rows: ask(rows), PARCELS))
+    sent = chunks.groupBy("chunk").applyInArrow(lambda rows: ask(rows), PARCELS)
+    answers = route.bring_back(sent, answer(route.deliver(sent)))
     both = chunks.groupBy("chunk").cogroup(answers.groupBy("chunk"))
     return both.applyInArrow(lambda rows, got: conclude(rows, got.sort_by("bucket")), schema)
 

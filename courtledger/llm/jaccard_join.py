@@ -40,13 +40,15 @@ class Similarity:
 
     Words are runs of anything but ASCII white space, with A-Z lower-cased. A shorter text is one
     n-gram, and a null or wordless text links with nothing. `chunk_bytes` of text and
-    `block_entries` of the matrix are what a task holds; neither changes the result.
+    `block_entries` of the matrix are what a task holds, and beyond `fan_out` chunks the n-grams are
+    counted in two levels. None of the three changes the result.
     """
 
     words: int = 5
     percent: int = 80
     chunk_bytes: int = 6 * 2**20
     block_entries: int = 2**19
+    fan_out: int = exchange.FAN_OUT
 
     def __post_init__(self) -> None:
         if self.words < 1 or not 0 < self.percent <= 100:
@@ -135,9 +137,13 @@ def _rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """The rows of the matrix, each a `node` with the shared n-grams of its `prefix`."""
     texts = keyed_texts(docs)
     chunks, buckets = chunked(texts, similarity.chunk_bytes)
+    route = exchange.Route(
+        buckets, similarity.fan_out, keys=[np.uint32], tallies=[np.uint32], answers=[np.uint8]
+    )
     rows = exchange.round_trip(
         chunks,
-        partial(_ask_frequencies, similarity, buckets),
+        route,
+        partial(_ask_frequencies, similarity, route),
         lambda asked: asked.groupBy("bucket").applyInArrow(_sum_columns, exchange.PARCELS),
         partial(_prefixes, similarity, buckets),
         f"{texts.schema.toDDL()}, n_shingles long, set_id binary, prefix array<long>, core long",
@@ -251,11 +257,11 @@ def _column_keys(matrix: Incidence, buckets: int) -> np.ndarray:
     return (matrix.grams >> 32) % buckets << 32 | matrix.grams & 0xFFFFFFFF
 
 
-def _ask_frequencies(similarity: Similarity, buckets: int, chunk: pa.Table) -> pa.Table:
+def _ask_frequencies(similarity: Similarity, route: exchange.Route, chunk: pa.Table) -> pa.Table:
     matrix = Incidence.of(chunk["text"], similarity.words)
-    keys, counts = np.unique(_column_keys(matrix, buckets), return_counts=True)
+    keys, counts = np.unique(_column_keys(matrix, route.buckets), return_counts=True)
     columns = keys.astype(np.uint32), counts.astype(np.uint32)
-    return exchange.parcels(chunk["chunk"][0].as_py(), keys >> 32, *columns)
+    return route.send(chunk["chunk"][0].as_py(), keys >> 32, *columns)
 
 
 def _sum_columns(asked: pa.Table) -> pa.Table:

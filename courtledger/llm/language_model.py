@@ -17,6 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,7 +40,8 @@ class Growth:
     A context has up to `max_depth` words, and must precede `min_share` of all training tokens and
     `min_count` of them. That allows `1 / min_share` contexts per depth. It is retained if its
     smoothed distribution diverges from its suffix's by `min_divergence` nats per token and by
-    `min_evidence` nats in all. `chunk_bytes` of text is what a task holds at a time.
+    `min_evidence` nats in all. `chunk_bytes` of text is what a task holds at a time, and beyond
+    `fan_out` buckets the counts are summed in two levels. Neither changes the model.
     """
 
     max_depth: int = 3
@@ -48,6 +50,7 @@ class Growth:
     min_divergence: float = 0.01
     min_evidence: float = 3.0
     chunk_bytes: int = 6 * 2**20
+    fan_out: int = exchange.FAN_OUT
 
     def __post_init__(self) -> None:
         if self.max_depth < 1 or self.min_count < 2 or self.min_share <= 0:
@@ -72,15 +75,20 @@ def fit_suffix_tree(docs: DataFrame, growth: Growth = Growth()) -> SuffixTreeMod
     texts = docs.select(whole_text().alias("text"))
     tree = _frequent_contexts(texts, growth)
     buckets = group_count(docs.sparkSession, int(tree.counts[0]), growth.chunk_bytes // 4)
-    sent = texts.mapInArrow(partial(_count_pairs, tree, buckets, growth), exchange.PARCELS)
-    counts = stored(sent.groupBy("bucket").applyInArrow(_merge_counts, exchange.PARCELS))
+    route = exchange.Route(buckets, growth.fan_out, keys=_PAIR, tallies=[np.int64])
+    sent = texts.mapInArrow(partial(_count_pairs, tree, route, growth), exchange.PARCELS)
+    received = route.deliver(sent).groupBy("bucket")
+    counts = stored(received.applyInArrow(_merge_counts, exchange.PARCELS))
     for depth in range(1, tree.depth + 1):
         tree = _tested(tree, counts, depth, growth)
     return SuffixTreeModel(tree, counts, buckets)
 
 
 def score_texts(
-    docs: DataFrame, model: SuffixTreeModel, chunk_bytes: int = Growth.chunk_bytes
+    docs: DataFrame,
+    model: SuffixTreeModel,
+    chunk_bytes: int = Growth.chunk_bytes,
+    fan_out: int = Growth.fan_out,
 ) -> DataFrame:
     """Each row's `doc_id` and `score`, the log10 probability of its words and its end.
 
@@ -91,13 +99,15 @@ def score_texts(
     tree, buckets = model.tree, model.buckets
     texts = docs.select("doc_id", whole_text().alias("text"))
     chunks, count = chunked(texts, chunk_bytes)
+    route = exchange.Route(buckets, fan_out, keys=_PAIR, answers=[np.float32, np.int64])
     # When far more is scored than was learnt from, several copies of each bucket share the work.
     copies = math.ceil(count / (2 * buckets))
     copy = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(copies - 1)))
 
     def answer(asked: DataFrame) -> DataFrame:
         known = model.counts.withColumn("copy", copy).groupBy("bucket", "copy")
-        asked = asked.withColumn("copy", F.col("chunk") % copies).groupBy("bucket", "copy")
+        chosen = F.pmod(F.xxhash64("chunk"), F.lit(copies))
+        asked = asked.withColumn("copy", chosen).groupBy("bucket", "copy")
         return asked.cogroup(known).applyInArrow(
             lambda wanted, counted: _look_up(tree, wanted, counted), exchange.PARCELS
         )
@@ -105,7 +115,8 @@ def score_texts(
     totals = "n_tokens long, n_known long, n_in_context long, base_score double, score double"
     return exchange.round_trip(
         chunks,
-        partial(_ask, tree, buckets),
+        route,
+        partial(_ask, tree, route),
         answer,
         partial(_add_up, tree, buckets),
         f"{texts.select('doc_id').schema.toDDL()}, {totals}",
@@ -157,12 +168,14 @@ def _pairs_in(
 
 
 def _count_pairs(
-    tree: ContextTree, buckets: int, growth: Growth, batches: Iterator[pa.RecordBatch]
+    tree: ContextTree, route: exchange.Route, growth: Growth, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    # A task is one sender, so a relay gets the same sums in whatever order its rows come.
+    sender = int(arrays.mixed(np.array([TaskContext.get().partitionId()]))[0]) % route.buckets
     for batch in text_slices(batches, growth.chunk_bytes):
         tokens, _ = token_stream(batch["text"])
-        pairs, which, bucket = _pairs_in(tokens, tree, buckets, retained=False)
-        counted = exchange.parcels(0, bucket, pairs.symbols, pairs.nodes, np.bincount(which))
+        pairs, which, bucket = _pairs_in(tokens, tree, route.buckets, retained=False)
+        counted = route.send(sender, bucket, pairs.symbols, pairs.nodes, np.bincount(which))
         yield from counted.to_batches()
 
 
@@ -195,10 +208,10 @@ def _tested(tree: ContextTree, counts: DataFrame, depth: int, growth: Growth) ->
     return replace(tree, weights=weights)
 
 
-def _ask(tree: ContextTree, buckets: int, chunk: pa.Table) -> pa.Table:
+def _ask(tree: ContextTree, route: exchange.Route, chunk: pa.Table) -> pa.Table:
     tokens, _ = token_stream(chunk["text"])
-    pairs, _, bucket = _pairs_in(tokens, tree, buckets, retained=True)
-    return exchange.parcels(chunk["chunk"][0].as_py(), bucket, pairs.symbols, pairs.nodes)
+    pairs, _, bucket = _pairs_in(tokens, tree, route.buckets, retained=True)
+    return route.send(chunk["chunk"][0].as_py(), bucket, pairs.symbols, pairs.nodes)
 
 
 def _look_up(tree: ContextTree, asked: pa.Table, counted: pa.Table) -> pa.Table:

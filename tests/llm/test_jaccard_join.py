@@ -1,5 +1,7 @@
 """The blocked product against comparing every pair."""
 
+from dataclasses import replace
+
 import pytest
 
 from courtledger.llm import jaccard_join
@@ -37,8 +39,11 @@ def test_groups_are_the_components_of_all_links(spark, texts):
     )
 
 
-def test_the_join_gives_each_link_between_different_sets_once(spark, texts):
-    links, members = jaccard_join.jaccard_join(documents(spark, enumerate(texts)), SMALL_BLOCKS)
+@pytest.mark.parametrize(
+    "similarity", [SMALL_BLOCKS, replace(SMALL_BLOCKS, fan_out=4)], ids=["direct", "relayed"]
+)
+def test_the_join_gives_each_link_between_different_sets_once(spark, texts, similarity):
+    links, members = jaccard_join.jaccard_join(documents(spark, enumerate(texts)), similarity)
     by_id = {row.set_id: brute_force.shingles_of(texts[row.doc_id], 3) for row in members.collect()}
     ids, sets = zip(*sorted(by_id.items()))
     assert len(set(sets)) == len(sets)

@@ -83,6 +83,12 @@ def test_scores_are_the_smoothed_counts_of_the_retained_contexts(spark, training
     assert [row.score for row in found] == pytest.approx(list(map(score, texts)), rel=1e-6)
 
 
+def test_counting_and_asking_in_two_levels_gives_the_same_scores(spark, training, model):
+    docs = documents(spark, enumerate(training))
+    relayed = score_texts(docs, fit_suffix_tree(docs, Growth(min_count=20, fan_out=4)), fan_out=4)
+    assert sorted(relayed.collect()) == sorted(score_texts(docs, model).collect())
+
+
 def test_a_model_of_nothing_knows_no_word(spark):
     model = fit_suffix_tree(documents(spark, []))
     (row,) = score_texts(documents(spark, [(1, "a b")]), model).collect()
