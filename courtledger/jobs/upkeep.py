@@ -1,6 +1,7 @@
 """Keeping stored match results current without a full rebuild: by game, or by season."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,8 @@ from pyspark.sql.types import StructField, StructType
 from courtledger.operators.groups import gathered, latest_per_key, matching, not_matching
 from courtledger.plans.results import match_results
 from courtledger.schemas import INT, MATCH_RESULTS, METRICS, SIDES
-from courtledger.sinks.keyed_table import KeyedTable
+from courtledger.session import side_by_side
+from courtledger.sinks.keyed_table import KeyedTable, Update
 from courtledger.sinks.parquet import read_table, replace_partitions, write_table
 from courtledger.sources.deliveries import TEAM_IN_GAME
 from courtledger.workspace import materialize, spool
@@ -59,11 +61,14 @@ class ResultStore:
         sources = increment.drop("game", "stat")
         withdrawn = sources.limit(0) if withdrawn is None else withdrawn
         shrunk = withdrawn.select("game_id")
-        touched = history.touch(increment.select("game_id").union(shrunk))
-        if not touched:
+        if history.is_new():
+            stored = history.read()
+        elif touched := history.touch(increment.select("game_id").union(shrunk)):
+            stored = history.lookup(touched)
+        else:
             return
 
-        known = not_matching(history.lookup(touched), withdrawn).withColumn("is_known", F.lit(True))
+        known = not_matching(stored, withdrawn).withColumn("is_known", F.lit(True))
         versions = known.unionByName(increment.withColumn("is_known", F.lit(False))).withColumns(
             {
                 "line": F.struct(F.isnull("stat"), "stat.team_id", "stat.team_name", "stat.player"),
@@ -79,9 +84,17 @@ class ResultStore:
         games, stats = (
             latest.where(F.isnotnull(kind)).select("game_id", f"{kind}.*") for kind in _KINDS
         )
-        # The deliveries come last: until they are stored, the increment still counts as new.
-        self._results.replace(changed, match_results(games, gathered(stats, TEAM_IN_GAME), targets))
-        history.replace(changed, latest)
+
+        def prepare_results() -> Update:
+            results = match_results(games, gathered(stats, TEAM_IN_GAME), targets)
+            # Ordering the delta reads its rows twice, which would compute the box scores twice.
+            return self._results.prepare(changed, spool(results))
+
+        writes = prepare_results, partial(history.prepare, changed, latest)
+        new_results, new_deliveries = side_by_side(self.spark, writes)
+        # The deliveries come last: until they are published, the increment still counts as new.
+        self._results.publish(new_results)
+        history.publish(new_deliveries)
 
     @property
     def _results(self) -> KeyedTable:

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from functools import wraps
 from typing import TypeVar
 
@@ -69,7 +70,11 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType)
 
 
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
-    """Run a few independent Spark actions at once. If one fails, the others still finish first."""
+    """Run a few independent Spark actions at once. If one fails, the others still finish first.
+
+    Each runs with the caller's job properties and context variables.
+    """
+    inheriting = map(inheritable_thread_target(spark), actions)
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, action) for action in inheriting]
     return [action.result() for action in running]

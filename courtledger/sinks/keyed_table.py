@@ -10,7 +10,7 @@ import json
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +41,13 @@ class Touched:
         return self.ids != []
 
 
+class Update(NamedTuple):
+    """The number of a `commit`, and the `deltas` that make up the table once it is published."""
+
+    commit: int
+    deltas: list[str]
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table of `schema` with any number of rows per `key`, and one writer at a time.
@@ -65,6 +72,10 @@ class KeyedTable:
         """All stored rows, as they are now. Later updates do not change the returned frame."""
         return self._rows(self._newest(self._last_commit()[1]))
 
+    def is_new(self) -> bool:
+        """Whether no update was published yet."""
+        return not filesystem.exists(self.spark, self._manifest(1))
+
     def touch(self, keys: DataFrame) -> Touched:
         """Fix the keys of an update, whatever their columns are called."""
         distinct = spool(keys.toDF(*self.key).dropna().distinct())
@@ -84,17 +95,26 @@ class KeyedTable:
 
     def replace(self, touched: Touched, rows: DataFrame) -> None:
         """Make `rows` the only rows of the touched keys. A key without any is deleted."""
-        if not touched:
-            return
+        if touched:
+            self.publish(self.prepare(touched, rows))
+
+    def prepare(self, touched: Touched, rows: DataFrame) -> Update:
+        """Write the delta of a `replace`. No reader sees it until it is published."""
         commit, deltas = self._last_commit()
         entries = rows.dropna(subset=list(self.key)).select(*self.schema.fieldNames())
         entries = entries.withColumn("_is_row", F.lit(True))
         if deltas:
             gone = touched.keys.toDF(*self.key).withColumn("_is_row", F.lit(False))
             entries = entries.unionByName(gone, allowMissingColumns=True)
-        deltas = self._commit(commit + 1, deltas, entries)
+        return self._write_delta(commit + 1, deltas, entries)
+
+    def publish(self, update: Update) -> None:
+        """Make a prepared update count. Fails if another one was published in between."""
+        commit, deltas = update
+        manifest = {"key": list(self.key), "schema": self.schema.jsonValue(), "deltas": deltas}
+        filesystem.write_note(self.spark, self._manifest(commit), json.dumps(manifest))
         if len(deltas) > _MAX_DELTAS:
-            self._commit(commit + 2, deltas[:1], self._newest(deltas[1:]))
+            self.publish(self._write_delta(commit + 1, deltas[:1], self._newest(deltas[1:])))
 
     def upsert(self, rows: DataFrame) -> None:
         """Replace the rows of every key that occurs in `rows`."""
@@ -105,7 +125,7 @@ class KeyedTable:
         """Rewrite the current rows as a single delta, which can be read without a join."""
         commit, deltas = self._last_commit()
         if len(deltas) > 1:
-            self._commit(commit + 1, [], self._newest(deltas).where("_is_row"))
+            self.publish(self._write_delta(commit + 1, [], self._newest(deltas).where("_is_row")))
 
     def _rows(self, entries: DataFrame) -> DataFrame:
         return entries.where("_is_row").select(*self.schema.fieldNames())
@@ -128,16 +148,14 @@ class KeyedTable:
         joined = join_back(entries, later.agg(F.max("_commit").alias("_last")), self.key, "left")
         return joined.where("_last IS NULL OR _commit = _last").drop("_last")
 
-    def _commit(self, commit: int, earlier: Sequence[str], entries: DataFrame) -> list[str]:
-        """Write a delta in the order of its keys, and publish it on top of the `earlier` ones."""
+    def _write_delta(self, commit: int, earlier: Sequence[str], entries: DataFrame) -> Update:
+        """Write a delta in the order of its keys, to go on top of the `earlier` ones."""
         deltas = [*earlier, f"{commit}-{uuid.uuid4().hex}"]
         # The hash lets the rows of a hot key span several tasks.
         ordered = entries.orderBy(*self.key, F.xxhash64(*entries.columns))
         numbered = ordered.withColumn("_commit", F.lit(commit).cast(BIGINT))
         numbered.write.parquet(f"{self.folder}/deltas/{deltas[-1]}")
-        manifest = {"key": list(self.key), "schema": self.schema.jsonValue(), "deltas": deltas}
-        filesystem.write_note(self.spark, self._manifest(commit), json.dumps(manifest))
-        return deltas
+        return Update(commit, deltas)
 
     def _manifest(self, commit: int) -> str:
         return f"{self.folder}/manifests/{commit}"

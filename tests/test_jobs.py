@@ -91,9 +91,9 @@ def test_merging_inserts_updates_and_deletes_and_spares_other_games(
         [game(2, home_team=named("Renamed"), fetched_at=at(1)), game(4)],
         [line(1, 1, "Bo", 5), line(1, 1, "Ann", 99, fetched_at=at(-1))],
     )
-    steps = iter([KeyedTable.replace, stop])
+    steps = iter([KeyedTable.publish, stop])
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(KeyedTable, "replace", lambda *update: next(steps)(*update))
+        patched.setattr(KeyedTable, "publish", lambda *update: next(steps)(*update))
         merge(*increment)
     written = []
     for _ in range(2):

@@ -188,3 +188,13 @@ def test_an_update_that_stops_before_its_commit_is_not_seen(spark, table, monkey
     assert_same_rows(table.read(), before)
     table.upsert(update)
     assert_same_rows(table.read(), [(1, "new"), (2, "c"), (11, "d"), (21, "e")])
+
+
+def test_a_prepared_update_counts_only_if_no_other_was_published_first(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), struct_of(id=BIGINT), ["id"])
+    first, second = (table.prepare(table.touch(rows), rows) for rows in map(spark.range, (1, 2)))
+    assert table.is_new() and table.read().isEmpty()
+    table.publish(first)
+    with pytest.raises(FileExistsError):
+        table.publish(second)
+    assert_same_rows(table.read(), [(0,)])
