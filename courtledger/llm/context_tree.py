@@ -1,4 +1,4 @@
-"""The nodes of a probabilistic suffix tree, and its arithmetic on one bucket of counts.
+"""The trunk of a probabilistic suffix tree, and its arithmetic on one bucket of counts.
 
 A node is a context: the tokens just before a position. Its parent is the same context without its
 oldest token, and node 0, the root, is the empty context. The tree holds a few numbers per node.
@@ -17,6 +17,9 @@ from courtledger.llm.words import Texts, split_words
 # The token that closes each text, and that is the context of its first word.
 END = np.uint64(0)
 
+# The shares that a context's own counts may have in its smoothed distribution.
+WEIGHTS = np.array([0.01, 0.03, 0.1, 0.2, 0.35, 0.5, 0.7, 0.85, 0.95])
+
 _RARE = np.uint64(2**63)
 
 

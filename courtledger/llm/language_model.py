@@ -5,9 +5,10 @@ retained if the distribution of its next word diverges from that of its longest
 each word is scored in the longest retained context that precedes it. See Ron, Singer and Tishby,
 "The power of amnesia".
 
-Only the tree's nodes are broadcast, and their number is bounded by a parameter. The vocabulary
-and the counts of next words cover all training text, grow with it and stay distributed. Words are
-compared by 64-bit hashes.
+The most frequent contexts form the *trunk*. Their nodes are few and are broadcast, while the counts
+of what follows each are spread over many buckets. All other contexts form *twigs*, which lie whole
+in further buckets and pass the same tests there. The twigs, the vocabulary and the counts cover all
+training text, grow with it and stay distributed. Words and contexts are compared by 64-bit hashes.
 """
 
 import math
@@ -21,31 +22,33 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtledger.llm import arrays, exchange
-from courtledger.llm.context_tree import BucketCounts, ContextTree, Pairs, token_stream
+from courtledger.llm import arrays, exchange, twigs
+from courtledger.llm.context_tree import WEIGHTS, BucketCounts, ContextTree, Pairs, token_stream
 from courtledger.llm.dealing import chunked, group_count
 from courtledger.llm.frames import stored, whole_text
-from courtledger.llm.words import text_slices
-
-# The shares that a context's own counts may have in its smoothed distribution.
-_WEIGHTS = np.array([0.01, 0.03, 0.1, 0.2, 0.35, 0.5, 0.7, 0.85, 0.95])
+from courtledger.llm.twigs import Grams
+from courtledger.llm.words import Texts, text_slices
 
 _PAIR = np.uint64, np.int32
+# A probability, how often the trunk has seen the symbol, and the share that twigs leave the trunk.
+_ANSWER = np.float32, np.int64, np.float32
 
 
 @dataclass(frozen=True)
 class Growth:
     """Which contexts the tree tries and retains.
 
-    A context has up to `max_depth` words, and must precede `min_share` of all training tokens and
-    `min_count` of them. That allows `1 / min_share` contexts per depth. It is retained if its
-    smoothed distribution diverges from its suffix's by `min_divergence` nats per token and by
-    `min_evidence` nats in all. `chunk_bytes` of text is what a task holds at a time, and beyond
-    `fan_out` buckets the counts are summed in two levels. Neither changes the model.
+    A context has up to `max_depth` words, and must precede `min_count` training tokens. It is
+    retained if its smoothed distribution diverges from its suffix's by `min_divergence` nats per
+    token and by `min_evidence` nats in all.
+
+    The rest does not change the model. Contexts that precede `trunk_share` of all tokens are
+    broadcast, `chunk_bytes` of text is what a task holds at a time, and beyond `fan_out` buckets
+    the counts are summed in two levels.
     """
 
     max_depth: int = 3
-    min_share: float = 1e-5
+    trunk_share: float = 1e-5
     min_count: int = 8
     min_divergence: float = 0.01
     min_evidence: float = 3.0
@@ -53,17 +56,26 @@ class Growth:
     fan_out: int = exchange.FAN_OUT
 
     def __post_init__(self) -> None:
-        if self.max_depth < 1 or self.min_count < 2 or self.min_share <= 0:
+        if self.max_depth < 1 or self.min_count < 2 or self.trunk_share <= 0:
             raise ValueError("Give a depth from 1, a count from 2 and a positive share.")
 
+    def weights(self, gains: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Each context's best weight by its `gains`, or 0 if it fails the divergence test."""
+        needed = np.maximum(self.min_divergence * counts, self.min_evidence)
+        return WEIGHTS[np.argmax(gains, axis=0)] * (np.max(gains, axis=0) >= needed)
+
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """A `tree` of contexts, and the stored `counts` of what follows them, in `buckets`."""
+    """The trunk of a `tree` of up to `max_depth` words, and two stored tables of `buckets` each:
+    the `counts` of what follows the trunk's contexts, and then the retained `twigs`.
+    """
 
     tree: ContextTree
     counts: DataFrame
+    twigs: DataFrame
     buckets: int
+    max_depth: int
 
 
 def fit_suffix_tree(docs: DataFrame, growth: Growth = Growth()) -> SuffixTreeModel:
@@ -75,13 +87,20 @@ def fit_suffix_tree(docs: DataFrame, growth: Growth = Growth()) -> SuffixTreeMod
     texts = docs.select(whole_text().alias("text"))
     tree = _frequent_contexts(texts, growth)
     buckets = group_count(docs.sparkSession, int(tree.counts[0]), growth.chunk_bytes // 4)
-    route = exchange.Route(buckets, growth.fan_out, keys=_PAIR, tallies=[np.int64])
-    sent = texts.mapInArrow(partial(_count_pairs, tree, route, growth), exchange.PARCELS)
+    keys = Grams.types(growth.max_depth)
+    route = exchange.Route(2 * buckets, growth.fan_out, keys=keys, tallies=[np.int64])
+    layout = _Layout(tree, buckets, growth.max_depth)
+    sent = texts.mapInArrow(partial(_count_entries, layout, route, growth), exchange.PARCELS)
     received = route.deliver(sent).groupBy("bucket")
-    counts = stored(received.applyInArrow(_merge_counts, exchange.PARCELS))
+    merged = stored(
+        received.applyInArrow(lambda got: _merge_counts(buckets, growth, got), exchange.PARCELS)
+    )
+    in_trunk = F.col("bucket") < buckets
+    counts = merged.where(in_trunk)
     for depth in range(1, tree.depth + 1):
         tree = _tested(tree, counts, depth, growth)
-    return SuffixTreeModel(tree, counts, buckets)
+    retained = _tested_twigs(tree, counts, merged.where(~in_trunk), buckets, growth)
+    return SuffixTreeModel(tree, counts, retained, buckets, growth.max_depth)
 
 
 def score_texts(
@@ -96,29 +115,30 @@ def score_texts(
     longer than the root) and `base_score`, the score by the root alone. All unseen words are one
     symbol. A null or empty text has one token, and repeated rows get the same score.
     """
-    tree, buckets = model.tree, model.buckets
+    buckets, layout = model.buckets, _Layout(model.tree, model.buckets, model.max_depth)
     texts = docs.select("doc_id", whole_text().alias("text"))
     chunks, count = chunked(texts, chunk_bytes)
-    route = exchange.Route(buckets, fan_out, keys=_PAIR, answers=[np.float32, np.int64])
+    route = exchange.Route(2 * buckets, fan_out, keys=Grams.types(model.max_depth), answers=_ANSWER)
     # When far more is scored than was learnt from, several copies of each bucket share the work.
     copies = math.ceil(count / (2 * buckets))
     copy = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(copies - 1)))
 
     def answer(asked: DataFrame) -> DataFrame:
-        known = model.counts.withColumn("copy", copy).groupBy("bucket", "copy")
+        known = model.counts.union(model.twigs).withColumn("copy", copy).groupBy("bucket", "copy")
         chosen = F.pmod(F.xxhash64("chunk"), F.lit(copies))
         asked = asked.withColumn("copy", chosen).groupBy("bucket", "copy")
         return asked.cogroup(known).applyInArrow(
-            lambda wanted, counted: _look_up(tree, wanted, counted), exchange.PARCELS
+            lambda key, wanted, counted: _look_up(layout, key[0].as_py(), wanted, counted),
+            exchange.PARCELS,
         )
 
     totals = "n_tokens long, n_known long, n_in_context long, base_score double, score double"
     return exchange.round_trip(
         chunks,
         route,
-        partial(_ask, tree, route),
+        partial(_ask, layout, route),
         answer,
-        partial(_add_up, tree, buckets),
+        partial(_add_up, layout),
         f"{texts.select('doc_id').schema.toDDL()}, {totals}",
     )
 
@@ -137,7 +157,7 @@ def _frequent_contexts(texts: DataFrame, growth: Growth) -> ContextTree:
     total, distinct = vocabulary.agg(F.zeroifnull(F.sum("n")), F.count("*")).first()
 
     def frequent(counted: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        enough = F.col("n") >= max(growth.min_count, growth.min_share * total)
+        enough = F.col("n") >= max(growth.min_count, growth.trunk_share * total)
         table = counted.where(enough).toArrow().sort_by("key")
         return table["key"].to_numpy(), table["n"].to_numpy()
 
@@ -153,87 +173,201 @@ def _next_edges(tree: ContextTree, tokens: np.ndarray) -> np.ndarray:
     return tree.walk(tokens, tree.symbols(tokens))[1]
 
 
-def _pairs_in(
-    tokens: np.ndarray, tree: ContextTree, buckets: int, retained: bool
+def _places(order: np.ndarray) -> np.ndarray:
+    places = np.empty_like(order)
+    places[order] = np.arange(len(order))
+    return places
+
+
+def _pairs_of(
+    symbols: np.ndarray, nodes: np.ndarray, tree: ContextTree, buckets: int
 ) -> tuple[Pairs, np.ndarray, np.ndarray]:
-    """The distinct pairs of `tokens` by ascending bucket, each token's pair, and their buckets."""
-    symbols = tree.symbols(tokens)
-    nodes = tree.walk(tokens, symbols)[0]
-    pairs, which = Pairs.of(symbols, tree.states()[nodes] if retained else nodes)
+    """The distinct pairs by ascending bucket, which of them each given one is, and the buckets."""
+    pairs, which = Pairs.of(symbols, nodes)
     bucket = tree.buckets(pairs, buckets).astype(np.min_scalar_type(buckets))
     order = np.argsort(bucket, kind="stable")
-    place = np.empty_like(order)
-    place[order] = np.arange(len(order))
-    return Pairs(pairs.symbols[order], pairs.nodes[order]), place[which], bucket[order]
+    return Pairs(pairs.symbols[order], pairs.nodes[order]), _places(order)[which], bucket[order]
 
 
-def _count_pairs(
-    tree: ContextTree, route: exchange.Route, growth: Growth, batches: Iterator[pa.RecordBatch]
+@dataclass(frozen=True)
+class _Entries:
+    """The `columns` of some texts' distinct entries, by ascending `buckets`.
+
+    The texts have `lengths` tokens. Each token has an entry `in_trunk`, and those whose context
+    goes `beyond` the trunk have another `in_twig`.
+    """
+
+    buckets: np.ndarray
+    columns: list[np.ndarray]
+    lengths: np.ndarray
+    in_trunk: np.ndarray
+    beyond: np.ndarray
+    in_twig: np.ndarray
+
+
+@dataclass(frozen=True)
+class _Layout:
+    """Where entries go: pairs of the trunk to the first `buckets`, and grams to as many more."""
+
+    tree: ContextTree
+    buckets: int
+    max_depth: int
+
+    def entries(self, texts: Texts, retained: bool) -> _Entries:
+        """The entries of `texts`. A pair has the deepest node, or the deepest `retained` one."""
+        tree = self.tree
+        tokens, lengths = token_stream(texts)
+        symbols = tree.symbols(tokens)
+        nodes = tree.walk(tokens, symbols)[0]
+        states = tree.states()[nodes] if retained else nodes
+        pairs, in_trunk, pair_buckets = _pairs_of(symbols, states, tree, self.buckets)
+
+        beyond, grams, which = self._grams(symbols, nodes, lengths)
+        bucket = (self.buckets + grams.buckets(self.buckets)).astype(
+            np.min_scalar_type(2 * self.buckets)
+        )
+        # A parcel is smaller with equal nodes side by side.
+        order = np.lexsort((grams.columns[1].astype(np.uint16), bucket))
+        padded = [pairs.symbols, pairs.nodes, *[np.zeros_like(pairs.symbols)] * self.max_depth]
+        columns = [np.append(first, rest[order]) for first, rest in zip(padded, grams.columns)]
+        in_twig = len(pair_buckets) + _places(order)[which]
+        buckets = np.append(pair_buckets, bucket[order])
+        return _Entries(buckets, columns, lengths, in_trunk, beyond, in_twig)
+
+    def _grams(
+        self, symbols: np.ndarray, nodes: np.ndarray, lengths: np.ndarray
+    ) -> tuple[np.ndarray, Grams, np.ndarray]:
+        """The tokens whose context goes beyond the trunk, their distinct grams, and each one's."""
+        depths = self.tree.depths[nodes]
+        room = np.minimum(arrays.ranges(np.ones_like(lengths), lengths), self.max_depth) - depths
+        beyond = np.flatnonzero(room > 0)
+        newest, room = beyond - depths[beyond] - 1, room[beyond]
+        columns = [symbols[beyond], nodes[beyond].astype(np.int32)]
+        for step in range(self.max_depth):
+            columns.append(symbols.take(newest - step, mode="wrap") * (room > step))
+        return beyond, *Grams(columns).distinct()
+
+
+def _count_entries(
+    layout: _Layout, route: exchange.Route, growth: Growth, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     # A task is one sender, so a relay gets the same sums in whatever order its rows come.
     sender = int(arrays.mixed(np.array([TaskContext.get().partitionId()]))[0]) % route.buckets
     for batch in text_slices(batches, growth.chunk_bytes):
-        tokens, _ = token_stream(batch["text"])
-        pairs, which, bucket = _pairs_in(tokens, tree, route.buckets, retained=False)
-        counted = route.send(sender, bucket, pairs.symbols, pairs.nodes, np.bincount(which))
-        yield from counted.to_batches()
+        entries = layout.entries(batch["text"], retained=False)
+        counts = np.bincount(np.append(entries.in_trunk, entries.in_twig))
+        yield from route.send(sender, entries.buckets, *entries.columns, counts).to_batches()
 
 
-def _merge_counts(received: pa.Table) -> pa.Table:
-    symbols, nodes, counts = exchange.contents(received, *_PAIR, np.int64)
-    pairs, which = Pairs.of(symbols, nodes)
-    bucket = np.full(len(pairs.nodes), received["bucket"][0].as_py())
-    totals = np.bincount(which, counts).astype(np.int64)
-    return exchange.parcels(0, bucket, pairs.symbols, pairs.nodes, totals)
+def _merge_counts(buckets: int, growth: Growth, received: pa.Table) -> pa.Table:
+    *columns, counts = exchange.contents(received, *Grams.types(growth.max_depth), np.int64)
+    bucket = received["bucket"][0].as_py()
+    if bucket < buckets:
+        pairs, which = Pairs.of(*columns[:2])
+        columns, totals = [pairs.symbols, pairs.nodes], np.bincount(which, counts).astype(np.int64)
+    else:
+        grams, totals = twigs.admitted(Grams(columns), counts, growth.min_count)
+        columns = grams.columns
+    return exchange.parcels(0, np.full(len(totals), bucket), *columns, totals)
 
 
 def _tested(tree: ContextTree, counts: DataFrame, depth: int, growth: Growth) -> ContextTree:
     """`tree` with its best weight for each context of `depth` that passes the divergence test."""
-    names = [f"gain_{index}" for index in range(len(_WEIGHTS))]
+    names = [f"gain_{index}" for index in range(len(WEIGHTS))]
 
     def bucket_gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
                 symbols, nodes, seen = exchange.contents(batch.slice(row, 1), *_PAIR, np.int64)
                 bucket = BucketCounts(tree, Pairs(symbols, nodes), seen)
-                contexts, gains = bucket.gains(depth, _WEIGHTS)
+                contexts, gains = bucket.gains(depth, WEIGHTS)
                 yield pa.record_batch([contexts, *gains], ["node", *names])
 
     schema = ", ".join(["node long", *[f"{name} double" for name in names]])
     summed = counts.mapInArrow(bucket_gains, schema).groupBy("node").sum(*names).toArrow()
     nodes, *gains = (column.to_numpy() for column in summed.columns)
-    needed = np.maximum(growth.min_divergence * tree.counts[nodes], growth.min_evidence)
     weights = tree.weights.copy()
-    weights[nodes] = _WEIGHTS[np.argmax(gains, axis=0)] * (np.max(gains, axis=0) >= needed)
+    weights[nodes] = growth.weights(np.array(gains), tree.counts[nodes])
     return replace(tree, weights=weights)
 
 
-def _ask(tree: ContextTree, route: exchange.Route, chunk: pa.Table) -> pa.Table:
-    tokens, _ = token_stream(chunk["text"])
-    pairs, _, bucket = _pairs_in(tokens, tree, route.buckets, retained=True)
-    return route.send(chunk["chunk"][0].as_py(), bucket, pairs.symbols, pairs.nodes)
+def _tested_twigs(
+    tree: ContextTree, counts: DataFrame, admitted: DataFrame, buckets: int, growth: Growth
+) -> DataFrame:
+    """The `admitted` twigs' contexts that pass the divergence test, in their buckets.
 
+    Each bucket of twigs asks the `counts` what the trunk alone would predict.
+    """
+    route = exchange.Route(buckets, growth.fan_out, keys=_PAIR, answers=[np.float64])
 
-def _look_up(tree: ContextTree, asked: pa.Table, counted: pa.Table) -> pa.Table:
+    def pairs_in(held: pa.Table) -> tuple[Pairs, np.ndarray, np.ndarray]:
+        symbols, nodes = exchange.contents(held, *_PAIR)
+        return _pairs_of(symbols, tree.states()[nodes], tree, buckets)
+
+    def ask(held: pa.Table) -> pa.Table:
+        pairs, _, bucket = pairs_in(held)
+        return route.send(held["chunk"][0].as_py(), bucket, pairs.symbols, pairs.nodes)
+
+    def predict(asked: pa.Table, counted: pa.Table) -> pa.Table:
+        bucket, which = _with_wanted(tree, asked, counted)
+        return exchange.replies(asked, bucket.probabilities(tree.depth, left_out=1)[which])
+
+    def answer(asked: DataFrame) -> DataFrame:
+        both = asked.groupBy("bucket").cogroup(counts.groupBy("bucket"))
+        return both.applyInArrow(lambda wanted, counted: predict(wanted, counted), exchange.PARCELS)
+
+    def conclude(held: pa.Table, got: pa.Table) -> pa.Table:
+        *columns, seen = exchange.contents(held, *Grams.types(growth.max_depth), np.int64)
+        inherited = exchange.contents(got, np.float64)[0][pairs_in(held)[1]]
+        keys, values = twigs.retained(Grams(columns), seen, inherited, growth.weights)
+        return exchange.parcels(0, np.full(len(keys), held["bucket"][0].as_py()), keys, values)
+
+    chunks = admitted.withColumn("chunk", F.col("bucket") - buckets).repartition("chunk")
+    return stored(exchange.round_trip(chunks, route, ask, answer, conclude, exchange.PARCELS))
+
+
+def _ask(layout: _Layout, route: exchange.Route, chunk: pa.Table) -> pa.Table:
+    entries = layout.entries(chunk["text"], retained=True)
+    return route.send(chunk["chunk"][0].as_py(), entries.buckets, *entries.columns)
+
+
+def _with_wanted(
+    tree: ContextTree, asked: pa.Table, counted: pa.Table
+) -> tuple[BucketCounts, np.ndarray]:
+    """A bucket's counts with the pairs that were `asked` for among them, and where those are."""
     *known, seen = exchange.contents(counted, *_PAIR, np.int64)
     wanted = exchange.contents(asked, *_PAIR)
     pairs, which = Pairs.of(*map(np.concatenate, zip(known, wanted)))
     bucket = BucketCounts(tree, pairs, np.bincount(which[: len(seen)], seen, len(pairs.nodes)))
-    scores = np.log10(bucket.probabilities(tree.depth)).astype(np.float32)
-    which = which[len(seen) :]
-    return exchange.replies(asked, scores[which], bucket.symbol_counts().astype(np.int64)[which])
-
-
-def _add_up(tree: ContextTree, buckets: int, chunk: pa.Table, got: pa.Table) -> pa.Table:
-    tokens, lengths = token_stream(chunk["text"])
-    pairs, which, _ = _pairs_in(tokens, tree, buckets, retained=True)
-    scores, seen = exchange.contents(got, np.float32, np.int64)
+    return bucket, which[len(seen) :]
+
+
+def _look_up(layout: _Layout, bucket: int, asked: pa.Table, counted: pa.Table) -> pa.Table:
+    if bucket < layout.buckets:
+        counts, which = _with_wanted(layout.tree, asked, counted)
+        chances = counts.probabilities(layout.tree.depth)[which]
+        answers = chances, counts.symbol_counts()[which], np.zeros_like(chances)
+    else:
+        grams = Grams(exchange.contents(asked, *Grams.types(layout.max_depth)))
+        chances, left = twigs.mixtures(grams, *exchange.contents(counted, np.uint64, np.float64))
+        answers = chances, np.zeros_like(chances), left
+    return exchange.replies(asked, *(part.astype(kind) for part, kind in zip(answers, _ANSWER)))
+
+
+def _add_up(layout: _Layout, chunk: pa.Table, got: pa.Table) -> pa.Table:
+    tree, entries = layout.tree, layout.entries(chunk["text"], retained=True)
+    answered, seen, left = exchange.contents(got, *_ANSWER)
+    chances, seen = answered[entries.in_trunk].astype(float), seen[entries.in_trunk]
+    beyond, left = entries.beyond, left[entries.in_twig]
+    chances[beyond] = answered[entries.in_twig] + left * chances[beyond]
+    in_context = entries.columns[1][entries.in_trunk] > 0
+    in_context[beyond] |= left < 1
     values = {
         "n_known": (seen > 0).astype(np.int64),
-        "n_in_context": (pairs.nodes > 0).astype(np.int64),
+        "n_in_context": in_context.astype(np.int64),
         "base_score": np.log10((seen + 1) / (tree.counts[0] + tree.vocabulary_size + 1)),
-        "score": scores.astype(float),
+        "score": np.log10(chances),
     }
-    starts = arrays.offsets_of(lengths)[:-1]
-    totals = {name: np.add.reduceat(value[which], starts) for name, value in values.items()}
-    return pa.table({"doc_id": chunk["doc_id"], "n_tokens": lengths, **totals})
+    starts = arrays.offsets_of(entries.lengths)[:-1]
+    totals = {name: np.add.reduceat(value, starts) for name, value in values.items()}
+    return pa.table({"doc_id": chunk["doc_id"], "n_tokens": entries.lengths, **totals})

@@ -89,6 +89,27 @@ def test_counting_and_asking_in_two_levels_gives_the_same_scores(spark, training
     assert sorted(relayed.collect()) == sorted(score_texts(docs, model).collect())
 
 
+@pytest.mark.parametrize(("share", "fan_out"), [(0.01, 4), (0.05, 8192), (2, 8192)])
+def test_scores_do_not_depend_on_how_much_is_broadcast(spark, training, model, share, fan_out):
+    growth = Growth(min_count=20, trunk_share=share, fan_out=fan_out)
+    spread = fit_suffix_tree(documents(spark, enumerate(training)), growth)
+    assert len(spread.tree.counts) < len(model.tree.counts) / 2
+
+    texts = training[:50] + [source_text(Random(seed)) for seed in range(100, 140)] + ["A new B"]
+    docs = documents(spark, enumerate(texts))
+    found = sorted(score_texts(docs, spread, fan_out=fan_out).collect())
+    expected = sorted(score_texts(docs, model).collect())
+    assert [row[:-1] for row in found] == [row[:-1] for row in expected]
+    assert [row.score for row in found] == pytest.approx([row.score for row in expected], rel=1e-6)
+
+
+def test_a_context_seen_often_enough_counts_however_large_the_corpus(spark):
+    texts = ["filler " * 10_000] * 100 + ["seldom said"] * Growth.min_count
+    model = fit_suffix_tree(documents(spark, enumerate(texts)))
+    (row,) = score_texts(documents(spark, [(1, "seldom said")]), model).collect()
+    assert row.n_in_context == 3 and row.score > -2
+
+
 def test_a_model_of_nothing_knows_no_word(spark):
     model = fit_suffix_tree(documents(spark, []))
     (row,) = score_texts(documents(spark, [(1, "a b")]), model).collect()
