@@ -1,7 +1,7 @@
 """Substring deduplication by content-defined chunks.
 
 A gear hash rolls over the bytes of each text, and the text is cut after every word at whose end
-the hash is lower than at the few words on either side. A cut thus depends on its surroundings
+the hash is no higher than at the few words on either side. A cut thus depends on its surroundings
 alone: wherever a passage stands and whatever was inserted before it, its inside falls into the
 same chunks. Chunks are compared by 128-bit digests over the whole corpus, and only the first
 occurrence of each is kept. See Xia and others, "FastCDC", and Bjørner, Blass and Gurevich,
@@ -24,6 +24,7 @@ from courtledger.operators.groups import join_back
 
 _GEAR = arrays.mixed(np.arange(256)).astype(np.uint32)
 _WINDOW_BYTES = 32
+_MAX_UNPICKED_BYTES = 64
 _DIGEST = ["digest_low", "digest_high"]
 
 
@@ -93,7 +94,10 @@ def _bytes_in(spans: Column) -> Column:
 
 
 def _cut_points(words: Words, radius: int) -> np.ndarray:
-    """The ends of the words where the hash, of their own text's bytes alone, is a local minimum."""
+    """The ends of the words where the hash, of their own text's bytes alone, is a local minimum.
+
+    Ties count, or text that repeats every few words would never be cut.
+    """
     rolling = gear_hashes(words.data)
     ends = np.sort(np.concatenate((words.ends, _unspaced_ends(words, rolling))))
     owners = np.searchsorted(words.text_starts, ends, "right") - 1
@@ -103,17 +107,23 @@ def _cut_points(words: Words, radius: int) -> np.ndarray:
     lowest = np.arange(radius, len(ends) - radius)
     for distance in range(1, radius + 1):
         neighbours = np.minimum(states[lowest - distance], states[lowest + distance])
-        lowest = lowest[states[lowest] < neighbours]
+        lowest = lowest[states[lowest] <= neighbours]
     return ends[lowest[owners[lowest - radius] == owners[lowest + radius]]]
 
 
 def _unspaced_ends(words: Words, rolling: np.ndarray) -> np.ndarray:
-    """Where text goes on without spaces, the hash picks every third character to end a word."""
+    """Where text goes on without spaces, the hash picks every third character to end a word.
+
+    In a run of a few repeating characters it may pick none. Every character then ends a word.
+    """
     long = words.ends - words.starts > _WINDOW_BYTES
     firsts = words.starts[long] + _WINDOW_BYTES
     inside = arrays.ranges(firsts, words.ends[long] - firsts)
     between_characters = np.frombuffer(words.data, np.uint8)[inside] & 0xC0 != 0x80
-    return inside[between_characters & (rolling[inside - 1] % 3 == 0)]
+    picked = between_characters & (rolling[inside - 1] % 3 == 0)
+    begins = np.diff(inside, prepend=-1) > 1
+    latest = np.maximum.accumulate(np.where(picked | begins, inside, 0))
+    return inside[picked | between_characters & (inside - latest > _MAX_UNPICKED_BYTES)]
 
 
 def _chunk_batches(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

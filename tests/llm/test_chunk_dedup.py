@@ -38,3 +38,14 @@ def test_a_passage_of_over_fifty_words_stays_only_where_it_came_first(spark):
             assert row.doc_id == 601 or rest[start:end].decode().strip() in texts[row.doc_id - 300]
             rest = rest[:start] + rest[end:]
         assert row.text == rest.decode()
+
+
+def test_a_shared_run_of_a_few_repeating_words_or_characters_is_removed(spark):
+    runs = ["again " * 300, "tick tock " * 150, "one two three " * 100]
+    runs += [unit * 1000 for unit in ("x", "y", "z", "=", "李", "ab")]
+    texts = [f"{prose(n, 30)} {run} {prose((n, 1), 30)}" for n, run in enumerate(runs * 2)]
+    rows = sorted(deduplicate_substrings(documents(spark, enumerate(texts))).collect())
+    for row, run in zip(rows[len(runs) :], runs, strict=True):
+        assert row.removed_bytes > 0.85 * len(run.encode())
+        assert row.text.startswith(prose(row.doc_id, 30))
+        assert row.text.endswith(prose((row.doc_id, 1), 30))

@@ -36,6 +36,8 @@ def check_benchmark_contamination(rows):
 def check_deduplicated_texts(rows):
     later_copies = {(14, prose("repeated")), (None, prose("repeated"))}
     kept = ["" if row in later_copies else row[1] or "" for row in zip(IDS, TEXTS)]
+    # A run of one character or word repeats itself, so only its edges stay.
+    kept[IDS.index(10)], kept[IDS.index(11)] = "x" * 104, "again " * 13
     assert_same_rows([row[:2] for row in rows], zip(IDS, kept))
 
 
