@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtledger.llm import arrays
-from courtledger.llm.frames import ROW_KEY, joined_spans, keyed_texts, replace_spans, stored
+from courtledger.llm.frames import ROW_KEY, bound, keyed_texts, replace_spans, stored
 from courtledger.llm.words import Words, split_words, text_slices
 from courtledger.operators.groups import join_back
 
@@ -26,6 +26,7 @@ _GEAR = arrays.mixed(np.arange(256)).astype(np.uint32)
 _WINDOW_BYTES = 32
 _MAX_UNPICKED_BYTES = 64
 _DIGEST = ["digest_low", "digest_high"]
+_SURROUNDINGS = ["word_start", "word_end", "reach_start", "reach_end", "before", "after"]
 
 
 def split_chunks(docs: DataFrame, radius: int = 3) -> DataFrame:
@@ -33,18 +34,29 @@ def split_chunks(docs: DataFrame, radius: int = 3) -> DataFrame:
 
     The chunks of a text cover it without gaps; a null or empty text has none. They have about
     `2 * radius + 1` words. `again` marks a chunk that its own text has had before.
+
+    A chunk has the words from `word_start` up to `word_end`. A repeat that began before word
+    `reach_start` would repeat the previous chunk too, and one beyond `reach_end` the next. `before`
+    and `after` hold a bit of the hash of each of 32 words on that side, the nearest one lowest.
     """
     texts = keyed_texts(docs)
     columns = "start int, end int, digest_low long, digest_high long, again boolean"
-    schema = f"{texts.select(ROW_KEY).schema.toDDL()}, {columns}"
+    around = ", ".join(f"{name} int" for name in _SURROUNDINGS)
+    schema = f"{texts.select(ROW_KEY).schema.toDDL()}, {columns}, {around}"
     return texts.mapInArrow(partial(_chunk_batches, radius), schema)
 
 
-def deduplicate_substrings(docs: DataFrame, radius: int = 3, min_bytes: int = 100) -> DataFrame:
+def deduplicate_substrings(
+    docs: DataFrame, radius: int = 3, min_bytes: int = 100, min_words: int = 51
+) -> DataFrame:
     """Each document's `doc_id` and its `text` without the passages that came before.
 
     A chunk came before if a document with a smaller id has it, or an earlier place in the same
-    text. Runs of such chunks go if they have `min_bytes`; shorter ones are just common phrases.
+    text. Runs of such chunks go if they have `min_bytes`, or if they can be the inside of a passage
+    of `min_words`, however short its words are. That is judged by the words around a chunk that
+    occurs twice, and by how far the neighbouring chunks reach if it occurs more often. Other runs
+    are just common phrases.
+
     Up to a chunk's worth of words at either edge of a repeated passage stays. `removed_spans` are
     byte ranges of the original text, `removed_bytes` is their total, and `repeated_bytes` also
     counts the first occurrences, which stay.
@@ -53,22 +65,38 @@ def deduplicate_substrings(docs: DataFrame, radius: int = 3, min_bytes: int = 10
     last. Rows that share an id do not remove from each other, so repeated rows come out alike.
     """
     chunks = split_chunks(docs, radius)
+    # Where the surroundings of a chunk's two occurrences differ, the passage ends.
+    differences = [
+        F.when(F.count("*") == 2, F.bit_xor(side)).alias(f"differs_{side}")
+        for side in ("before", "after")
+    ]
     repeated = (
         chunks.groupBy(_DIGEST)
-        .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("occurrences"))
+        .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("occurrences"), *differences)
         .where("occurrences > 1")
         .drop("occurrences")
     )
     later = F.col("again") | ~F.col("doc_id").eqNullSafe(F.col("first_id"))
 
+    def is_long(run: Column) -> Column:
+        return (run.span.end - run.span.start >= min_bytes) | (run.reach >= min_words)
+
     def runs(chosen: Column) -> Column:
-        starts, ends = (F.collect_set(F.when(chosen, F.col(edge))) for edge in ("start", "end"))
-        return F.filter(joined_spans(starts, ends), lambda run: run.end - run.start >= min_bytes)
+        return F.filter(bound(chosen, _runs), is_long)["span"]
 
+    first = F.greatest("reach_start", F.col("word_start") - _lowest_bit("differs_before"))
+    last = F.least("reach_end", F.col("word_end") + _lowest_bit("differs_after"))
+    reach = first.alias("reach_start"), last.alias("reach_end")
+    chunk = F.struct("start", "end", *reach, later.alias("later"))
     found = stored(
         join_back(chunks, stored(repeated), _DIGEST)
         .groupBy(ROW_KEY)
-        .agg(runs(later).alias("spans"), _bytes_in(runs(F.lit(True))).alias("repeated_bytes"))
+        .agg(F.sort_array(F.collect_set(chunk)).alias("chunks"))
+        .select(
+            *ROW_KEY,
+            runs(F.filter("chunks", lambda chunk: chunk.later)).alias("spans"),
+            _bytes_in(runs(F.col("chunks"))).alias("repeated_bytes"),
+        )
     )
     spans = F.coalesce("spans", F.array())
     # A share of all documents has spans, so they are never broadcast.
@@ -83,7 +111,10 @@ def deduplicate_substrings(docs: DataFrame, radius: int = 3, min_bytes: int = 10
 
 def gear_hashes(data: bytes) -> np.ndarray:
     """After each byte, the 32-bit state of the rolling hash `2 * state + gear[byte]`."""
-    states = _GEAR[np.frombuffer(data, np.uint8)]
+    return _rolled(_GEAR[np.frombuffer(data, np.uint8)])
+
+
+def _rolled(states: np.ndarray) -> np.ndarray:
     for reach in (1, 2, 4, 8, 16):
         states[reach:] += states[:-reach] << reach
     return states
@@ -93,6 +124,44 @@ def _bytes_in(spans: Column) -> Column:
     return F.aggregate(spans, F.lit(0), lambda total, span: total + (span.end - span.start))
 
 
+def _lowest_bit(column: str) -> Column:
+    """The place of the lowest bit that is set, or null if there is none."""
+    bits = F.col(column).cast("long")
+    return F.when(bits != 0, F.bit_count(bits.bitwiseAND(-bits) - 1))
+
+
+def _runs(chunks: Column) -> Column:
+    """The `span` in bytes and the `reach` in words of each run of sorted `chunks` that touch."""
+    firsts = F.filter(chunks, lambda chunk, at: ~chunk.start.eqNullSafe(F.get(chunks, at - 1).end))
+    lasts = F.filter(chunks, lambda chunk, at: ~chunk.end.eqNullSafe(F.get(chunks, at + 1).start))
+    return F.zip_with(
+        firsts,
+        lasts,
+        lambda first, last: F.struct(
+            F.struct(first.start.alias("start"), last.end.alias("end")).alias("span"),
+            (last.reach_end - first.reach_start).alias("reach"),
+        ),
+    )
+
+
+def _surroundings(
+    words: Words, radius: int, starts: np.ndarray, ends: np.ndarray, rows: np.ndarray
+) -> np.ndarray:
+    """The `_SURROUNDINGS` of each chunk, within its own text."""
+    word_ends = np.concatenate((np.zeros(radius, np.int64), words.ends, [len(words.data)]))
+    hashed_from = word_ends[np.searchsorted(words.ends, np.append(0, starts)[:-1])] - _WINDOW_BYTES
+    firsts = np.searchsorted(words.starts, hashed_from, "right")
+    lasts = np.searchsorted(words.ends, np.append(ends, len(words.data))[1:]) + radius
+    places = np.array([*np.searchsorted(words.ends, [starts, ends], "right"), firsts, lasts])
+    counts = words.counts()[rows]
+    own = np.clip(places - words.offsets[rows], 0, counts)
+
+    bits = np.pad(words.hashes() & 1, 1).astype(np.uint32)
+    before = _rolled(bits.copy())[places[0]] & (1 << np.minimum(own[0], 32)) - 1
+    after = _rolled(bits[::-1].copy())[-2 - places[1]] & (1 << np.minimum(counts - own[1], 32)) - 1
+    return np.array([*own, before, after]).astype(np.int32)
+
+
 def _cut_points(words: Words, radius: int) -> np.ndarray:
     """The ends of the words where the hash, of their own text's bytes alone, is a local minimum.
 
@@ -148,5 +217,6 @@ def _chunk_batches(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
                 "end": (ends - words.text_starts[rows]).astype(np.int32),
                 **dict(zip(_DIGEST, (low, high))),
                 "again": again,
+                **dict(zip(_SURROUNDINGS, _surroundings(words, radius, starts, ends, rows))),
             }
         )

@@ -1,6 +1,7 @@
 """Content-defined chunks, and the passages that they remove."""
 
 from itertools import pairwise
+from random import Random
 
 import pytest
 
@@ -49,3 +50,16 @@ def test_a_shared_run_of_a_few_repeating_words_or_characters_is_removed(spark):
         assert row.removed_bytes > 0.85 * len(run.encode())
         assert row.text.startswith(prose(row.doc_id, 30))
         assert row.text.endswith(prose((row.doc_id, 1), 30))
+
+
+def test_a_passage_of_over_fifty_short_words_goes_and_a_phrase_of_them_stays(spark):
+    def numbers(seed, count):
+        return " ".join(map(str, Random(str(seed)).choices(range(100), k=count)))
+
+    shared = [numbers(("shared", n), 51 if n < 100 else 20) for n in range(200)]
+    texts = [f"{numbers(n, 30)} {part} {numbers((n, 1), 30)}" for n, part in enumerate(shared * 2)]
+    rows = sorted(deduplicate_substrings(documents(spark, enumerate(texts))).collect())
+    assert [row.doc_id for row in rows if row.removed_bytes] == list(range(200, 300))
+    for row in rows[200:300]:
+        for start, end in row.removed_spans:
+            assert texts[row.doc_id][start:end] in texts[row.doc_id - 200]
