@@ -7,10 +7,14 @@ their cosines are one sparse product. The weights come from the templates, so a
 more the fewer licences use it, and a file's verdict does not depend on what is scanned with it.
 """
 
+import re
+from bisect import bisect
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import Self
+from itertools import pairwise
+from typing import NamedTuple, Self
 
 import numpy as np
 import pandas as pd
@@ -21,7 +25,7 @@ from pyspark.sql import functions as F
 from courtledger.llm import arrays
 from courtledger.llm.frames import stored, whole_text
 from courtledger.llm.license_templates import RIGHTS_RESERVED, TEMPLATES
-from courtledger.llm.words import ALPHANUMERIC, split_words, text_slices
+from courtledger.llm.words import ALPHANUMERIC, Words, split_words, text_slices
 from courtledger.operators.groups import join_back
 
 # What a licence file that matches no template says about the files below it.
@@ -31,6 +35,8 @@ _LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying)([-_][a-z0-9.-]+)?(\.(txt|md|rst
 _MAX_GAP_WORDS = 6
 _MIN_WORD_PAIRS = 2
 _MAX_TEMPLATE_BYTES = 32 * 2**20
+_BREAK = re.compile(rb"[.;]\s|\n")
+_SPANS_AT_ONCE = 1000
 
 
 def scan_licenses(
@@ -38,11 +44,11 @@ def scan_licenses(
 ) -> DataFrame:
     """The `license` of each of the `files`, which have a `doc_id`, `repository`, `path` and `text`.
 
-    A file's own notice decides (`origin` is `own`). Without one, it has the licence of the licence
+    A file's own notices decide (`origin` is `own`). Without any, it has the licence of the licence
     files in the nearest directory at or above it that has any (`inherited`), which is
     `license_directory`; several are joined by AND, and one that matches no template is
-    `UNRECOGNISED`. Otherwise the licence is null (`none`). `cosine` is that of the own notice, or
-    the lowest of those inherited.
+    `UNRECOGNISED`. Otherwise the licence is null (`none`). `cosine` is the lowest among the own
+    licences, or among those inherited.
 
     A null or empty text has no notice. A file without a repository or a path neither inherits nor
     passes on a licence. Repeated rows each get the same result.
@@ -75,23 +81,26 @@ def match_templates(
     templates: Sequence[tuple[str, str]] = TEMPLATES,
     min_cosine: float = 0.7,
 ) -> DataFrame:
-    """Each row's `keys`, and the `license` and `cosine` of its notice, or nulls if it has none.
+    """Each row's `keys`, and the `license` and `cosine` of its notices, or nulls if it has none.
 
     `templates` are pairs of a licence and a text, at most 32 MiB in all. A passage matches its most
-    similar template, the earlier of equals, if that reaches `min_cosine`. Of several matches the
-    one that shares the most weight with its template decides, then the first, but a bare
-    reservation of rights only if there is no other.
+    similar template, the earlier of equals, if that reaches `min_cosine`. Notices that directly
+    follow each other are matched one by one. `licenses` lists the distinct licences that match, but
+    a bare reservation of rights only if there is no other, and `license` joins them by AND. Each
+    has the cosine of its match that shares the most weight, and `cosine` is the lowest of those.
     """
     if not 0 < sum(len(text.encode()) for _, text in templates) <= _MAX_TEMPLATE_BYTES:
         raise ValueError("Give some templates, and at most 32 MiB of them.")
     texts = docs.select(*keys, whole_text().alias("text"))
-    schema = f"{docs.select(*keys).schema.toDDL()}, license string, cosine double"
+    verdict = "license string, cosine double, licenses array<string>"
+    schema = f"{docs.select(*keys).schema.toDDL()}, {verdict}"
     return texts.mapInArrow(partial(_match_batches, _Templates.of(templates), min_cosine), schema)
 
 
 def _nearest_licenses(matched: DataFrame) -> DataFrame:
     """For each folder, what the licence files of its nearest ancestor that has some declare."""
-    licenses = F.sort_array(F.collect_set(F.coalesce("license", F.lit(UNRECOGNISED))))
+    named = F.collect_set(F.coalesce("licenses", F.array(F.lit(UNRECOGNISED))))
+    licenses = F.sort_array(F.array_distinct(F.flatten(named)))
     declared = (
         matched.where("governs")
         .groupBy("repository", F.array_join("folder", "/").alias("directory"))
@@ -120,9 +129,18 @@ def _terms(
     return passage, terms[code], 1 + np.log(counts)
 
 
+class _Match(NamedTuple):
+    license: str
+    cosine: float
+    dot: float
+
+
 @dataclass(frozen=True)
 class _Templates:
-    """The templates' unit vectors by term: `terms[t]` has the entries from `offsets[t]` on."""
+    """The templates' unit vectors by term: `terms[t]` has the entries from `offsets[t]` on.
+
+    The templates begin with the word pairs `openings`, and the longest has `most_words`.
+    """
 
     licenses: np.ndarray
     terms: pd.Index
@@ -130,6 +148,8 @@ class _Templates:
     offsets: np.ndarray
     templates: np.ndarray
     weights: np.ndarray
+    openings: np.ndarray
+    most_words: int
 
     @classmethod
     def of(cls, templates: Sequence[tuple[str, str]]) -> Self:
@@ -143,7 +163,10 @@ class _Templates:
         weights = frequency * idf[term]
         weights /= np.sqrt(np.bincount(template, weights**2))[template]
         order, offsets = np.argsort(term), arrays.offsets_of(np.bincount(term))
-        return cls(names[license], pd.Index(terms), idf, offsets, template[order], weights[order])
+        entries = offsets, template[order], weights[order]
+        openings = arrays.window_hashes(words.hashes(), words.offsets[:-1][words.counts() > 1], 2)
+        most_words = int(words.counts().max())
+        return cls(names[license], pd.Index(terms), idf, *entries, openings, most_words)
 
     def passages(self, hashes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The first word and the length of every stretch of known word pairs."""
@@ -170,26 +193,88 @@ class _Templates:
         dots = np.bincount(cell, weights[entry] * self.weights[posting])
         return cells >> 32, cells & 0xFFFFFFFF, np.round(dots / norms[cells >> 32], 9), dots
 
+    def matches(
+        self, hashes: np.ndarray, starts: np.ndarray, lengths: np.ndarray, min_cosine: float
+    ) -> dict[int, _Match]:
+        """The most similar template of each passage that reaches `min_cosine`."""
+        passage, template, cosine, dot = self.products(hashes, starts, lengths)
+        best = np.flatnonzero(cosine >= min_cosine)
+        best = best[np.lexsort((template[best], -cosine[best], passage[best]))]
+        best = best[arrays.changes(passage[best])]
+        found = self.licenses[template[best]], cosine[best], dot[best].round(9)
+        return dict(zip(passage[best].tolist(), map(_Match, *(part.tolist() for part in found))))
+
+    def seams(
+        self, words: Words, hashes: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+    ) -> dict[int, list[int]]:
+        """By passage, the words at which another notice may start.
+
+        They begin a line or sentence that opens like a template, or that no template leads on to.
+        """
+        pairs, passages = arrays.ranges(starts, lengths - 1), arrays.owners_of(lengths - 1)
+        terms = arrays.window_hashes(hashes, pairs, 2)
+        loose = (self.terms.get_indexer(terms) < 0) | np.roll(np.isin(terms, self.openings), -1)
+        loose &= pairs + 2 < (starts + lengths)[passages]
+        seams = defaultdict(list)
+        for passage, word in zip(passages[loose].tolist(), pairs[loose].tolist()):
+            if _BREAK.search(words.data, words.ends[word], words.starts[word + 1]):
+                seams[passage].append(word + 1)
+        return seams
+
+    def notices(self, hashes: np.ndarray, edges: list[int], min_cosine: float) -> list[_Match]:
+        """The best matches that do not overlap, among the notice-sized spans between `edges`."""
+        spans = [
+            (start, end)
+            for place, start in enumerate(edges)
+            for end in edges[place + 1 : max(bisect(edges, start + 2 * self.most_words), place + 2)]
+        ]
+        ending = defaultdict(list)
+        for first in range(0, len(spans), _SPANS_AT_ONCE):
+            starts, ends = np.array(spans[first : first + _SPANS_AT_ONCE]).T
+            for span, match in self.matches(hashes, starts, ends - starts, min_cosine).items():
+                ending[ends[span]].append((starts[span], match))
+        # Up to each edge, the matches that explain the most words, close ones counting for more.
+        best = {edges[0]: (0, [])}
+        for previous, edge in pairwise(edges):
+            best[edge] = best[previous]
+            for start, match in ending[edge]:
+                explained = best[start][0] + (edge - start) * match.cosine**4
+                if explained > best[edge][0]:
+                    best[edge] = explained, [*best[start][1], match]
+        return best[edges[-1]][1]
+
+
+def _verdict(matches: list[_Match]) -> tuple[str, float, list[str]]:
+    granted = [match for match in matches if match.license != RIGHTS_RESERVED] or matches
+    cosines = {}
+    for match in sorted(granted, key=lambda match: -match.dot):
+        cosines.setdefault(match.license, match.cosine)
+    return " AND ".join(sorted(cosines)), min(cosines.values()), sorted(cosines)
+
 
 def _match_batches(
     templates: _Templates, min_cosine: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    columns = {"license": pa.string(), "cosine": pa.float64(), "licenses": pa.list_(pa.string())}
     for batch in text_slices(batches):
         words = split_words(batch["text"], ALPHANUMERIC)
         hashes, owners = words.hashes(), words.owners()
         starts, lengths = templates.passages(hashes, owners)
-        passage, template, cosine, dot = templates.products(hashes, starts, lengths)
-        row, license = owners[starts[passage]], templates.licenses[template]
-
-        best = np.flatnonzero(cosine >= min_cosine)
-        best = best[np.lexsort((template[best], -cosine[best], passage[best]))]
-        best = best[arrays.changes(passage[best])]
-        reserved = license[best] == RIGHTS_RESERVED
-        best = best[np.lexsort((-dot[best].round(9), reserved, row[best]))]
-        best = best[arrays.changes(row[best])]
+        whole = templates.matches(hashes, starts, lengths, min_cosine)
+        by_passage = {passage: [match] for passage, match in whole.items()}
+        for passage, seams in templates.seams(words, hashes, starts, lengths).items():
+            edges = [starts[passage], *seams, starts[passage] + lengths[passage]]
+            notices = templates.notices(hashes, edges, min_cosine)
+            if len({notice.license for notice in notices} - {RIGHTS_RESERVED}) > 1:
+                by_passage[passage] = notices
 
-        place = pd.Index(row[best]).get_indexer(np.arange(len(batch)))
+        by_row = defaultdict(list)
+        for passage in sorted(by_passage):
+            by_row[owners[starts[passage]]] += by_passage[passage]
+        verdicts = pa.array(map(_verdict, by_row.values()), pa.struct(columns))
+        place = pd.Index(list(by_row), np.int64).get_indexer(np.arange(len(batch)))
         place = pa.array(place, mask=place < 0)
         found = batch.drop_columns("text")
-        found = found.append_column("license", pa.array(license[best], pa.string()).take(place))
-        yield found.append_column("cosine", pa.array(cosine[best], pa.float64()).take(place))
+        for name in columns:
+            found = found.append_column(name, verdicts.field(name).take(place))
+        yield found

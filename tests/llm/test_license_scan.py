@@ -81,3 +81,20 @@ def test_a_file_takes_its_own_notice_or_else_that_of_the_nearest_directory(spark
     assert scan_licenses(spark.createDataFrame([(None,) * 4], FILES)).first().origin == "none"
     empty = scan_licenses(files.limit(0))
     assert empty.collect() == [] and empty.dtypes == found.dtypes
+
+
+def test_every_notice_of_a_file_counts_and_is_passed_down(spark):
+    noncommercial, both = "This work is licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0 AND MIT"
+    grants = dict(TEMPLATES)
+    cases = [
+        ("LICENSE", f"{MIT} {prose(1)} {noncommercial} {prose(2)} All rights reserved.", both),
+        ("a.py", "code", both),
+        ("b.py", f"{MIT}\n{noncommercial}", both),
+        ("c.py", f"{MIT} {prose(3)} {MIT}", "MIT"),
+        ("lib/LICENSE", f"{grants['MIT']}\n\n{grants['BSD-3-Clause']}", "BSD-3-Clause AND MIT"),
+        ("lib/COPYING", f"{MIT} {APACHE}", "Apache-2.0 AND MIT"),
+        ("lib/d.py", "code", "Apache-2.0 AND BSD-3-Clause AND MIT"),
+    ]
+    files = spark.createDataFrame([(1, "r", path, text) for path, text, _ in cases], FILES)
+    expected = [(path, license) for path, _, license in cases]
+    assert_same_rows(scan_licenses(files).select("path", "license"), expected)
