@@ -79,13 +79,21 @@ def packed_conversations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each document has secrets, how many of each kind, and how many look live."""
+    """Where each document has secrets, how many of each kind, and how many look live.
+
+    A span is a whole match, so that of an assignment includes the name.
+    """
 
     def among(field: str, *values: str) -> Column:
         return F.filter("secrets", lambda secret: secret[field].isin(*values))
 
+    def whole_match(secret: Column) -> Column:
+        rest = [secret[field].alias(field) for field in ("kind_order", "kind", "end")]
+        return F.struct(secret.match_start.alias("start"), *rest)
+
     def listed(secrets: Column) -> Column:
-        spans = F.transform(secrets, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        matches = F.sort_array(F.transform(secrets, whole_match))
+        spans = F.transform(matches, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
         return F.array_join(spans, ",")
 
     def counted(field: str, values: list[str]) -> list[Column]:

@@ -71,7 +71,8 @@ def find_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFra
     - `live`: looks generated, and has one owner;
     - `shared`: looks generated, and has a few owners, as a leaked key has after forks.
 
-    Repositories count per owner. Null counts as one owner, or as one repository.
+    Repositories count per owner. Null counts as one owner, or as one repository. `match_start` is
+    where the whole match begins, which for an assignment is at the name before the secret.
     """
     holders = F.col(ownership.repository).alias("repository"), F.col(ownership.owner).alias("owner")
     matches = stored(_matches(keyed_texts(docs, *holders)))
@@ -103,7 +104,7 @@ def scan_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFra
 
     A null or empty text has an empty list. Repeated rows each get the same one.
     """
-    details = "kind", "end", "verdict", "n_repositories", "n_owners"
+    details = "kind", "end", "verdict", "n_repositories", "n_owners", "match_start"
     secrets = F.sort_array(F.collect_list(F.struct("start", "kind_order", *details)))
     found = find_secrets(docs, ownership).groupBy(ROW_KEY).agg(secrets.alias("secrets"))
     rows = join_back(keyed_texts(docs).select(ROW_KEY), found, ROW_KEY, "left")
@@ -149,7 +150,7 @@ def _matches(texts: DataFrame) -> DataFrame:
     plausible = (F.col("kind") != _OPAQUE.name) | _mixes_classes(value)
     return texts.select(*ROW_KEY, "repository", "owner", F.inline(found)).select(
         *ROW_KEY,
-        *("repository", "owner", "kind", "kind_order", "place"),
+        *("repository", "owner", "kind", "kind_order", "place", "match_length"),
         F.length("passed").alias("advance"),
         F.octet_length("passed").alias("byte_advance"),
         F.length(value).alias("length"),
@@ -168,6 +169,7 @@ def _matches_of(kind: _Kind, order: int) -> Column:
                 F.lit(order).alias("kind_order"),
                 F.lit(kind.min_length).alias("min_length"),
                 place.alias("place"),
+                F.length(match).alias("match_length"),
                 F.concat(gaps[place], match).alias("passed"),
                 F.regexp_extract(match, kind.pattern, kind.group).alias("value"),
             ),
@@ -190,6 +192,7 @@ def _located(matches: DataFrame) -> DataFrame:
         "end": end,
         "byte_start": byte_end - F.col("length"),
         "byte_end": byte_end,
+        "match_start": end - F.col("match_length"),
     }
     distinct = matches.drop("repository", "owner").distinct().repartition(*ROW_KEY)
     by_start = Window.partitionBy(ROW_KEY).orderBy("start", "kind_order")

@@ -61,14 +61,14 @@ def quality_counts(text: str | None) -> tuple:
     )
 
 
-def base_secrets(text: str | None) -> list[tuple[str, int, int]]:
+def base_secrets(text: str | None, whole_match: bool = False) -> list[tuple[str, int, int]]:
     kinds = [
         ("assign", re.compile(_ASSIGNMENT, re.IGNORECASE | re.ASCII), 2, 6),
         ("access", re.compile("AKIA[A-Z0-9]+"), 0, 20),
         ("hex", re.compile("[0-9a-f]+"), 0, 24),
     ]
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_match else group))
         for kind, pattern, group, shortest in kinds
         for match in pattern.finditer(text or "")
         if len(match[group]) >= shortest

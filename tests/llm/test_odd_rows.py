@@ -68,7 +68,7 @@ def check_packed_conversations(rows):
 
 def check_document_secrets(rows):
     expected = []
-    for spans in map(brute_force.base_secrets, TEXTS):
+    for spans in (brute_force.base_secrets(text, whole_match=True) for text in TEXTS):
         kinds, listed = Counter(span[0] for span in spans), [":".join(map(str, s)) for s in spans]
         counts = [kinds[kind] for kind in ("assign", "access", "hex")]
         expected.append((*counts, digest(listed), ",".join(listed)))
