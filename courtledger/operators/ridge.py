@@ -1,10 +1,11 @@
-"""Ridge regression with as many unknowns as the data has, by conjugate gradients.
-
-The design matrix and all vectors are tables, and their products are joins. Neighbouring unknowns
-form blocks of a bounded number of terms, and each step is preconditioned by solving every block on
-its own in a task. So the number of steps follows how strongly the blocks are tied to each other,
-and a problem that is one block takes one step. The recurrences are those of Chronopoulos and Gear,
-"s-step iterative methods for symmetric linear systems", which need one reduction per step.
+"""Ridge regression with as many unknowns as the data has, by iterative substructuring.
+
+Neighbouring equations form blocks of a bounded number of terms, which are packed and placed once.
+Most unknowns occur in one block only, and follow from the others within that block's task. Only
+the unknowns that blocks share are iterated, by conjugate gradients on their Schur complement. So a
+step shuffles no terms, and a problem that is one block takes no step. The recurrences are those of
+Chronopoulos and Gear, "s-step iterative methods for symmetric linear systems", which need one
+reduction per step.
 """
 
 import numpy as np
@@ -12,13 +13,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtledger.operators.groups import join_back
+from courtledger.operators.groups import join_back, matching
 from courtledger.operators.sequences import total, with_earlier
 from courtledger.workspace import spool
 
 _UNKNOWN = ["problem", "unknown"]
 _EQUATION = ["problem", "equation"]
+_BLOCK = ["problem", "block"]
 _BLOCK_TOLERANCE = 1e-14
+_ROUGHEST_BLOCK_TOLERANCE = 1e-4
+# Blocks are placed by hash. With spare tasks, few of them have to wait for another.
+_TASKS_PER_BLOCK = 3
+
+_PACKED = (
+    "row_length array<long>, term_column array<int>, term_weight array<double>, "
+    "terms array<long>, penalty array<double>, squares array<double>, pull array<double>"
+)
 
 
 def solve_ridge(
@@ -29,53 +39,110 @@ def solve_ridge(
     A row of `terms` says that an unknown enters an `equation` with a `weight`. It also has that
     equation's `target`, the unknown's `penalty`, and a `neighborhood` that unknowns with many
     equations in common share. The values minimise the squared errors plus each penalty times its
-    squared value, until the gradient has fallen to `tolerance` times its first size.
+    squared value, until the gradient has fallen to `tolerance` times its first size. A block ends
+    with the equation that brings it to `block_terms`.
     """
-    unknowns = _in_blocks(terms, block_terms)
-    places = unknowns.select(*_UNKNOWN, "position", "block", "is_heavy")
-    terms = spool(join_back(terms.select(*_EQUATION, "unknown", "weight"), places, _UNKNOWN))
-    state = unknowns.withColumns(dict.fromkeys(["value", "direction", "bend"], F.lit(0.0)))
-    state = state.withColumns(dict.fromkeys(["fit", "step"], F.lit(None).cast("double")))
-    state = state.withColumn("first_residual", F.col("residual"))
-
-    unsolved = f"sum(pow(residual, 2)) > {tolerance**2} * sum(pow(first_residual, 2))"
-    while not state.groupBy("problem").agg(F.expr(unsolved).alias("open")).where("open").isEmpty():
-        state = spool(_stepped(_with_curvature(_with_guess(state, terms), terms)))
-    return state.select(*_UNKNOWN, "terms", "value")
+    unknown = f"unknown array<{terms.schema['unknown'].dataType.simpleString()}>"
+    equations = _in_blocks(terms, block_terms)
+    tasks = _TASKS_PER_BLOCK * equations.select(_BLOCK).distinct().count() + 1
+    placed = join_back(terms.drop("neighborhood"), equations.hint("merge"), _EQUATION)
+    schema = f"{placed.select(_BLOCK).schema.toDDL()}, {unknown}, {_PACKED}"
+    blocks = spool(placed.repartition(tasks, *_BLOCK).groupBy(_BLOCK).applyInArrow(_pack, schema))
+    shared = _shared_unknowns(blocks)
+    if not shared.isEmpty():
+        tied = matching(blocks, _places(shared, "value").select(_BLOCK).distinct())
+        tied = tied.repartition(tasks, *_BLOCK).sortWithinPartitions(_BLOCK).persist()
+        try:
+            shared = _iterated(tied, shared, tolerance)
+        finally:
+            tied.unpersist()
+    blocks = blocks.repartition(tasks, *_BLOCK)
+    solved = _settled(blocks, shared, "value", _BLOCK_TOLERANCE, final=True)
+    columns = [*_UNKNOWN, "terms", "value"]
+    return solved.select(columns).union(shared.select(columns))
 
 
 def _in_blocks(terms: DataFrame, block_terms: int) -> DataFrame:
-    """An unknown with more terms than a block may have enters its block by its diagonal alone."""
-    unknowns = terms.groupBy(_UNKNOWN).agg(
-        F.count("*").alias("terms"),
-        F.min("neighborhood").alias("neighborhood"),
-        F.max("penalty").cast("double").alias("penalty"),
-        F.expr("sum(weight * target) AS residual"),
-        F.expr(f"count(*) > {block_terms} AS is_heavy"),
-        F.expr(f"max(penalty) + if(count(*) > {block_terms}, sum(weight * weight), 0) AS diagonal"),
+    """The `block` of each equation. It goes with the least busy of its neighborhoods."""
+    neighborhood = ["problem", "neighborhood"]
+    parts = spool(terms.groupBy(*_EQUATION, "neighborhood").agg(F.count("*").alias("terms")))
+    sizes = parts.groupBy(neighborhood).agg(F.count("*").alias("equations"))
+    equations = (
+        join_back(parts, sizes.hint("merge"), neighborhood)
+        .groupBy(_EQUATION)
+        .agg(
+            F.sum("terms").alias("terms"),
+            F.expr("min(struct(equations, neighborhood)).neighborhood AS neighborhood"),
+        )
+    )
+    order, before = ["neighborhood", "equation"], total(F.col("terms"))
+    ordered = with_earlier(spool(equations), ["problem"], order, before=before)
+    block = f"coalesce(before, 0) div {block_terms} AS block"
+    return spool(ordered.selectExpr(*_EQUATION, block))
+
+
+def _shared_unknowns(blocks: DataFrame) -> DataFrame:
+    """The unknowns that have `places` in several blocks, each with the `value` 0."""
+    listed = F.posexplode(F.arrays_zip("unknown", "terms", "penalty", "squares"))
+    local = blocks.select(*_BLOCK, listed).select(*_BLOCK, F.col("pos").alias("column"), "col.*")
+    return spool(
+        local.groupBy(_UNKNOWN)
+        .agg(
+            F.expr("collect_list(struct(block, column)) AS places"),
+            F.expr("sum(terms) AS terms"),
+            F.expr("max(penalty) AS penalty"),
+            F.expr("max(penalty) + sum(squares) AS diagonal"),
+        )
+        .where("size(places) > 1")
+        .withColumn("value", F.lit(0.0))
     )
-    light = total(F.when(~F.col("is_heavy"), F.col("terms")))
-    ordered = with_earlier(unknowns, ["problem"], ["neighborhood", "unknown"], block=light)
-    return spool(ordered.withColumn("block", F.expr(f"coalesce(block, 0) div {block_terms}")))
 
 
-def _with_guess(state: DataFrame, terms: DataFrame) -> DataFrame:
-    """Add the change that would clear each block's residuals if all other blocks stood still."""
-    block = ["problem", "block"]
-    unknowns = state.select(*block, "position", "diagonal", "residual").groupBy(block)
-    local = terms.where("NOT is_heavy").select(*block, "position", "equation", "weight")
-    schema = f"{state.select('problem', 'position').schema.toDDL()}, guess double"
-    guesses = unknowns.cogroup(local.groupBy(block)).applyInArrow(_solve_block, schema)
-    return spool(join_back(state, guesses, ["problem", "position"]))
+def _places(shared: DataFrame, given: str) -> DataFrame:
+    return shared.select("problem", F.inline("places"), F.col(given).alias("given"))
 
 
-def _with_curvature(state: DataFrame, terms: DataFrame) -> DataFrame:
-    """Add the product of the whole normal matrix and the guesses."""
-    guessed = join_back(terms, state.select(*_UNKNOWN, "guess"), _UNKNOWN)
-    fitted = guessed.groupBy(_EQUATION).agg(F.expr("sum(weight * guess) AS fitted"))
-    pulled = join_back(terms, fitted, _EQUATION).groupBy(_UNKNOWN)
-    joined = join_back(state, pulled.agg(F.expr("sum(weight * fitted) AS curvature")), _UNKNOWN)
-    return spool(joined.withColumn("curvature", F.expr("curvature + penalty * guess")))
+def _settled(
+    blocks: DataFrame, shared: DataFrame, given: str, tolerance: float, final: bool = False
+) -> DataFrame:
+    """Solve each block with its shared unknowns held at their column `given`.
+
+    The rows are those of the shared unknowns, with the block's part of their `gradient`, or if
+    `final` those of all others. Any column but `value` is a change, to which no targets apply.
+    """
+    schema = f"{shared.select(*_UNKNOWN, 'terms').schema.toDDL()}, value double, gradient double"
+    both = blocks.groupBy(_BLOCK).cogroup(_places(shared, given).groupBy(_BLOCK))
+    return both.applyInArrow(
+        lambda block, held: _solve_block(block, held, given == "value", tolerance, final), schema
+    )
+
+
+def _with_gradient(blocks: DataFrame, state: DataFrame, given: str, tolerance: float) -> DataFrame:
+    parts = _settled(blocks, state, given, tolerance).groupBy(_UNKNOWN)
+    summed = parts.agg(F.sum("gradient").alias("gradient")).hint("merge")
+    joined = join_back(state, summed, _UNKNOWN)
+    return spool(joined.withColumn("gradient", F.expr(f"gradient + penalty * {given}")))
+
+
+def _iterated(blocks: DataFrame, shared: DataFrame, tolerance: float) -> DataFrame:
+    """The shared unknowns with their final `value`."""
+    state = _with_gradient(blocks, shared, "value", _BLOCK_TOLERANCE)
+    state = state.withColumns(dict.fromkeys(["residual", "first_residual"], -F.col("gradient")))
+    state = state.withColumns(dict.fromkeys(["direction", "bend"], F.lit(0.0))).drop("gradient")
+    state = state.withColumns(dict.fromkeys(["fit", "step"], F.lit(None).cast("double")))
+
+    squares = "try_divide(sum(pow(residual, 2)), sum(pow(first_residual, 2))) AS squares"
+    while True:
+        problems = state.groupBy("problem").agg(F.expr(squares))
+        left = problems.selectExpr("sqrt(max(squares))").first()[0]
+        if not left or left <= tolerance:
+            return state
+        # The smaller a step, the fewer of its digits reach the result. See Simoncini and Szyld,
+        # "Theory of inexact Krylov subspace methods".
+        rough = min(_BLOCK_TOLERANCE / min(left, 1), _ROUGHEST_BLOCK_TOLERANCE)
+        state = state.withColumn("guess", F.expr("coalesce(try_divide(residual, diagonal), 0)"))
+        state = _with_gradient(blocks, state, "guess", rough)
+        state = spool(_stepped(state.withColumnRenamed("gradient", "curvature")))
 
 
 def _stepped(state: DataFrame) -> DataFrame:
@@ -100,20 +167,63 @@ def _stepped(state: DataFrame) -> DataFrame:
     )
 
 
-def _solve_block(unknowns: pa.Table, terms: pa.Table) -> pa.Table:
-    unknowns = unknowns.sort_by("position")
-    column = np.searchsorted(unknowns["position"].to_numpy(), terms["position"].to_numpy())
-    row = np.unique(terms["equation"].to_numpy(), return_inverse=True)[1]
-    weights, diagonal = terms["weight"].to_numpy(), unknowns["diagonal"].to_numpy()
-
-    guess = np.zeros(len(diagonal))
-    residual = direction = unknowns["residual"].to_numpy()
-    size = first_size = np.sum(residual**2)
-    while size > _BLOCK_TOLERANCE**2 * first_size:
-        fitted = np.bincount(row, weights * direction[column])
-        bend = diagonal * direction + np.bincount(column, weights * fitted[row], len(diagonal))
+def _pack(terms: pa.Table) -> pa.Table:
+    """A block as arrays: one has an entry per equation, two per term, the rest per unknown."""
+    terms = terms.sort_by("equation")
+    equations, unknowns = (
+        terms[name].combine_chunks().dictionary_encode("encode") for name in ("equation", "unknown")
+    )
+    column = unknowns.indices.to_numpy()
+    weight, target, penalty = (
+        terms[name].cast(pa.float64()).to_numpy() for name in ("weight", "target", "penalty")
+    )
+    penalties = np.zeros(len(unknowns.dictionary))
+    np.maximum.at(penalties, column, penalty)
+    arrays = {
+        "unknown": unknowns.dictionary,
+        "row_length": np.bincount(equations.indices),
+        "term_column": column,
+        "term_weight": weight,
+        "terms": np.bincount(column),
+        "penalty": penalties,
+        "squares": np.bincount(column, weight**2),
+        "pull": np.bincount(column, weight * target),
+    }
+    block = terms.select(_BLOCK).slice(0, 1)
+    for name, values in arrays.items():
+        block = block.append_column(name, pa.ListArray.from_arrays([0, len(values)], values))
+    return block
+
+
+def _solve_block(
+    block: pa.Table, held: pa.Table, with_targets: bool, tolerance: float, final: bool
+) -> pa.Table:
+    unknown, *arrays = (listed[0].values for listed in block.drop_columns(_BLOCK).columns)
+    lengths, column, weight, terms, penalty, squares, pull = (array.to_numpy() for array in arrays)
+    starts, column, pull = np.cumsum(lengths) - lengths, column.astype(np.intp), pull * with_targets
+    products = np.empty_like(weight)
+
+    def bent(vector: np.ndarray) -> np.ndarray:
+        vector.take(column, out=products, mode="clip")
+        fitted = np.add.reduceat(np.multiply(weight, products, out=products), starts)
+        return np.bincount(column, np.multiply(weight, fitted.repeat(lengths), out=products))
+
+    value, is_free = np.zeros(len(terms)), np.ones(len(terms), bool)
+    value[held["column"].to_numpy()] = held["given"].to_numpy()
+    is_free[held["column"].to_numpy()] = False
+    diagonal = penalty + squares
+    scale = np.divide(1, diagonal, out=np.zeros_like(value), where=is_free & (diagonal > 0))
+
+    residual = pull - bent(value)
+    direction = scale * residual
+    size = first_size = np.sum(residual * direction)
+    while size > tolerance**2 * first_size:
+        bend = penalty * direction + bent(direction)
         step = size / np.sum(direction * bend)
-        guess, residual = guess + step * direction, residual - step * bend
-        size, last_size = np.sum(residual**2), size
-        direction = residual + size / last_size * direction
-    return unknowns.select(["problem", "position"]).append_column("guess", pa.array(guess))
+        value, residual = value + step * direction, residual - step * bend
+        size, last_size = np.sum(scale * residual**2), size
+        direction = scale * residual + size / last_size * direction
+
+    problem = pa.repeat(block["problem"][0], len(terms))
+    columns = [problem, unknown, terms, value, bent(value) - pull]
+    return pa.table(columns, [*_UNKNOWN, "terms", "value", "gradient"]).filter(is_free == final)

@@ -15,6 +15,7 @@ from courtledger.schemas import METRICS
 from courtledger.statements import statement
 from tests.comparing import assert_same_rows, run_sql
 from tests.feeds import day, game, line
+from tests.workload import workload
 
 MATCHUP = ", ".join(
     ["margin bigint"]
@@ -197,6 +198,24 @@ def test_a_ridge_regression_that_spans_several_blocks_has_the_same_solution(spar
     assert_same_rows(solved.select("unknown", "value"), enumerate(expected.tolist()))
 
 
+def test_the_steps_of_a_ridge_regression_do_not_shuffle_its_terms(spark):
+    random, design = np.random.default_rng(4), np.zeros((1500, 31))
+    design[:, 30] = 1
+    for row in range(len(design)):
+        design[row, row % 3 * 10 : row % 3 * 10 + 10] = random.random(10)
+    targets, penalties = random.normal(size=len(design)), np.array([10.0] * 30 + [0])
+    terms = [
+        (7, row, at, *map(float, (design[row, at], targets[row], penalties[at])), at // 10)
+        for row, at in np.argwhere(design).tolist()
+    ]
+    columns = ["problem", "equation", "unknown", "weight", "target", "penalty", "neighborhood"]
+    with workload(spark) as work:
+        solved = solve_ridge(spark.createDataFrame(terms, columns), block_terms=5500).collect()
+    expected = np.linalg.solve(design.T @ design + np.diag(penalties), design.T @ targets)
+    assert [row.value for row in sorted(solved)] == pytest.approx(expected, abs=1e-10)
+    assert 0 < work["shuffleWriteRecords"] < 4 * len(terms)
+
+
 @pytest.mark.parametrize("forecast", [queries.home_win_forecast, queries.player_points_forecast])
 def test_no_forecast_sees_its_own_day_or_a_later_one(spark, feed_of, forecast):
     match_day = list(permutations(range(1, 4), 2))
