@@ -1,8 +1,13 @@
-"""Rows that hold from `valid_from` up to `valid_to`, which is null while they still hold."""
+"""Rows that hold from `valid_from` up to `valid_to`, which is null while they still hold.
+
+By default the operators spread even one key's rows over many tasks, which takes several shuffles.
+A caller who knows that every key has only a `few` rows can say so. Each key is then handled in one
+task, with no shuffle at all if its rows lie together already. The periods are the same.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtledger.operators.groups import join_back
@@ -12,15 +17,19 @@ from courtledger.workspace import spool
 PERIOD = ["valid_from", "valid_to"]
 
 
-def until_next(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def until_next(rows: DataFrame, keys: Sequence[str], few: bool = False) -> DataFrame:
     """Let each row hold until the next `valid_from` of its key. `position` 1 is the latest row."""
+    if few:
+        window = Window.partitionBy(*keys).orderBy(F.desc_nulls_first("valid_from"))
+        added = {"valid_to": F.lag("valid_from"), "position": F.row_number()}
+        return rows.withColumns({name: value.over(window) for name, value in added.items()})
     latest_first = rows.withColumn("_age", -F.unix_micros("valid_from"))
     ended = with_earlier(latest_first, keys, ["_age"], valid_to=Fold(F.min, F.col("valid_from")))
     return ended.drop("_age")
 
 
 def fold_over_time(
-    rows: DataFrame, keys: Sequence[str], within: Sequence[str], **folds: Fold
+    rows: DataFrame, keys: Sequence[str], within: Sequence[str], few: bool = False, **folds: Fold
 ) -> DataFrame:
     """Cut each key's time wherever a row starts or ends, and fold the rows of each period.
 
@@ -28,17 +37,21 @@ def fold_over_time(
     periods but into the few aligned blocks of 1, 2, 4, ... periods that make up its span, and a
     period gathers the blocks that it lies in. So n rows of one key cost n log n, over many tasks.
     """
-    instants = rows.select(*keys, F.explode(F.array_compact(F.array(*PERIOD))).alias("valid_from"))
-    periods = spool(until_next(instants.distinct(), keys))
-    for end, name in zip(PERIOD, ("_high", "_low")):
-        places = periods.select(*keys, "valid_from", "position").toDF(*keys, end, name)
-        rows = join_back(rows, places, [*keys, end], "left")
 
     def folded(values: DataFrame, *by: str) -> DataFrame:
         results = [fold.aggregate(name).alias(name) for name, fold in folds.items()]
         return values.groupBy(*keys, *within, *by).agg(*results)
 
     values = [fold.value.alias(name) for name, fold in folds.items()]
+    if few:
+        return folded(_in_each_period(rows.select(*keys, *within, *values, *PERIOD), keys), *PERIOD)
+
+    instants = rows.select(*keys, F.explode(F.array_compact(F.array(*PERIOD))).alias("valid_from"))
+    periods = spool(until_next(instants.distinct(), keys))
+    for end, name in zip(PERIOD, ("_high", "_low")):
+        places = periods.select(*keys, "valid_from", "position").toDF(*keys, end, name)
+        rows = join_back(rows, places, [*keys, end], "left")
+
     spans = _blocks(F.zeroifnull("_low"), F.col("_high"))
     blocks = spool(folded(rows.select(*keys, *within, *values, F.inline(spans)), "size", "block"))
     sizes = blocks.select(*keys, "size").distinct()
@@ -46,7 +59,7 @@ def fold_over_time(
     return folded(join_back(around, blocks, [*keys, "size", "block"]), *PERIOD)
 
 
-def merge_periods(rows: DataFrame) -> DataFrame:
+def merge_periods(rows: DataFrame, few: bool = False) -> DataFrame:
     """Join the periods in which equal rows follow each other. Theirs must not overlap."""
     columns = rows.drop(*PERIOD).columns
     steps = [
@@ -59,7 +72,34 @@ def merge_periods(rows: DataFrame) -> DataFrame:
         .agg(F.sum("_step").alias("_step"))
         .where("_step != 0 AND valid_from IS NOT NULL")
     )
-    return until_next(spool(changes), columns).where("_step > 0").select(*columns, *PERIOD)
+    ended = until_next(changes if few else spool(changes), columns, few)
+    return ended.where("_step > 0").select(*columns, *PERIOD)
+
+
+def while_both_hold(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Pair the rows of each key, which must be few, for the periods in which they overlap."""
+    others = others.withColumnsRenamed({"valid_from": "_from", "valid_to": "_to"})
+    pairs = join_back(rows, others.hint("merge"), keys).dropna(subset=["valid_from", "_from"])
+    shared = F.greatest("valid_from", "_from"), F.least("valid_to", "_to")
+    overlaps = pairs.withColumns(dict(zip(PERIOD, shared))).drop("_from", "_to")
+    return overlaps.where("valid_to IS NULL OR valid_from < valid_to")
+
+
+def _in_each_period(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each row once for every period of its key in which it holds."""
+    starts, ends = (F.collect_set(end).over(Window.partitionBy(*keys)) for end in PERIOD)
+
+    def holds(instant: Column) -> Column:
+        before_end = F.isnull("valid_to") | (instant < F.col("valid_to"))
+        return (F.col("valid_from") <= instant) & before_end
+
+    cut = (
+        rows.withColumn("_cuts", F.array_union(starts, ends))
+        .withColumn("_cuts", F.sort_array(F.filter("_cuts", holds)))
+        .select("*", F.posexplode("_cuts").alias("_place", "_from"))
+    )
+    end = F.coalesce(F.get("_cuts", F.col("_place") + 1), "valid_to")
+    return cut.withColumns({"valid_from": F.col("_from"), "valid_to": end}).select(rows.columns)
 
 
 def _blocks(low: Column, high: Column) -> Column:

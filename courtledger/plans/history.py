@@ -5,8 +5,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtledger.operators.groups import join_back, latest_per_key
-from courtledger.operators.intervals import PERIOD, fold_over_time, merge_periods, until_next
+from courtledger.operators.groups import Groups, join_back, latest_per_key, matching, not_matching
+from courtledger.operators.intervals import (
+    PERIOD,
+    fold_over_time,
+    merge_periods,
+    until_next,
+    while_both_hold,
+)
 from courtledger.operators.sequences import Fold, highest, total
 from courtledger.plans.box_scores import TEAM_GAME, name_leaders, standing_in
 from courtledger.plans.games import game_sides
@@ -15,6 +21,9 @@ from courtledger.plans.targets import only_targets
 from courtledger.schemas import LEADERS, METRICS, SIDES, TOTALS
 from courtledger.workspace import spool
 
+# A game with more deliveries than this is spread over many tasks.
+_FEW_DELIVERIES = 1000
+
 
 def results_history(games: DataFrame, stats: DataFrame, targets: DataFrame) -> DataFrame:
     """One row per distinct result row and unbroken period, from `valid_from` up to `valid_to`.
@@ -23,8 +32,34 @@ def results_history(games: DataFrame, stats: DataFrame, targets: DataFrame) -> D
     nothing ends no period, and `valid_to` is null for the rows that hold today.
     """
     renamed = {"game_id": "match_id", "fetched_at": "valid_from"}
-    scores = _score_periods(games.withColumnsRenamed(renamed), targets)
-    lines = _line_periods(stats.withColumnsRenamed(renamed), targets)
+    games, stats = (rows.withColumnsRenamed(renamed) for rows in (games, stats))
+    sizes = games.select("match_id").union(stats.select("match_id")).groupBy("match_id").count()
+    crowded = spool(sizes.where(F.col("count") > _FEW_DELIVERIES).select("match_id"))
+    history = _usual_history(not_matching(games, crowded), not_matching(stats, crowded), targets)
+    if crowded.isEmpty():
+        return history
+    games, stats = (spool(matching(rows, crowded)) for rows in (games, stats))
+    return history.union(_crowded_history(games, stats, targets))
+
+
+def results_as_of(history: DataFrame, instant: datetime) -> DataFrame:
+    """The distinct result rows as they were at `instant`, from the history alone."""
+    ended = F.coalesce(F.col("valid_to") <= instant, F.lit(False))
+    return history.where((F.col("valid_from") <= instant) & ~ended).drop(*PERIOD)
+
+
+def _usual_history(games: DataFrame, stats: DataFrame, targets: DataFrame) -> DataFrame:
+    """The lines are shuffled once, and only their box scores move on from there."""
+    lines = _line_periods(stats, targets, few=True)
+    states = fold_over_time(lines, TEAM_GAME, ["team_name"], few=True, **_box_folds())
+    boxes = name_leaders(states, [*TEAM_GAME, "valid_from"])
+    scores = _score_periods(games, targets, few=True).drop("side").distinct()
+    results = while_both_hold(boxes, scores, TEAM_GAME).select(*RESULT_COLUMNS, *PERIOD)
+    return merge_periods(results.repartition(*TEAM_GAME), few=True)
+
+
+def _crowded_history(games: DataFrame, stats: DataFrame, targets: DataFrame) -> DataFrame:
+    scores, lines = _score_periods(games, targets), _line_periods(stats, targets)
     # A score has a side and a line has a team name, so both are cut into the same periods.
     states = spool(
         fold_over_time(
@@ -32,8 +67,7 @@ def results_history(games: DataFrame, stats: DataFrame, targets: DataFrame) -> D
             TEAM_GAME,
             ["side", "team_name"],
             game_points=highest(F.col("game_points")),
-            **{name: total(F.col(metric)) for metric, name in TOTALS.items()},
-            **{name: Fold(F.min, standing_in(metric)) for metric, name in LEADERS.items()},
+            **_box_folds(),
         )
     )
     moment = [*TEAM_GAME, "valid_from"]
@@ -42,20 +76,23 @@ def results_history(games: DataFrame, stats: DataFrame, targets: DataFrame) -> D
     return merge_periods(join_back(boxes, points, moment).select(*RESULT_COLUMNS, *PERIOD))
 
 
-def results_as_of(history: DataFrame, instant: datetime) -> DataFrame:
-    """The distinct result rows as they were at `instant`, from the history alone."""
-    ended = F.coalesce(F.col("valid_to") <= instant, F.lit(False))
-    return history.where((F.col("valid_from") <= instant) & ~ended).drop(*PERIOD)
+def _box_folds() -> dict[str, Fold]:
+    return {
+        **{name: total(F.col(metric)) for metric, name in TOTALS.items()},
+        **{name: Fold(F.min, standing_in(metric)) for metric, name in LEADERS.items()},
+    }
 
 
-def _score_periods(games: DataFrame, targets: DataFrame) -> DataFrame:
+def _score_periods(games: DataFrame, targets: DataFrame, few: bool = False) -> DataFrame:
     fields = [f"{side}_team_{field}" for side in SIDES for field in ("id", "name", "score")]
-    states = until_next(games.select("match_id", "valid_from", *fields).distinct(), ["match_id"])
+    states = games.select("match_id", "valid_from", *fields)
+    states = until_next(Groups(["match_id"], few).gather(states).distinct(), ["match_id"], few)
     sides = game_sides(states, team_name="name", team_id="id", game_points="score")
     return only_targets(sides, targets).select(*TEAM_GAME, "side", "game_points", *PERIOD)
 
 
-def _line_periods(stats: DataFrame, targets: DataFrame) -> DataFrame:
+def _line_periods(stats: DataFrame, targets: DataFrame, few: bool = False) -> DataFrame:
     line = [*TEAM_GAME, "player"]
-    versions = latest_per_key(only_targets(stats, targets), [*line, "valid_from"])
-    return until_next(versions.select(*line, "team_name", *METRICS, "valid_from"), line)
+    lines = Groups(TEAM_GAME, few).gather(only_targets(stats, targets))
+    versions = latest_per_key(lines, [*line, "valid_from"])
+    return until_next(versions.select(*line, "team_name", *METRICS, "valid_from"), line, few)

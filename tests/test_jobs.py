@@ -19,6 +19,7 @@ from courtledger.workspace import spool
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.feeds import TEAM_NAMES, at, data_files, game, line, named, target_rows, team_rows
 from tests.statements import sql_of
+from tests.workload import workload
 
 TARGETS = target_rows(TEAM_NAMES[1], TEAM_NAMES[2], "Nobody")
 
@@ -134,6 +135,23 @@ def test_the_history_gives_the_results_of_any_instant(spark, deliveries):
         assert_same_rows(results_as_of(history, at(hours)).select("total_pts"), expected)
 
 
+def test_the_history_shuffles_the_lines_of_usual_games_once(spark, deliveries):
+    lines = [line(number // 40, 1, f"P{number % 40}", number % 31) for number in range(2000)]
+    tables = deliveries(map(game, range(50)), lines)
+    with workload(spark) as work:
+        assert len(results_history(*tables).collect()) == 50
+    assert 0 < work["shuffleWriteRecords"] + work["outputRecords"] < 1.5 * len(lines)
+
+
+def test_crowded_and_usual_games_make_up_the_whole_history(messy, monkeypatch):
+    ids = messy.games().select("game_id").union(messy.stats().select("game_id"))
+    sizes = sorted(row["count"] for row in ids.groupBy("game_id").count().collect())
+    assert (middle := sizes[len(sizes) // 2]) < sizes[-1]
+    monkeypatch.setattr("courtledger.plans.history._FEW_DELIVERIES", middle)
+    history = results_history(messy.games(), messy.stats(), messy.targets())
+    assert_matches_sql(history, sql_of("results_history_job"), messy.folder)
+
+
 def test_a_backfill_replaces_one_season_even_by_nothing(spark, deliveries, tmp_path):
     def scoring(points):
         games = [game(year, season=year) for year in (2022, 2023)]
