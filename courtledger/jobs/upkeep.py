@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from courtledger.operators.groups import gathered, latest_per_key, matching, not_matching
+from courtledger.operators.groups import Groups, gathered, latest_per_key, matching, not_matching
 from courtledger.plans.results import match_results
 from courtledger.schemas import INT, MATCH_RESULTS, METRICS, SIDES
 from courtledger.session import side_by_side
 from courtledger.sinks.keyed_table import KeyedTable, Update
 from courtledger.sinks.parquet import read_table, replace_partitions, write_table
 from courtledger.sources.deliveries import TEAM_IN_GAME
-from courtledger.workspace import materialize, spool
+from courtledger.workspace import cached, materialize, spool
 
 # What the results need to know of a delivery, beside its game id.
 GAME_FIELDS = [
@@ -33,6 +33,21 @@ def as_increment(games: DataFrame, stats: DataFrame, *kept: str) -> DataFrame:
     return games.unionByName(stats, allowMissingColumns=True)
 
 
+def _of_changed_games(versions: DataFrame, by_game: Groups, sources: list[str]) -> DataFrame:
+    """The latest `versions` of the games in which any of these is not known yet."""
+    kind = [F.isnull(kind) for kind in _KINDS]
+    # These copy most of a row, so they are added once the rows are gathered.
+    order = {
+        "line": F.struct(*kind, "stat.team_id", "stat.team_name", "stat.player"),
+        "version": F.struct(F.expr("game.version AS game"), "stat.version", "is_known"),
+    }
+    ordered = by_game.gather_in_order(versions).withColumns(order)
+    latest = latest_per_key(ordered, [*sources, "line"]).drop(*order)
+    latest = latest if by_game.balanced else spool(latest)
+    marked = by_game.annotate(latest, {"all_known": F.min("is_known")})
+    return marked.where("NOT all_known").drop("is_known", "all_known")
+
+
 @dataclass(frozen=True)
 class ResultStore:
     """Match results that take in increments of deliveries, in any order.
@@ -69,28 +84,32 @@ class ResultStore:
             return
 
         known = not_matching(stored, withdrawn).withColumn("is_known", F.lit(True))
-        versions = known.unionByName(increment.withColumn("is_known", F.lit(False))).withColumns(
-            {
-                "line": F.struct(F.isnull("stat"), "stat.team_id", "stat.team_name", "stat.player"),
-                "version": F.struct(F.expr("game.version AS game"), "stat.version", "is_known"),
-            }
-        )
-        latest = spool(latest_per_key(versions, [*sources.columns, "line"]).drop("line", "version"))
-        changed = history.touch(latest.where("NOT is_known").select("game_id").union(shrunk))
+        # A row without a delivery is the news that its game has lost some.
+        news = increment.unionByName(shrunk, allowMissingColumns=True).dropna(subset=["game_id"])
+        versions = known.unionByName(news.withColumn("is_known", F.lit(False)))
+        by_game = Groups.measure(versions, ["game_id"])
+        with cached(_of_changed_games(versions, by_game, sources.columns)) as latest:
+            self._replace_games(history, latest, targets, in_order=by_game.balanced)
+
+    def _replace_games(
+        self, history: KeyedTable, latest: DataFrame, targets: DataFrame, in_order: bool
+    ) -> None:
+        """Store some games' `latest` deliveries and results. Those `in_order` are not shuffled."""
+        changed = history.touch(latest.select("game_id"))
         if not changed:
             return
 
-        latest = matching(latest, changed.keys)
         games, stats = (
             latest.where(F.isnotnull(kind)).select("game_id", f"{kind}.*") for kind in _KINDS
         )
 
         def prepare_results() -> Update:
-            results = match_results(games, gathered(stats, TEAM_IN_GAME), targets)
+            lines = stats if in_order else gathered(stats, TEAM_IN_GAME)
             # Ordering the delta reads its rows twice, which would compute the box scores twice.
-            return self._results.prepare(changed, spool(results))
+            return self._results.prepare(changed, spool(match_results(games, lines, targets)))
 
-        writes = prepare_results, partial(history.prepare, changed, latest)
+        deliveries = latest.dropna(how="all", subset=list(_KINDS))
+        writes = prepare_results, partial(history.prepare, changed, deliveries, in_order)
         new_results, new_deliveries = side_by_side(self.spark, writes)
         # The deliveries come last: until they are published, the increment still counts as new.
         self._results.publish(new_results)

@@ -1,5 +1,6 @@
 """Picking rows from groups, and joining a group's summary back to its rows."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 # A group of this many rows burdens no task, however small the table is.
 _SMALL_GROUP = 1000
+_FEWEST_TASK_ROWS, _MOST_TASK_ROWS = 50_000, 1_000_000
 
 
 def top_per_group(
@@ -72,6 +74,7 @@ class Groups:
 
     keys: Sequence[str]
     balanced: bool
+    total: int = 0
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
@@ -79,12 +82,20 @@ class Groups:
         sizes = rows.groupBy(*keys).count()
         largest, total = sizes.agg(F.max("count"), F.sum("count")).fillna(0).first()
         tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return cls(keys, balanced=largest <= max(total / tasks, _SMALL_GROUP))
+        return cls(keys, balanced=largest <= max(total / tasks, _SMALL_GROUP), total=total)
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """Bring the rows of each group together, if that is safe."""
         return rows.repartition(*self.keys) if self.balanced else rows
 
+    def gather_in_order(self, rows: DataFrame) -> DataFrame:
+        """Like `gather`, into ranges of keys. Their number follows the measured `total` of rows."""
+        if not self.balanced:
+            return rows
+        usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = max(1, min(usual, self.total / _FEWEST_TASK_ROWS), self.total / _MOST_TASK_ROWS)
+        return rows.repartitionByRange(math.ceil(tasks), *self.keys)
+
     def join(self, rows: DataFrame, summary: DataFrame, how: str) -> DataFrame:
         """Give every row the columns of its group's row in `summary`. No key may be null."""
         if self.balanced:

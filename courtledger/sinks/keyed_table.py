@@ -98,15 +98,19 @@ class KeyedTable:
         if touched:
             self.publish(self.prepare(touched, rows))
 
-    def prepare(self, touched: Touched, rows: DataFrame) -> Update:
-        """Write the delta of a `replace`. No reader sees it until it is published."""
+    def prepare(self, touched: Touched, rows: DataFrame, in_order: bool = False) -> Update:
+        """Write the delta of a `replace`. No reader sees it until it is published.
+
+        Rows that are already `in_order` of their keys are written as they lie.
+        """
         commit, deltas = self._last_commit()
         entries = rows.dropna(subset=list(self.key)).select(*self.schema.fieldNames())
         entries = entries.withColumn("_is_row", F.lit(True))
         if deltas:
             gone = touched.keys.toDF(*self.key).withColumn("_is_row", F.lit(False))
+            gone = gone.orderBy(*self.key) if in_order else gone
             entries = entries.unionByName(gone, allowMissingColumns=True)
-        return self._write_delta(commit + 1, deltas, entries)
+        return self._write_delta(commit + 1, deltas, entries, in_order)
 
     def publish(self, update: Update) -> None:
         """Make a prepared update count. Fails if another one was published in between."""
@@ -148,11 +152,13 @@ class KeyedTable:
         joined = join_back(entries, later.agg(F.max("_commit").alias("_last")), self.key, "left")
         return joined.where("_last IS NULL OR _commit = _last").drop("_last")
 
-    def _write_delta(self, commit: int, earlier: Sequence[str], entries: DataFrame) -> Update:
+    def _write_delta(
+        self, commit: int, earlier: Sequence[str], entries: DataFrame, in_order: bool = False
+    ) -> Update:
         """Write a delta in the order of its keys, to go on top of the `earlier` ones."""
         deltas = [*earlier, f"{commit}-{uuid.uuid4().hex}"]
         # The hash lets the rows of a hot key span several tasks.
-        ordered = entries.orderBy(*self.key, F.xxhash64(*entries.columns))
+        ordered = entries if in_order else entries.orderBy(*self.key, F.xxhash64(*entries.columns))
         numbered = ordered.withColumn("_commit", F.lit(commit).cast(BIGINT))
         numbered.write.parquet(f"{self.folder}/deltas/{deltas[-1]}")
         return Update(commit, deltas)

@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -47,6 +48,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """`rows`, kept on the executors during a block. Unlike a spool, they keep their layout."""
+    try:
+        yield rows.persist(StorageLevel.MEMORY_AND_DISK)
+    finally:
+        rows.unpersist()
+
+
 def spool(rows: DataFrame) -> DataFrame:
     """Like `materialize`, but into a new Parquet table that is removed when the application ends.
 
