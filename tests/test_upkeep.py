@@ -22,6 +22,16 @@ def test_a_batch_is_shuffled_once_and_written_once(spark, feed_of, tmp_path):
     assert len(LINES) < work["outputRecords"] < 1.5 * len(LINES)
 
 
+def test_increments_are_shuffled_once_and_written_once(spark, feed_of):
+    lines = [{**row, "fetched_at": at(number // 1020)} for number, row in enumerate(LINES)]
+    feed = feed_of(target_teams=TARGETS, games=GAMES, player_stats=lines)
+    with workload(spark) as work:
+        stored = results_upsert(spark, feed.folder, increment_ends=[at(1), at(2)])
+    assert_matches_sql(stored, sql_of("match_box"), feed.folder)
+    assert len(lines) < work["shuffleWriteRecords"] < 1.5 * len(lines)
+    assert len(lines) < work["outputRecords"] < 1.5 * len(lines)
+
+
 def test_an_increment_with_a_huge_game_is_merged_too(spark, feed_of):
     crowd = [line(0, 1, f"P{number}", number % 40, fetched_at=at(1)) for number in range(2000)]
     feed = feed_of(target_teams=TARGETS, games=GAMES, player_stats=LINES + crowd)
