@@ -3,7 +3,7 @@
 A team's games are one array in `games/<team id>_games.json`, and its stat lines likewise. A busy
 team has further parts, `<team id>.1_games.json` and so on, so that many tasks write and read them.
 Each task moves its own finished files into place. A file is thus always whole, and a task that is
-run again writes the same files again.
+run again writes the same files again. Spark sorts the records, so Python never holds a whole file.
 """
 
 import uuid
@@ -25,6 +25,7 @@ from courtledger.session import small_table
 OWNER = ["endpoint", "team_id"]
 
 _RECORDS_PER_FILE = 100_000
+_BUFFER_BYTES = 2**16
 _JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 # Marks an object that was null in its table, and is in the record only to hold its id.
 _ID_ONLY = "id_only"
@@ -68,18 +69,20 @@ def write_landing(
     busy = records.groupBy(OWNER).agg(parts).where("parts > 1")
     part = F.when(F.isnotnull("record"), F.array(F.pmod(F.xxhash64("record"), "parts")))
     every_part = F.sequence(F.lit(0).cast(BIGINT), F.col("parts") - 1)
+    # An array among the records gets a page of its own, lest it be taken for a page.
+    record = F.expr("if(startswith(record, '['), concat('[', record, ']'), record)").cast("binary")
     placed = (
         join_back(lines, busy, OWNER, "left")
         .fillna({"parts": 1})
-        .withColumns({"kind": _kind(), "part": F.coalesce(part, every_part)})
+        .withColumns({"kind": _kind(), "part": F.coalesce(part, every_part), "record": record})
         .select("kind", "team_id", F.explode("part").alias("part"), "parts", "record")
     )
     file = ["kind", "team_id", "part"]
     file_system, location = filesystem.locate(owners.sparkSession, folder)
     file_system.mkdirs(location)
     write = partial(_write_files, filesystem.qualified(owners.sparkSession, folder))
-    written = placed.repartition(*file).sortWithinPartitions(*file).mapInArrow(write, "files int")
-    written.write.save(format="noop", mode="append")
+    ordered = placed.repartition(*file).sortWithinPartitions(*file, "record")
+    ordered.mapInArrow(write, "files int").write.save(format="noop", mode="append")
 
 
 def read_landing(teams: DataFrame, folder: str, kind: str, schema: StructType) -> DataFrame:
@@ -140,13 +143,14 @@ def _write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
     def path_of(kind: str, team_id: int, part: int) -> str:
         return f"{base}/{kind}/{team_id}{f'.{part}' if part else ''}_{kind}.json"
 
-    def replace(path: str, records: Iterable[str | None]) -> None:
-        # An array among the records gets a page of its own, lest it be taken for a page.
-        lines = [f"[{record}]" if record[0] == "[" else record for record in records if record]
+    def replace(path: str, records: Iterable[bytes | None]) -> None:
         unfinished = f"{path}.{uuid.uuid4().hex}.tmp"
         store.create_dir(path.rpartition("/")[0])
-        with store.open_output_stream(unfinished) as stream:
-            stream.write(("[" + ",\n".join(sorted(lines)) + "]\n").encode())
+        with store.open_output_stream(unfinished, buffer_size=_BUFFER_BYTES) as stream:
+            stream.write(b"[")
+            for place, record in enumerate(filter(None, records)):
+                stream.write(b",\n" + record if place else record)
+            stream.write(b"]\n")
         store.move(unfinished, path)
 
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))

@@ -22,6 +22,7 @@ from courtledger.sources.landing import json_files
 _ENTRY = struct_of(file_path=STRING, modified_micros=BIGINT, size=BIGINT)
 _LEVELS_DEALT_OUT = 2
 _BYTES_PER_BATCH = 16 * 2**20
+_BYTES_PER_READ = 2**16
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,12 +92,20 @@ def _with_bodies(files: DataFrame, root: str) -> DataFrame:
 def _read_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     store, base = filesystem.in_task(root)
 
-    def body(path: str) -> bytes | None:
-        try:
-            with store.open_input_stream(f"{base}/{path}", compression=None) as stream:
-                return stream.readall()
-        except FileNotFoundError:
-            return None
+    def bodies(paths: list[str]) -> pa.Array:
+        """The files are read straight into the array's buffer, so none is held twice."""
+        data, ends, found = bytearray(), [0], []
+        for path in paths:
+            try:
+                with store.open_input_stream(f"{base}/{path}", compression=None) as stream:
+                    while piece := stream.read(_BYTES_PER_READ):
+                        data += piece
+                found.append(True)
+            except FileNotFoundError:
+                found.append(False)
+            ends.append(len(data))
+        layout = [array.buffers()[1] for array in (pa.array(found), pa.array(ends, pa.int32()))]
+        return pa.Array.from_buffers(pa.binary(), len(paths), [*layout, pa.py_buffer(data)])
 
     for batch in batches:
         first = held = 0
@@ -104,6 +113,5 @@ def _read_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
             held += size
             if held >= _BYTES_PER_BATCH or end == len(batch):
                 files = batch.slice(first, end - first)
-                bodies = pa.array(map(body, files["file_path"].to_pylist()), pa.binary())
-                yield files.append_column("body", bodies)
+                yield files.append_column("body", bodies(files["file_path"].to_pylist()))
                 first, held = end, 0
