@@ -55,7 +55,8 @@ def _form(rows: DataFrame, key: str, value: Column, prior_games: float) -> DataF
         mean_over(Window.partitionBy(key), since=-_RECENT_DAYS),
         mean_over(Window.partitionBy(key, "season")),
     )
-    return days.select(key, "season", "game_date", form.alias("form"))
+    # This grows with the games, but Spark's estimate of it is so low that it would be broadcast.
+    return days.select(key, "season", "game_date", form.alias("form")).hint("merge")
 
 
 def home_wins(games: DataFrame, first_season: int) -> DataFrame:
