@@ -43,6 +43,7 @@ def strength_ratings(games: DataFrame, tolerance: float = 1e-10) -> DataFrame:
 
     The equations are solved by Chebyshev iteration, which needs well under half the steps of plain
     substitution. It stops when no rating can be off by more than `tolerance` times the largest.
+    Every table grows with the teams, so none is broadcast, which each step would do anew.
     """
     meetings = spool(
         team_games(games)
@@ -65,12 +66,12 @@ def strength_ratings(games: DataFrame, tolerance: float = 1e-10) -> DataFrame:
         residual, largest = state.selectExpr("max(abs(residual))", "max(abs(previous))").first()
         if not residual or residual / (1 - OPPONENT_WEIGHT) <= tolerance * (BASE_RATING + largest):
             rating = (BASE_RATING + F.col("previous")).alias("rating")
-            return teams.join(state.select(*_TEAM_SEASON, rating), _TEAM_SEASON)
+            return teams.join(state.select(*_TEAM_SEASON, rating).hint("merge"), _TEAM_SEASON)
 
 
 def _equation_terms(meetings: DataFrame, teams: DataFrame) -> DataFrame:
     """One term per team and opponent, and one from the team to itself that holds its margin."""
-    from_opponents = join_back(meetings, teams, _TEAM_SEASON).selectExpr(
+    from_opponents = join_back(meetings, teams.hint("merge"), _TEAM_SEASON).selectExpr(
         *_TEAM_SEASON, "opponent_id AS source_id", f"meetings / games * {OPPONENT_WEIGHT} AS share"
     )
     from_itself = teams.selectExpr(*_TEAM_SEASON, "team_id AS source_id", "avg_margin")
@@ -88,7 +89,7 @@ def _strength_step(state: DataFrame, terms: DataFrame, weight: float) -> DataFra
     """The next `strength`, the `previous` one, and by how much that missed its equation."""
     sources = state.selectExpr("season", "team_id AS source_id", "strength", "previous")
     return (
-        join_back(terms, sources, ["season", "source_id"])
+        join_back(terms, sources.hint("merge"), ["season", "source_id"])
         .groupBy(*_TEAM_SEASON)
         .agg(
             F.expr("max(avg_margin) + sum(share * strength) AS substituted"),

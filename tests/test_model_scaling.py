@@ -16,3 +16,7 @@ def no_broadcasts(spark):
 
 def test_the_teams_form_is_not_broadcast(no_broadcasts, sample):
     assert queries.home_win_forecast(no_broadcasts, sample.folder).collect()
+
+
+def test_the_teams_strengths_are_not_broadcast(no_broadcasts, sample):
+    assert queries.team_strength_ratings(no_broadcasts, sample.folder).collect()
