@@ -26,7 +26,7 @@ from courtledger.llm.tokenizing import TOKEN, Vocabulary
 from courtledger.llm.words import sliced
 
 _POOL_PIECES = 2048
-_SLICE_BYTES = 4 * 2**20
+_SLICE_BYTES = 2**20
 _MIN_TASK_BYTES = 2 * 2**20
 _SEQUENCES_PER_TASK = 2**33
 _TURNS_PER_SECTION = 256
@@ -183,6 +183,7 @@ def _pack_batches(
                 keys = zip(rows["example"].to_pylist(), rows["section"].to_pylist())
                 for key, (start, end) in zip(keys, spans):
                     yield from _cut(key, ids[start:end], mask[start:end], limits)
+                pa.default_memory_pool().release_unused()
 
     sequence_ids = count(TaskContext.get().partitionId() * _SEQUENCES_PER_TASK)
     for sequences in _sequences(pieces(), limits, max_gap):

@@ -3,6 +3,7 @@
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import filterfalse, pairwise
 from pathlib import Path
 from typing import Self
@@ -52,9 +53,7 @@ class Vocabulary:
 
     def encoder(self) -> Encoder:
         """A function that encodes texts without nulls, for use within one task."""
-        tokenizer = Tokenizer.from_str(self.definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        tokenizer = _tokenizer(self.definition)
         cache: dict[bytes, bytes] = {}
         if self.by_word:
             both = _encode_by_word(tokenizer, cache, _PROBE), _encode_whole(tokenizer, _PROBE)
@@ -71,6 +70,15 @@ class Vocabulary:
         return encode
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(definition: str) -> Tokenizer:
+    """One for all tasks of a worker, which would otherwise grow with each one that it builds."""
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     ids = [
         np.array(tokenizer.encode(text, add_special_tokens=False).ids, TOKEN)

@@ -1,14 +1,17 @@
 """Packing under three limits at once. The chat turns are made up for the tests."""
 
+import tracemalloc
 from dataclasses import replace
 from itertools import groupby
 from random import Random
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from courtledger.llm import packing, tokenizing
 from courtledger.llm.packing import Limits, assemble_sequences, pack_conversations, pack_documents
 from courtledger.llm.queries import training_vocabulary
 from courtledger.workspace import spool
@@ -88,3 +91,24 @@ def test_conversations_come_back_whole_and_each_limit_binds(spark, vocabulary):
     assert [row.token_ids for row in assembled] == [
         b"".join(piece.token_ids for piece in pieces).ljust(512, b"\0") for pieces in sequences
     ]
+
+
+def test_a_worker_builds_its_tokenizer_once(vocabulary, monkeypatch):
+    first = vocabulary.encoder()(pa.array(["one task"]))
+    monkeypatch.setattr(tokenizing, "Tokenizer", None)
+    second = replace(vocabulary).encoder()(pa.array(["one task"]))
+    assert all(map(np.array_equal, first, second))
+
+
+def test_a_large_batch_is_encoded_in_little_memory(vocabulary, monkeypatch):
+    monkeypatch.setattr(packing.TaskContext, "get", lambda: Mock(partitionId=lambda: 0))
+    text = "a short turn of a chat " * 20
+    row = {"example": 1, "section": 0, "parts": [{"text": text, "bears_loss": True}]}
+    batch = pa.RecordBatch.from_pylist([{**row, "size": len(text)}] * 10_000)
+    tracemalloc.start()
+    try:
+        pieces = sum(map(len, packing._pack_batches(vocabulary, Limits(), 1, [batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert pieces == len(batch) and peak < 40 * 2**20
