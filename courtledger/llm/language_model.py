@@ -9,12 +9,15 @@ The most frequent contexts form the *trunk*. Their nodes are few and are broadca
 of what follows each are spread over many buckets. All other contexts form *twigs*, which lie whole
 in further buckets and pass the same tests there. The twigs, the vocabulary and the counts cover all
 training text, grow with it and stay distributed. Words and contexts are compared by 64-bit hashes.
+
+The shuffled n-grams are several times the size of their text. A large corpus is therefore counted
+and scored in a few passes, each of which stores its result and frees its shuffles.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +35,7 @@ from courtledger.llm.words import Texts, text_slices
 _PAIR = np.uint64, np.int32
 # A probability, how often the trunk has seen the symbol, and the share that twigs leave the trunk.
 _ANSWER = np.float32, np.int64, np.float32
+_MOST_COUNTING_PASSES, _MOST_SCORING_PASSES = 2, 4
 
 
 @dataclass(frozen=True)
@@ -44,7 +48,7 @@ class Growth:
 
     The rest does not change the model. Contexts that precede `trunk_share` of all tokens are
     broadcast, `chunk_bytes` of text is what a task holds at a time, and beyond `fan_out` buckets
-    the counts are summed in two levels.
+    the counts are summed in two levels. Text of up to `pass_bytes` takes a single pass.
     """
 
     max_depth: int = 3
@@ -54,6 +58,7 @@ class Growth:
     min_evidence: float = 3.0
     chunk_bytes: int = 6 * 2**20
     fan_out: int = exchange.FAN_OUT
+    pass_bytes: int = 32 * 2**20
 
     def __post_init__(self) -> None:
         if self.max_depth < 1 or self.min_count < 2 or self.trunk_share <= 0:
@@ -90,11 +95,16 @@ def fit_suffix_tree(docs: DataFrame, growth: Growth = Growth()) -> SuffixTreeMod
     keys = Grams.types(growth.max_depth)
     route = exchange.Route(2 * buckets, growth.fan_out, keys=keys, tallies=[np.int64])
     layout = _Layout(tree, buckets, growth.max_depth)
-    sent = texts.mapInArrow(partial(_count_entries, layout, route, growth), exchange.PARCELS)
-    received = route.deliver(sent).groupBy("bucket")
-    merged = stored(
-        received.applyInArrow(lambda got: _merge_counts(buckets, growth, got), exchange.PARCELS)
-    )
+    passes = _passes(texts, growth.pass_bytes, _MOST_COUNTING_PASSES)
+
+    def counted(first: int) -> DataFrame:
+        count = partial(_count_entries, layout, route, growth, range(first, route.buckets, passes))
+        received = route.deliver(texts.mapInArrow(count, exchange.PARCELS)).groupBy("bucket")
+        return stored(
+            received.applyInArrow(lambda got: _merge_counts(buckets, growth, got), exchange.PARCELS)
+        )
+
+    merged = reduce(DataFrame.union, map(counted, range(passes)))
     in_trunk = F.col("bucket") < buckets
     counts = merged.where(in_trunk)
     for depth in range(1, tree.depth + 1):
@@ -108,6 +118,7 @@ def score_texts(
     model: SuffixTreeModel,
     chunk_bytes: int = Growth.chunk_bytes,
     fan_out: int = Growth.fan_out,
+    pass_bytes: int = Growth.pass_bytes,
 ) -> DataFrame:
     """Each row's `doc_id` and `score`, the log10 probability of its words and its end.
 
@@ -115,8 +126,24 @@ def score_texts(
     longer than the root) and `base_score`, the score by the root alone. All unseen words are one
     symbol. A null or empty text has one token, and repeated rows get the same score.
     """
-    buckets, layout = model.buckets, _Layout(model.tree, model.buckets, model.max_depth)
     texts = docs.select("doc_id", whole_text().alias("text"))
+    passes = _passes(texts, pass_bytes, _MOST_SCORING_PASSES)
+    if passes == 1:
+        return _scored(texts, model, chunk_bytes, fan_out)
+    # Another hash than that of the chunks, so that every pass fills all of them.
+    turn = F.pmod(F.hash(*texts.columns), F.lit(passes))
+    shares = [texts.where(turn == number) for number in range(passes)]
+    scores = [stored(_scored(share, model, chunk_bytes, fan_out)) for share in shares]
+    return reduce(DataFrame.union, scores)
+
+
+def _passes(texts: DataFrame, pass_bytes: int, most: int) -> int:
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    return min(math.ceil(size / pass_bytes), most)
+
+
+def _scored(texts: DataFrame, model: SuffixTreeModel, chunk_bytes: int, fan_out: int) -> DataFrame:
+    buckets, layout = model.buckets, _Layout(model.tree, model.buckets, model.max_depth)
     chunks, count = chunked(texts, chunk_bytes)
     route = exchange.Route(2 * buckets, fan_out, keys=Grams.types(model.max_depth), answers=_ANSWER)
     # When far more is scored than was learnt from, several copies of each bucket share the work.
@@ -249,14 +276,21 @@ class _Layout:
 
 
 def _count_entries(
-    layout: _Layout, route: exchange.Route, growth: Growth, batches: Iterator[pa.RecordBatch]
+    layout: _Layout,
+    route: exchange.Route,
+    growth: Growth,
+    wanted: range,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
+    """The parcels for the `wanted` buckets."""
     # A task is one sender, so a relay gets the same sums in whatever order its rows come.
     sender = int(arrays.mixed(np.array([TaskContext.get().partitionId()]))[0]) % route.buckets
     for batch in text_slices(batches, growth.chunk_bytes):
         entries = layout.entries(batch["text"], retained=False)
         counts = np.bincount(np.append(entries.in_trunk, entries.in_twig))
-        yield from route.send(sender, entries.buckets, *entries.columns, counts).to_batches()
+        chosen = np.flatnonzero(entries.buckets % wanted.step == wanted.start)
+        columns = [column[chosen] for column in (entries.buckets, *entries.columns, counts)]
+        yield from route.send(sender, *columns).to_batches()
 
 
 def _merge_counts(buckets: int, growth: Growth, received: pa.Table) -> pa.Table:

@@ -114,3 +114,11 @@ def test_a_model_of_nothing_knows_no_word(spark):
     model = fit_suffix_tree(documents(spark, []))
     (row,) = score_texts(documents(spark, [(1, "a b")]), model).collect()
     assert (row.n_tokens, row.n_known, row.score) == (3, 0, 0)
+
+
+def test_several_passes_give_the_scores_of_one(spark, training, model):
+    docs = documents(spark, enumerate(training))
+    in_passes = fit_suffix_tree(docs, Growth(min_count=20, pass_bytes=1000))
+    found = sorted(score_texts(docs, in_passes, pass_bytes=1000).collect())
+    expected = sorted(score_texts(docs, model).collect())
+    assert list(map(tuple, found)) == [pytest.approx(tuple(row), rel=1e-9) for row in expected]
