@@ -105,8 +105,9 @@ class ResultStore:
 
         def prepare_results() -> Update:
             lines = stats if in_order else gathered(stats, TEAM_IN_GAME)
+            results = match_results(games, lines, targets, in_place=in_order)
             # Ordering the delta reads its rows twice, which would compute the box scores twice.
-            return self._results.prepare(changed, spool(match_results(games, lines, targets)))
+            return self._results.prepare(changed, spool(results))
 
         deliveries = latest.dropna(how="all", subset=list(_KINDS))
         writes = prepare_results, partial(history.prepare, changed, deliveries, in_order)

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 # A group of this many rows burdens no task, however small the table is.
 _SMALL_GROUP = 1000
 _FEWEST_TASK_ROWS, _MOST_TASK_ROWS = 50_000, 1_000_000
+# 2 MiB of bits, which hold back over 98% of the other rows for up to a million keys.
+_FILTER_WORDS = 2**18
 
 
 def top_per_group(
@@ -59,6 +61,23 @@ def matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return join_back(rows, wanted, wanted.columns, "left_semi")
 
 
+def maybe_matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All `matching` rows and a few others, without a shuffle of `rows`.
+
+    Only a Bloom filter of bounded size is broadcast. The more is `wanted`, the more others pass.
+    """
+    keys = [F.col(key).try_cast(rows.schema[key].dataType) for key in wanted.columns]
+    hashed = F.xxhash64(*keys)
+    first, second = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(hashed, by).cast("int"))
+        for by in (40, 48)
+    )
+    word, bits = F.pmod(hashed, F.lit(_FILTER_WORDS)), first.bitwiseOR(second)
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    has_bits = [word == F.col("_word"), bits.bitwiseAND(F.col("_bits")) == bits]
+    return rows.join(F.broadcast(words), has_bits, "left_semi")
+
+
 def not_matching(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows that `matching` leaves out."""
     return join_back(rows, unwanted, unwanted.columns, "left_anti")

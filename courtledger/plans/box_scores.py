@@ -14,6 +14,7 @@ from courtledger.functions.names import is_blank
 from courtledger.operators.groups import Groups, latest_per_key
 from courtledger.plans.targets import only_targets
 from courtledger.schemas import LEADERS, METRICS, TOTALS
+from courtledger.sources.deliveries import TEAM_IN_GAME
 
 TEAM_GAME = ["match_id", "team_id"]
 
@@ -58,6 +59,22 @@ def box_scores(lines: DataFrame) -> DataFrame:
     return name_leaders(per_name, TEAM_GAME)
 
 
+def target_box_scores(stats: DataFrame, targets: DataFrame, in_place: bool = False) -> DataFrame:
+    """The `box_scores` of the `target_lines`.
+
+    A target list that is too long to broadcast scatters the lines by team name. Lines that are
+    gathered by game can be summed `in_place` instead, and their box scores filtered. Only where a
+    team has several names in one game does the filter have to come first.
+    """
+    if not in_place:
+        return box_scores(target_lines(stats, targets))
+    names = {"least_name": F.min("team_name"), "greatest_name": F.max("team_name")}
+    named = Groups(TEAM_IN_GAME, balanced=True).annotate(stats.dropna(subset=["team_name"]), names)
+    has_one_name = F.col("least_name") == F.col("greatest_name")
+    usual = only_targets(box_scores(latest_lines(named.where(has_one_name))), targets)
+    return usual.unionByName(box_scores(target_lines(named.where(~has_one_name), targets)))
+
+
 def name_leaders(per_name: DataFrame, team: Sequence[str]) -> DataFrame:
     """Turn each best standing into its player, if it is the best under any name of the `team`."""
 

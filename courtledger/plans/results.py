@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtledger.operators.groups import matching
-from courtledger.plans.box_scores import TEAM_GAME, box_scores, latest_lines, target_lines
+from courtledger.plans.box_scores import TEAM_GAME, box_scores, latest_lines, target_box_scores
 from courtledger.plans.games import game_sides, target_scores
 from courtledger.plans.targets import only_targets
 from courtledger.schemas import MATCH_RESULTS
@@ -17,16 +17,21 @@ RESULT_COLUMNS = MATCH_RESULTS.fieldNames()
 
 
 def match_results(
-    games: DataFrame, stats: DataFrame, targets: DataFrame, extra: Sequence[str] = ()
+    games: DataFrame,
+    stats: DataFrame,
+    targets: DataFrame,
+    extra: Sequence[str] = (),
+    in_place: bool = False,
 ) -> DataFrame:
     """The result table, from game and stat deliveries of any season and status.
 
     Each side's score is paired with the box score of the same game and team. `extra` puts further
-    columns in front: any of the game's, such as `season`, or `line_count`.
+    columns in front: any of the game's, such as `season`, or `line_count`. Stat deliveries that
+    are gathered by game can stay `in_place`, however long the target list is.
     """
     scores = target_scores(games, targets).withColumnRenamed("points", "game_points")
     # Both sides grow with the games, and the box scores already lie sorted by the join key.
-    boxes = box_scores(target_lines(stats, targets)).hint("merge")
+    boxes = target_box_scores(stats, targets, in_place).hint("merge")
     return scores.drop("team_name").join(boxes, TEAM_GAME).select(*extra, *RESULT_COLUMNS)
 
 

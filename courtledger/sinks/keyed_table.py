@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from courtledger import filesystem
 from courtledger.errors import FeedError
-from courtledger.operators.groups import join_back, matching
+from courtledger.operators.groups import join_back, matching, maybe_matching
 from courtledger.schemas import BIGINT, BOOLEAN, struct_of
 from courtledger.session import small_table
 from courtledger.workspace import spool
@@ -83,13 +83,16 @@ class KeyedTable:
         return Touched(distinct, some if len(some) <= _PUSHED_IDS else None)
 
     def lookup(self, touched: Touched) -> DataFrame:
-        """The stored rows of the touched keys."""
+        """The stored rows of the touched keys. The bulk of the table is not shuffled for it."""
+        keys = touched.keys.toDF(*self.key)
 
         def of_touched(rows: DataFrame) -> DataFrame:
             if touched.ids and self.schema[self.key[0]].dataType == BIGINT:
                 ids = ", ".join(f"{number}L" for number in touched.ids)
                 rows = rows.where(f"{self.key[0]} IN ({ids})")
-            return matching(rows, touched.keys.toDF(*self.key))
+            elif touched.ids is None:
+                rows = maybe_matching(rows, keys)
+            return matching(rows, keys)
 
         return self._rows(self._newest(self._last_commit()[1], of_touched))
 

@@ -1,7 +1,11 @@
 """How often the result store moves the deliveries that it takes in."""
 
+import pytest
+
 from courtledger.jobs.queries import results_upsert
 from courtledger.jobs.upkeep import ResultStore, as_increment
+from courtledger.operators.groups import maybe_matching
+from courtledger.sources.feed import Feed
 from tests.comparing import assert_matches_sql
 from tests.feeds import TEAM_NAMES, at, game, line, target_rows
 from tests.statements import sql_of
@@ -37,3 +41,36 @@ def test_an_increment_with_a_huge_game_is_merged_too(spark, feed_of):
     feed = feed_of(target_teams=TARGETS, games=GAMES, player_stats=LINES + crowd)
     stored = results_upsert(spark, feed.folder, increment_ends=[at(1)])
     assert_matches_sql(stored, sql_of("match_box"), feed.folder)
+
+
+@pytest.fixture
+def without_broadcasts(spark):
+    """A session for which every target list and every increment is too large to broadcast."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+def test_long_lists_of_targets_and_keys_cost_no_shuffle_of_the_lines(
+    without_broadcasts, feed_of, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("courtledger.sinks.keyed_table._PUSHED_IDS", 1)
+    store = ResultStore(without_broadcasts, str(tmp_path))
+
+    def shuffled_by_merging(**tables):
+        feed = Feed(without_broadcasts, feed_of(target_teams=TARGETS, **tables).folder)
+        with workload(without_broadcasts) as work:
+            store.merge(as_increment(feed.games(), feed.stats()), feed.targets())
+        return work["shuffleWriteRecords"]
+
+    late = [line(number, 1, "P1", 50, fetched_at=at(1)) for number in (3, 30)]
+    assert len(LINES) < shuffled_by_merging(games=GAMES, player_stats=LINES) < 1.5 * len(LINES)
+    assert 0 < shuffled_by_merging(player_stats=late) < 0.25 * len(LINES)
+    whole = feed_of(target_teams=TARGETS, games=GAMES, player_stats=LINES + late)
+    assert_matches_sql(store.read(), sql_of("match_box"), whole.folder)
+
+
+def test_the_filter_of_keys_loses_none_whatever_their_type(spark):
+    wanted = spark.range(-5000, 5000, 10).selectExpr("CAST(id AS int) AS id")
+    passed = {row.id for row in maybe_matching(spark.range(-5000, 5000), wanted).collect()}
+    assert passed >= set(range(-5000, 5000, 10)) and len(passed) < 1100
