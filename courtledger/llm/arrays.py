@@ -6,15 +6,19 @@ import pyarrow as pa
 # The two multipliers of the SplitMix64 finaliser, and its odd increment.
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
+# So many values stay in a processor's cache from one step to the next.
+_BLOCK = 2**14
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
     """Integers scrambled one to one into 64-bit hashes."""
     values = values.astype(np.uint64, copy=False) + _ODD
-    for shift, multiplier in zip((30, 27), _MULTIPLIERS):
-        values ^= values >> np.uint64(shift)
-        values *= multiplier
-    values ^= values >> np.uint64(31)
+    for start in range(0, len(values), _BLOCK):
+        block = values[start : start + _BLOCK]
+        for shift, multiplier in zip((30, 27), _MULTIPLIERS):
+            block ^= block >> np.uint64(shift)
+            block *= multiplier
+        block ^= block >> np.uint64(31)
     return values
 
 
@@ -52,6 +56,43 @@ def changes(*columns: np.ndarray) -> np.ndarray:
     return first
 
 
+def distinct(hashes: np.ndarray, parts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """A position of each distinct hash, by ascending hash, and which of them each given one is.
+
+    With `parts`, small numbers from 0, that is done within each part, one after the other.
+    """
+    # Sorting values is several times faster than argsort, so the positions ride in the low bits.
+    low, keys = np.uint64(2 ** len(hashes).bit_length() - 1), np.arange(len(hashes), dtype="u8")
+    width = 0 if parts is None else int(parts.max(initial=0)).bit_length()
+    for start in range(0, len(keys), _BLOCK):
+        block = slice(start, start + _BLOCK)
+        keys[block] |= hashes[block] >> width & ~low
+        if width:
+            keys[block] |= parts[block].astype(np.uint64) << 64 - width
+    keys.sort()
+    order = (keys & low).view(np.int64)
+    keys |= low
+    hashes, first = hashes.take(order), changes(keys)
+
+    # The few runs of hashes that differ in those bits alone are sorted again.
+    tied = np.unique(keys[np.flatnonzero(changes(hashes) & ~first)])
+    starts = keys.searchsorted(tied)
+    runs = ranges(starts, keys.searchsorted(tied, "right") - starts)
+    settled = runs[np.lexsort((hashes[runs], keys[runs]))]
+    order[runs], first[runs] = order[settled], first[runs] | changes(hashes[settled])
+
+    examples = order.take(np.flatnonzero(first))
+    first[:1] = False
+    which = hashes.view(np.int64)
+    which[order] = np.cumsum(first, out=keys.view(np.int64))
+    return examples, which
+
+
+def dealt(hashes: np.ndarray, count: int) -> np.ndarray:
+    """Which of `count` equal ranges each hash lies in."""
+    return ((hashes >> 32) * count >> 32).view(np.int64)
+
+
 def covered(starts: np.ndarray, width: int, size: int) -> np.ndarray:
     """Marks which of `size` positions lie in a window of `width` at one of `starts`."""
     marks = np.zeros(size, bool)

@@ -5,7 +5,9 @@ oldest token, and node 0, the root, is the empty context. The tree holds a few n
 What follows each context is counted in a distributed table.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import Self
 
 import numpy as np
@@ -29,19 +31,57 @@ def token_stream(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes(), words.offsets[1:], END), words.counts() + 1
 
 
+def frequent_contexts(
+    tokens: np.ndarray, least: float, max_depth: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each depth from 1, the contexts that precede `least` of the `tokens`.
+
+    Each is given as its parent's hash and its oldest token, with its count.
+    """
+    going, parents = np.arange(len(tokens)), np.zeros_like(tokens)
+    for depth in range(1, max_depth + 1):
+        oldest = np.roll(tokens, depth)[going]
+        contexts = arrays.mixed(parents ^ oldest)
+        examples, which = arrays.distinct(contexts)
+        counts = np.bincount(which)
+        enough = counts >= least
+        yield parents[examples[enough]], oldest[examples[enough]], counts[enough]
+
+        frequent = np.zeros(len(tokens), bool)
+        frequent[going] = enough[which]
+        # A context is frequent only if it is so without its newest token, too.
+        longer = np.flatnonzero((frequent & np.roll(frequent, 1))[going] & (oldest != END))
+        going, parents = going[longer], contexts[longer]
+
+
+def gains_of(contexts: np.ndarray, sightings: np.ndarray, ratios: np.ndarray) -> np.ndarray:
+    """For each of the `WEIGHTS`, the log-likelihood that each context gains on its parent.
+
+    The `contexts` are numbered from 0, and find their `sightings` by these `ratios` likelier.
+    """
+    # Most sightings are the only one of their kind, and those all lose the same.
+    gains = np.outer(np.log1p(-WEIGHTS), np.bincount(contexts, sightings * (ratios == 0)))
+    others = np.flatnonzero(ratios > 0)
+    contexts, sightings, excess = contexts[others], sightings[others], ratios[others] - 1
+    for gain, weight in zip(gains, WEIGHTS):
+        gain += np.bincount(contexts, sightings * np.log1p(weight * excess), len(gain))
+    return gains
+
+
 @dataclass(frozen=True)
 class Pairs:
-    """Distinct pairs of a node and the symbol after it, ordered by symbol and then by node."""
+    """Pairs of a node and the symbol after it."""
 
     symbols: np.ndarray
     nodes: np.ndarray
 
-    @classmethod
-    def of(cls, symbols: np.ndarray, nodes: np.ndarray) -> tuple[Self, np.ndarray]:
-        """The distinct pairs among these, and which of them each given pair is."""
-        codes, alphabet = pd.factorize(symbols, sort=True)
-        keys, which = np.unique(codes << 32 | nodes, return_inverse=True)
-        return cls(alphabet[keys >> 32], keys.astype(np.int32)), which
+    def take(self, chosen: np.ndarray) -> Self:
+        """A copy of the `chosen` pairs."""
+        return type(self)(self.symbols[chosen], self.nodes[chosen].astype(np.int32))
+
+    def hashes(self) -> np.ndarray:
+        """The hash of each pair. Those of one symbol lie close, which makes parcels smaller."""
+        return arrays.mixed(self.symbols) ^ self.nodes.astype(np.uint64) << 32
 
 
 @dataclass(frozen=True)
@@ -63,24 +103,30 @@ class ContextTree:
     weights: np.ndarray
 
     @classmethod
-    def planted(
-        cls, tokens: int, vocabulary_size: int, frequent: np.ndarray, counts: np.ndarray
-    ) -> Self:
-        """The root and the contexts of one token."""
-        zero = np.zeros(1, np.int64)
-        root = cls(vocabulary_size, frequent, zero, zero, zero, zero + tokens, np.zeros(1))
-        return root.grown(np.arange(1, len(frequent) + 1), counts)
-
-    def grown(self, edges: np.ndarray, counts: np.ndarray) -> Self:
-        """The tree with a new node for each edge, which is `parent << 32 | oldest symbol`."""
-        return replace(
-            self,
-            parents=np.append(self.parents, edges >> 32),
-            oldest=np.append(self.oldest, edges & 0xFFFFFFFF),
-            depths=np.append(self.depths, self.depths[edges >> 32] + 1),
-            counts=np.append(self.counts, counts),
-            weights=np.append(self.weights, np.zeros(len(edges))),
-        )
+    def planted(cls, depths: np.ndarray, parents: np.ndarray, oldest: np.ndarray) -> Self:
+        """The root and some `frequent_contexts` of ascending `depths`, yet to be `counted`."""
+        frequent, size = oldest[depths == 1], len(depths) + 1
+        parents = pd.Index(arrays.mixed(parents ^ oldest)).get_indexer(parents) + 1
+        oldest = pd.Index(frequent).get_indexer(oldest) + 1
+        columns = (np.append(0, column) for column in (parents, oldest, depths))
+        return cls(len(frequent), frequent, *columns, np.zeros(size, np.int64), np.zeros(size))
+
+    def counted(self, nodes: np.ndarray, matches: np.ndarray, rare_symbols: int) -> Self:
+        """The tree with its counts, from how often each of `nodes` was the deepest match."""
+        counts = np.zeros_like(self.counts)
+        counts[nodes] = matches
+        for depth in range(self.depth, 0, -1):
+            level = np.flatnonzero(self.depths == depth)
+            np.add.at(counts, self.parents[level], counts[level])
+        return replace(self, counts=counts, vocabulary_size=len(self.frequent) + rare_symbols)
+
+    @cached_property
+    def _tokens(self) -> pd.Index:
+        return pd.Index(self.frequent)
+
+    @cached_property
+    def _edges(self) -> pd.Index:
+        return pd.Index(arrays.mixed(self.parents << 32 | self.oldest))
 
     @property
     def depth(self) -> int:
@@ -89,27 +135,23 @@ class ContextTree:
 
     def symbols(self, tokens: np.ndarray) -> np.ndarray:
         """The symbol of each token."""
-        nodes = (pd.Index(self.frequent).get_indexer(tokens) + 1).astype(np.uint64)
+        nodes = (self._tokens.get_indexer(tokens) + 1).astype(np.uint64)
         return np.where(nodes > 0, nodes, tokens | _RARE)
 
-    def walk(self, tokens: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The deepest node that matches before each token, and the edges that would lead deeper.
-
-        A context is frequent only if it is so without its newest token, too. Other edges are left
-        out.
-        """
-        edges = pd.Index(self.parents << 32 | self.oldest)
-        nodes, going = np.zeros(len(tokens), np.int64), np.arange(len(tokens))
-        for back in range(1, self.depth + 2):
-            # The stream ends with END, which position -1 makes the start of the first text.
-            going = going[symbols[going - back] < _RARE]
-            steps = nodes[going] << 32 | symbols[going - back].view(np.int64)
-            if back > self.depth:
-                return nodes, steps[self.depths[nodes[going - 1]] == self.depth]
-            deeper = edges.get_indexer(steps)
-            going = going[deeper > 0]
-            nodes[going] = deeper[deeper > 0]
-            going = going[tokens[going - back] != END]
+    def walk(self, symbols: np.ndarray) -> np.ndarray:
+        """The deepest node that matches before each symbol."""
+        # A rare symbol is negative as a signed number, and has no node.
+        own = np.maximum(symbols.view(np.int64), 0)
+        # The stream ends with END, which rolling makes the start of the first text.
+        nodes = np.roll(own, 1)
+        going = np.flatnonzero((nodes > 0) & (np.roll(own, 2) > 0))
+        for back in range(2, self.depth + 1):
+            steps = nodes[going] << 32 | np.roll(own, back)[going]
+            deeper = self._edges.get_indexer(arrays.mixed(steps))
+            found = np.flatnonzero(deeper > 0)
+            going = going[found]
+            nodes[going] = deeper[found]
+        return nodes
 
     def states(self) -> np.ndarray:
         """For each node, its longest suffix that is retained."""
@@ -130,13 +172,13 @@ class ContextTree:
 
         A frequent symbol, whose own count is in the tree, is spread by the token before it.
         """
-        branch = np.where(pairs.symbols < _RARE, self.ancestors(1)[pairs.nodes], 0)
-        return arrays.mixed(pairs.symbols ^ branch.view(np.uint64) << 32) % count
+        branch = self.ancestors(1)[pairs.nodes] * (pairs.symbols < _RARE)
+        return arrays.dealt(arrays.mixed(pairs.symbols ^ branch.view(np.uint64) << 32), count)
 
 
 @dataclass(frozen=True)
 class BucketCounts:
-    """How often each of `pairs` was seen with its node as the deepest match."""
+    """How often each of `pairs` was seen with its node as the deepest match. Repeats add up."""
 
     tree: ContextTree
     pairs: Pairs
@@ -144,30 +186,40 @@ class BucketCounts:
 
     def at_depth(self, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The pairs that reach `depth`, their context there, and its count of their symbol."""
-        reaching = np.flatnonzero(self.tree.depths[self.pairs.nodes] >= depth)
+        reaching = np.flatnonzero((self.tree.depths >= depth)[self.pairs.nodes])
         contexts = self.tree.ancestors(depth)[self.pairs.nodes[reaching]]
-        symbol = np.cumsum(arrays.changes(self.pairs.symbols[reaching]))
-        group = pd.factorize(symbol << 32 | contexts)[0]
-        return reaching, contexts, np.bincount(group, self.counts[reaching])[group]
+        hashes = Pairs(self.pairs.symbols[reaching], contexts).hashes()
+        return reaching, contexts, self._summed(reaching, hashes)
+
+    def _summed(self, chosen: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        group = arrays.distinct(hashes)[1]
+        return np.bincount(group, self.counts[chosen])[group]
+
+    def rare_symbols(self) -> int:
+        """How many different symbols have no node. No other bucket has any of them."""
+        return len(arrays.distinct(self.pairs.symbols[self.pairs.symbols >= _RARE])[0])
 
+    @cached_property
     def symbol_counts(self) -> np.ndarray:
         """How often each pair's symbol was seen at all."""
-        counts, frequent = self.at_depth(0)[2], self.pairs.symbols < _RARE
-        counts[frequent] = self.tree.counts[self.pairs.symbols[frequent]]
+        symbols = self.pairs.symbols
+        counts = self.tree.counts[np.maximum(symbols.view(np.int64), 0)]
+        rare = np.flatnonzero(symbols >= _RARE)
+        counts[rare] = self._summed(rare, symbols[rare])
         return counts
 
     def probabilities(self, depth: int, left_out: int = 0) -> np.ndarray:
         """Each pair's probability by contexts up to `depth`, with `left_out` of its sightings."""
         tree = self.tree
         outcomes = tree.counts[0] - left_out + tree.vocabulary_size + 1
-        smoothed = (self.symbol_counts() - left_out + 1) / outcomes
+        smoothed = (self.symbol_counts - left_out + 1) / outcomes
         for level in range(1, depth + 1):
             reaching, contexts, counts = self.at_depth(level)
             own = (counts - left_out) / (tree.counts[contexts] - left_out)
             smoothed[reaching] += tree.weights[contexts] * (own - smoothed[reaching])
         return smoothed
 
-    def gains(self, depth: int, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def gains(self, depth: int) -> tuple[np.ndarray, np.ndarray]:
         """The contexts of `depth`, and for each weight the log-likelihood they gain on the parent.
 
         Every sighting is predicted from all the others, so a sparse context gains nothing by
@@ -175,8 +227,6 @@ class BucketCounts:
         """
         reaching, contexts, counts = self.at_depth(depth)
         inherited = self.probabilities(depth - 1, left_out=1)[reaching]
-        excess = (counts - 1) / (self.tree.counts[contexts] - 1) / inherited - 1
+        own = (counts - 1) / (self.tree.counts[contexts] - 1)
         which, nodes = pd.factorize(contexts)
-        sightings = self.counts[reaching]
-        gains = [np.bincount(which, sightings * np.log1p(weight * excess)) for weight in weights]
-        return nodes, np.array(gains, float)
+        return nodes, gains_of(which, self.counts[reaching], own / inherited)

@@ -12,9 +12,9 @@ their place. No task then sends or gets more than about `sqrt(n)` parcels.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,10 @@ PARCELS = "chunk long, bucket long, entries long, columns array<binary>"
 # A chunk of a million n-grams has over a hundred for each of this many buckets.
 FAN_OUT = 8192
 
+# A column of unsigned 64-bit values mixes hashes with small numbers, and compresses faster in two
+# parts: all values up to this one, and those that it stands in for.
+_WIDE = 2**16 - 1
+
 
 @dataclass(frozen=True)
 class Route:
@@ -129,20 +133,44 @@ def replies(asked: pa.Table, *columns: np.ndarray) -> pa.Table:
 def contents(received: pa.Table, *types: DTypeLike) -> list[np.ndarray]:
     """The columns of all `received` parcels, one parcel after the other."""
     expand = zstandard.ZstdDecompressor().decompress
-    rows = received["columns"].to_pylist()
-    return [
-        np.frombuffer(b"".join(expand(row[index]) for row in rows), kind)
-        for index, kind in enumerate(types)
-    ]
+    rows, places = received["columns"].to_pylist(), count()
+
+    def next_part(kind: DTypeLike) -> np.ndarray:
+        place = next(places)
+        return np.frombuffer(b"".join(expand(row[place]) for row in rows), kind)
+
+    def next_column(kind: DTypeLike) -> np.ndarray:
+        if np.dtype(kind) != np.uint64:
+            return next_part(kind)
+        narrow = next_part(np.uint16)
+        column = narrow.astype(np.uint64)
+        column[np.flatnonzero(narrow == _WIDE)] = next_part(np.uint64)
+        return column
+
+    return list(map(next_column, types))
+
+
+def one_by_one(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each parcel on its own, which bounds what a task unpacks at a time."""
+    for batch in batches:
+        yield from (batch.slice(row, 1) for row in range(len(batch)))
 
 
 def _wrapped(
     chunks: np.ndarray, buckets: np.ndarray, entries: np.ndarray, columns: tuple[np.ndarray, ...]
 ) -> pa.Table:
     compress = zstandard.ZstdCompressor(level=1).compress
-    packed = [
-        [compress(column[start:end].tobytes()) for column in columns]
-        for start, end in pairwise(offsets_of(entries).tolist())
+    offsets, parts = offsets_of(entries), []
+    for column in columns:
+        if column.dtype == np.uint64:
+            wide, narrow = np.flatnonzero(column >= _WIDE), column.astype(np.uint16)
+            narrow[wide] = _WIDE
+            parts += [(narrow, offsets), (column[wide], wide.searchsorted(offsets))]
+        else:
+            parts.append((column, offsets))
+    pieces = [
+        [compress(part[start:end].tobytes()) for start, end in pairwise(cuts.tolist())]
+        for part, cuts in parts
     ]
-    packed = pa.array(packed, pa.list_(pa.binary()))
+    packed = pa.array(list(zip(*pieces)), pa.list_(pa.binary()))
     return pa.table({"chunk": chunks, "bucket": buckets, "entries": entries, "columns": packed})

@@ -1,12 +1,14 @@
 """DataFrame steps and column expressions that the operators share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import copy_context
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtledger.session import default_settings
-from courtledger.workspace import spool
+from courtledger.workspace import bucketed_spool, short_lived_spools, spool
 
 # What tells documents apart, even where ids are null or repeated.
 ROW_KEY = ["doc_id", "text_hash"]
@@ -45,6 +47,20 @@ def stored(rows: DataFrame) -> DataFrame:
         return spool(rows)
 
 
+def stored_by(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Like `stored`, for a table that is grouped by `key` again and again without a shuffle."""
+    with default_settings(rows.sparkSession, _DROP_SHUFFLES):
+        return bucketed_spool(rows, key, buckets)
+
+
+@contextmanager
+def scratch_tables() -> Iterator[Callable[..., DataFrame]]:
+    """Remove what a block stores when it ends. Yields `lasting`: `lasting(stored, rows)` stays."""
+    outside = copy_context()
+    with short_lived_spools():
+        yield outside.run
+
+
 def bound(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)` with `value` computed once, not again in each call of a lambda."""
     return F.transform(F.array(value), lambda computed: use(computed))[0]

@@ -10,32 +10,52 @@ of what follows each are spread over many buckets. All other contexts form *twig
 in further buckets and pass the same tests there. The twigs, the vocabulary and the counts cover all
 training text, grow with it and stay distributed. Words and contexts are compared by 64-bit hashes.
 
-The shuffled n-grams are several times the size of their text. A large corpus is therefore counted
-and scored in a few passes, each of which stores its result and frees its shuffles.
+The n-grams are several times the size of their text. A large corpus is therefore counted and scored
+in a few passes, each of which stores its result and frees the rest. Scoring shuffles neither the
+texts nor the model, and a sieve spares it most questions about twigs that were not retained.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial, reduce
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from courtledger.llm import arrays, exchange, twigs
-from courtledger.llm.context_tree import WEIGHTS, BucketCounts, ContextTree, Pairs, token_stream
-from courtledger.llm.dealing import chunked, group_count
-from courtledger.llm.frames import stored, whole_text
+from courtledger.llm.context_tree import (
+    END,
+    WEIGHTS,
+    BucketCounts,
+    ContextTree,
+    Pairs,
+    frequent_contexts,
+    token_stream,
+)
+from courtledger.llm.dealing import group_count
+from courtledger.llm.frames import scratch_tables, stored, stored_by, whole_text
+from courtledger.llm.sieve import Sieve
 from courtledger.llm.twigs import Grams
-from courtledger.llm.words import Texts, text_slices
+from courtledger.llm.words import text_slices
+from courtledger.session import default_settings
 
 _PAIR = np.uint64, np.int32
 # A probability, how often the trunk has seen the symbol, and the share that twigs leave the trunk.
-_ANSWER = np.float32, np.int64, np.float32
-_MOST_COUNTING_PASSES, _MOST_SCORING_PASSES = 2, 4
+# The trunk gives 1 for that share if it answers from the root, and otherwise 0.
+_ANSWER = np.float32, np.uint64, np.float32
+_MOST_SCORING_PASSES = 4
+# The arrays of this much text stay in a processor's cache.
+_PIECE_BYTES = 2**18
+# An executor holds each Arrow batch outside its heap, and once more in Python.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**21)}
+# Where a parcel is addressed that goes to no bucket.
+_ASIDE = -1
 
 
 @dataclass(frozen=True)
@@ -46,9 +66,9 @@ class Growth:
     retained if its smoothed distribution diverges from its suffix's by `min_divergence` nats per
     token and by `min_evidence` nats in all.
 
-    The rest does not change the model. Contexts that precede `trunk_share` of all tokens are
-    broadcast, `chunk_bytes` of text is what a task holds at a time, and beyond `fan_out` buckets
-    the counts are summed in two levels. Text of up to `pass_bytes` takes a single pass.
+    The rest does not change the model. Contexts that precede about `trunk_share` of all tokens
+    are broadcast, `chunk_bytes` of text is what a task holds at a time, and beyond `fan_out`
+    buckets the counts are summed in two levels. Text of up to `pass_bytes` takes a single pass.
     """
 
     max_depth: int = 3
@@ -73,12 +93,14 @@ class Growth:
 @dataclass(frozen=True)
 class SuffixTreeModel:
     """The trunk of a `tree` of up to `max_depth` words, and two stored tables of `buckets` each:
-    the `counts` of what follows the trunk's contexts, and then the retained `twigs`.
+    the `counts` of what follows the trunk's contexts, and then the retained `twigs`, all of which
+    pass the `sieve`.
     """
 
     tree: ContextTree
     counts: DataFrame
     twigs: DataFrame
+    sieve: Sieve
     buckets: int
     max_depth: int
 
@@ -89,28 +111,40 @@ def fit_suffix_tree(docs: DataFrame, growth: Growth = Growth()) -> SuffixTreeMod
     Words are runs of anything but ASCII white space. A null or empty text is just an end, and a
     repeated row counts each time. Without documents, every token is unknown.
     """
-    texts = docs.select(whole_text().alias("text"))
-    tree = _frequent_contexts(texts, growth)
-    buckets = group_count(docs.sparkSession, int(tree.counts[0]), growth.chunk_bytes // 4)
+    with default_settings(docs.sparkSession, _SMALL_BATCHES):
+        return _fitted(docs.select(whole_text().alias("text")), growth)
+
+
+def _fitted(texts: DataFrame, growth: Growth) -> SuffixTreeModel:
+    tree, tokens, size = _trunk(texts, growth)
+    buckets = group_count(texts.sparkSession, tokens, growth.chunk_bytes // 4)
     keys = Grams.types(growth.max_depth)
     route = exchange.Route(2 * buckets, growth.fan_out, keys=keys, tallies=[np.int64])
     layout = _Layout(tree, buckets, growth.max_depth)
-    passes = _passes(texts, growth.pass_bytes, _MOST_COUNTING_PASSES)
 
-    def counted(first: int) -> DataFrame:
-        count = partial(_count_entries, layout, route, growth, range(first, route.buckets, passes))
+    def counted(wanted: range) -> DataFrame:
+        count = partial(_count_entries, layout, route, growth, wanted)
         received = route.deliver(texts.mapInArrow(count, exchange.PARCELS)).groupBy("bucket")
         return stored(
             received.applyInArrow(lambda got: _merge_counts(buckets, growth, got), exchange.PARCELS)
         )
 
-    merged = reduce(DataFrame.union, map(counted, range(passes)))
-    in_trunk = F.col("bucket") < buckets
-    counts = merged.where(in_trunk)
-    for depth in range(1, tree.depth + 1):
-        tree = _tested(tree, counts, depth, growth)
-    retained = _tested_twigs(tree, counts, merged.where(~in_trunk), buckets, growth)
-    return SuffixTreeModel(tree, counts, retained, buckets, growth.max_depth)
+    # The pairs and this share of the grams weigh about as much as the other grams.
+    middle = buckets + buckets * 2 // 5 if size > growth.pass_bytes else route.buckets
+    passes = filter(None, [range(middle), range(middle, route.buckets)])
+    tasks = buckets // 2
+    with scratch_tables() as lasting:
+        merged = reduce(DataFrame.union, map(counted, passes))
+        in_trunk = F.col("bucket") < buckets
+        counts = lasting(stored_by, merged.where(in_trunk), "bucket", tasks)
+        tree = _with_counts(tree, counts)
+        for depth in range(1, tree.depth + 1):
+            tree = _tested(tree, counts, depth, growth)
+        tested = _tested_twigs(tree, counts, merged.where(~in_trunk), buckets, growth)
+        tested = lasting(stored_by, tested, "bucket", tasks)
+    aside = F.col("bucket") == _ASIDE
+    retained, sieve = tested.where(~aside), Sieve.of(tested.where(aside))
+    return SuffixTreeModel(tree, counts, retained, sieve, buckets, growth.max_depth)
 
 
 def score_texts(
@@ -127,109 +161,99 @@ def score_texts(
     symbol. A null or empty text has one token, and repeated rows get the same score.
     """
     texts = docs.select("doc_id", whole_text().alias("text"))
-    passes = _passes(texts, pass_bytes, _MOST_SCORING_PASSES)
-    if passes == 1:
-        return _scored(texts, model, chunk_bytes, fan_out)
-    # Another hash than that of the chunks, so that every pass fills all of them.
-    turn = F.pmod(F.hash(*texts.columns), F.lit(passes))
-    shares = [texts.where(turn == number) for number in range(passes)]
-    scores = [stored(_scored(share, model, chunk_bytes, fan_out)) for share in shares]
-    return reduce(DataFrame.union, scores)
-
-
-def _passes(texts: DataFrame, pass_bytes: int, most: int) -> int:
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    return min(math.ceil(size / pass_bytes), most)
-
-
-def _scored(texts: DataFrame, model: SuffixTreeModel, chunk_bytes: int, fan_out: int) -> DataFrame:
-    buckets, layout = model.buckets, _Layout(model.tree, model.buckets, model.max_depth)
-    chunks, count = chunked(texts, chunk_bytes)
-    route = exchange.Route(2 * buckets, fan_out, keys=Grams.types(model.max_depth), answers=_ANSWER)
+    passes = min(math.ceil(size / pass_bytes), _MOST_SCORING_PASSES)
     # When far more is scored than was learnt from, several copies of each bucket share the work.
-    copies = math.ceil(count / (2 * buckets))
-    copy = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(copies - 1)))
+    copies = math.ceil(size / (passes * chunk_bytes * 2 * model.buckets))
+    turn = F.pmod(F.xxhash64(*texts.columns), F.lit(passes))
 
-    def answer(asked: DataFrame) -> DataFrame:
-        known = model.counts.union(model.twigs).withColumn("copy", copy).groupBy("bucket", "copy")
-        chosen = F.pmod(F.xxhash64("chunk"), F.lit(copies))
-        asked = asked.withColumn("copy", chosen).groupBy("bucket", "copy")
-        return asked.cogroup(known).applyInArrow(
-            lambda key, wanted, counted: _look_up(layout, key[0].as_py(), wanted, counted),
-            exchange.PARCELS,
-        )
+    def scored(number: int) -> DataFrame:
+        with default_settings(docs.sparkSession, _SMALL_BATCHES), scratch_tables() as lasting:
+            share = texts.where(turn == number)
+            return lasting(stored, _scored(share, model, copies, chunk_bytes, fan_out))
 
-    totals = "n_tokens long, n_known long, n_in_context long, base_score double, score double"
-    return exchange.round_trip(
-        chunks,
-        route,
-        partial(_ask, layout, route),
-        answer,
-        partial(_add_up, layout),
-        f"{texts.select('doc_id').schema.toDDL()}, {totals}",
-    )
+    return reduce(DataFrame.union, map(scored, range(passes)))
 
 
-def _frequent_contexts(texts: DataFrame, growth: Growth) -> ContextTree:
-    def tally(keys_of: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in text_slices(batches, growth.chunk_bytes):
-                keys = keys_of(token_stream(batch["text"])[0]).view(np.int64)
-                yield pa.record_batch(list(np.unique(keys, return_counts=True)), ["key", "n"])
+def _chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.Table]:
+    """A task's rows as tables of about `chunk_bytes`, each made of small pieces."""
+    pieces, size = [], 0
+    for piece in text_slices(batches, min(chunk_bytes, _PIECE_BYTES)):
+        pieces.append(piece)
+        size += piece.nbytes
+        if size >= chunk_bytes:
+            yield pa.Table.from_batches(pieces)
+            pieces, size = [], 0
+    if pieces:
+        yield pa.Table.from_batches(pieces)
 
-        counted = texts.mapInArrow(count, "key long, n long")
-        return stored(counted.groupBy("key").agg(F.sum("n").alias("n")))
 
-    vocabulary = tally(lambda tokens: tokens)
-    total, distinct = vocabulary.agg(F.zeroifnull(F.sum("n")), F.count("*")).first()
-
-    def frequent(counted: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        enough = F.col("n") >= max(growth.min_count, growth.trunk_share * total)
-        table = counted.where(enough).toArrow().sort_by("key")
-        return table["key"].to_numpy(), table["n"].to_numpy()
-
-    tokens, counts = frequent(vocabulary)
-    tree = ContextTree.planted(total, distinct, tokens.view(np.uint64), counts)
-    for depth in range(1, growth.max_depth):
-        if tree.depth == depth:
-            tree = tree.grown(*frequent(tally(partial(_next_edges, tree))))
-    return tree
+def _trunk(texts: DataFrame, growth: Growth) -> tuple[ContextTree, int, int]:
+    """The contexts to broadcast, not counted yet, and the size of the texts in tokens and bytes.
 
+    A chunk reports the contexts that have the `trunk_share` within it. What goes unreported is
+    less than that share of all tokens, so no twig outgrows the trunk's threshold by more.
+    """
+    names = ["depth", "parent", "oldest", "n"]
+
+    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in _chunks(batches, growth.chunk_bytes):
+            tokens = np.concatenate([token_stream(piece)[0] for piece in chunk["text"].chunks])
+            # The two sizes travel as rows of depth 0.
+            yield pa.record_batch([[0, 0], [0, 0], [0, 1], [len(tokens), chunk.nbytes]], names)
+            levels = frequent_contexts(tokens, growth.trunk_share * len(tokens), growth.max_depth)
+            for depth, level in enumerate(levels, start=1):
+                columns = [column.view(np.int64) for column in level]
+                yield pa.record_batch([np.full_like(columns[0], depth), *columns], names)
+
+    reports = texts.mapInArrow(report, ", ".join(f"{name} long" for name in names))
+    summed = stored(reports.groupBy(*names[:3]).agg(F.sum("n").alias("n")))
+    is_root = F.col("depth") == 0
+    total, size = [row.n for row in sorted(summed.where(is_root).collect())] or (0, 0)
+    enough = F.col("n") >= max(growth.min_count, growth.trunk_share * total)
+    table = summed.where(enough & ~is_root).drop("n").toArrow()
+    table = table.sort_by([(name, "ascending") for name in table.column_names])
+    depths, parents, oldest = (column.to_numpy() for column in table.columns)
+    tree = ContextTree.planted(depths, parents.view(np.uint64), oldest.view(np.uint64))
+    return tree, total, size
 
-def _next_edges(tree: ContextTree, tokens: np.ndarray) -> np.ndarray:
-    return tree.walk(tokens, tree.symbols(tokens))[1]
 
+@dataclass(frozen=True)
+class _Entries:
+    """The `columns` of distinct entries by ascending `buckets`, and `which` each given one is."""
 
-def _places(order: np.ndarray) -> np.ndarray:
-    places = np.empty_like(order)
-    places[order] = np.arange(len(order))
-    return places
+    buckets: np.ndarray
+    columns: list[np.ndarray]
+    which: np.ndarray
 
+    @classmethod
+    def of_pairs(cls, pairs: Pairs, tree: ContextTree, buckets: int) -> Self:
+        """Pairs of the trunk, which go to the first `buckets`."""
+        bucket = tree.buckets(pairs, buckets)
+        examples, which = arrays.distinct(pairs.hashes(), bucket)
+        pairs = pairs.take(examples)
+        return cls(bucket[examples], [pairs.symbols, pairs.nodes], which)
 
-def _pairs_of(
-    symbols: np.ndarray, nodes: np.ndarray, tree: ContextTree, buckets: int
-) -> tuple[Pairs, np.ndarray, np.ndarray]:
-    """The distinct pairs by ascending bucket, which of them each given one is, and the buckets."""
-    pairs, which = Pairs.of(symbols, nodes)
-    bucket = tree.buckets(pairs, buckets).astype(np.min_scalar_type(buckets))
-    order = np.argsort(bucket, kind="stable")
-    return Pairs(pairs.symbols[order], pairs.nodes[order]), _places(order)[which], bucket[order]
+    def sent(self, route: exchange.Route, chunk: int, *tallies: np.ndarray) -> pa.Table:
+        """The entries as a `chunk`'s parcels, with 0 for the keys of the `route` that they lack."""
+        padding = [np.zeros(len(self.buckets), kind) for kind in route.keys[len(self.columns) :]]
+        return route.send(chunk, self.buckets, *self.columns, *padding, *tallies)
 
 
 @dataclass(frozen=True)
-class _Entries:
-    """The `columns` of some texts' distinct entries, by ascending `buckets`.
+class _Tokens:
+    """The `symbols` of texts of some `lengths`, and the trunk's deepest `nodes` before them.
 
-    The texts have `lengths` tokens. Each token has an entry `in_trunk`, and those whose context
-    goes `beyond` the trunk have another `in_twig`.
+    A context has `room` for so many older symbols. If that is any, it lies in one of the `twigs`.
+    Tokens have the same gram if the `windows` that end with them have the same hash.
     """
 
-    buckets: np.ndarray
-    columns: list[np.ndarray]
     lengths: np.ndarray
-    in_trunk: np.ndarray
-    beyond: np.ndarray
-    in_twig: np.ndarray
+    symbols: np.ndarray
+    nodes: np.ndarray
+    room: np.ndarray
+    twigs: np.ndarray
+    windows: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -240,39 +264,38 @@ class _Layout:
     buckets: int
     max_depth: int
 
-    def entries(self, texts: Texts, retained: bool) -> _Entries:
-        """The entries of `texts`. A pair has the deepest node, or the deepest `retained` one."""
-        tree = self.tree
+    def tokens(self, chunk: pa.Table) -> _Tokens:
+        """The tokens of a chunk's texts."""
+        return _Tokens(*map(np.concatenate, zip(*map(self._walked, chunk["text"].chunks))))
+
+    def _walked(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
         tokens, lengths = token_stream(texts)
-        symbols = tree.symbols(tokens)
-        nodes = tree.walk(tokens, symbols)[0]
-        states = tree.states()[nodes] if retained else nodes
-        pairs, in_trunk, pair_buckets = _pairs_of(symbols, states, tree, self.buckets)
-
-        beyond, grams, which = self._grams(symbols, nodes, lengths)
-        bucket = (self.buckets + grams.buckets(self.buckets)).astype(
-            np.min_scalar_type(2 * self.buckets)
-        )
-        # A parcel is smaller with equal nodes side by side.
-        order = np.lexsort((grams.columns[1].astype(np.uint16), bucket))
-        padded = [pairs.symbols, pairs.nodes, *[np.zeros_like(pairs.symbols)] * self.max_depth]
-        columns = [np.append(first, rest[order]) for first, rest in zip(padded, grams.columns)]
-        in_twig = len(pair_buckets) + _places(order)[which]
-        buckets = np.append(pair_buckets, bucket[order])
-        return _Entries(buckets, columns, lengths, in_trunk, beyond, in_twig)
-
-    def _grams(
-        self, symbols: np.ndarray, nodes: np.ndarray, lengths: np.ndarray
-    ) -> tuple[np.ndarray, Grams, np.ndarray]:
-        """The tokens whose context goes beyond the trunk, their distinct grams, and each one's."""
+        symbols = self.tree.symbols(tokens)
+        nodes = self.tree.walk(symbols)
         depths = self.tree.depths[nodes]
         room = np.minimum(arrays.ranges(np.ones_like(lengths), lengths), self.max_depth) - depths
-        beyond = np.flatnonzero(room > 0)
-        newest, room = beyond - depths[beyond] - 1, room[beyond]
-        columns = [symbols[beyond], nodes[beyond].astype(np.int32)]
+        older = symbols.take(np.arange(-1, len(nodes) - 1) - depths, mode="wrap")
+        padded = np.append(np.full(self.max_depth, END), tokens)
+        windows = arrays.window_hashes(padded, np.arange(len(tokens)), self.max_depth + 1)
+        room = room.astype(np.min_scalar_type(self.max_depth))
+        return lengths, symbols, nodes, room, twigs.twig_hashes(nodes, older), windows
+
+    def twig_buckets(self, hashes: np.ndarray) -> np.ndarray:
+        """The bucket of each twig. Ascending hashes have ascending buckets."""
+        return self.buckets + arrays.dealt(hashes, self.buckets)
+
+    def grams(self, tokens: _Tokens, beyond: np.ndarray) -> _Entries:
+        """The grams of some tokens whose contexts go `beyond` the trunk."""
+        bucket = self.twig_buckets(tokens.twigs[beyond])
+        examples, which = arrays.distinct(tokens.windows[beyond], bucket)
+        chosen = beyond[examples]
+        nodes, room = tokens.nodes[chosen], tokens.room[chosen]
+        newest = chosen - self.tree.depths[nodes] - 1
+        columns = [tokens.symbols[chosen], nodes.astype(np.int32)]
         for step in range(self.max_depth):
-            columns.append(symbols.take(newest - step, mode="wrap") * (room > step))
-        return beyond, *Grams(columns).distinct()
+            going = room > step
+            columns.append(tokens.symbols[(newest - step) * going] * going)
+        return _Entries(bucket[examples], columns, which)
 
 
 def _count_entries(
@@ -282,44 +305,78 @@ def _count_entries(
     wanted: range,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """The parcels for the `wanted` buckets."""
+    """The parcels for the `wanted` buckets, which include all those of the trunk or none."""
     # A task is one sender, so a relay gets the same sums in whatever order its rows come.
     sender = int(arrays.mixed(np.array([TaskContext.get().partitionId()]))[0]) % route.buckets
-    for batch in text_slices(batches, growth.chunk_bytes):
-        entries = layout.entries(batch["text"], retained=False)
-        counts = np.bincount(np.append(entries.in_trunk, entries.in_twig))
-        chosen = np.flatnonzero(entries.buckets % wanted.step == wanted.start)
-        columns = [column[chosen] for column in (entries.buckets, *entries.columns, counts)]
-        yield from route.send(sender, *columns).to_batches()
+
+    def counted(entries: _Entries) -> list[pa.RecordBatch]:
+        return entries.sent(route, sender, np.bincount(entries.which)).to_batches()
+
+    def of_chunk(chunk: pa.Table) -> Iterator[pa.RecordBatch]:
+        tokens = layout.tokens(chunk)
+        if wanted.start < layout.buckets:
+            pairs = Pairs(tokens.symbols, tokens.nodes)
+            yield from counted(_Entries.of_pairs(pairs, layout.tree, layout.buckets))
+        bucket = layout.twig_buckets(tokens.twigs)
+        due = (tokens.room > 0) & (bucket >= wanted.start) & (bucket < wanted.stop)
+        yield from counted(layout.grams(tokens, np.flatnonzero(due)))
+
+    for chunk in _chunks(batches, growth.chunk_bytes):
+        yield from of_chunk(chunk)
 
 
 def _merge_counts(buckets: int, growth: Growth, received: pa.Table) -> pa.Table:
+    """A bucket's counted pairs, or its admitted grams with `recurring` ahead of their columns."""
     *columns, counts = exchange.contents(received, *Grams.types(growth.max_depth), np.int64)
     bucket = received["bucket"][0].as_py()
     if bucket < buckets:
-        pairs, which = Pairs.of(*columns[:2])
-        columns, totals = [pairs.symbols, pairs.nodes], np.bincount(which, counts).astype(np.int64)
+        examples, which = arrays.distinct(Pairs(*columns[:2]).hashes())
+        columns = [column[examples] for column in columns[:2]]
+        totals = np.bincount(which, counts).astype(np.int64)
     else:
         grams, totals = twigs.admitted(Grams(columns), counts, growth.min_count)
-        columns = grams.columns
+        columns = [twigs.recurring(grams, totals), *grams.columns]
     return exchange.parcels(0, np.full(len(totals), bucket), *columns, totals)
 
 
+def _by_node(
+    tree: ContextTree,
+    counts: DataFrame,
+    measure: Callable[[BucketCounts], tuple[np.ndarray, np.ndarray]],
+    types: list[str],
+) -> list[np.ndarray]:
+    """The nodes that the buckets `measure`, and the sums of their measures of these `types`."""
+    names = [f"measure_{index}" for index in range(len(types))]
+
+    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for parcel in exchange.one_by_one(batches):
+            *pairs, seen = exchange.contents(parcel, *_PAIR, np.int64)
+            nodes, measures = measure(BucketCounts(tree, Pairs(*pairs), seen))
+            yield pa.record_batch([nodes, *measures], ["node", *names])
+
+    schema = ", ".join(["node long", *map(" ".join, zip(names, types))])
+    summed = counts.mapInArrow(measured, schema).groupBy("node").sum(*names).toArrow()
+    return [column.to_numpy() for column in summed.columns]
+
+
+def _with_counts(tree: ContextTree, counts: DataFrame) -> ContextTree:
+    """`tree` with the exact counts of its nodes and the size of the vocabulary."""
+
+    def measure(bucket: BucketCounts) -> tuple[np.ndarray, np.ndarray]:
+        matches = np.bincount(bucket.pairs.nodes, bucket.counts)
+        nodes = np.flatnonzero(matches)
+        measures = np.zeros((2, len(nodes)), np.int64)
+        measures[0], measures[1, 0] = matches[nodes], bucket.rare_symbols()
+        return nodes, measures
+
+    nodes, matches, rare_symbols = _by_node(tree, counts, measure, ["long", "long"])
+    return tree.counted(nodes, matches, int(rare_symbols.sum()))
+
+
 def _tested(tree: ContextTree, counts: DataFrame, depth: int, growth: Growth) -> ContextTree:
     """`tree` with its best weight for each context of `depth` that passes the divergence test."""
-    names = [f"gain_{index}" for index in range(len(WEIGHTS))]
-
-    def bucket_gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(len(batch)):
-                symbols, nodes, seen = exchange.contents(batch.slice(row, 1), *_PAIR, np.int64)
-                bucket = BucketCounts(tree, Pairs(symbols, nodes), seen)
-                contexts, gains = bucket.gains(depth, WEIGHTS)
-                yield pa.record_batch([contexts, *gains], ["node", *names])
-
-    schema = ", ".join(["node long", *[f"{name} double" for name in names]])
-    summed = counts.mapInArrow(bucket_gains, schema).groupBy("node").sum(*names).toArrow()
-    nodes, *gains = (column.to_numpy() for column in summed.columns)
+    measure = partial(BucketCounts.gains, depth=depth)
+    nodes, *gains = _by_node(tree, counts, measure, ["double"] * len(WEIGHTS))
     weights = tree.weights.copy()
     weights[nodes] = growth.weights(np.array(gains), tree.counts[nodes])
     return replace(tree, weights=weights)
@@ -328,59 +385,123 @@ def _tested(tree: ContextTree, counts: DataFrame, depth: int, growth: Growth) ->
 def _tested_twigs(
     tree: ContextTree, counts: DataFrame, admitted: DataFrame, buckets: int, growth: Growth
 ) -> DataFrame:
-    """The `admitted` twigs' contexts that pass the divergence test, in their buckets.
+    """The `admitted` twigs' contexts that pass the divergence test, in their buckets, and aside
+    from those the marks of their twigs.
 
     Each bucket of twigs asks the `counts` what the trunk alone would predict.
     """
     route = exchange.Route(buckets, growth.fan_out, keys=_PAIR, answers=[np.float64])
 
-    def pairs_in(held: pa.Table) -> tuple[Pairs, np.ndarray, np.ndarray]:
-        symbols, nodes = exchange.contents(held, *_PAIR)
-        return _pairs_of(symbols, tree.states()[nodes], tree, buckets)
+    def pairs_in(recurring: np.ndarray, symbols: np.ndarray, nodes: np.ndarray) -> _Entries:
+        pairs = Pairs(symbols, nodes).take(np.flatnonzero(recurring))
+        return _Entries.of_pairs(pairs, tree, buckets)
 
     def ask(held: pa.Table) -> pa.Table:
-        pairs, _, bucket = pairs_in(held)
-        return route.send(held["chunk"][0].as_py(), bucket, pairs.symbols, pairs.nodes)
+        pairs = pairs_in(*exchange.contents(held, bool, *_PAIR))
+        return pairs.sent(route, held["chunk"][0].as_py())
 
     def predict(asked: pa.Table, counted: pa.Table) -> pa.Table:
-        bucket, which = _with_wanted(tree, asked, counted)
-        return exchange.replies(asked, bucket.probabilities(tree.depth, left_out=1)[which])
+        bucket, wanted = _with_wanted(tree, asked, counted)
+        return exchange.replies(asked, bucket.probabilities(tree.depth, left_out=1)[wanted])
 
     def answer(asked: DataFrame) -> DataFrame:
         both = asked.groupBy("bucket").cogroup(counts.groupBy("bucket"))
         return both.applyInArrow(lambda wanted, counted: predict(wanted, counted), exchange.PARCELS)
 
     def conclude(held: pa.Table, got: pa.Table) -> pa.Table:
-        *columns, seen = exchange.contents(held, *Grams.types(growth.max_depth), np.int64)
-        inherited = exchange.contents(got, np.float64)[0][pairs_in(held)[1]]
-        keys, values = twigs.retained(Grams(columns), seen, inherited, growth.weights)
-        return exchange.parcels(0, np.full(len(keys), held["bucket"][0].as_py()), keys, values)
+        types = bool, *Grams.types(growth.max_depth), np.int64
+        recurring, *columns, seen = exchange.contents(held, *types)
+        pairs, inherited = pairs_in(recurring, *columns[:2]), np.ones(len(seen))
+        inherited[recurring] = exchange.contents(got, np.float64)[0][pairs.which]
+        keys, values, used = twigs.retained(Grams(columns), seen, inherited, growth.weights)
+        contexts = exchange.parcels(0, np.full(len(keys), held["bucket"][0].as_py()), keys, values)
+        marks = exchange.parcels(0, np.full(len(used), _ASIDE), used.astype(np.uint32))
+        return pa.concat_tables([contexts, marks])
 
     chunks = admitted.withColumn("chunk", F.col("bucket") - buckets).repartition("chunk")
-    return stored(exchange.round_trip(chunks, route, ask, answer, conclude, exchange.PARCELS))
+    return exchange.round_trip(chunks, route, ask, answer, conclude, exchange.PARCELS)
 
 
-def _ask(layout: _Layout, route: exchange.Route, chunk: pa.Table) -> pa.Table:
-    entries = layout.entries(chunk["text"], retained=True)
-    return route.send(chunk["chunk"][0].as_py(), entries.buckets, *entries.columns)
+def _scored(
+    texts: DataFrame, model: SuffixTreeModel, copies: int, chunk_bytes: int, fan_out: int
+) -> DataFrame:
+    """The texts are read once and not shuffled: each chunk notes which answer each token needs."""
+    buckets, layout = model.buckets, _Layout(model.tree, model.buckets, model.max_depth)
+    route = exchange.Route(2 * buckets, fan_out, keys=Grams.types(model.max_depth), answers=_ANSWER)
+    schema = StructType.fromDDL(f"{exchange.PARCELS}, needs array<binary>, n_tokens array<long>")
+    schema = schema.add("doc_id", ArrayType(texts.schema["doc_id"].dataType))
+    # Once stored, questions and notes belong together, in whatever order a rerun gets its rows.
+    both = stored(texts.mapInArrow(partial(_ask, layout, model.sieve, route, chunk_bytes), schema))
+    aside = F.col("bucket") == _ASIDE
+    sent = both.where(~aside).drop("needs", "n_tokens", "doc_id")
+    notes = both.where(aside).select("chunk", F.col("needs").alias("columns"), "n_tokens", "doc_id")
+
+    asked, known, keys = route.deliver(sent), model.counts.union(model.twigs), ["bucket"]
+    if copies > 1:
+        numbers = F.sequence(F.lit(0).cast("long"), F.lit(copies - 1))
+        asked = asked.withColumn("copy", F.pmod(F.xxhash64("chunk"), F.lit(copies)))
+        known, keys = known.withColumn("copy", F.explode(numbers)), ["bucket", "copy"]
+    at_buckets = asked.groupBy(*keys).cogroup(known.groupBy(*keys))
+    answered = at_buckets.applyInArrow(
+        lambda key, wanted, counted: _look_up(layout, key[0].as_py(), wanted, counted),
+        exchange.PARCELS,
+    )
+
+    totals = "n_tokens long, n_known long, n_in_context long, base_score double, score double"
+    at_chunks = notes.groupBy("chunk").cogroup(route.bring_back(sent, answered).groupBy("chunk"))
+    return at_chunks.applyInArrow(
+        lambda note, got: _add_up(layout.tree, note, got.sort_by("bucket")),
+        f"{texts.select('doc_id').schema.toDDL()}, {totals}",
+    )
+
+
+def _ask(
+    layout: _Layout,
+    sieve: Sieve,
+    route: exchange.Route,
+    chunk_bytes: int,
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    """Each chunk's questions, and its note: for every token its pair, and its gram or else 0."""
+    tree, states = layout.tree, layout.tree.states()
+
+    def of_chunk(number: int, chunk: pa.Table) -> pa.Table:
+        tokens = layout.tokens(chunk)
+        pairs = _Entries.of_pairs(Pairs(tokens.symbols, states[tokens.nodes]), tree, layout.buckets)
+        beyond = np.flatnonzero((tokens.room > 0) & sieve.passes(tokens.twigs))
+        grams = layout.grams(tokens, beyond)
+        questions = [entries.sent(route, number) for entries in (pairs, grams)]
+
+        needs = np.zeros((len(pairs.which), 2), np.int32)
+        needs[:, 0], needs[beyond, 1] = pairs.which, len(pairs.buckets) + grams.which
+        # A column for each of the eight bytes compresses faster.
+        planes = needs.view(np.uint8).T.copy()
+        note = exchange.parcels(number, np.full(len(needs), _ASIDE, np.int8), *planes)
+        note = note.rename_columns({"columns": "needs"})
+        rows = {"n_tokens": pa.array(tokens.lengths), "doc_id": chunk["doc_id"].combine_chunks()}
+        for name, values in rows.items():
+            note = note.append_column(name, pa.ListArray.from_arrays([0, len(chunk)], values))
+        return pa.concat_tables([*questions, note], promote_options="default")
+
+    for place, chunk in enumerate(_chunks(batches, chunk_bytes)):
+        yield from of_chunk(place << 32 | TaskContext.get().partitionId(), chunk).to_batches()
 
 
 def _with_wanted(
     tree: ContextTree, asked: pa.Table, counted: pa.Table
-) -> tuple[BucketCounts, np.ndarray]:
+) -> tuple[BucketCounts, slice]:
     """A bucket's counts with the pairs that were `asked` for among them, and where those are."""
     *known, seen = exchange.contents(counted, *_PAIR, np.int64)
     wanted = exchange.contents(asked, *_PAIR)
-    pairs, which = Pairs.of(*map(np.concatenate, zip(known, wanted)))
-    bucket = BucketCounts(tree, pairs, np.bincount(which[: len(seen)], seen, len(pairs.nodes)))
-    return bucket, which[len(seen) :]
+    pairs, counts = Pairs(*map(np.append, known, wanted)), np.append(seen, np.zeros(len(wanted[0])))
+    return BucketCounts(tree, pairs, counts), slice(len(seen), None)
 
 
 def _look_up(layout: _Layout, bucket: int, asked: pa.Table, counted: pa.Table) -> pa.Table:
     if bucket < layout.buckets:
-        counts, which = _with_wanted(layout.tree, asked, counted)
-        chances = counts.probabilities(layout.tree.depth)[which]
-        answers = chances, counts.symbol_counts()[which], np.zeros_like(chances)
+        counts, wanted = _with_wanted(layout.tree, asked, counted)
+        chances = counts.probabilities(layout.tree.depth)[wanted]
+        answers = chances, counts.symbol_counts[wanted], counts.pairs.nodes[wanted] == 0
     else:
         grams = Grams(exchange.contents(asked, *Grams.types(layout.max_depth)))
         chances, left = twigs.mixtures(grams, *exchange.contents(counted, np.uint64, np.float64))
@@ -388,13 +509,14 @@ def _look_up(layout: _Layout, bucket: int, asked: pa.Table, counted: pa.Table) -
     return exchange.replies(asked, *(part.astype(kind) for part, kind in zip(answers, _ANSWER)))
 
 
-def _add_up(layout: _Layout, chunk: pa.Table, got: pa.Table) -> pa.Table:
-    tree, entries = layout.tree, layout.entries(chunk["text"], retained=True)
+def _add_up(tree: ContextTree, note: pa.Table, got: pa.Table) -> pa.Table:
+    needs = np.column_stack(exchange.contents(note, *[np.uint8] * 8)).view(np.int32)
+    beyond = np.flatnonzero(needs[:, 1] > 0)
+    in_trunk, in_twig = needs[:, 0].astype(int), needs[beyond, 1].astype(int)
     answered, seen, left = exchange.contents(got, *_ANSWER)
-    chances, seen = answered[entries.in_trunk].astype(float), seen[entries.in_trunk]
-    beyond, left = entries.beyond, left[entries.in_twig]
-    chances[beyond] = answered[entries.in_twig] + left * chances[beyond]
-    in_context = entries.columns[1][entries.in_trunk] > 0
+    chances, seen = answered[in_trunk].astype(float), seen[in_trunk]
+    in_context, left = (left < 1)[in_trunk], left[in_twig]
+    chances[beyond] = answered[in_twig] + left * chances[beyond]
     in_context[beyond] |= left < 1
     values = {
         "n_known": (seen > 0).astype(np.int64),
@@ -402,6 +524,7 @@ def _add_up(layout: _Layout, chunk: pa.Table, got: pa.Table) -> pa.Table:
         "base_score": np.log10((seen + 1) / (tree.counts[0] + tree.vocabulary_size + 1)),
         "score": np.log10(chances),
     }
-    starts = arrays.offsets_of(entries.lengths)[:-1]
+    ids, lengths = (note[name][0].values for name in ("doc_id", "n_tokens"))
+    starts = arrays.offsets_of(lengths.to_numpy())[:-1]
     totals = {name: np.add.reduceat(value, starts) for name, value in values.items()}
-    return pa.table({"doc_id": chunk["doc_id"], "n_tokens": entries.lengths, **totals})
+    return pa.table({"doc_id": ids, "n_tokens": lengths, **totals})

@@ -12,7 +12,12 @@ import numpy as np
 import pandas as pd
 
 from courtledger.llm import arrays
-from courtledger.llm.context_tree import WEIGHTS
+from courtledger.llm.context_tree import gains_of
+
+
+def twig_hashes(nodes: np.ndarray, older: np.ndarray) -> np.ndarray:
+    """The hashes of the twigs that extend the trunk's `nodes` by the `older` symbols."""
+    return arrays.mixed(arrays.mixed(nodes) ^ older)
 
 
 @dataclass(frozen=True)
@@ -32,49 +37,55 @@ class Grams:
         """A copy of the `chosen` grams."""
         return type(self)([column[chosen] for column in self.columns])
 
-    def distinct(self) -> tuple[Self, np.ndarray]:
-        """The distinct grams in the order of their hashes, and which of them each given gram is."""
-        hashes = self.columns[0]
-        for column in self.columns[1:]:
-            hashes = arrays.mixed(hashes) ^ column.astype(np.uint64, copy=False)
-        hashes, which = np.unique(hashes, return_inverse=True)
-        examples = np.empty(len(hashes), np.int64)
-        examples[which] = np.arange(len(which))
-        return self.take(examples), which
-
-    def buckets(self, count: int) -> np.ndarray:
-        """The bucket of each gram's twig."""
-        return arrays.mixed(arrays.mixed(self.columns[1]) ^ self.columns[2]) % count
+    def twigs(self) -> np.ndarray:
+        """The hash of each gram's twig."""
+        return twig_hashes(*self.columns[1:3])
 
     def levels(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each step beyond the trunk, the grams that reach it and their contexts' hashes."""
         _, nodes, *older = self.columns
         reaching, contexts = np.arange(len(nodes)), arrays.mixed(nodes)
         for symbols in older:
-            going = symbols[reaching] > 0
+            going = np.flatnonzero(symbols[reaching] > 0)
             reaching = reaching[going]
             contexts = arrays.mixed(contexts[going] ^ symbols[reaching])
             yield reaching, contexts
 
     def outcomes(self, reaching: np.ndarray, contexts: np.ndarray) -> np.ndarray:
         """The hash of each of `contexts` with the symbol that follows it."""
-        return arrays.mixed(~contexts) ^ self.columns[0][reaching]
+        return arrays.mixed(~contexts ^ self.columns[0][reaching])
 
 
 def admitted(grams: Grams, counts: np.ndarray, min_count: int) -> tuple[Grams, np.ndarray]:
     """The `counts` of whole twigs, summed under the longest contexts seen `min_count` times."""
-    for step in range(len(grams.columns) - 2):
-        contexts = arrays.mixed(grams.columns[1])
-        for symbols in grams.columns[2 : step + 3]:
-            contexts = arrays.mixed(contexts ^ symbols)
-        context = pd.factorize(contexts)[0]
-        enough = np.bincount(context, counts)[context] >= min_count
-        older = [symbols * enough for symbols in grams.columns[step + 2 :]]
-        grams = Grams([*grams.columns[: step + 2], *older])
-        in_twig = grams.columns[2] > 0
-        grams, counts = grams.take(in_twig), counts[in_twig]
-    grams, which = grams.distinct()
-    return grams, np.bincount(which, counts).astype(np.int64)
+    symbols, nodes, *older = grams.columns
+    reaching, longest = np.arange(len(nodes)), arrays.mixed(nodes)
+    steps = np.zeros(len(nodes), np.min_scalar_type(len(older)))
+    for step, column in enumerate(older, start=1):
+        reaching = reaching[column[reaching] > 0]
+        hashes = arrays.mixed(longest[reaching] ^ column[reaching])
+        context = arrays.distinct(hashes)[1]
+        enough = np.flatnonzero((np.bincount(context, counts[reaching]) >= min_count)[context])
+        reaching = reaching[enough]
+        longest[reaching], steps[reaching] = hashes[enough], step
+        if step == 1:
+            inside, twig = reaching, context[enough].astype(np.int32)
+        del hashes, context, enough
+    # A parcel is smaller with the grams of a twig side by side.
+    examples, which = arrays.distinct(arrays.mixed((longest ^ symbols)[inside]), twig)
+    totals, chosen = np.bincount(which, counts[inside]).astype(np.int64), inside[examples]
+    steps = steps[chosen]
+    cut = [column[chosen] * (steps > step) for step, column in enumerate(older)]
+    return Grams([symbols[chosen], nodes[chosen], *cut]), totals
+
+
+def recurring(grams: Grams, counts: np.ndarray) -> np.ndarray:
+    """Marks the grams whose symbol follows their twig more than once.
+
+    With its one sighting left out, any other has no chance in the twig, whatever it inherits.
+    """
+    outcome = arrays.distinct(arrays.mixed(grams.twigs() ^ grams.columns[0]))[1]
+    return (np.bincount(outcome, counts) > 1)[outcome]
 
 
 def retained(
@@ -82,31 +93,31 @@ def retained(
     counts: np.ndarray,
     inherited: np.ndarray,
     choose: Callable[[np.ndarray, np.ndarray], np.ndarray],
-) -> tuple[np.ndarray, np.ndarray]:
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes and values: each retained context's weight, and the share of each of its outcomes.
+    Then the hashes of the twigs that have such a context.
 
     `inherited` is each gram's probability by the trunk, with one sighting left out. `choose` gives
     the weights of contexts from their gains and their counts.
     """
-    smoothed, keys, values = inherited.copy(), [], []
+    smoothed, used, keys, values = inherited.copy(), [], [], []
     for reaching, hashes in grams.levels():
-        context, contexts = pd.factorize(hashes)
-        outcome, outcomes = pd.factorize(grams.outcomes(reaching, hashes))
+        followed = grams.outcomes(reaching, hashes)
+        (contexts, context), (outcomes, outcome) = map(arrays.distinct, (hashes, followed))
         sightings = counts[reaching]
         totals, seen = np.bincount(context, sightings), np.bincount(outcome, sightings)
         own = (seen[outcome] - 1) / (totals[context] - 1)
-        excess = own / smoothed[reaching] - 1
-        gains = [np.bincount(context, sightings * np.log1p(weight * excess)) for weight in WEIGHTS]
-        weights = choose(np.array(gains, float), totals)
+        weights = choose(gains_of(context, sightings, own / smoothed[reaching]), totals)
         smoothed[reaching] += weights[context] * (own - smoothed[reaching])
 
-        owner = np.empty(len(outcomes), np.int64)
-        owner[outcome] = context
-        kept = weights > 0
-        keys += [contexts[kept], outcomes[kept[owner]]]
-        values += [weights[kept], (seen / totals[owner])[kept[owner]]]
-    keys, firsts = np.unique(np.concatenate(keys), return_index=True)
-    return keys, np.concatenate(values)[firsts]
+        owner, kept = context[outcomes], weights > 0
+        listed = np.flatnonzero(kept[owner])
+        keys += [hashes[contexts[kept]], followed[outcomes[listed]]]
+        values += [weights[kept], seen[listed] / totals[owner[listed]]]
+        used.append(reaching[contexts[kept]])
+    keys, values, used = map(np.concatenate, (keys, values, used))
+    examples = arrays.distinct(keys)[0]
+    return keys[examples], values[examples], np.unique(grams.take(used).twigs())
 
 
 def mixtures(grams: Grams, keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -116,7 +127,8 @@ def mixtures(grams: Grams, keys: np.ndarray, values: np.ndarray) -> tuple[np.nda
     own, left = np.zeros(len(grams.columns[0])), np.ones(len(grams.columns[0]))
     for reaching, contexts in grams.levels():
         weights = values[index.get_indexer(contexts)]
-        reaching, contexts, weights = (part[weights > 0] for part in (reaching, contexts, weights))
+        found = np.flatnonzero(weights > 0)
+        reaching, contexts, weights = reaching[found], contexts[found], weights[found]
         shares = values[index.get_indexer(grams.outcomes(reaching, contexts))]
         own[reaching] += weights * (shares - own[reaching])
         left[reaching] *= 1 - weights

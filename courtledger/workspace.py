@@ -68,17 +68,33 @@ def spool(rows: DataFrame) -> DataFrame:
     return table.read()
 
 
+def bucketed_spool(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Like `spool`, in `buckets` by `key`. Grouping or joining by it does not shuffle the table."""
+    spark, name = rows.sparkSession, f"courtledger_{uuid.uuid4().hex}"
+    rows.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=_spool_folder(spark))
+    try:
+        return spark.table(name)
+    finally:
+        # The frame keeps the layout, and the files of an external table stay.
+        spark.sql(f"DROP TABLE {name}")
+
+
+def _spool_folder(spark: SparkSession) -> str:
+    folder = output_folder(spark)
+    file_system, table = filesystem.locate(spark, folder)
+    file_system.mkdirs(table)
+    if scope := _spool_scope.get():
+        scope.callback(file_system.delete, table, True)
+    else:
+        file_system.deleteOnExit(table)
+    return folder
+
+
 class GrowingSpool:
     """A spooled table that starts out empty, and to which the steps of a loop add their rows."""
 
     def __init__(self, spark: SparkSession, schema: StructType):
-        self._reader, self._path = spark.read.schema(schema), output_folder(spark)
-        file_system, table = filesystem.locate(spark, self._path)
-        file_system.mkdirs(table)
-        if scope := _spool_scope.get():
-            scope.callback(file_system.delete, table, True)
-        else:
-            file_system.deleteOnExit(table)
+        self._reader, self._path = spark.read.schema(schema), _spool_folder(spark)
 
     def add(self, rows: DataFrame) -> None:
         """Compute `rows` now, and append them."""

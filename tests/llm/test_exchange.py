@@ -32,6 +32,13 @@ def test_a_bucket_gets_as_many_parcels_as_the_root_of_the_number_of_chunks(sent)
     assert [tuple(load[1:]) for load in loads] == [(20, 20 + CHUNKS)] * BUCKETS
 
 
+def test_small_numbers_and_hashes_share_a_column():
+    values = np.array([0, 2**16 - 2, 2**16 - 1, 2**16, 7, 2**64 - 1], np.uint64)
+    sent = exchange.parcels(0, np.array([0, 0, 1, 1, 2, 2]), values, np.arange(6), values[::-1])
+    got = exchange.contents(sent, np.uint64, np.int64, np.uint64)
+    assert list(map(list, got)) == [list(values), list(range(6)), list(values[::-1])]
+
+
 def test_every_entry_gets_the_answer_for_its_key(sent):
     def add_up(asked):
         keys, tallies = exchange.contents(asked, np.int64, np.int64)

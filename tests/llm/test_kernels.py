@@ -48,6 +48,16 @@ def test_suffixes_are_sorted_and_equal_beginnings_are_adjacent(tokens, depth):
     assert differs.tolist() == [a != b for a, b in zip(heads, [None, *heads])]
 
 
+@check
+@given(st.lists(st.tuples(st.integers(0, 3), st.integers(0, 5) | st.integers(0, 2**64 - 1))))
+def test_distinct_hashes_are_told_apart_and_ordered_down_to_their_last_bit(rows):
+    parts, hashes = np.array(rows, np.uint64).reshape(-1, 2).T
+    for within, keys in ((None, hashes.tolist()), (parts, rows)):
+        examples, which = arrays.distinct(hashes, within)
+        assert [keys[place] for place in examples] == sorted(set(keys))
+        assert [keys[place] for place in examples[which]] == keys
+
+
 def test_a_substring_counts_once_per_page():
     tokens, pages = np.array([1, 2, 1, 2, 1, 2, 3, 1]), np.array([0, 0, 0, -1, 1, 1, -1, -1])
     starts, spread = substring_spread(tokens, pages, 2)

@@ -2,15 +2,21 @@
 
 import math
 from collections import Counter, defaultdict
+from dataclasses import replace
+from pathlib import Path
 from random import Random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from courtledger.llm.context_tree import token_stream
 from courtledger.llm.language_model import Growth, fit_suffix_tree, score_texts
+from courtledger.llm.sieve import Sieve
+from courtledger.workspace import shared_folder
 from tests.llm import brute_force
 from tests.llm.corpora import documents
+from tests.workload import workload
 
 WORDS = ["a", "b", "c", "d", "x", "y"]
 
@@ -122,3 +128,32 @@ def test_several_passes_give_the_scores_of_one(spark, training, model):
     found = sorted(score_texts(docs, in_passes, pass_bytes=1000).collect())
     expected = sorted(score_texts(docs, model).collect())
     assert list(map(tuple, found)) == [pytest.approx(tuple(row), rel=1e-9) for row in expected]
+
+
+@pytest.fixture(scope="module")
+def recited(spark):
+    """Texts of long words, made up for the test, and a model that knows them by its twigs alone."""
+    random = Random(2)
+    texts = [" ".join(random.randbytes(50).hex() for _ in range(1000)) for _ in range(40)]
+    docs = documents(spark, enumerate(texts * 3))
+    return texts, fit_suffix_tree(docs, Growth(min_count=3, trunk_share=0.01))
+
+
+def test_scoring_shuffles_neither_texts_nor_model_and_keeps_only_the_scores(spark, recited):
+    texts, model = recited
+    text, shared = " ".join(texts[:5]), Path(shared_folder(spark))
+    before = set(shared.glob("courtledger-*"))
+    with workload(spark) as work:
+        (row,) = score_texts(documents(spark, [(1, text)]), model).collect()
+    assert row.n_tokens == row.n_known == row.n_in_context == 5001
+    assert 0 < work["shuffleWriteBytes"] < len(text)
+    assert len(set(shared.glob("courtledger-*")) - before) == 1
+
+
+def test_the_sieve_holds_back_most_other_twigs_and_changes_no_score(spark, recited):
+    texts, model = recited
+    assert model.sieve.passes(np.random.default_rng(1).integers(2**32, size=10_000)).mean() < 0.1
+    docs = documents(spark, enumerate([*texts[:3], texts[3].replace("00", " "), "", None]))
+    unsieved = replace(model, sieve=Sieve(np.array([2**32 - 1], np.uint32)))
+    found, expected = (sorted(score_texts(docs, each).collect()) for each in (model, unsieved))
+    assert found == expected

@@ -7,7 +7,7 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-_METRICS = "shuffleWriteRecords", "outputRecords"
+_METRICS = "shuffleWriteRecords", "shuffleWriteBytes", "outputRecords"
 
 
 @contextmanager
