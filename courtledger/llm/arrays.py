@@ -1,7 +1,10 @@
 """Numpy idioms for the ragged lists, runs and hashes that the tasks work with."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
+from numpy.typing import DTypeLike
 
 # The two multipliers of the SplitMix64 finaliser, and its odd increment.
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -10,6 +13,19 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 _BLOCK = 2**14
 
 
+def blocks(length: int) -> list[slice]:
+    """At least one slice, and together `length` rows. A block's arrays stay in the cache."""
+    return [slice(start, min(start + _BLOCK, length)) for start in range(0, length or 1, _BLOCK)]
+
+
+def blockwise(kind: DTypeLike, step: Callable[..., np.ndarray], *columns: np.ndarray) -> np.ndarray:
+    """`step(*columns)` as values of a `kind`, in `blocks`. It must treat each row on its own."""
+    result = np.empty(len(columns[0]), kind)
+    for block in blocks(len(result)):
+        result[block] = step(*[column[block] for column in columns])
+    return result
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Integers scrambled one to one into 64-bit hashes."""
     values = values.astype(np.uint64, copy=False) + _ODD
@@ -22,6 +38,20 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def spread(values: np.ndarray) -> np.ndarray:
+    """Like `mixed` and several times cheaper, but only the high bits are scrambled."""
+    return values.astype(np.uint64, copy=False) * _ODD
+
+
+def trailing_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
+    """One hash for the `width` consecutive `hashes` that end at each, with 0 before the first."""
+    combined, older = hashes.copy(), hashes
+    for step in range(1, width):
+        older = spread(older[:-1])
+        combined[step:] += older
+    return combined
+
+
 def window_hashes(hashes: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
     """One hash for the `width` consecutive `hashes` at each of `starts`."""
     combined = hashes[starts]
@@ -88,6 +118,76 @@ def distinct(hashes: np.ndarray, parts: np.ndarray | None = None) -> tuple[np.nd
     return examples, which
 
 
+def representatives(hashes: np.ndarray) -> np.ndarray:
+    """For each hash, the position of one that stands for all equal ones. Nothing is sorted."""
+    bits = len(hashes).bit_length() + 1
+    claims = np.empty(2**bits, np.min_scalar_type(len(hashes)))
+
+    def slots(some: np.ndarray) -> np.ndarray:
+        return (spread(some) >> 64 - bits).view(np.int64)
+
+    for block in blocks(len(hashes)):
+        claims[slots(hashes[block])] = np.arange(block.start, block.stop, dtype=claims.dtype)
+    found = blockwise(np.int64, lambda some: claims.take(slots(some)), hashes)
+    # The few whose slot went to a different hash try again, with other slots.
+    lost = np.flatnonzero(blockwise(bool, lambda at, own: hashes.take(at) != own, found, hashes))
+    if len(lost):
+        found[lost] = lost.take(representatives(mixed(hashes.take(lost))))
+    return found
+
+
+def grouped(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Like `distinct` and faster, by ascending position instead of by hash."""
+    found = representatives(hashes)
+    numbers = np.arange(len(hashes), dtype=np.min_scalar_type(len(hashes)))
+    examples = np.flatnonzero(found == numbers)
+    numbers[examples] = np.arange(len(examples), dtype=numbers.dtype)
+    return examples, blockwise(np.int64, numbers.take, found)
+
+
+def totals(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each hash, the sum of the `counts` of all equal ones."""
+    found = representatives(hashes)
+    sums = np.zeros(len(found), counts.dtype)
+    np.add.at(sums, found, counts)
+    return sums.take(found)
+
+
+def sorted_places(parts: np.ndarray) -> np.ndarray:
+    """Where a stable sort puts each of `parts`, which are small numbers from 0."""
+    narrow = parts.astype(np.min_scalar_type(parts.max(initial=0)))
+    numbers = np.arange(len(parts), dtype=np.min_scalar_type(len(parts)))
+    return placed(numbers, narrow.argsort(kind="stable")).astype(np.int64)
+
+
+def placed(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """`values` moved to their `places`, which are a permutation."""
+    moved = np.empty_like(values)
+    moved[places] = values
+    return moved
+
+
+def look_up(keys: np.ndarray, values: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """A function from hashes to their `values`, or to 0. The `keys` are ascending hashes."""
+    parts = max(len(keys), 1)
+    after = blockwise(np.int64, lambda some: dealt(some, parts) + 1, keys)
+    starts = np.bincount(after, minlength=parts).cumsum(dtype=np.min_scalar_type(parts))
+    keys, values = np.append(keys, ~np.uint64(0)), np.append(values, 0)
+
+    def values_of(hashes: np.ndarray) -> np.ndarray:
+        # Hashes lie evenly, so each is a step or two from the first key of its range.
+        places = starts.take(dealt(hashes, parts)).astype(np.int64)
+        met = keys.take(places)
+        behind = np.flatnonzero(met < hashes)
+        while len(behind):
+            places[behind] += 1
+            met[behind] = keys.take(places[behind])
+            behind = behind[met[behind] < hashes[behind]]
+        return values.take(places) * (met == hashes)
+
+    return values_of
+
+
 def dealt(hashes: np.ndarray, count: int) -> np.ndarray:
     """Which of `count` equal ranges each hash lies in."""
     return ((hashes >> 32) * count >> 32).view(np.int64)

@@ -42,10 +42,11 @@ def frequent_contexts(
     for depth in range(1, max_depth + 1):
         oldest = np.roll(tokens, depth)[going]
         contexts = arrays.mixed(parents ^ oldest)
-        examples, which = arrays.distinct(contexts)
+        which = arrays.representatives(contexts)
         counts = np.bincount(which)
-        enough = counts >= least
-        yield parents[examples[enough]], oldest[examples[enough]], counts[enough]
+        enough = counts >= max(least, 1)
+        examples = np.flatnonzero(enough)
+        yield parents[examples], oldest[examples], counts[examples]
 
         frequent = np.zeros(len(tokens), bool)
         frequent[going] = enough[which]
@@ -77,11 +78,15 @@ class Pairs:
 
     def take(self, chosen: np.ndarray) -> Self:
         """A copy of the `chosen` pairs."""
-        return type(self)(self.symbols[chosen], self.nodes[chosen].astype(np.int32))
+        return type(self)(self.symbols.take(chosen), self.nodes.take(chosen).astype(np.int32))
 
     def hashes(self) -> np.ndarray:
         """The hash of each pair. Those of one symbol lie close, which makes parcels smaller."""
-        return arrays.mixed(self.symbols) ^ self.nodes.astype(np.uint64) << 32
+
+        def hashed(symbols: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+            return arrays.spread(symbols) ^ nodes.astype(np.uint64) << 32
+
+        return arrays.blockwise(np.uint64, hashed, self.symbols, self.nodes)
 
 
 @dataclass(frozen=True)
@@ -126,7 +131,17 @@ class ContextTree:
 
     @cached_property
     def _edges(self) -> pd.Index:
-        return pd.Index(arrays.mixed(self.parents << 32 | self.oldest))
+        return pd.Index(arrays.spread(self.parents << 32 | self.oldest))
+
+    @cached_property
+    def _extended(self) -> np.ndarray:
+        """Marks the nodes, other than the root, that have children."""
+        return np.bincount(self.parents[self.depths > 1], minlength=len(self.depths)) > 0
+
+    @cached_property
+    def _extending(self) -> np.ndarray:
+        """Marks the symbols by which such a node is extended."""
+        return np.bincount(self.oldest[self.depths > 1], minlength=len(self.depths)) > 0
 
     @property
     def depth(self) -> int:
@@ -144,10 +159,10 @@ class ContextTree:
         own = np.maximum(symbols.view(np.int64), 0)
         # The stream ends with END, which rolling makes the start of the first text.
         nodes = np.roll(own, 1)
-        going = np.flatnonzero((nodes > 0) & (np.roll(own, 2) > 0))
+        going = np.flatnonzero(self._extended.take(nodes) & np.roll(self._extending.take(own), 2))
         for back in range(2, self.depth + 1):
-            steps = nodes[going] << 32 | np.roll(own, back)[going]
-            deeper = self._edges.get_indexer(arrays.mixed(steps))
+            steps = nodes[going] << 32 | own.take(going - back, mode="wrap")
+            deeper = self._edges.get_indexer(arrays.spread(steps))
             found = np.flatnonzero(deeper > 0)
             going = going[found]
             nodes[going] = deeper[found]
@@ -172,8 +187,13 @@ class ContextTree:
 
         A frequent symbol, whose own count is in the tree, is spread by the token before it.
         """
-        branch = self.ancestors(1)[pairs.nodes] * (pairs.symbols < _RARE)
-        return arrays.dealt(arrays.mixed(pairs.symbols ^ branch.view(np.uint64) << 32), count)
+        branches = self.ancestors(1).view(np.uint64) << 32
+
+        def dealt(symbols: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+            branch = branches.take(nodes) * (symbols < _RARE)
+            return arrays.dealt(arrays.mixed(symbols ^ branch), count)
+
+        return arrays.blockwise(np.min_scalar_type(count), dealt, pairs.symbols, pairs.nodes)
 
 
 @dataclass(frozen=True)
@@ -186,18 +206,14 @@ class BucketCounts:
 
     def at_depth(self, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The pairs that reach `depth`, their context there, and its count of their symbol."""
-        reaching = np.flatnonzero((self.tree.depths >= depth)[self.pairs.nodes])
-        contexts = self.tree.ancestors(depth)[self.pairs.nodes[reaching]]
+        reaching = np.flatnonzero((self.tree.depths >= depth).take(self.pairs.nodes))
+        contexts = self.tree.ancestors(depth).take(self.pairs.nodes[reaching])
         hashes = Pairs(self.pairs.symbols[reaching], contexts).hashes()
-        return reaching, contexts, self._summed(reaching, hashes)
-
-    def _summed(self, chosen: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-        group = arrays.distinct(hashes)[1]
-        return np.bincount(group, self.counts[chosen])[group]
+        return reaching, contexts, arrays.totals(hashes, self.counts[reaching])
 
     def rare_symbols(self) -> int:
         """How many different symbols have no node. No other bucket has any of them."""
-        return len(arrays.distinct(self.pairs.symbols[self.pairs.symbols >= _RARE])[0])
+        return len(arrays.grouped(self.pairs.symbols[self.pairs.symbols >= _RARE])[0])
 
     @cached_property
     def symbol_counts(self) -> np.ndarray:
@@ -205,16 +221,20 @@ class BucketCounts:
         symbols = self.pairs.symbols
         counts = self.tree.counts[np.maximum(symbols.view(np.int64), 0)]
         rare = np.flatnonzero(symbols >= _RARE)
-        counts[rare] = self._summed(rare, symbols[rare])
+        counts[rare] = arrays.totals(symbols[rare], self.counts[rare])
         return counts
 
-    def probabilities(self, depth: int, left_out: int = 0) -> np.ndarray:
-        """Each pair's probability by contexts up to `depth`, with `left_out` of its sightings."""
+    def probabilities(self, depth: int, left_out: int = 0, first: int = 0) -> np.ndarray:
+        """From the `first` pair on, each one's probability by contexts up to `depth`, with
+        `left_out` of its sightings.
+        """
         tree = self.tree
         outcomes = tree.counts[0] - left_out + tree.vocabulary_size + 1
-        smoothed = (self.symbol_counts - left_out + 1) / outcomes
+        smoothed = (self.symbol_counts[first:] - left_out + 1) / outcomes
         for level in range(1, depth + 1):
             reaching, contexts, counts = self.at_depth(level)
+            due = slice(reaching.searchsorted(first), None)
+            reaching, contexts, counts = reaching[due] - first, contexts[due], counts[due]
             own = (counts - left_out) / (tree.counts[contexts] - left_out)
             smoothed[reaching] += tree.weights[contexts] * (own - smoothed[reaching])
         return smoothed

@@ -30,9 +30,12 @@ PARCELS = "chunk long, bucket long, entries long, columns array<binary>"
 # A chunk of a million n-grams has over a hundred for each of this many buckets.
 FAN_OUT = 8192
 
-# A column of unsigned 64-bit values mixes hashes with small numbers, and compresses faster in two
-# parts: all values up to this one, and those that it stands in for.
+# Columns of these types hold many small numbers, such as counts, among a few large ones or hashes.
+# They compress faster in two parts: the values from 0 to `_WIDE`, and those that it stands in for.
+_SPLIT = np.uint64, np.int64, np.int32
 _WIDE = 2**16 - 1
+# Small numbers shrink by how often they occur, so a search for short repeats is wasted on them.
+_FEW_REPEATS = {"min_match": 7, "hash_log": 6}
 
 
 @dataclass(frozen=True)
@@ -137,14 +140,14 @@ def contents(received: pa.Table, *types: DTypeLike) -> list[np.ndarray]:
 
     def next_part(kind: DTypeLike) -> np.ndarray:
         place = next(places)
-        return np.frombuffer(b"".join(expand(row[place]) for row in rows), kind)
+        return np.frombuffer(b"".join(expand(row[place]) for row in rows if row[place]), kind)
 
     def next_column(kind: DTypeLike) -> np.ndarray:
-        if np.dtype(kind) != np.uint64:
+        if np.dtype(kind) not in _SPLIT:
             return next_part(kind)
         narrow = next_part(np.uint16)
-        column = narrow.astype(np.uint64)
-        column[np.flatnonzero(narrow == _WIDE)] = next_part(np.uint64)
+        column = narrow.astype(kind)
+        column[np.flatnonzero(narrow == _WIDE)] = next_part(kind)
         return column
 
     return list(map(next_column, types))
@@ -159,18 +162,21 @@ def one_by_one(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _wrapped(
     chunks: np.ndarray, buckets: np.ndarray, entries: np.ndarray, columns: tuple[np.ndarray, ...]
 ) -> pa.Table:
-    compress = zstandard.ZstdCompressor(level=1).compress
+    usual = zstandard.ZstdCompressor(level=1).compress
+    settings = zstandard.ZstdCompressionParameters.from_level(1, **_FEW_REPEATS)
+    quick = zstandard.ZstdCompressor(compression_params=settings).compress
     offsets, parts = offsets_of(entries), []
     for column in columns:
-        if column.dtype == np.uint64:
-            wide, narrow = np.flatnonzero(column >= _WIDE), column.astype(np.uint16)
+        if column.dtype in _SPLIT:
+            wide = np.flatnonzero(column.view(f"u{column.itemsize}") >= _WIDE)
+            narrow = column.astype(np.uint16)
             narrow[wide] = _WIDE
-            parts += [(narrow, offsets), (column[wide], wide.searchsorted(offsets))]
+            parts += [(narrow, offsets, quick), (column[wide], wide.searchsorted(offsets), usual)]
         else:
-            parts.append((column, offsets))
+            parts.append((np.ascontiguousarray(column), offsets, usual))
     pieces = [
-        [compress(part[start:end].tobytes()) for start, end in pairwise(cuts.tolist())]
-        for part, cuts in parts
+        [pack(part[start:end]) if start < end else b"" for start, end in pairwise(cuts.tolist())]
+        for part, cuts, pack in parts
     ]
     packed = pa.array(list(zip(*pieces)), pa.list_(pa.binary()))
     return pa.table({"chunk": chunks, "bucket": buckets, "entries": entries, "columns": packed})

@@ -15,10 +15,12 @@ in a few passes, each of which stores its result and frees the rest. Scoring shu
 texts nor the model, and a sieve spares it most questions about twigs that were not retained.
 """
 
+import gc
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from functools import partial, reduce
+from functools import cache, partial, reduce
+from itertools import pairwise
 from typing import Self
 
 import numpy as np
@@ -30,7 +32,6 @@ from pyspark.sql.types import ArrayType, StructType
 
 from courtledger.llm import arrays, exchange, twigs
 from courtledger.llm.context_tree import (
-    END,
     WEIGHTS,
     BucketCounts,
     ContextTree,
@@ -52,10 +53,19 @@ _ANSWER = np.float32, np.uint64, np.float32
 _MOST_SCORING_PASSES = 4
 # The arrays of this much text stay in a processor's cache.
 _PIECE_BYTES = 2**18
-# An executor holds each Arrow batch outside its heap, and once more in Python.
-_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**21)}
+_PIECE_TOKENS = 2**15
+# Just below the 32 MiB up to which glibc learns to reuse freed memory.
+_REUSED_BYTES = 2**25 - 2**17
+_SETTINGS = {
+    # An executor holds each Arrow batch outside its heap, and once more in Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**21),
+    # Parcels are compressed already, and hardly ever repeat.
+    "spark.sql.parquet.compression.codec": "uncompressed",
+    "parquet.enable.dictionary": "false",
+}
 # Where a parcel is addressed that goes to no bucket.
 _ASIDE = -1
+_BYTE_SHIFTS = 0, 8, 16, 24
 
 
 @dataclass(frozen=True)
@@ -111,7 +121,7 @@ def fit_suffix_tree(docs: DataFrame, growth: Growth = Growth()) -> SuffixTreeMod
     Words are runs of anything but ASCII white space. A null or empty text is just an end, and a
     repeated row counts each time. Without documents, every token is unknown.
     """
-    with default_settings(docs.sparkSession, _SMALL_BATCHES):
+    with default_settings(docs.sparkSession, _SETTINGS):
         return _fitted(docs.select(whole_text().alias("text")), growth)
 
 
@@ -168,15 +178,28 @@ def score_texts(
     turn = F.pmod(F.xxhash64(*texts.columns), F.lit(passes))
 
     def scored(number: int) -> DataFrame:
-        with default_settings(docs.sparkSession, _SMALL_BATCHES), scratch_tables() as lasting:
+        with default_settings(docs.sparkSession, _SETTINGS), scratch_tables() as lasting:
             share = texts.where(turn == number)
             return lasting(stored, _scored(share, model, copies, chunk_bytes, fan_out))
 
     return reduce(DataFrame.union, map(scored, range(passes)))
 
 
+@cache
+def _prepare_worker() -> None:
+    """Once in each Python worker, spare its many short tasks two costs that they would all pay.
+
+    Spark collects garbage after every task, which need not search the loaded modules again. And
+    once glibc has seen a block freed, it keeps up to twice that size at hand for new arrays instead
+    of asking the system for fresh pages. The block is never touched, so it takes no memory itself.
+    """
+    gc.freeze()
+    np.empty(_REUSED_BYTES, np.uint8)
+
+
 def _chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.Table]:
     """A task's rows as tables of about `chunk_bytes`, each made of small pieces."""
+    _prepare_worker()
     pieces, size = [], 0
     for piece in text_slices(batches, min(chunk_bytes, _PIECE_BYTES)):
         pieces.append(piece)
@@ -273,29 +296,40 @@ class _Layout:
         symbols = self.tree.symbols(tokens)
         nodes = self.tree.walk(symbols)
         depths = self.tree.depths[nodes]
-        room = np.minimum(arrays.ranges(np.ones_like(lengths), lengths), self.max_depth) - depths
+        room = np.full(len(nodes), self.max_depth, np.min_scalar_type(self.max_depth))
+        starts = arrays.offsets_of(lengths)[:-1]
+        for place in range(self.max_depth - 1):
+            room[starts[lengths > place] + place] = place + 1
+        room -= depths.astype(room.dtype)
         older = symbols.take(np.arange(-1, len(nodes) - 1) - depths, mode="wrap")
-        padded = np.append(np.full(self.max_depth, END), tokens)
-        windows = arrays.window_hashes(padded, np.arange(len(tokens)), self.max_depth + 1)
-        room = room.astype(np.min_scalar_type(self.max_depth))
-        return lengths, symbols, nodes, room, twigs.twig_hashes(nodes, older), windows
+        windows = arrays.trailing_hashes(tokens, self.max_depth + 1)
+        hashes = twigs.twig_hashes(nodes, older)
+        return lengths, symbols, nodes.astype(np.int32), room, hashes, windows
 
     def twig_buckets(self, hashes: np.ndarray) -> np.ndarray:
         """The bucket of each twig. Ascending hashes have ascending buckets."""
-        return self.buckets + arrays.dealt(hashes, self.buckets)
+        dealt = partial(arrays.dealt, count=self.buckets)
+        return self.buckets + arrays.blockwise(np.min_scalar_type(2 * self.buckets), dealt, hashes)
 
     def grams(self, tokens: _Tokens, beyond: np.ndarray) -> _Entries:
         """The grams of some tokens whose contexts go `beyond` the trunk."""
-        bucket = self.twig_buckets(tokens.twigs[beyond])
-        examples, which = arrays.distinct(tokens.windows[beyond], bucket)
+        examples, which = arrays.grouped(tokens.windows[beyond])
         chosen = beyond[examples]
+        bucket = self.twig_buckets(tokens.twigs[chosen])
+        # Reading in the order of the text and dealing out afterwards spares most cache misses.
+        places = arrays.sorted_places(bucket)
+        columns = [np.empty(len(chosen), kind) for kind in Grams.types(self.max_depth)]
+        for block in arrays.blocks(len(chosen)):
+            for column, values in zip(columns, self._spelled(tokens, chosen[block])):
+                column[places[block]] = values
+        return _Entries(arrays.placed(bucket, places), columns, places.take(which))
+
+    def _spelled(self, tokens: _Tokens, chosen: np.ndarray) -> Iterator[np.ndarray]:
         nodes, room = tokens.nodes[chosen], tokens.room[chosen]
-        newest = chosen - self.tree.depths[nodes] - 1
-        columns = [tokens.symbols[chosen], nodes.astype(np.int32)]
+        newest = chosen - self.tree.depths.take(nodes) - 1
+        yield from (tokens.symbols[chosen], nodes)
         for step in range(self.max_depth):
-            going = room > step
-            columns.append(tokens.symbols[(newest - step) * going] * going)
-        return _Entries(bucket[examples], columns, which)
+            yield tokens.symbols.take(newest - step, mode="wrap") * (room > step)
 
 
 def _count_entries(
@@ -327,12 +361,15 @@ def _count_entries(
 
 def _merge_counts(buckets: int, growth: Growth, received: pa.Table) -> pa.Table:
     """A bucket's counted pairs, or its admitted grams with `recurring` ahead of their columns."""
+    _prepare_worker()
     *columns, counts = exchange.contents(received, *Grams.types(growth.max_depth), np.int64)
     bucket = received["bucket"][0].as_py()
     if bucket < buckets:
-        examples, which = arrays.distinct(Pairs(*columns[:2]).hashes())
-        columns = [column[examples] for column in columns[:2]]
-        totals = np.bincount(which, counts).astype(np.int64)
+        hashes = Pairs(*columns[:2]).hashes()
+        examples, which = arrays.grouped(hashes)
+        order = arrays.distinct(hashes[examples])[0]
+        columns = [column[examples][order] for column in columns[:2]]
+        totals = np.bincount(which, counts).astype(np.int64)[order]
     else:
         grams, totals = twigs.admitted(Grams(columns), counts, growth.min_count)
         columns = [twigs.recurring(grams, totals), *grams.columns]
@@ -402,7 +439,8 @@ def _tested_twigs(
 
     def predict(asked: pa.Table, counted: pa.Table) -> pa.Table:
         bucket, wanted = _with_wanted(tree, asked, counted)
-        return exchange.replies(asked, bucket.probabilities(tree.depth, left_out=1)[wanted])
+        chances = bucket.probabilities(tree.depth, left_out=1, first=wanted.start)
+        return exchange.replies(asked, chances)
 
     def answer(asked: DataFrame) -> DataFrame:
         both = asked.groupBy("bucket").cogroup(counts.groupBy("bucket"))
@@ -413,8 +451,8 @@ def _tested_twigs(
         recurring, *columns, seen = exchange.contents(held, *types)
         pairs, inherited = pairs_in(recurring, *columns[:2]), np.ones(len(seen))
         inherited[recurring] = exchange.contents(got, np.float64)[0][pairs.which]
-        keys, values, used = twigs.retained(Grams(columns), seen, inherited, growth.weights)
-        contexts = exchange.parcels(0, np.full(len(keys), held["bucket"][0].as_py()), keys, values)
+        kept, used = twigs.retained(Grams(columns), seen, inherited, growth.weights)
+        contexts = exchange.parcels(0, np.full(len(kept[0]), held["bucket"][0].as_py()), *kept)
         marks = exchange.parcels(0, np.full(len(used), _ASIDE), used.astype(np.uint32))
         return pa.concat_tables([contexts, marks])
 
@@ -472,11 +510,11 @@ def _ask(
         grams = layout.grams(tokens, beyond)
         questions = [entries.sent(route, number) for entries in (pairs, grams)]
 
-        needs = np.zeros((len(pairs.which), 2), np.int32)
-        needs[:, 0], needs[beyond, 1] = pairs.which, len(pairs.buckets) + grams.which
+        needs = np.zeros((2, len(pairs.which)), np.uint32)
+        needs[0], needs[1][beyond] = pairs.which, len(pairs.buckets) + grams.which
         # A column for each of the eight bytes compresses faster.
-        planes = needs.view(np.uint8).T.copy()
-        note = exchange.parcels(number, np.full(len(needs), _ASIDE, np.int8), *planes)
+        planes = [(row >> shift).astype(np.uint8) for row in needs for shift in _BYTE_SHIFTS]
+        note = exchange.parcels(number, np.full(len(pairs.which), _ASIDE, np.int8), *planes)
         note = note.rename_columns({"columns": "needs"})
         rows = {"n_tokens": pa.array(tokens.lengths), "doc_id": chunk["doc_id"].combine_chunks()}
         for name, values in rows.items():
@@ -498,33 +536,47 @@ def _with_wanted(
 
 
 def _look_up(layout: _Layout, bucket: int, asked: pa.Table, counted: pa.Table) -> pa.Table:
+    _prepare_worker()
     if bucket < layout.buckets:
         counts, wanted = _with_wanted(layout.tree, asked, counted)
-        chances = counts.probabilities(layout.tree.depth)[wanted]
+        chances = counts.probabilities(layout.tree.depth, first=wanted.start)
         answers = chances, counts.symbol_counts[wanted], counts.pairs.nodes[wanted] == 0
     else:
         grams = Grams(exchange.contents(asked, *Grams.types(layout.max_depth)))
-        chances, left = twigs.mixtures(grams, *exchange.contents(counted, np.uint64, np.float64))
+        kept = exchange.contents(counted, bool, np.uint64, np.float64)
+        chances, left = twigs.mixtures(grams, *kept)
         answers = chances, np.zeros_like(chances), left
     return exchange.replies(asked, *(part.astype(kind) for part, kind in zip(answers, _ANSWER)))
 
 
 def _add_up(tree: ContextTree, note: pa.Table, got: pa.Table) -> pa.Table:
-    needs = np.column_stack(exchange.contents(note, *[np.uint8] * 8)).view(np.int32)
-    beyond = np.flatnonzero(needs[:, 1] > 0)
-    in_trunk, in_twig = needs[:, 0].astype(int), needs[beyond, 1].astype(int)
-    answered, seen, left = exchange.contents(got, *_ANSWER)
-    chances, seen = answered[in_trunk].astype(float), seen[in_trunk]
-    in_context, left = (left < 1)[in_trunk], left[in_twig]
-    chances[beyond] = answered[in_twig] + left * chances[beyond]
-    in_context[beyond] |= left < 1
-    values = {
-        "n_known": (seen > 0).astype(np.int64),
-        "n_in_context": in_context.astype(np.int64),
-        "base_score": np.log10((seen + 1) / (tree.counts[0] + tree.vocabulary_size + 1)),
-        "score": np.log10(chances),
-    }
+    planes = exchange.contents(note, *[np.uint8] * 8)
+    answered, counts, left = exchange.contents(got, *_ANSWER)
+    from_context = left < 1
+
+    def of_texts(offsets: np.ndarray) -> pa.Table:
+        parts = [
+            plane[offsets[0] : offsets[-1]].astype(np.uint32) << shift
+            for plane, shift in zip(planes, 2 * _BYTE_SHIFTS)
+        ]
+        in_trunk, gram = sum(parts[:4]).astype(int), sum(parts[4:])
+        beyond = np.flatnonzero(gram > 0)
+        in_twig = gram.take(beyond).astype(int)
+        chances, seen = answered.take(in_trunk).astype(float), counts.take(in_trunk)
+        in_context, shares = from_context.take(in_trunk), left.take(in_twig)
+        chances[beyond] = answered.take(in_twig) + shares * chances.take(beyond)
+        in_context[beyond] |= shares < 1
+        values = {
+            "n_known": (seen > 0).astype(np.int64),
+            "n_in_context": in_context.astype(np.int64),
+            "base_score": np.log10((seen + 1) / (tree.counts[0] + tree.vocabulary_size + 1)),
+            "score": np.log10(chances),
+        }
+        starts = offsets[:-1] - offsets[0]
+        return pa.table({name: np.add.reduceat(value, starts) for name, value in values.items()})
+
     ids, lengths = (note[name][0].values for name in ("doc_id", "n_tokens"))
-    starts = arrays.offsets_of(lengths.to_numpy())[:-1]
-    totals = {name: np.add.reduceat(value, starts) for name, value in values.items()}
-    return pa.table({"doc_id": ids, "n_tokens": lengths, **totals})
+    offsets = arrays.offsets_of(lengths.to_numpy())
+    cuts = [*np.flatnonzero(arrays.changes(offsets[:-1] // _PIECE_TOKENS)), len(lengths)]
+    totals = pa.concat_tables(of_texts(offsets[first : last + 1]) for first, last in pairwise(cuts))
+    return totals.combine_chunks().add_column(0, "n_tokens", lengths).add_column(0, "doc_id", ids)

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtledger.llm import exchange
+from courtledger.llm import arrays, exchange
 
 _MARKS_PER_WORD = 3
 # 16 MiB. A fuller sieve lets more pass, but never holds back a mark that it was made of.
@@ -41,8 +41,11 @@ class Sieve:
 
     def passes(self, hashes: np.ndarray) -> np.ndarray:
         """True for every hash whose mark is in the set, and for a few others."""
+        return arrays.blockwise(bool, self._holds, hashes)
+
+    def _holds(self, hashes: np.ndarray) -> np.ndarray:
         places, bits = _bits(hashes.astype(np.uint32), len(self.words))
-        return self.words[places] & bits == bits
+        return self.words.take(places) & bits == bits
 
 
 def _bits(marks: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:

@@ -6,6 +6,7 @@ turn. It is too rare for the trunk, so one bucket holds it whole, with everythin
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 import numpy as np
@@ -14,10 +15,13 @@ import pandas as pd
 from courtledger.llm import arrays
 from courtledger.llm.context_tree import gains_of
 
+# Few of a bucket's twigs share one of so many places in its order.
+_TWIG_PLACES = 2**20
+
 
 def twig_hashes(nodes: np.ndarray, older: np.ndarray) -> np.ndarray:
     """The hashes of the twigs that extend the trunk's `nodes` by the `older` symbols."""
-    return arrays.mixed(arrays.mixed(nodes) ^ older)
+    return arrays.mixed(arrays.spread(nodes) ^ older)
 
 
 @dataclass(frozen=True)
@@ -33,18 +37,18 @@ class Grams:
         """The types of the columns."""
         return [np.uint64, np.int32, *[np.uint64] * max_depth]
 
-    def take(self, chosen: np.ndarray) -> Self:
-        """A copy of the `chosen` grams."""
+    def take(self, chosen: np.ndarray | slice) -> Self:
+        """The `chosen` grams."""
         return type(self)([column[chosen] for column in self.columns])
 
     def twigs(self) -> np.ndarray:
         """The hash of each gram's twig."""
-        return twig_hashes(*self.columns[1:3])
+        return arrays.blockwise(np.uint64, twig_hashes, *self.columns[1:3])
 
     def levels(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each step beyond the trunk, the grams that reach it and their contexts' hashes."""
         _, nodes, *older = self.columns
-        reaching, contexts = np.arange(len(nodes)), arrays.mixed(nodes)
+        reaching, contexts = np.arange(len(nodes)), arrays.spread(nodes)
         for symbols in older:
             going = np.flatnonzero(symbols[reaching] > 0)
             reaching = reaching[going]
@@ -53,30 +57,35 @@ class Grams:
 
     def outcomes(self, reaching: np.ndarray, contexts: np.ndarray) -> np.ndarray:
         """The hash of each of `contexts` with the symbol that follows it."""
-        return arrays.mixed(~contexts ^ self.columns[0][reaching])
+        return arrays.spread(~contexts ^ self.columns[0][reaching])
 
 
 def admitted(grams: Grams, counts: np.ndarray, min_count: int) -> tuple[Grams, np.ndarray]:
     """The `counts` of whole twigs, summed under the longest contexts seen `min_count` times."""
     symbols, nodes, *older = grams.columns
-    reaching, longest = np.arange(len(nodes)), arrays.mixed(nodes)
-    steps = np.zeros(len(nodes), np.min_scalar_type(len(older)))
-    for step, column in enumerate(older, start=1):
-        reaching = reaching[column[reaching] > 0]
-        hashes = arrays.mixed(longest[reaching] ^ column[reaching])
-        context = arrays.distinct(hashes)[1]
-        enough = np.flatnonzero((np.bincount(context, counts[reaching]) >= min_count)[context])
+    longest, steps = grams.twigs(), np.ones(len(nodes), np.min_scalar_type(len(older)))
+    reaching = inside = np.flatnonzero(arrays.totals(longest, counts) >= min_count)
+    twig = arrays.dealt(longest[inside], _TWIG_PLACES).astype(np.int32)
+    for step, column in enumerate(older[1:], start=2):
+        reaching = reaching.compress((column > 0)[reaching])
+        hashes = arrays.blockwise(np.uint64, partial(_extended, longest, column), reaching)
+        enough = np.flatnonzero(arrays.totals(hashes, counts[reaching]) >= min_count)
         reaching = reaching[enough]
         longest[reaching], steps[reaching] = hashes[enough], step
-        if step == 1:
-            inside, twig = reaching, context[enough].astype(np.int32)
-        del hashes, context, enough
+        del hashes, enough
     # A parcel is smaller with the grams of a twig side by side.
-    examples, which = arrays.distinct(arrays.mixed((longest ^ symbols)[inside]), twig)
+    examples, which = arrays.distinct(arrays.spread((longest ^ symbols)[inside]), twig)
     totals, chosen = np.bincount(which, counts[inside]).astype(np.int64), inside[examples]
     steps = steps[chosen]
-    cut = [column[chosen] * (steps > step) for step, column in enumerate(older)]
-    return Grams([symbols[chosen], nodes[chosen], *cut]), totals
+    cut = [np.zeros(len(chosen), column.dtype) for column in older]
+    for step, column in enumerate(older):
+        going = np.flatnonzero(steps > step)
+        cut[step][going] = column.take(chosen[going])
+    return Grams([symbols.take(chosen), nodes.take(chosen), *cut]), totals
+
+
+def _extended(contexts: np.ndarray, older: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    return arrays.mixed(contexts[chosen] ^ older[chosen])
 
 
 def recurring(grams: Grams, counts: np.ndarray) -> np.ndarray:
@@ -84,8 +93,7 @@ def recurring(grams: Grams, counts: np.ndarray) -> np.ndarray:
 
     With its one sighting left out, any other has no chance in the twig, whatever it inherits.
     """
-    outcome = arrays.distinct(arrays.mixed(grams.twigs() ^ grams.columns[0]))[1]
-    return (np.bincount(outcome, counts) > 1)[outcome]
+    return arrays.totals(grams.twigs() ^ grams.columns[0], counts) > 1
 
 
 def retained(
@@ -93,9 +101,9 @@ def retained(
     counts: np.ndarray,
     inherited: np.ndarray,
     choose: Callable[[np.ndarray, np.ndarray], np.ndarray],
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes and values: each retained context's weight, and the share of each of its outcomes.
-    Then the hashes of the twigs that have such a context.
+) -> tuple[list[np.ndarray], np.ndarray]:
+    """The columns `is_outcome`, hash and value, sorted: each retained context's weight, and
+    the share of each of its outcomes. Then the hashes of the twigs that have such a context.
 
     `inherited` is each gram's probability by the trunk, with one sighting left out. `choose` gives
     the weights of contexts from their gains and their counts.
@@ -103,7 +111,7 @@ def retained(
     smoothed, used, keys, values = inherited.copy(), [], [], []
     for reaching, hashes in grams.levels():
         followed = grams.outcomes(reaching, hashes)
-        (contexts, context), (outcomes, outcome) = map(arrays.distinct, (hashes, followed))
+        (contexts, context), (outcomes, outcome) = map(arrays.grouped, (hashes, followed))
         sightings = counts[reaching]
         totals, seen = np.bincount(context, sightings), np.bincount(outcome, sightings)
         own = (seen[outcome] - 1) / (totals[context] - 1)
@@ -115,21 +123,28 @@ def retained(
         keys += [hashes[contexts[kept]], followed[outcomes[listed]]]
         values += [weights[kept], seen[listed] / totals[owner[listed]]]
         used.append(reaching[contexts[kept]])
+    is_outcome = arrays.owners_of(np.array(list(map(len, keys)))) % 2 == 1
     keys, values, used = map(np.concatenate, (keys, values, used))
-    examples = arrays.distinct(keys)[0]
-    return keys[examples], values[examples], np.unique(grams.take(used).twigs())
+    examples = arrays.distinct(keys, is_outcome)[0]
+    columns = [column.take(examples) for column in (is_outcome, keys, values)]
+    return columns, np.unique(grams.take(used).twigs())
 
 
-def mixtures(grams: Grams, keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def mixtures(
+    grams: Grams, is_outcome: np.ndarray, keys: np.ndarray, values: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The probability that the `retained` twigs give each gram, and the share left to the trunk."""
-    # What is not found has the place -1, and so the value 0.
-    index, values = pd.Index(keys), np.append(values, 0)
+    first = np.count_nonzero(~is_outcome)
+    # What is not found has the place -1, and so the weight 0.
+    index, known = pd.Index(keys[:first]), np.append(values[:first], 0)
+    share_of = arrays.look_up(keys[first:], values[first:])
     own, left = np.zeros(len(grams.columns[0])), np.ones(len(grams.columns[0]))
-    for reaching, contexts in grams.levels():
-        weights = values[index.get_indexer(contexts)]
-        found = np.flatnonzero(weights > 0)
-        reaching, contexts, weights = reaching[found], contexts[found], weights[found]
-        shares = values[index.get_indexer(grams.outcomes(reaching, contexts))]
-        own[reaching] += weights * (shares - own[reaching])
-        left[reaching] *= 1 - weights
+    for block in arrays.blocks(len(own)):
+        for reaching, contexts in grams.take(block).levels():
+            weights = known[index.get_indexer(contexts)]
+            found = np.flatnonzero(weights > 0)
+            reaching, weights = block.start + reaching[found], weights[found]
+            shares = share_of(grams.outcomes(reaching, contexts[found]))
+            own[reaching] += weights * (shares - own[reaching])
+            left[reaching] *= 1 - weights
     return own, left

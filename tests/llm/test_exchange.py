@@ -3,6 +3,7 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from courtledger.llm import exchange
@@ -39,6 +40,17 @@ def test_small_numbers_and_hashes_share_a_column():
     assert list(map(list, got)) == [list(values), list(range(6)), list(values[::-1])]
 
 
+@pytest.mark.parametrize("kind", [np.int32, np.int64])
+def test_small_counts_cost_the_compressor_two_bytes_and_large_ones_stay_whole(kind):
+    large = [np.iinfo(kind).min, -1, 2**16 - 1, 2**16, np.iinfo(kind).max]
+    counts = np.array([1] * 1000 + large, kind)
+    sent = exchange.parcels(0, np.arange(len(counts)) // 400, counts)
+    (got,) = exchange.contents(sent, kind)
+    assert got.dtype == kind and got.tolist() == counts.tolist()
+    parts = filter(None, sum(sent["columns"].to_pylist(), []))
+    assert sum(map(zstandard.frame_content_size, parts)) == 2 * len(got) + len(large) * got.itemsize
+
+
 def test_every_entry_gets_the_answer_for_its_key(sent):
     def add_up(asked):
         keys, tallies = exchange.contents(asked, np.int64, np.int64)

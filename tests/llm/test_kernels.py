@@ -16,6 +16,7 @@ from tests.llm.corpora import edited, prose
 
 check = settings(deadline=None, database=None, derandomize=True)
 TEXTS = st.lists(st.none() | st.text("aaabAé\0 \n\U0001f3c0", max_size=60), max_size=8)
+HASHES = st.lists(st.integers(0, 5) | st.integers(2**64 - 3, 2**64 - 1) | st.integers(0, 2**64 - 1))
 
 
 @check
@@ -58,6 +59,39 @@ def test_distinct_hashes_are_told_apart_and_ordered_down_to_their_last_bit(rows)
         assert [keys[place] for place in examples[which]] == keys
 
 
+@check
+@given(HASHES)
+def test_equal_hashes_are_grouped_and_summed_and_no_others(values):
+    hashes, counts = np.array(values, np.uint64), np.arange(len(values))
+    examples, which = arrays.grouped(hashes)
+    assert len(examples) == len(set(values)) and hashes[examples][which].tolist() == values
+    assert arrays.totals(hashes, counts).tolist() == [counts[hashes == one].sum() for one in hashes]
+
+
+@check
+@given(HASHES, HASHES)
+def test_hashes_are_looked_up_as_in_a_dictionary(keys, others):
+    known = {key: place + 0.5 for place, key in enumerate(sorted(set(keys)))}
+    values_of = arrays.look_up(np.array(list(known), np.uint64), np.array(list(known.values())))
+    found = values_of(np.array(keys + others, np.uint64))
+    assert found.tolist() == [known.get(key, 0) for key in keys + others]
+
+
+@check
+@given(st.lists(st.integers(0, 3) | st.integers(0, 100_000)))
+def test_values_are_dealt_to_their_parts_in_their_own_order(parts):
+    dealt = arrays.placed(np.arange(len(parts)), arrays.sorted_places(np.array(parts, np.int64)))
+    assert dealt.tolist() == sorted(range(len(parts)), key=parts.__getitem__)
+
+
+@check
+@given(st.lists(st.integers(1, 3)), st.integers(1, 5))
+def test_only_equal_trailing_windows_share_a_hash(tokens, width):
+    hashes = arrays.trailing_hashes(arrays.mixed(np.array(tokens, np.uint64)), width).tolist()
+    windows = [tuple(tokens[: end + 1][-width:]) for end in range(len(tokens))]
+    assert len(set(windows)) == len(set(hashes)) == len(set(zip(windows, hashes, strict=True)))
+
+
 def test_a_substring_counts_once_per_page():
     tokens, pages = np.array([1, 2, 1, 2, 1, 2, 3, 1]), np.array([0, 0, 0, -1, 1, 1, -1, -1])
     starts, spread = substring_spread(tokens, pages, 2)

@@ -10,7 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from courtledger.llm.context_tree import token_stream
+from courtledger.llm import arrays
+from courtledger.llm.context_tree import BucketCounts, Pairs, frequent_contexts, token_stream
 from courtledger.llm.language_model import Growth, fit_suffix_tree, score_texts
 from courtledger.llm.sieve import Sieve
 from courtledger.workspace import shared_folder
@@ -89,6 +90,20 @@ def test_scores_are_the_smoothed_counts_of_the_retained_contexts(spark, training
     assert [row.score for row in found] == pytest.approx(list(map(score, texts)), rel=1e-6)
 
 
+def test_contexts_and_what_follows_them_are_counted_without_sorting(monkeypatch, training, model):
+    monkeypatch.delattr(arrays, "distinct")
+    tokens = token_stream(pa.array(training))[0]
+    ((_, words, counts),) = frequent_contexts(tokens, 20, max_depth=1)
+    frequent = {word: count for word, count in Counter(tokens.tolist()).items() if count >= 20}
+    assert dict(zip(words.tolist(), counts.tolist())) == frequent
+
+    symbols = model.tree.symbols(tokens)
+    pairs = Pairs(symbols, model.tree.walk(symbols))
+    reaching, contexts, counts = BucketCounts(model.tree, pairs, np.ones(len(tokens))).at_depth(1)
+    followed = list(zip(contexts.tolist(), symbols[reaching].tolist()))
+    assert counts.tolist() == list(map(Counter(followed).get, followed))
+
+
 def test_counting_and_asking_in_two_levels_gives_the_same_scores(spark, training, model):
     docs = documents(spark, enumerate(training))
     relayed = score_texts(docs, fit_suffix_tree(docs, Growth(min_count=20, fan_out=4)), fan_out=4)
